@@ -42,7 +42,7 @@ def backlog_aging(stock: DataFrame, now: datetime) -> DataFrame:
     open_requests = stock.where("due OR orphaned").selectExpr(
         "CASE WHEN inserted THEN 'unregistered' WHEN due THEN 'waiting' ELSE 'orphaned' END AS state",
         "retry_count",
-        "least(create_ts, first_queued_at) AS since",
+        "IF(inserted, first_queued_at, least(create_ts, first_queued_at)) AS since",
     )
     age = whole_units_between("since", F.lit(now), DAY).cast("int").alias("age_days")
     return open_requests.groupBy("state", "retry_count", age).agg(
