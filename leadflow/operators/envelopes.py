@@ -18,7 +18,7 @@ REQUEST_ID_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:leadflow:submission")
 # The order in which the retry job reads the queue. The producer's clock plays no part in it.
 POSITION = ("record_partition", "record_offset")
 
-_IS_VALID = "request_id IS NOT NULL AND lead IS NOT NULL"
+IS_VALID = "request_id IS NOT NULL AND lead IS NOT NULL"
 
 
 def new_request_id() -> Column:
@@ -59,7 +59,7 @@ def parse(records: DataFrame, lead_schema: StructType = LEAD) -> DataFrame:
 
 def valid_envelopes(records: DataFrame, lead_schema: StructType = LEAD) -> DataFrame:
     """The parsed records that have a request id and a lead object. Both may be empty."""
-    return parse(records, lead_schema).where(_IS_VALID)
+    return parse(records, lead_schema).where(IS_VALID)
 
 
 def invalid_envelopes(records: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def invalid_envelopes(records: DataFrame) -> DataFrame:
         .when(F.isnull(json_text.read_object(text, "LeadData string")["LeadData"]), "no_lead")
         .otherwise("lead_not_object")
     )
-    return parse(records).where(f"NOT ({_IS_VALID})").drop("lead").withColumn("reason", reason)
+    return parse(records).where(f"NOT ({IS_VALID})").drop("lead").withColumn("reason", reason)
 
 
 def queued_ids(records: DataFrame) -> DataFrame:
@@ -100,4 +100,4 @@ def latest_payloads(envelopes: DataFrame, carry: tuple[str, ...] = ("lead",)) ->
 def payloads_and_rejects(records: DataFrame, lead_schema: StructType = LEAD) -> DataFrame:
     """The latest payloads, plus one row without an id that counts the invalid records, in one read."""
     parsed = parse(records, lead_schema)
-    return latest_payloads(parsed.withColumn("request_id", F.expr(f"IF({_IS_VALID}, request_id, NULL)")))
+    return latest_payloads(parsed.withColumn("request_id", F.expr(f"IF({IS_VALID}, request_id, NULL)")))

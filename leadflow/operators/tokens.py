@@ -10,9 +10,12 @@ from leadflow.functions.crypto import client_key, mint_token
 from leadflow.functions.text import is_named, trim_white_space
 from leadflow.operators.leases import with_live_lease
 
+# The form in which nearly all clients ask. It can be cut at its quotes and needs no parser.
+_PLAIN_BODY = r'\A\{"ip": ?"[^"\\\x00-\x1f]*+", ?"timestamp": ?"[^"\\\x00-\x1f]*+"\}\z'
+
 _HTTP_STATUS = """
-    CASE WHEN members IS NULL OR ip_member.nested OR time_member.nested THEN 400
-         WHEN ip != '' AND time_member.text != '' THEN 200
+    CASE WHEN (pieces IS NULL AND members IS NULL) OR ip_member.nested OR time_member.nested THEN 400
+         WHEN ip != '' AND client_timestamp != '' THEN 200
          ELSE 417 END"""
 
 _MESSAGE = "CASE http_status WHEN 400 THEN 'Invalid JSON' WHEN 417 THEN 'IP and timestamp required' END"
@@ -27,17 +30,20 @@ def check_requests(requests: DataFrame) -> DataFrame:
     417). Their names may have any ASCII case and the last of several wins. The ip is trimmed; the
     timestamp is opaque text from the client's clock.
     """
+    body = F.col("body")
+    ip, timestamp = F.expr("coalesce(pieces[3], ip_member.text)"), F.expr("coalesce(pieces[7], time_member.text)")
     return (
-        requests.withColumn("members", json_text.members_as_written(F.col("body")))
+        requests.withColumn("pieces", F.when(body.rlike(_PLAIN_BODY), F.split(body, '"')))
+        .withColumn("members", F.when(F.isnull("pieces"), json_text.members_as_written(body)))
         .withColumns({"ip_member": _last_member("ip"), "time_member": _last_member("timestamp")})
-        .withColumn("ip", trim_white_space(F.col("ip_member.text")))
+        .withColumns({"ip": trim_white_space(ip), "client_timestamp": timestamp})
         .withColumn("http_status", F.expr(_HTTP_STATUS))
         .selectExpr(
             "seq",
             "received_at",
             "http_status",
             "IF(http_status = 200, ip, NULL) AS ip",
-            "IF(http_status = 200, time_member.text, NULL) AS client_timestamp",
+            "IF(http_status = 200, client_timestamp, NULL) AS client_timestamp",
         )
         .dropDuplicates(["seq"])
         .withColumn("message", F.expr(_MESSAGE))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,26 +93,22 @@ class RetryJob:
         if interval <= timedelta(0) or (budget is not None and budget < 1):
             raise ValueError("the interval and the budget must be positive")
         self._complete_stopped_run()
-        run_at = first_run_at
-        while self._was_sent(run_at):
-            run_at += interval
+        run_times = (first_run_at + number * interval for number in count())
+        free_times = (run_at for run_at in run_times if not self._was_sent(run_at))
+        run_at = next(free_times)
 
-        line = retries.retry_calls(retries.due_requests(self._register(run_at)))
+        calls = retries.retry_calls(retries.due_requests(self._register(run_at)))
         if budget:
-            line = retries.in_send_order(line)
-        waiting, admitted = line.count(), 0
-        carried, carried_count = None, 0
-        while carried_count or admitted < waiting:
-            room = budget - carried_count if budget else waiting
-            calls = carried
-            if room and admitted < waiting:
-                calls = self._admit(line, admitted, room) if budget else line
-                calls = calls.unionByName(carried) if carried_count else calls
-                admitted += room
-            carried = self._next_calls(self._record(self.send(calls, run_at)))
-            carried_count = carried.count()
+            line = _WaitingLine(calls, budget)
+            calls = line.top_up(calls.limit(0))
+        while not calls.isEmpty():
+            recorded = self._record(self.send(calls, run_at))
             after_run()
-            run_at += interval
+            still_due = recorded.where(is_eligible(self.policy.max_attempts))
+            calls = still_due.withColumn("attempt", next_attempt()).select(calls.columns)
+            if budget:
+                calls = line.top_up(calls)
+            run_at = next(free_times)
 
     def send(self, calls: DataFrame, run_at: datetime) -> Version:
         """Post the calls of a run and log the answers, unless that run's answers are logged already."""
@@ -138,10 +135,17 @@ class RetryJob:
         if last_sent := self.attempts.latest():
             self._record(last_sent)
 
-    def _next_calls(self, recorded: DataFrame) -> DataFrame:
-        still_due = recorded.where(is_eligible(self.policy.max_attempts))
-        return still_due.select("request_id", next_attempt().alias("attempt"), "create_ts", "request_body")
 
-    @staticmethod
-    def _admit(line: DataFrame, admitted: int, room: int) -> DataFrame:
-        return line.where(F.col("send_position").between(admitted + 1, admitted + room)).drop("send_position")
+class _WaitingLine:
+    """Due calls, oldest first. They are ranked once, since all that were admitted are ahead of the rest."""
+
+    def __init__(self, calls: DataFrame, budget: int) -> None:
+        self.calls = retries.in_send_order(calls)
+        self.budget = budget
+        self.admitted = 0
+
+    def top_up(self, carried: DataFrame) -> DataFrame:
+        """The ``carried`` calls and as many waiting ones as the budget has room for."""
+        first, last = self.admitted + 1, self.admitted + self.budget - carried.count()
+        self.admitted = last
+        return carried.union(self.calls.where(F.col("send_position").between(first, last)).select(carried.columns))

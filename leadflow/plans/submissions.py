@@ -56,11 +56,14 @@ class SubmissionJob:
     def process(self, submissions: DataFrame, leases: DataFrame) -> None:
         """Take every submission that has no response yet through all steps."""
         verdicts = self.judge(submissions, leases)
-        accepted = verdicts.where(IS_ACCEPTED)
-        first_try = self.deliveries.stored(accepted).isEmpty()
-        self.deliver(accepted, submissions)
+        finished = self.responses.read_partitions_of(verdicts)
 
-        sent = self.deliveries.stored(accepted)
+        def sent_but_unanswered() -> DataFrame:
+            return self.deliveries.read_partitions_of(verdicts).join(finished, "seq", "left_anti")
+
+        first_try = sent_but_unanswered().isEmpty()
+        self.deliver(verdicts.where(IS_ACCEPTED), submissions)
+        sent = sent_but_unanswered()
         dead_letters.publish(sent.where(_IS_QUEUED), self.queue, first_try)
 
         rejected = verdicts.where(f"NOT {IS_ACCEPTED}").withColumn("route", F.lit("rejected"))

@@ -21,7 +21,7 @@ def lease_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"{LEASES}, requests bigint", key=("ip", "issued_at"))
 
 
-def token_response_table(spark: SparkSession, path: str) -> VersionedTable:
+def response_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored answers to token requests."""
     return VersionedTable(spark, path, TOKEN_RESPONSES, key=("seq",))
 

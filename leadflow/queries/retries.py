@@ -12,7 +12,7 @@ from leadflow.operators import leads, retries
 from leadflow.plans import ledger_history as history
 from leadflow.plans import ledger_upkeep
 from leadflow.queries.recording import NOW, Recording
-from leadflow.reports import backlog
+from leadflow.reports import backlog, lead_flow
 from leadflow.session import materialize
 from leadflow.sources.tables import Version, VersionedTable
 
@@ -151,6 +151,18 @@ def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.backlog_aging(Recording(spark, data_dir).stock(), NOW)
 
 
+def expiring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The due requests that a queue retention of one week would orphan before their last attempt."""
+    data = Recording(spark, data_dir)
+    return backlog.expiring_requests(retries.due_requests(data.stock()), data.envelopes(), NOW, retention=7 * DAY)
+
+
+def needless_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The due requests whose lead the downstream API has already taken, mostly with a 2xx answer."""
+    data = Recording(spark, data_dir)
+    return lead_flow.needless_retries(retries.due_requests(data.stock()), data.routed_leads())
+
+
 def retry_yield_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each further attempt recovers, to judge the limit on attempts."""
     return backlog.yield_by_attempt(Recording(spark, data_dir).retry_outcomes())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import envelopes
 from leadflow.queries.recording import NOW, SAMPLE_AUTH, Recording
-from leadflow.streaming.dead_letters import LedgerIngest, PayloadStore
+from leadflow.streaming.dead_letters import LedgerIngest, PayloadStore, QueueInflow
 from leadflow.streaming.deliveries import DeliveryHealth, UnmatchedDeliveries
 from leadflow.streaming.leases import LeaseStream
 from leadflow.streaming.submissions import RejectionAlerts, RepeatedLeads, SubmissionStream
@@ -80,3 +80,11 @@ def stream_payload_store(spark: SparkSession, data_dir: str) -> DataFrame:
     job = PayloadStore(spark, data.output("stream"))
     job.start(data.dead_letters.read_stream()).awaitTermination()
     return job.payloads.read()
+
+
+def stream_queue_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count hour by hour how many records reach the queue, and how many of them no retry can use."""
+    data = Recording(spark, data_dir)
+    job = QueueInflow(spark, data.output("stream"))
+    job.start(data.dead_letters.read_stream()).awaitTermination()
+    return job.hours.read()

@@ -27,7 +27,7 @@ def token_leases(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every token request with an error, a new token or the live one, and store the leases."""
     data = Recording(spark, data_dir)
-    responses = token_issuance.token_response_table(spark, data.output("responses"))
+    responses = token_issuance.response_table(spark, data.output("responses"))
     stored_leases = token_issuance.lease_table(spark, data.output("leases"))
     token_issuance.issue_tokens(data.auth_requests.read(), stored_leases, responses)
     return responses.read()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.clock import DAY, SECOND, whole_units_between
+from leadflow.functions.clock import DAY, SECOND, shifted, whole_units_between
 from leadflow.operators import retries
 from leadflow.operators.ledger import is_eligible, next_attempt
 from leadflow.settings import MAX_ATTEMPTS
@@ -50,6 +50,32 @@ def backlog_aging(stock: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def expiring_requests(
+    due: DataFrame,
+    envelopes: DataFrame,
+    now: datetime,
+    retention: timedelta,
+    interval: timedelta = DAY,
+    max_attempts: int = MAX_ATTEMPTS,
+) -> DataFrame:
+    """The due requests that would leave the queue before runs from ``now`` on have used their attempts.
+
+    A request stays until its newest record is as old as ``retention``. After that it is an orphan.
+    """
+    leaving = envelopes.groupBy("request_id").agg(shifted(F.max("record_ts"), retention).alias("leaves_at"))
+    runs_left = F.greatest(-whole_units_between("leaves_at", F.lit(now), interval), F.lit(0))
+    return (
+        due.join(leaving, "request_id")
+        .select(
+            "request_id",
+            "leaves_at",
+            F.expr(f"{max_attempts:d}L - attempt + 1 AS attempts_left"),
+            runs_left.alias("runs_left"),
+        )
+        .where("runs_left < attempts_left")
+    )
+
+
 def yield_by_attempt(outcomes: DataFrame) -> DataFrame:
     """Per attempt number: how its attempts ended, and how many requests had been recovered by then."""
     # A request has a handful of attempts, each already reduced to one row.

@@ -15,6 +15,8 @@ from leadflow.functions.clock import utc_date
 from leadflow.operators import delivery, leads
 from leadflow.operators.authentication import IS_ACCEPTED
 from leadflow.operators.ledger import is_eligible
+from leadflow.operators.skew import salted_lookup
+from leadflow.session import materialize
 from leadflow.settings import MAX_ATTEMPTS
 
 # The statuses with which the downstream API has taken a lead, whether or not they count as success.
@@ -47,18 +49,30 @@ def success_code_impact(routed: DataFrame, other_codes: Iterable[int] = TAKEN_CO
     )
 
 
-def duplicate_deliveries(routed: DataFrame) -> DataFrame:
-    """The leads that the downstream API took at least twice."""
+def taken_leads(routed: DataFrame) -> DataFrame:
+    """The leads that the downstream API has taken, with how often and when."""
     taken = routed.where(f"{IS_ACCEPTED} AND error_kind IS NULL AND {leads.IS_NAMED}").where(
         delivery.is_success(TAKEN_CODES)
     )
-    per_lead = taken.groupBy(*leads.LEAD_KEY).agg(
+    return taken.groupBy(*leads.LEAD_KEY).agg(
         F.count("*").alias("times_taken"),
         F.expr("count_if(verdict = 'bypass') AS by_retry"),
         F.min("received_at").alias("first_taken_at"),
         F.max("received_at").alias("last_taken_at"),
     )
-    return per_lead.where("times_taken > 1")
+
+
+def duplicate_deliveries(routed: DataFrame) -> DataFrame:
+    """The leads that the downstream API took at least twice."""
+    return taken_leads(routed).where("times_taken > 1")
+
+
+def needless_retries(due: DataFrame, routed: DataFrame) -> DataFrame:
+    """The due requests whose lead the downstream API already has, so that a retry would duplicate it."""
+    requests = materialize(due.select("request_id", "attempt", *leads.lead_fields()).drop("lead_name", "lead_val"))
+    return salted_lookup(requests, taken_leads(routed), leads.LEAD_KEY, spread_by="request_id", how="inner").select(
+        "request_id", "attempt", *leads.LEAD_KEY, "times_taken", "first_taken_at"
+    )
 
 
 def journeys(

@@ -36,14 +36,12 @@ class Queue(Protocol):
         """Add one unkeyed record per row of ``(record_value, record_ts)``. A failed write raises."""
 
 
-def open_queue(spark: SparkSession, format: str, options: Mapping[str, str]) -> Queue:
-    """The queue described by a Spark format and its options: ``topic`` for Kafka, else ``path``."""
-    rest = dict(options)
-    place = "topic" if format == "kafka" else "path"
-    if place not in rest:
-        raise ValueError(f"a {format} queue needs the option {place!r}")
+def open_queue(
+    spark: SparkSession, location: str, format: str = "parquet", options: Mapping[str, str] | None = None
+) -> Queue:
+    """The queue at ``location``, which is a topic for the format ``kafka`` and a folder for any other."""
     queue_type = KafkaQueue if format == "kafka" else FileQueue
-    return queue_type(spark, rest.pop(place), format, rest)
+    return queue_type(spark, location, format, options or {})
 
 
 def sasl_plain_options(servers: str, user: str, password: str) -> dict[str, str]:

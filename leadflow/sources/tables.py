@@ -61,10 +61,6 @@ class InsertOnlyTable(_Table):
         folders = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *names)).collect()
         return self._read_folders([f"{self.path}/{folder}" for (folder,) in folders])
 
-    def stored(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        return self.read_partitions_of(rows).join(rows, list(self.key), "left_semi")
-
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet, each key once."""
         key = list(self.key)

@@ -29,8 +29,8 @@ def start(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"batch-{query_id}-{number}")
 
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 class SeenRows:

@@ -19,6 +19,8 @@ PAYLOADS = (
     "lead_sequence string, lead_source string, lead_name string, lead_val string"
 )
 
+INFLOW = "hour_start timestamp, records bigint, invalid_records bigint, value_bytes bigint"
+
 
 class LedgerIngest:
     """Registers each queued request in the ledger, at the time that ``clock`` tells."""
@@ -60,3 +62,38 @@ class PayloadStore:
             .where(F.isnull("stored_position") | (position > F.col("stored_position")))
         )
         self.payloads.merge(later.select("*", leads.has_id(), *leads.lead_fields()), label)
+
+    def read(self) -> DataFrame:
+        """The stored payloads as queue records, so that the store can be the queue of a ``RetryJob``."""
+        lead_id = "IF(has_id, struct(lead_sequence Sequence, lead_source Source, lead_name Name), NULL)"
+        envelope = f"struct(struct({lead_id} Id, lead_val Val) LeadData, request_id RequestId)"
+        return self.payloads.read().selectExpr(
+            *envelopes.POSITION, "record_ts", f"binary(to_json({envelope})) AS record_value"
+        )
+
+
+class QueueInflow:
+    """Keeps the table ``hours``: how many records and bytes reached the queue, and how many are unusable.
+
+    No position occurs twice on a queue, so there are no repeats to remember and Spark's own state
+    store does the counting. Without a watermark it keeps one row per hour, and no record is too late.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.checkpoint = f"{folder}/checkpoint"
+        self.hours = VersionedTable(spark, f"{folder}/hours", INFLOW, key=("hour_start",))
+
+    def start(self, records: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW) -> StreamingQuery:
+        """Start or resume the job on a stream of queue records."""
+        hours = envelopes.parse(records).groupBy(F.window("record_ts", "1 hour"))
+        counts = hours.agg(
+            F.count("*").alias("records"),
+            F.expr(f"count_if(NOT ({envelopes.IS_VALID})) AS invalid_records"),
+            F.expr("coalesce(sum(length(record_value)), 0) AS value_bytes"),
+        )
+        changed = counts.withColumn("hour_start", F.col("window.start"))
+        return batches.start(changed, self._store, self.checkpoint, trigger)
+
+    def _store(self, changed: DataFrame, label: str) -> None:
+        # A replayed batch must be read again for Spark to save its state, so it is not skipped by label.
+        self.hours.merge(changed)

@@ -88,7 +88,7 @@ class RejectionAlerts:
             verdicts = authenticate(ready.where("remote_addr IS NOT NULL"), leases, self.auth)
             with self.seen.first_sightings(verdicts.where(f"NOT {IS_ACCEPTED}")) as fresh:
                 rejections = batches.together(fresh, self.seen.near(fresh, self.width))
-                self.alerts.merge(self._bursts(rejections), label)
+                self.alerts.merge(self._bursts(rejections))
 
     def _bursts(self, rejections: DataFrame) -> DataFrame:
         width, slide = (f"{micros(span)} microseconds" for span in (self.width, self.slide))

@@ -318,14 +318,23 @@ class ByHand:
         names = ("received_date", "route_now", "route_with_2xx", "submissions")
         return [dict(zip(names, (*pair, total))) for pair, total in pairs.items()]
 
+    @cached_property
+    def _taken_leads(self):
+        sent = [row for row in self.process_submissions if row["route"] != "rejected"]
+        answered = [row for row in sent if row["result"]["error_kind"] is None]
+        leads = {}
+        for lead, rows in by_lead(row for row in answered if row["result"]["status_code"] in TAKEN_CODES).items():
+            times = {"first_taken_at": rows[0]["received_at"], "last_taken_at": rows[-1]["received_at"]}
+            leads[lead] = named(lead, times_taken=len(rows), by_retry=sum(column(rows, "is_retry")), **times)
+        return leads
+
     @property
     def duplicate_deliveries(self):
-        sent = [row for row in self.process_submissions if row["route"] != "rejected"]
-        taken = [row for row in sent if row["result"]["error_kind"] is None and row["result"]["status_code"] in TAKEN_CODES]
-        for lead, rows in by_lead(taken).items():
-            if len(rows) > 1:
-                times = {"first_taken_at": rows[0]["received_at"], "last_taken_at": rows[-1]["received_at"]}
-                yield named(lead, times_taken=len(rows), by_retry=sum(column(rows, "is_retry")), **times)
+        return [lead for lead in self._taken_leads.values() if lead["times_taken"] > 1]
+
+    @property
+    def needless_retries(self):
+        return [{**row, **taken} for row in self.retry_worklist if (taken := self._taken_leads.get(lead_key(row)))]
 
     @property
     def lead_journeys(self):
@@ -510,6 +519,12 @@ class ByHand:
     def envelope_quarantine(self):
         return [row for row in self._parsed_records if row["reason"]]
 
+    @property
+    def stream_queue_inflow(self):
+        for hour, rows in grouped(self._parsed_records, lambda row: hour_of(row["record_ts"])).items():
+            sums = {"invalid_records": len(column(rows, "reason")), "value_bytes": sum(column(rows, "value_bytes"))}
+            yield {"hour_start": hour, "records": len(rows), **sums}
+
     @cached_property
     def _payloads(self):
         return {
@@ -701,6 +716,15 @@ class ByHand:
         for (state, used, age), times in starts.items():
             yield {"state": state, "retry_count": used, "age_days": age, "requests": len(times), "open_since": min(times)}
 
+    @property
+    def expiring_requests(self):
+        records = grouped(self.valid_envelopes, "request_id")
+        for row in self.retry_worklist:
+            leaves_at, left = max(column(records[row["request_id"]], "record_ts")) + 7 * DAY, 4 - row["retry_count"]
+            runs = sum(NOW + run * DAY < leaves_at for run in range(left))
+            if runs < left:
+                yield {**row, "leaves_at": leaves_at, "attempts_left": left, "runs_left": runs}
+
     @property
     def retry_yield_by_attempt(self):
         requests, recovered = set(column(self._responses, "request_id")), set()
