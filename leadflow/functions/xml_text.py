@@ -32,4 +32,5 @@ def typed_xml(value: Column, schema: DataType, tag: str) -> Column:
 def _member(value: Column, schema: DataType, tag: str) -> Column:
     if not isinstance(schema, ArrayType):
         return typed_xml(value, schema, tag)
-    return F.concat_ws("", F.transform(value, lambda item: typed_xml(item, schema.elementType, tag)))
+    items = F.transform(value, lambda item: typed_xml(item, schema.elementType, tag))
+    return F.coalesce(F.array_join(items, ""), F.lit(f"<{tag} />"))

@@ -40,9 +40,8 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineMod
     total = cases.agg(F.sum("count")).first()[0]
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression = LogisticRegression(
-        weightCol="count", regParam=1 / (_PRIOR_DEVIATION**2 * total), standardization=False, tol=1e-4
-    )
+    penalty = 1 / (_PRIOR_DEVIATION**2 * total)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25)
     return PipelineModel([hasher, regression.fit(hasher.transform(cases))])
 
 

@@ -1,5 +1,4 @@
 import os
-from pathlib import Path
 
 import pytest
 
@@ -27,9 +26,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> Path:
-    """The folder with the sample recordings ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The middle one of the sample recordings."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +41,25 @@ def odd_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """A recording without any rows."""
     return made_up.write_recording(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes a setting of the session until the test ends."""
+    before = {}
+
+    def set_for_now(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield set_for_now
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def unmerged_shuffles(configure):
+    """Makes small data behave like large: many partitions that stay apart, and no broadcasts."""
+    configure("spark.sql.shuffle.partitions", "24")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -6,7 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, time, timedelta
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import count, pairwise
 from operator import itemgetter
 
@@ -750,3 +750,6 @@ class ByHand:
                 "outcome_mismatch": answer and any(row[name] not in (None, retry_outcome(answer)[name]) for name in texts),
             }
             yield from ({**row, "finding": name, "recorded_attempts": recorded} for name in findings if findings[name])
+
+
+by_hand = cache(ByHand)

@@ -1,9 +1,10 @@
 """Comparing results as sets of rows."""
 
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -32,3 +33,9 @@ def _plain(value):
 
 def _few(rows: list) -> str:
     return f"{len(rows)}, such as {str(sorted(rows, key=repr)[:3])[:900]}"
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: list, kind: str = "string") -> list:
+    """What a column function gives for each of ``values``, in their order."""
+    frame = spark.createDataFrame(list(enumerate(values)), f"position int, value {kind}")
+    return [row[1] for row in sorted(frame.select("position", expression(frame.value)).collect())]

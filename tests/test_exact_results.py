@@ -6,35 +6,39 @@ import duckdb
 import pytest
 
 from leadflow.queries.catalog import all_queries, all_sql
-from tests.support.by_hand import ByHand
+from tests.support.by_hand import ByHand, by_hand
 from tests.support.made_up import SCHEMAS
-from tests.support.rows import assert_same, rows_of
+from tests.support.rows import assert_same
 
 QUERIES, SQL = all_queries(), all_sql()
 EXACT = [name for name in QUERIES if hasattr(ByHand, name)]
 
-by_hand = cache(ByHand)
 
-
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request, sample_dir, odd_dir, empty_dir) -> str:
-    return {"sample": str(sample_dir / "sf0.01"), "odd": odd_dir, "empty": empty_dir}[request.param]
+@cache
+def result_of(spark, name: str, data_dir: str):
+    return QUERIES[name](spark, data_dir).toArrow()
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_result_is_exact(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    rows = rows_of(result)
-    assert_same(rows, list(getattr(by_hand(data_dir), name)), result.columns)
+@pytest.mark.parametrize("recording", ["sample_dir", "odd_dir", "empty_dir"])
+def test_result_is_exact(spark, request, recording, name):
+    data_dir = request.getfixturevalue(recording)
+    result = result_of(spark, name, data_dir)
+    assert result.num_rows or recording == "empty_dir"
+    assert_same(result.to_pylist(), list(getattr(by_hand(data_dir), name)), result.column_names)
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_result_equals_its_sql(spark, sample_dir, name):
-    data_dir = sample_dir / "sf0.001"
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         stated = database.sql(SQL[name]).to_arrow_table()
-    result = QUERIES[name](spark, str(data_dir))
-    assert stated.column_names == result.columns
-    assert_same(rows_of(result), stated.to_pylist(), result.columns)
+    result = result_of(spark, name, sample_dir)
+    assert stated.column_names == result.column_names
+    assert_same(result.to_pylist(), stated.to_pylist(), result.column_names)
+
+
+def test_only_estimates_and_models_lack_an_exact_check():
+    others = [QUERIES[name] for name in QUERIES.keys() - EXACT]
+    assert all(query.__name__.startswith("approx_") or query.__module__.endswith(".models") for query in others)
