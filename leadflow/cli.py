@@ -11,10 +11,13 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadflow import settings
-from leadflow.operators import delivery, retries
+from leadflow.models import classifier, lead_refusal, retry_success
+from leadflow.operators import delivery, envelopes, leads, retries, tokens
+from leadflow.operators.authentication import authenticate
+from leadflow.operators.leases import derive_leases
 from leadflow.plans import dead_letters, ledger_history, ledger_upkeep, request_logs, token_issuance
 from leadflow.plans.intake import run_intake
 from leadflow.plans.ledger_upkeep import open_ledger
@@ -27,7 +30,7 @@ from leadflow.sources import schemas
 from leadflow.sources.endpoints import Endpoint, HttpEndpoint, RecordedEndpoint
 from leadflow.sources.logs import Log
 from leadflow.sources.queues import Queue, open_queue
-from leadflow.streaming import batches
+from leadflow.streaming.batches import StreamJob
 from leadflow.streaming.dead_letters import LedgerIngest, PayloadStore, QueueInflow
 from leadflow.streaming.deliveries import DeliveryHealth, UnmatchedDeliveries
 from leadflow.streaming.leases import LeaseStream
@@ -86,6 +89,7 @@ _OPTIONS: dict[str, dict] = {
     "timeout": {"default": settings.DELIVERY_TIMEOUT_SECONDS, "type": int, "help": "seconds per delivery"},
     "success-codes": {"default": settings.SUCCESS_CODES, "type": status_codes, "help": "such as 100,200-299"},
     "at": {"type": instant, "help": "time of the run; give the same again to resume it"},
+    "cutoff": {"type": instant, "help": "learn from before this time and test on the rest"},
     "max-attempts": {"default": settings.MAX_ATTEMPTS, "type": int, "help": "attempts per request"},
     "interval-hours": {"default": hours("24"), "type": hours, "help": "time between the dates of two runs"},
     "budget": {"default": None, "type": int, "help": "most calls per run"},
@@ -97,7 +101,7 @@ _OPTIONS: dict[str, dict] = {
 }
 
 _QUEUE = "queue queue-format queue-options-file"
-_AUTH = "submission-log log-format leases key-file retry-flag"
+_AUTH = "submission-log log-format key-file retry-flag"
 _SUBMISSIONS = f"{_AUTH} folder {_QUEUE} endpoint tasks threads user password-file timeout success-codes"
 _RETRIES = f"{_QUEUE} ledger folder endpoint log-format tasks threads at max-attempts retry-flag history"
 
@@ -116,8 +120,13 @@ class Arguments(argparse.Namespace):
     def results(self, path: str) -> Log:
         return Log(self.spark, path, schemas.DELIVERY_RESULTS, self.log_format)
 
-    def responses(self, path: str) -> Log:
-        return Log(self.spark, path, schemas.RETRY_RESPONSES, self.log_format, key="call_id")
+    def retry_answers(self, path: str) -> DataFrame:
+        responses = Log(self.spark, path, schemas.RETRY_RESPONSES, self.log_format, key="call_id")
+        return retries.recorded_answers(responses.read())
+
+    def derived_leases(self) -> DataFrame:
+        checked = tokens.check_requests(self.auth_requests().read())
+        return derive_leases(tokens.valid_requests(checked), self.lifetime_hours)
 
     def dead_letters(self) -> Queue:
         return open_queue(self.spark, self.queue, self.queue_format, json.loads(self.queue_options_file))
@@ -125,8 +134,8 @@ class Arguments(argparse.Namespace):
     def auth(self) -> settings.AuthSettings:
         return settings.AuthSettings(self.key_file, self.retry_flag)
 
-    def trigger(self) -> batches.Trigger:
-        return {"processingTime": self.every} if self.every else batches.AVAILABLE_NOW
+    def follow(self, job: StreamJob, *streams: DataFrame) -> None:
+        job.start(*streams, every=self.every).awaitTermination()
 
     def submission_job(self) -> SubmissionJob:
         endpoint = self._live_endpoint() or RecordedEndpoint(
@@ -136,9 +145,7 @@ class Arguments(argparse.Namespace):
         return SubmissionJob(self.spark, self.folder, endpoint, self.dead_letters(), self.auth(), api)
 
     def retry_job(self) -> RetryJob:
-        endpoint = self._live_endpoint() or RecordedEndpoint(
-            retries.recorded_answers(self.responses(self.endpoint).read())
-        )
+        endpoint = self._live_endpoint() or RecordedEndpoint(self.retry_answers(self.endpoint))
         policy = settings.RetryPolicy(self.max_attempts, retry_flag=self.retry_flag)
         ledger = open_ledger(self.spark, self.ledger)
         return RetryJob(self.spark, self.folder, self.dead_letters(), ledger, endpoint, policy)
@@ -172,13 +179,22 @@ def issue_tokens(args: Arguments) -> None:
     token_issuance.issue_tokens(args.auth_requests().read(), leases, responses, args.lifetime_hours)
 
 
-@_command(_SUBMISSIONS)
+@_command(f"auth-log lifetime-hours {_SUBMISSIONS}")
 def process_submissions(args: Arguments) -> None:
     """Authenticate, deliver and answer submissions, and queue the failures."""
-    args.submission_job().process(args.submissions().read(), lease_table(args.spark, args.leases).read())
+    args.submission_job().process(args.submissions().read(), args.derived_leases())
+
+
+@_command(f"auth-log lifetime-hours {_AUTH} result-log success-codes {_QUEUE}")
+def requeue_lost(args: Arguments) -> None:
+    """Queue the leads whose delivery and queue write both failed."""
+    submissions = args.submissions().read()
+    verdicts = authenticate(leads.with_lead_key(submissions), args.derived_leases(), args.auth())
+    routed = delivery.route_by_recorded_results(verdicts, args.results(args.result_log).read(), args.success_codes)
+    dead_letters.requeue_lost_leads(routed, submissions, args.dead_letters())
 
 
-@_command(f"auth-log lifetime-hours {_SUBMISSIONS} ledger at")
+@_command(f"auth-log lifetime-hours {_SUBMISSIONS} leases ledger at")
 def intake(args: Arguments) -> None:
     """Issue tokens, process submissions and register the queued requests."""
     logs = args.auth_requests().read(), args.submissions().read()
@@ -212,7 +228,7 @@ def register(args: Arguments) -> None:
 @_command("response-log log-format ledger at")
 def apply_answers(args: Arguments) -> None:
     """Merge answers that were received but not recorded into the ledger."""
-    outcomes = retries.with_outcome(retries.recorded_answers(args.responses(args.response_log).read()))
+    outcomes = retries.with_outcome(args.retry_answers(args.response_log))
     ledger_upkeep.apply_outcomes(open_ledger(args.spark, args.ledger), outcomes, args.at)
 
 
@@ -255,67 +271,84 @@ def rekey(args: Arguments) -> None:
     request_logs.write_rekeyed_copy(args.submissions().read(), args.output, args.key_file, args.new_key_file)
 
 
+@_command(f"response-log log-format {_QUEUE} cutoff output")
+def train_retry_model(args: Arguments) -> None:
+    """Learn how likely an attempt is to succeed, store the model and print its quality."""
+    outcomes = retries.with_outcome(args.retry_answers(args.response_log))
+    payloads = envelopes.latest_payloads(envelopes.valid_envelopes(args.dead_letters().read()))
+    retry_success.train_and_test(outcomes, payloads, args.cutoff, args.output)
+    classifier.load_quality(args.spark, args.output).show()
+
+
+@_command("submission-log result-log log-format cutoff output")
+def train_refusal_model(args: Arguments) -> None:
+    """Learn how likely a lead is to be refused, store the model and print its quality."""
+    submissions, results = args.submissions().read(), args.results(args.result_log).read()
+    lead_refusal.train_and_test(submissions, results, args.cutoff, args.output)
+    classifier.load_quality(args.spark, args.output).show()
+
+
 @_command("auth-log log-format folder lifetime-hours every")
 def stream_leases(args: Arguments) -> None:
     """Keep the lease table FOLDER/leases up to date."""
     job = LeaseStream(args.spark, args.folder, args.lifetime_hours)
-    job.start(args.auth_requests().read_stream(), args.trigger()).awaitTermination()
+    args.follow(job, args.auth_requests().read_stream())
 
 
-@_command(f"{_SUBMISSIONS} shipping-delay-hours every")
+@_command(f"{_SUBMISSIONS} leases shipping-delay-hours every")
 def stream_submissions(args: Arguments) -> None:
     """Process submissions as they arrive."""
     leases = lease_table(args.spark, args.leases)
     job = SubmissionStream(args.spark, args.folder, args.submission_job(), leases, args.shipping_delay_hours)
-    job.start(args.submissions().read_stream(), args.trigger()).awaitTermination()
+    args.follow(job, args.submissions().read_stream())
 
 
-@_command(f"{_AUTH} folder shipping-delay-hours every")
+@_command(f"{_AUTH} folder leases shipping-delay-hours every")
 def stream_alerts(args: Arguments) -> None:
     """Record bursts of submissions that fail authentication."""
     leases = lease_table(args.spark, args.leases)
     job = RejectionAlerts(args.spark, args.folder, args.auth(), leases, args.shipping_delay_hours)
-    job.start(args.submissions().read_stream(), args.trigger()).awaitTermination()
+    args.follow(job, args.submissions().read_stream())
 
 
 @_command("submission-log log-format retry-flag folder every")
 def stream_repeats(args: Arguments) -> None:
     """Record leads that are submitted again within a day."""
     job = RepeatedLeads(args.spark, args.folder, retry_flag=args.retry_flag)
-    job.start(args.submissions().read_stream(), args.trigger()).awaitTermination()
+    args.follow(job, args.submissions().read_stream())
 
 
 @_command("result-log log-format success-codes folder every")
 def stream_health(args: Arguments) -> None:
     """Keep hourly sums of the downstream API's results."""
     job = DeliveryHealth(args.spark, args.folder, args.success_codes)
-    job.start(args.results(args.result_log).read_stream(), args.trigger()).awaitTermination()
+    args.follow(job, args.results(args.result_log).read_stream())
 
 
 @_command("submission-log result-log log-format folder every")
 def stream_unmatched(args: Arguments) -> None:
     """Record missing, overdue and stray results."""
     logs = args.submissions().read_stream(), args.results(args.result_log).read_stream()
-    UnmatchedDeliveries(args.spark, args.folder).start(*logs, args.trigger()).awaitTermination()
+    args.follow(UnmatchedDeliveries(args.spark, args.folder), *logs)
 
 
 @_command(f"{_QUEUE} ledger folder every")
 def stream_ledger(args: Arguments) -> None:
     """Register queued requests as their records arrive."""
-    job = LedgerIngest(open_ledger(args.spark, args.ledger), f"{args.folder}/checkpoint")
-    job.start(args.dead_letters().read_stream(), args.trigger()).awaitTermination()
+    job = LedgerIngest(args.folder, open_ledger(args.spark, args.ledger))
+    args.follow(job, args.dead_letters().read_stream())
 
 
 @_command(f"{_QUEUE} folder every")
 def stream_payloads(args: Arguments) -> None:
     """Keep each request's latest payload beyond the queue's retention."""
-    PayloadStore(args.spark, args.folder).start(args.dead_letters().read_stream(), args.trigger()).awaitTermination()
+    args.follow(PayloadStore(args.spark, args.folder), args.dead_letters().read_stream())
 
 
 @_command(f"{_QUEUE} folder every")
 def stream_inflow(args: Arguments) -> None:
     """Keep hourly counts of the records that reach the queue."""
-    QueueInflow(args.spark, args.folder).start(args.dead_letters().read_stream(), args.trigger()).awaitTermination()
+    args.follow(QueueInflow(args.spark, args.folder), args.dead_letters().read_stream())
 
 
 def query(args: Arguments) -> None:

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.session import materialize
@@ -72,9 +72,14 @@ def quality(predictions: DataFrame, label: str, probability: str) -> DataFrame:
 def save(model: PipelineModel, model_quality: DataFrame, folder: str) -> None:
     """Store a model and the report on its quality in the new folder ``folder``."""
     model.save(f"{folder}/model")
-    model_quality.write.json(f"{folder}/quality")
+    model_quality.write.parquet(f"{folder}/quality")
 
 
 def load(folder: str) -> PipelineModel:
     """The model that ``save`` stored in ``folder``."""
     return PipelineModel.load(f"{folder}/model")
+
+
+def load_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The report that ``save`` stored in ``folder``."""
+    return spark.read.parquet(f"{folder}/quality")

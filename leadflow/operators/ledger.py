@@ -32,11 +32,6 @@ def new_rows(requests: DataFrame, registered_at: datetime) -> DataFrame:
     return requests.select("request_id").withColumns(_initial_values(registered_at))
 
 
-def unregistered(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The requests that the ledger does not know."""
-    return requests.join(ledger, "request_id", "left_anti")
-
-
 def match_with_queue(ledger: DataFrame, payloads: DataFrame, registered_at: datetime) -> DataFrame:
     """The ledger as registration would leave it, with the payload's columns for each queued request.
 

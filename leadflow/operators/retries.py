@@ -13,7 +13,7 @@ from leadflow.functions.evaluation import once
 from leadflow.operators import envelopes, ledger
 from leadflow.operators.ordering import numbered
 from leadflow.settings import RetryPolicy
-from leadflow.sources.endpoints import Endpoint, PostForm
+from leadflow.sources.endpoints import PostForm
 
 CALL_KEY = ("request_id", "attempt")
 SEND_ORDER = ("create_ts", "request_id")
@@ -71,7 +71,7 @@ def in_send_order(due: DataFrame) -> DataFrame:
 
 def orphans(stock: DataFrame) -> DataFrame:
     """The eligible requests whose message has left the queue. They use no attempt and stay eligible."""
-    return stock.where("orphaned").select(ledger.COLUMNS).drop("last_response")
+    return stock.where("orphaned").select("request_id", "retry_count", "last_retry_status", "create_ts", "updated_ts")
 
 
 def summarize(stock: DataFrame) -> DataFrame:
@@ -92,17 +92,15 @@ def retry_calls(due: DataFrame) -> DataFrame:
     return due.select(*CALL_KEY, "create_ts", json_text.write(F.col("lead")).alias("request_body"))
 
 
-def resubmit(calls: DataFrame, endpoint: Endpoint, policy: RetryPolicy) -> DataFrame:
-    """Post the calls as retries, oldest first, and add what was sent, the answer and its outcome."""
-    form = PostForm(
+def retry_form(policy: RetryPolicy) -> PostForm:
+    """How retries are posted: as JSON, with the flag that skips authentication, oldest first."""
+    return PostForm(
         key=CALL_KEY,
         order=SEND_ORDER,
         content_type="application/json",
         timeout_seconds=policy.timeout_seconds,
         query_string=urlencode({policy.retry_flag: "true"}),
     )
-    sent = {"query_string": F.lit(form.query_string), "content_type": F.lit(form.content_type)}
-    return with_outcome(endpoint.post(calls, form).withColumns(sent))
 
 
 def recorded_answers(responses: DataFrame) -> DataFrame:

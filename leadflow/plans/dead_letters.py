@@ -55,7 +55,8 @@ def archive_table(spark: SparkSession, path: str) -> InsertOnlyTable:
 
 def archive_queue(queue: Queue, archive: InsertOnlyTable) -> None:
     """Add every record that is on the queue, valid or not, to the archive before it expires."""
-    archive.insert_missing(queue.read().withColumn("record_date", utc_date("record_ts")))
+    # No position occurs twice on a queue, so there are no repeats to drop.
+    archive.append(archive.missing(queue.read().withColumn("record_date", utc_date("record_ts"))))
 
 
 def quarantine_table(spark: SparkSession, path: str) -> InsertOnlyTable:

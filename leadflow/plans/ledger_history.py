@@ -28,8 +28,8 @@ def catch_up(history: VersionedTable, ledger: VersionedTable) -> None:
     for write in ledger.versions():
         if write.kind != "compacted" and write.number > int(seen or 0):
             first_kind = "existing" if write.kind == "snapshot" else "registered"
-            changed = _next_versions(history.read(), ledger.read_version(write), first_kind)
-            history.merge(changed, label=str(write.number))
+            changed = ledger.read_version(write)
+            history.merge(_next_versions(history.read_matching(changed), changed, first_kind), str(write.number))
 
 
 def _next_versions(history: DataFrame, changed_rows: DataFrame, first_kind: str) -> DataFrame:

@@ -35,7 +35,8 @@ def step_label(step: str, instant: datetime) -> str:
 
 def register(ledger: VersionedTable, records: DataFrame, registered_at: datetime) -> Version:
     """Insert every request among the queue ``records`` that the ledger does not know."""
-    unknown = rules.unregistered(envelopes.queued_ids(records), ledger.read())
+    queued = envelopes.queued_ids(records)
+    unknown = queued.join(ledger.read_matching(queued), "request_id", "left_anti")
     return ledger.merge(rules.new_rows(unknown, registered_at))
 
 

@@ -19,10 +19,10 @@ def request_table(spark: SparkSession, path: str) -> InsertOnlyTable:
 
 def ingest(table: InsertOnlyTable, auth_requests: DataFrame, submissions: DataFrame) -> None:
     """Load pieces of both logs. Late rows join the day on which they arrived; repeats are left out."""
-    requests = submissions.withColumn("endpoint", F.lit("lead")).unionByName(
-        auth_requests.withColumn("endpoint", F.lit("auth")), allowMissingColumns=True
-    )
-    table.insert_missing(requests.withColumn("received_date", utc_date("received_at")))
+    lead = submissions.dropDuplicates(["seq"]).withColumn("endpoint", F.lit("lead"))
+    auth = auth_requests.dropDuplicates(["seq"]).withColumn("endpoint", F.lit("auth"))
+    requests = lead.unionByName(auth, allowMissingColumns=True)
+    table.append(table.missing(requests.withColumn("received_date", utc_date("received_at"))))
 
 
 def write_rekeyed_copy(submissions: DataFrame, path: str, old_key: bytes, new_key: bytes) -> None:

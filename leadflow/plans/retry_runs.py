@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.clock import DAY
 from leadflow.operators import retries
-from leadflow.operators.ledger import is_eligible, next_attempt
+from leadflow.operators.ledger import is_eligible, new_rows, next_attempt
 from leadflow.plans.ledger_upkeep import step_label
 from leadflow.session import materialize
 from leadflow.settings import RetryPolicy
@@ -35,6 +35,28 @@ SUMMARIES = (
 )
 
 
+class Resubmitter:
+    """Posts retries, and logs each run's calls with their raw answers and outcomes in ``attempts``."""
+
+    def __init__(self, spark: SparkSession, path: str, endpoint: Endpoint, policy: RetryPolicy = RetryPolicy()) -> None:
+        self.endpoint = endpoint
+        self.form = retries.retry_form(policy)
+        self.attempts = VersionedTable(spark, path, ATTEMPTS)
+
+    def sent_at(self, run_at: datetime) -> Version | None:
+        """The logged attempts of the run at ``run_at``, if it got that far."""
+        return self.attempts.latest(step_label("run", run_at))
+
+    def send(self, calls: DataFrame, run_at: datetime) -> Version:
+        """Post the calls of a run, oldest first, unless that run's answers are logged already."""
+        if sent := self.sent_at(run_at):
+            return sent
+        common = {"run_at": run_at, "query_string": self.form.query_string, "content_type": self.form.content_type}
+        attempts = retries.with_outcome(self.endpoint.post(calls, self.form))
+        logged = attempts.withColumns({name: F.lit(value) for name, value in common.items()})
+        return self.attempts.merge(logged, step_label("run", run_at))
+
+
 class RetryJob:
     """Gives each eligible request on the queue one attempt per run.
 
@@ -58,23 +80,23 @@ class RetryJob:
     ) -> None:
         self.queue = queue
         self.ledger = ledger
-        self.endpoint = endpoint
         self.policy = policy
-        self.attempts = VersionedTable(spark, f"{folder}/attempts", ATTEMPTS)
+        self.sender = Resubmitter(spark, f"{folder}/attempts", endpoint, policy)
+        self.attempts = self.sender.attempts
         self.orphans = VersionedTable(spark, f"{folder}/orphans", ORPHANS)
         self.summaries = VersionedTable(spark, f"{folder}/summaries", SUMMARIES, key=("run_at",))
 
     def run(self, run_at: datetime) -> None:
         """Do the run of ``run_at``, or what is left of it."""
         self._complete_stopped_run()
-        if self._was_sent(run_at):
+        if self.sender.sent_at(run_at):
             return
         stock = self._register(run_at)
         self.orphans.replace(retries.orphans(stock))
         # An earlier try of this run may have done the inserting, so the rows are known by their time.
         summary = retries.summarize(stock.withColumn("inserted", F.col("create_ts") == run_at))
         self.summaries.merge(summary.withColumn("run_at", F.lit(run_at)))
-        self._record(self.send(retries.retry_calls(retries.due_requests(stock)), run_at))
+        self._record(self.sender.send(retries.retry_calls(retries.due_requests(stock)), run_at))
 
     def drain(
         self,
@@ -94,7 +116,7 @@ class RetryJob:
             raise ValueError("the interval and the budget must be positive")
         self._complete_stopped_run()
         run_times = (first_run_at + number * interval for number in count())
-        free_times = (run_at for run_at in run_times if not self._was_sent(run_at))
+        free_times = (run_at for run_at in run_times if not self.sender.sent_at(run_at))
         run_at = next(free_times)
 
         calls = retries.retry_calls(retries.due_requests(self._register(run_at)))
@@ -102,7 +124,7 @@ class RetryJob:
             line = _WaitingLine(calls, budget)
             calls = line.top_up(calls.limit(0))
         while not calls.isEmpty():
-            recorded = self._record(self.send(calls, run_at))
+            recorded = self._record(self.sender.send(calls, run_at))
             after_run()
             still_due = recorded.where(is_eligible(self.policy.max_attempts))
             calls = still_due.withColumn("attempt", next_attempt()).select(calls.columns)
@@ -110,19 +132,11 @@ class RetryJob:
                 calls = line.top_up(calls)
             run_at = next(free_times)
 
-    def send(self, calls: DataFrame, run_at: datetime) -> Version:
-        """Post the calls of a run and log the answers, unless that run's answers are logged already."""
-        if sent := self._was_sent(run_at):
-            return sent
-        attempts = retries.resubmit(calls, self.endpoint, self.policy).withColumn("run_at", F.lit(run_at))
-        return self.attempts.merge(attempts, step_label("run", run_at))
-
-    def _was_sent(self, run_at: datetime) -> Version | None:
-        return self.attempts.latest(step_label("run", run_at))
-
     def _register(self, run_at: datetime) -> DataFrame:
-        stock = materialize(retries.take_stock(self.queue.read(), self.ledger.read(), run_at, self.policy))
-        self.ledger.merge(stock.where("inserted"))
+        """Insert the queue's unknown requests, and return the stock without what no run has a use for."""
+        everything = retries.take_stock(self.queue.read(), self.ledger.read(), run_at, self.policy)
+        stock = materialize(everything.where("orphaned OR copies > 0").drop("last_response"))
+        self.ledger.merge(new_rows(stock.where("inserted"), run_at))
         return stock
 
     def _record(self, sent: Version) -> DataFrame:

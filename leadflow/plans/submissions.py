@@ -13,27 +13,56 @@ from leadflow.session import materialize
 from leadflow.settings import AuthSettings, DeliverySettings
 from leadflow.sources.endpoints import ANSWER, Endpoint
 from leadflow.sources.queues import Queue
-from leadflow.sources.tables import InsertOnlyTable
+from leadflow.sources.tables import InsertOnlyTable, Version, VersionedTable
 
-_ROUTED = "seq bigint, received_at timestamp, received_date date, verdict string, route string"
+_ROUTED = "seq bigint, received_at timestamp, verdict string, route string"
 
 DELIVERIES = (
     f"{_ROUTED}, content_type string, timeout_seconds int, request_body string, {ANSWER}, "
     "queue_error string, detail string, lead_json string"
 )
 
-RESPONSES = f"{_ROUTED}, http_status int, response_body string, request_id string"
+RESPONSES = f"{_ROUTED}, http_status int, response_body string, request_id string, received_date date"
 
 _IS_QUEUED = "route = 'dead_lettered'"
 
 
+class Courier:
+    """Posts leads downstream as XML, and stores each call with its raw answer in the table ``calls``.
+
+    The login goes with every call but is never stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, endpoint: Endpoint, settings: DeliverySettings) -> None:
+        self.endpoint = endpoint
+        self.form = delivery.delivery_form(settings)
+        self.success_codes = settings.success_codes
+        self.calls = VersionedTable(spark, path, DELIVERIES)
+
+    def send_unsent(self, verdicts: DataFrame, submissions: DataFrame) -> Version:
+        """Post the accepted submissions for which no call is stored."""
+        return self.send(verdicts.join(self.calls.read(), "seq", "left_anti"), submissions)
+
+    def send(self, verdicts: DataFrame, submissions: DataFrame) -> Version:
+        """Post all accepted submissions. Only now are their bodies fetched from the log."""
+        accepted = verdicts.where(IS_ACCEPTED).select("seq", "received_at", "verdict")
+        calls = leads.with_lead_xml(leads.with_body(accepted, submissions))
+        answered = self.endpoint.post(calls.withColumnRenamed("lead_xml", "request_body"), self.form)
+        routed = delivery.with_route(delivery.with_outcome(answered, self.success_codes))
+        kept = {
+            "content_type": F.lit(self.form.content_type),
+            "timeout_seconds": F.lit(self.form.timeout_seconds),
+            "lead_json": F.when(F.expr(_IS_QUEUED), leads.canonical_json(F.col("body"))),
+        }
+        return self.calls.merge(routed.withColumns(kept))
+
+
 class SubmissionJob:
     """Authenticates submissions, delivers them as XML, queues the failures and answers the callers.
 
-    Two tables in ``folder`` are the job's memory, and neither holds a key or a password:
-
-    - ``deliveries``: each call downstream with its raw answer. What is in here is never sent again.
-    - ``responses``: what each caller was told. It is written last, and what is in here is finished.
+    Two tables in ``folder`` are the job's memory. A run stores its ``deliveries`` first, then queues
+    the failures, and writes the callers' ``responses`` last. A submission with a response is finished;
+    one with only a delivery belongs to a stopped run and is completed without being sent again.
     """
 
     def __init__(
@@ -45,48 +74,35 @@ class SubmissionJob:
         auth: AuthSettings,
         downstream: DeliverySettings,
     ) -> None:
-        self.endpoint = endpoint
         self.queue = queue
         self.auth = auth
-        self.downstream = downstream
-        by_day = {"key": ("seq",), "partition_by": ("received_date",)}
-        self.deliveries = InsertOnlyTable(spark, f"{folder}/deliveries", DELIVERIES, **by_day)
-        self.responses = InsertOnlyTable(spark, f"{folder}/responses", RESPONSES, **by_day)
+        self.courier = Courier(spark, f"{folder}/deliveries", endpoint, downstream)
+        self.responses = InsertOnlyTable(spark, f"{folder}/responses", RESPONSES, ("seq",), ("received_date",))
 
     def process(self, submissions: DataFrame, leases: DataFrame) -> None:
         """Take every submission that has no response yet through all steps."""
-        verdicts = self.judge(submissions, leases)
-        finished = self.responses.read_partitions_of(verdicts)
+        self._complete_stopped_run()
+        answered = self.responses.read_partitions_of(_dated(submissions))
+        unanswered = authenticate(submissions, leases, self.auth).join(answered, "seq", "left_anti")
+        verdicts = materialize(unanswered.select("seq", "received_at", "verdict"))
 
-        def sent_but_unanswered() -> DataFrame:
-            return self.deliveries.read_partitions_of(verdicts).join(finished, "seq", "left_anti")
+        sent = self.courier.calls.read_version(self.courier.send(verdicts, submissions))
+        dead_letters.publish(sent.where(_IS_QUEUED), self.queue, first_try=True)
+        rejected = verdicts.where(f"NOT {IS_ACCEPTED}").withColumn("route", F.lit("rejected"))
+        self._respond(sent.unionByName(rejected, allowMissingColumns=True))
 
-        first_try = sent_but_unanswered().isEmpty()
-        self.deliver(verdicts.where(IS_ACCEPTED), submissions)
-        sent = sent_but_unanswered()
-        dead_letters.publish(sent.where(_IS_QUEUED), self.queue, first_try)
+    def _complete_stopped_run(self) -> None:
+        if not (last_run := self.courier.calls.latest()):
+            return
+        unanswered = self.responses.missing(_dated(self.courier.calls.read_version(last_run)))
+        if not unanswered.isEmpty():
+            dead_letters.publish(unanswered.where(_IS_QUEUED), self.queue)
+            self._respond(unanswered)
 
-        rejected = verdicts.where(f"NOT {IS_ACCEPTED}").withColumn("route", F.lit("rejected"))
-        answered = delivery.with_client_response(sent.unionByName(rejected, allowMissingColumns=True))
+    def _respond(self, routed: DataFrame) -> None:
         request_id = F.when(F.expr(_IS_QUEUED), envelopes.new_request_id())
-        self.responses.append(answered.withColumn("request_id", request_id))
-
-    def judge(self, submissions: DataFrame, leases: DataFrame) -> DataFrame:
-        """The verdicts of the submissions that have no response yet. Bodies are not read for this."""
-        dated = submissions.withColumn("received_date", utc_date("received_at"))
-        verdicts = authenticate(dated, leases, self.auth)
-        unanswered = verdicts.join(self.responses.read_partitions_of(dated), "seq", "left_anti")
-        return materialize(unanswered.select("seq", "received_at", "received_date", "verdict"))
-
-    def deliver(self, accepted: DataFrame, submissions: DataFrame) -> None:
-        """Post those of the ``accepted`` submissions that were not sent before, and store the answers."""
-        calls = leads.with_lead_xml(leads.with_body(self.deliveries.missing(accepted), submissions))
-        form = delivery.delivery_form(self.downstream)
-        answered = self.endpoint.post(calls.withColumnRenamed("lead_xml", "request_body"), form)
-        routed = delivery.with_route(delivery.with_outcome(answered, self.downstream.success_codes))
-        kept = {
-            "content_type": F.lit(form.content_type),
-            "timeout_seconds": F.lit(form.timeout_seconds),
-            "lead_json": F.when(F.expr(_IS_QUEUED), leads.canonical_json(F.col("body"))),
-        }
-        self.deliveries.append(routed.withColumns(kept))
+        self.responses.append(_dated(delivery.with_client_response(routed)).withColumn("request_id", request_id))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("received_date", utc_date("received_at"))

@@ -11,9 +11,11 @@ from leadflow.functions.clock import DAY, whole_units_between
 from leadflow.operators import leads, retries
 from leadflow.plans import ledger_history as history
 from leadflow.plans import ledger_upkeep
+from leadflow.plans.retry_runs import Resubmitter
 from leadflow.queries.recording import NOW, Recording
 from leadflow.reports import backlog, lead_flow
 from leadflow.session import materialize
+from leadflow.sources.endpoints import RecordedEndpoint
 from leadflow.sources.tables import Version, VersionedTable
 
 # A budgeted run attempts this part of the requests that were due at the start.
@@ -46,10 +48,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resubmit_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post each due request's latest payload as a retry, and keep the calls with their raw answers."""
-    data = Recording(spark, data_dir)
-    job = data.retry_job()
-    job.send(retries.retry_calls(retries.due_requests(data.stock())), NOW)
-    return job.attempts.read().select(
+    return _attempts_of_next_run(Recording(spark, data_dir)).select(
         *retries.CALL_KEY, "query_string", "content_type", "request_body", "status_code", "response_body", "error_kind"
     )
 
@@ -76,10 +75,7 @@ def retry_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the attempts of one run, each with its number, code, reported status and the start of its note."""
-    data = Recording(spark, data_dir)
-    job = data.retry_job()
-    job.send(retries.retry_calls(retries.due_requests(data.stock())), NOW)
-    return retries.attempt_log(job.attempts.read())
+    return retries.attempt_log(_attempts_of_next_run(Recording(spark, data_dir)))
 
 
 def status_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +176,13 @@ def approx_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.recovery_time(data.payloads(), data.retry_outcomes())
 
 
+def _attempts_of_next_run(data: Recording) -> DataFrame:
+    """Send what is due and return the stored attempts, leaving the ledger as it is."""
+    sender = Resubmitter(data.spark, data.output("attempts"), RecordedEndpoint(data.retry_answers()))
+    sender.send(retries.retry_calls(retries.due_requests(data.stock())), NOW)
+    return sender.attempts.read()
+
+
 def _marking(ledger: VersionedTable, write: Version, name: str) -> DataFrame:
     """The stored ledger, with the column ``name`` telling which rows ``write`` touched."""
     touched = ledger.read_version(write).select("request_id", F.lit(True).alias(name))

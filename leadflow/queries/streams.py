@@ -69,7 +69,7 @@ def stream_unmatched_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each queued request as its record arrives, and show the ledger."""
     data = Recording(spark, data_dir)
-    job = LedgerIngest(data.stored_ledger(), data.output("checkpoint"), clock=lambda: NOW)
+    job = LedgerIngest(data.output("stream"), data.stored_ledger(), clock=lambda: NOW)
     job.start(data.dead_letters.read_stream()).awaitTermination()
     return job.ledger.read()
 

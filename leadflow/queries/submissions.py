@@ -11,7 +11,7 @@ from leadflow.plans import dead_letters, request_logs
 from leadflow.plans.intake import run_intake
 from leadflow.plans.ledger_upkeep import open_ledger
 from leadflow.plans.token_issuance import lease_table
-from leadflow.queries.recording import NOW, SAMPLE_AUTH, SAMPLE_DELIVERY, Recording
+from leadflow.queries.recording import NOW, SAMPLE_AUTH, Recording
 from leadflow.reports import capacity, lead_flow
 from leadflow.session import materialize
 
@@ -66,11 +66,11 @@ def leads_to_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliver_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every accepted lead once, and keep each request with its raw answer."""
     data = Recording(spark, data_dir)
-    job, submissions = data.submission_job(), data.lead_submissions.read()
-    job.deliver(job.judge(submissions, data.leases()).where(authentication.IS_ACCEPTED), submissions)
+    courier = data.submission_job().courier
+    courier.send_unsent(data.verdicts(), data.lead_submissions.read())
     # The login went with every call, but is deliberately not stored.
-    login = F.lit(delivery.delivery_form(SAMPLE_DELIVERY).auth_header).alias("auth_header")
-    return job.deliveries.read().select(
+    login = F.lit(courier.form.auth_header).alias("auth_header")
+    return courier.calls.read().select(
         "seq", "content_type", login, "timeout_seconds", "request_body", "status_code", "response_body", "error_kind"
     )
 

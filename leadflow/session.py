@@ -13,6 +13,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Hides the key of the id header when a plan is printed.
+    "spark.sql.redaction.string.regex": "0x[0-9A-F]{64}",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A speculative copy of a sending task would post its leads a second time.
     "spark.speculation": "false",

@@ -36,10 +36,15 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", own_staging_folder)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of the file at ``path``; ``None`` if it is a folder or a pattern."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """``path`` in a form that file streams accept: they take folders and patterns, but no single file."""
-    file_system, location = _locate(spark, path)
-    return re.sub(r"[^/]+$", r"{\g<0>}", path) if file_system.isFile(location) else path
+    return path if file_size(spark, path) is None else re.sub(r"[^/]+$", r"{\g<0>}", path)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -16,6 +16,8 @@ from leadflow.sources import files
 # A line that is no log record is a fault of the shipper and must not turn into a row of nulls.
 _READ_OPTIONS = {"mode": "FAILFAST"}
 
+_SMALL_FILE_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Log:
@@ -31,10 +33,12 @@ class Log:
     def read(self) -> DataFrame:
         """All records stored so far."""
         rows = self.spark.read.load(self.path, self.format, self.schema, **_READ_OPTIONS | self.options)
-        cores = self.spark.sparkContext.defaultParallelism
-        # A small log would be parsed by a single core. Spreading it by key costs no extra stage,
+        size = files.file_size(self.spark, self.path)
+        if size is None or size > _SMALL_FILE_BYTES:
+            return rows
+        # One small file would be parsed by a single core. Spreading it by key costs no extra stage,
         # because dropping the repeats needs that shuffle anyway.
-        return rows.repartition(cores, self.key) if rows.rdd.getNumPartitions() < cores else rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, self.key)
 
     def read_stream(self) -> DataFrame:
         """The records as a stream, file by file."""

@@ -39,8 +39,9 @@ class _Table:
 class InsertOnlyTable(_Table):
     """An ordinary partitioned Parquet folder whose rows never change once they are stored.
 
-    A row's partition must follow from the row itself, like the day it arrived. A load then only has
-    to look into the folders it touches, and repeating a stopped load adds just what is missing.
+    A row's partition must be a date or a plain word that follows from the row itself, like the day it
+    arrived. A load then only has to look into the few folders that it touches, and repeating a stopped
+    load adds just what is missing.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -62,9 +63,8 @@ class InsertOnlyTable(_Table):
         return self._read_folders([f"{self.path}/{folder}" for (folder,) in folders])
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet, each key once."""
-        key = list(self.key)
-        return rows.dropDuplicates(key).join(self.read_partitions_of(rows), key, "left_anti")
+        """Those of ``rows`` whose key is not stored yet."""
+        return rows.join(self.read_partitions_of(rows), list(self.key), "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that are known to be missing, in files of even size however large a partition is."""
@@ -72,8 +72,8 @@ class InsertOnlyTable(_Table):
         files.appending(balanced).partitionBy(*self.partition_by).parquet(self.path)
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Store each of ``rows`` unless its key is there already."""
-        self.append(self.missing(rows))
+        """Store each key of ``rows`` once, unless it is there already."""
+        self.append(self.missing(rows.dropDuplicates(list(self.key))))
 
     def _read_folders(self, paths: list[str]) -> DataFrame:
         present = [path for path in paths if files.exists(self.spark, path)]
@@ -109,15 +109,22 @@ class VersionedTable(_Table):
         snapshot, changes = self._current_versions()
         if not changes or not self.key:
             return self._load(snapshot + changes, self.schema)
-        newest = self._load(changes, f"{self.schema}, _version bigint, _deleted boolean")
+        changed = newest = self._load(changes, f"{self.schema}, _version bigint, _deleted boolean")
         if len(changes) > 1:
             values = F.struct("_deleted", *(column for column in self.columns if column not in self.key))
-            newest = newest.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row"))
+            newest = changed.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row"))
             newest = newest.select(*self.key, "_row.*")
-        rows = newest.where("NOT _deleted").select(self.columns)
-        if not snapshot:
-            return rows
-        return rows.unionByName(self._load(snapshot, self.schema).join(newest, list(self.key), "left_anti"))
+        unchanged = self._load(snapshot, self.schema).join(changed, list(self.key), "left_anti")
+        return newest.where("NOT _deleted").select(self.columns).unionByName(unchanged)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in the key columns which these have.
+
+        Looking up a small batch this way lets Spark broadcast its keys, so the table is scanned but
+        not shuffled, which an outer or anti join from the batch's side cannot avoid.
+        """
+        key = [column for column in self.key if column in rows.columns]
+        return self.read().join(rows.select(key), key, "left_semi")
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows that one write added or changed."""
@@ -154,10 +161,13 @@ class VersionedTable(_Table):
         """
         if label and (done := self.latest(label)):
             return done
-        if self.key and len(self._current_versions()[1]) >= self.compact_after:
+        snapshot, changes = self._current_versions() if self.key else ([], [])
+        marked = rows.select(*self.columns, F.expr(f"({delete_if}) IS TRUE AS _deleted"))
+        if self.key and not snapshot:
+            return self._write(marked.where("NOT _deleted").drop("_deleted"), "snapshot", label)
+        if len(changes) >= self.compact_after:
             self._write(self.read(), "compacted")
-        deleted = F.expr(f"({delete_if}) IS TRUE AS _deleted")
-        return self._write(rows.select(*self.columns, deleted), "changes", label)
+        return self._write(marked, "changes", label)
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> Version:
         number = 1 + max((version.number for version in self._started_versions()), default=0)

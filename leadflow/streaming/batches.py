@@ -1,11 +1,11 @@
-"""What all streaming jobs share: starting them, and telling new rows from repeated ones."""
+"""What all streaming jobs share: how they run, and how they tell new rows from repeated ones."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,40 +15,49 @@ from leadflow.functions.clock import shifted, utc_date
 from leadflow.session import materialize
 from leadflow.sources.tables import InsertOnlyTable
 
-# Arguments of ``DataStreamWriter.trigger``. The default works off what is there and then stops.
-Trigger = Mapping[str, Any]
-AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+class StreamJob(ABC):
+    """A streaming job that keeps its checkpoint and its tables in one ``folder``."""
 
-def start(
-    stream: DataFrame, handle: Callable[[DataFrame, str], object], checkpoint: str, trigger: Trigger
-) -> StreamingQuery:
-    """Call ``handle`` with each batch and a label that only a replay of that batch gets again."""
+    def __init__(self, folder: str) -> None:
+        self.checkpoint = f"{folder}/checkpoint"
 
-    def handle_batch(batch: DataFrame, number: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"batch-{query_id}-{number}")
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job, with a batch ``every`` so often or else until the input is worked off."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._handle_numbered)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What is done to the stream itself. Only columns that survive this are read from the source."""
+        return stream
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    @abstractmethod
+    def handle(self, batch: DataFrame, label: str) -> None:
+        """Work one prepared batch into the tables. Only a replay of the batch gets its ``label`` again."""
+
+    def _handle_numbered(self, batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.handle(batch, f"batch-{query_id}-{number}")
 
 
 class SeenRows:
     """The log rows that a stream has handled so far, by the UTC day of their column ``time``."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, time: str, key: tuple[str, ...] = ("seq",)
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, key: tuple[str, ...] = ("seq",)) -> None:
         self.table = InsertOnlyTable(spark, path, f"{schema}, day date", key, ("day",))
         self.time = time
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with just the columns that are remembered."""
+        return rows.withColumn("day", utc_date(self.time)).select(self.table.columns)
+
     @contextmanager
-    def first_sightings(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def first_sightings(self, narrowed: DataFrame) -> Iterator[DataFrame]:
         """Yield the rows that are new, and remember them only once the caller has handled them."""
-        dated = rows.withColumn("day", utc_date(self.time)).select(self.table.columns)
+        fresh = materialize(narrowed.distinct())
         if self.table.exists():
-            dated = materialize(dated)
-        fresh = materialize(self.table.missing(dated))
+            fresh = materialize(self.table.missing(fresh).select(fresh.columns))
         yield fresh
         self.table.append(fresh)
 

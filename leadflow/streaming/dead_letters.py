@@ -7,12 +7,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.operators import envelopes, leads
 from leadflow.plans.ledger_upkeep import register
+from leadflow.session import materialize
 from leadflow.sources.tables import VersionedTable
-from leadflow.streaming import batches
+from leadflow.streaming.batches import StreamJob
 
 PAYLOADS = (
     "request_id string, record_partition int, record_offset bigint, record_ts timestamp, has_id boolean, "
@@ -22,46 +22,37 @@ PAYLOADS = (
 INFLOW = "hour_start timestamp, records bigint, invalid_records bigint, value_bytes bigint"
 
 
-class LedgerIngest:
+class LedgerIngest(StreamJob):
     """Registers each queued request in the ledger, at the time that ``clock`` tells."""
 
     def __init__(
-        self, ledger: VersionedTable, checkpoint: str, clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+        self, folder: str, ledger: VersionedTable, clock: Callable[[], datetime] = lambda: datetime.now(UTC)
     ) -> None:
+        super().__init__(folder)
         self.ledger = ledger
-        self.checkpoint = checkpoint
         self.clock = clock
 
-    def start(self, records: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW) -> StreamingQuery:
-        """Start or resume the job on a stream of queue records."""
-        return batches.start(records, self.handle, self.checkpoint, trigger)
-
     def handle(self, batch: DataFrame, label: str) -> None:
         """Insert a batch's unknown requests. A replay finds none."""
         register(self.ledger, batch, self.clock())
 
 
-class PayloadStore:
+class PayloadStore(StreamJob):
     """Keeps the table ``payloads``: each request's latest lead, beyond the queue's retention."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.checkpoint = f"{folder}/checkpoint"
+        super().__init__(folder)
         self.payloads = VersionedTable(spark, f"{folder}/payloads", PAYLOADS, key=("request_id",))
 
-    def start(self, records: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW) -> StreamingQuery:
-        """Start or resume the job on a stream of queue records."""
-        return batches.start(records, self.handle, self.checkpoint, trigger)
-
     def handle(self, batch: DataFrame, label: str) -> None:
         """Store a batch's payloads where they lie further on in the queue than the stored ones."""
-        position = F.struct(*envelopes.POSITION)
-        stored = self.payloads.read().select("request_id", position.alias("stored_position"))
-        later = (
-            envelopes.latest_payloads(envelopes.valid_envelopes(batch), carry=("record_ts", "lead"))
-            .join(stored, "request_id", "left")
-            .where(F.isnull("stored_position") | (position > F.col("stored_position")))
-        )
-        self.payloads.merge(later.select("*", leads.has_id(), *leads.lead_fields()), label)
+        arrived = envelopes.latest_payloads(envelopes.valid_envelopes(batch), carry=("record_ts", "lead"))
+        if self.payloads.latest():
+            arrived, position = materialize(arrived), F.struct(*envelopes.POSITION)
+            stored = self.payloads.read_matching(arrived).select("request_id", position.alias("stored"))
+            is_later = F.isnull("stored") | (position > F.col("stored"))
+            arrived = arrived.join(stored, "request_id", "left").where(is_later)
+        self.payloads.merge(arrived.select("*", leads.has_id(), *leads.lead_fields()), label)
 
     def read(self) -> DataFrame:
         """The stored payloads as queue records, so that the store can be the queue of a ``RetryJob``."""
@@ -72,7 +63,7 @@ class PayloadStore:
         )
 
 
-class QueueInflow:
+class QueueInflow(StreamJob):
     """Keeps the table ``hours``: how many records and bytes reached the queue, and how many are unusable.
 
     No position occurs twice on a queue, so there are no repeats to remember and Spark's own state
@@ -80,20 +71,21 @@ class QueueInflow:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.checkpoint = f"{folder}/checkpoint"
+        super().__init__(folder)
         self.hours = VersionedTable(spark, f"{folder}/hours", INFLOW, key=("hour_start",))
 
-    def start(self, records: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW) -> StreamingQuery:
-        """Start or resume the job on a stream of queue records."""
-        hours = envelopes.parse(records).groupBy(F.window("record_ts", "1 hour"))
-        counts = hours.agg(
-            F.count("*").alias("records"),
-            F.expr(f"count_if(NOT ({envelopes.IS_VALID})) AS invalid_records"),
-            F.expr("coalesce(sum(length(record_value)), 0) AS value_bytes"),
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return (
+            envelopes.parse(records)
+            .groupBy(F.window("record_ts", "1 hour"))
+            .agg(
+                F.count("*").alias("records"),
+                F.expr(f"count_if(NOT ({envelopes.IS_VALID})) AS invalid_records"),
+                F.expr("coalesce(sum(length(record_value)), 0) AS value_bytes"),
+            )
+            .withColumn("hour_start", F.col("window.start"))
         )
-        changed = counts.withColumn("hour_start", F.col("window.start"))
-        return batches.start(changed, self._store, self.checkpoint, trigger)
 
-    def _store(self, changed: DataFrame, label: str) -> None:
-        # A replayed batch must be read again for Spark to save its state, so it is not skipped by label.
-        self.hours.merge(changed)
+    def handle(self, batch: DataFrame, label: str) -> None:
+        """Store the hours that changed. A replay is written again, as Spark saves state only when it is read."""
+        self.hours.merge(batch)

@@ -7,13 +7,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.functions.clock import HOUR, SECOND, shifted, slot_start
 from leadflow.operators import delivery
 from leadflow.settings import DELIVERY_TIMEOUT_SECONDS, SUCCESS_CODES
 from leadflow.sources.tables import VersionedTable
-from leadflow.streaming import batches
+from leadflow.streaming.batches import SeenRows, StreamJob, together
 
 _CALLS = "seq bigint, finished_at timestamp, delivered boolean, error_kind string, elapsed_ms int"
 _SUMS = ("calls", "delivered", "timeouts", "timed_calls", "total_elapsed_ms")
@@ -23,23 +22,22 @@ _SIDES = "seq bigint, is_result boolean, logged_at timestamp"
 PROBLEMS = "seq bigint, problem string, received_at timestamp, finished_at timestamp"
 
 
-class DeliveryHealth:
+class DeliveryHealth(StreamJob):
     """Keeps the table ``hours``: sums of the downstream API's calls per UTC clock hour."""
 
     def __init__(self, spark: SparkSession, folder: str, success_codes: Iterable[int] = SUCCESS_CODES) -> None:
+        super().__init__(folder)
         self.success_codes = tuple(success_codes)
-        self.checkpoint = f"{folder}/checkpoint"
-        self.seen = batches.SeenRows(spark, f"{folder}/calls", _CALLS, "finished_at")
+        self.seen = SeenRows(spark, f"{folder}/calls", _CALLS, "finished_at")
         self.hours = VersionedTable(spark, f"{folder}/hours", HOURS, key=("hour_start",))
 
-    def start(self, results: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW) -> StreamingQuery:
-        """Start or resume the job on a stream of delivery results."""
-        return batches.start(results, self.handle, self.checkpoint, trigger)
+    def prepare(self, results: DataFrame) -> DataFrame:
+        answers = results.withColumnRenamed("body", "response_body")
+        return self.seen.narrow(delivery.with_outcome(answers, self.success_codes))
 
     def handle(self, batch: DataFrame, label: str) -> None:
         """Add a batch's new calls to the sums of their hours."""
-        outcomes = delivery.with_outcome(batch.withColumnRenamed("body", "response_body"), self.success_codes)
-        with self.seen.first_sightings(outcomes) as fresh:
+        with self.seen.first_sightings(batch) as fresh:
             calls = fresh.withColumn("hour_start", slot_start("finished_at", HOUR)).selectExpr(
                 "hour_start",
                 "1L AS calls",
@@ -50,7 +48,7 @@ class DeliveryHealth:
                 "elapsed_ms AS max_elapsed_ms",
             )
             sums = (
-                batches.together(calls, self.hours.read())
+                together(calls, self.hours.read())
                 .groupBy("hour_start")
                 .agg(
                     *(F.sum(name).alias(name) for name in _SUMS),
@@ -73,33 +71,29 @@ class DeliveryHealth:
         )
 
 
-class UnmatchedDeliveries:
+class UnmatchedDeliveries(StreamJob):
     """Keeps the table ``problems``: submissions and results that lack each other or lie too far apart.
 
-    The table doubles as the join's state. A row waits in it as ``no_result`` or ``no_submission``
-    until its other side turns up, however late, and then leaves unless the result was ``overdue``.
+    It runs on the streams of both logs, and the table doubles as the state of their join. A row waits
+    in it as ``no_result`` or ``no_submission`` until its other side turns up, however late, and then
+    leaves unless the result was ``overdue``.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, timeout: timedelta = DELIVERY_TIMEOUT_SECONDS * SECOND
     ) -> None:
+        super().__init__(folder)
         self.timeout = timeout
-        self.checkpoint = f"{folder}/checkpoint"
-        self.seen = batches.SeenRows(spark, f"{folder}/sides", _SIDES, "logged_at", key=("seq", "is_result"))
+        self.seen = SeenRows(spark, f"{folder}/sides", _SIDES, "logged_at", key=("seq", "is_result"))
         self.problems = VersionedTable(spark, f"{folder}/problems", PROBLEMS, key=("seq",))
 
-    def start(
-        self, submissions: DataFrame, results: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW
-    ) -> StreamingQuery:
-        """Start or resume the job on streams of both logs."""
-        sides = submissions.selectExpr("seq", "false AS is_result", "received_at AS logged_at").union(
-            results.selectExpr("seq", "true", "finished_at")
-        )
-        return batches.start(sides, self.handle, self.checkpoint, trigger)
+    def prepare(self, submissions: DataFrame, results: DataFrame) -> DataFrame:
+        sides = submissions.selectExpr("seq", "false AS is_result", "received_at AS logged_at")
+        return self.seen.narrow(sides.union(results.selectExpr("seq", "true", "finished_at")))
 
-    def handle(self, sides: DataFrame, label: str) -> None:
+    def handle(self, batch: DataFrame, label: str) -> None:
         """Pair a batch's new rows with each other and with the rows that are waiting."""
-        with self.seen.first_sightings(sides) as fresh:
+        with self.seen.first_sightings(batch) as fresh:
             arrived = fresh.groupBy("seq").agg(
                 F.expr("max(IF(is_result, NULL, logged_at)) AS new_received_at"),
                 F.expr("max(IF(is_result, logged_at, NULL)) AS new_finished_at"),

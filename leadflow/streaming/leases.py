@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,31 +17,27 @@ from leadflow.session import materialize
 from leadflow.settings import TOKEN_LIFETIME
 from leadflow.sources.schemas import LEAD_SUBMISSIONS, LEASES
 from leadflow.sources.tables import VersionedTable
-from leadflow.streaming import batches
+from leadflow.streaming.batches import SeenRows, StreamJob
 
 _VALID_REQUESTS = "seq bigint, received_at timestamp, ip string, client_timestamp string"
 
 
-class LeaseStream:
-    """Keeps the table ``leases`` equal to what all token requests received so far imply.
+class LeaseStream(StreamJob):
+    """Keeps the table ``leases`` equal to what the stream of token requests implies so far.
 
     A request that is stored late can move its client's later leases, so each batch derives a client's
     leases anew from its earliest new request on. Older leases, and other clients', are not touched.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lifetime: timedelta = TOKEN_LIFETIME) -> None:
+        super().__init__(folder)
         self.lifetime = lifetime
-        self.checkpoint = f"{folder}/checkpoint"
-        self.seen = batches.SeenRows(spark, f"{folder}/requests", _VALID_REQUESTS, "received_at")
+        self.seen = SeenRows(spark, f"{folder}/requests", _VALID_REQUESTS, "received_at")
         self.leases = VersionedTable(spark, f"{folder}/leases", LEASES, key=("ip", "issued_at"))
 
-    def start(self, requests: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW) -> StreamingQuery:
-        """Start or resume the job on a stream of the token endpoint's log."""
-        return batches.start(requests, self.handle, self.checkpoint, trigger)
-
     def handle(self, batch: DataFrame, label: str) -> None:
-        """Work one batch of token requests into the leases."""
-        with self.seen.first_sightings(tokens.valid_requests(tokens.check_requests(batch))) as fresh:
+        valid = tokens.valid_requests(tokens.check_requests(batch))
+        with self.seen.first_sightings(self.seen.narrow(valid)) as fresh:
             if not self.leases.latest():
                 self.leases.merge(derive_leases(fresh, self.lifetime), label)
             elif not fresh.isEmpty():
@@ -65,8 +60,8 @@ class LeaseStream:
         return derive_leases(requests, self.lifetime).join(replaced, ["ip", "issued_at"], "full")
 
 
-class LeaseGate:
-    """Lets submissions through once the leases up to their arrival are known, and parks the others.
+class LeaseGatedJob(StreamJob):
+    """A job that takes submissions once the leases up to their arrival are known, and parks them till then.
 
     Judging a submission before its token request has been read would refuse a good token. Leases
     count as known up to the newest one's issue time less ``shipping_delay``, the time that token
@@ -74,20 +69,30 @@ class LeaseGate:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, leases: VersionedTable, shipping_delay: timedelta | None
+        self, spark: SparkSession, folder: str, leases: VersionedTable, shipping_delay: timedelta | None
     ) -> None:
+        super().__init__(folder)
         self.leases = leases
         self.shipping_delay = shipping_delay
-        self.parked = VersionedTable(spark, path, LEAD_SUBMISSIONS, key=("seq",))
+        self.parked = VersionedTable(spark, f"{folder}/parked", LEAD_SUBMISSIONS, key=("seq",))
+
+    @abstractmethod
+    def judge(self, submissions: DataFrame, leases: DataFrame) -> None:
+        """Handle submissions whose leases are known. After a stop, some may come a second time."""
 
-    @contextmanager
-    def admit(self, arrivals: DataFrame | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Yield the new or parked submissions that can be judged now, and the leases to judge them by."""
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.shipping_delay is None and not self.leases.latest():
+            raise ValueError(f"there is no lease table at {self.leases.path}")
+        if self.parked.latest():
+            # The leases may have moved on although no new submission is there to start a batch.
+            self.handle(self.parked.read().limit(0), label="")
+        return super().start(*streams, every=every)
+
+    def handle(self, batch: DataFrame, label: str) -> None:
         leases, parked = self.leases.read(), self.parked.read()
-        arrivals = parked.limit(0) if arrivals is None else arrivals
         is_ready = self._readiness(leases)
-        yield arrivals.unionByName(parked).where(is_ready), leases
-        moves = arrivals.where(f"NOT ({is_ready})").dropDuplicates(["seq"]).unionByName(parked.where(is_ready))
+        self.judge(batch.unionByName(parked).where(is_ready), leases)
+        moves = batch.where(f"NOT ({is_ready})").dropDuplicates(["seq"]).unionByName(parked.where(is_ready))
         if not moves.isEmpty():
             self.parked.merge(moves, delete_if=is_ready)
 

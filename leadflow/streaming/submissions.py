@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.functions.clock import DAY, MINUTE, micros, shifted, slot_number
 from leadflow.operators import leads
@@ -16,8 +15,8 @@ from leadflow.operators.skew import salted_lookup
 from leadflow.plans.submissions import SubmissionJob
 from leadflow.settings import RETRY_FLAG, AuthSettings
 from leadflow.sources.tables import VersionedTable
-from leadflow.streaming import batches
-from leadflow.streaming.leases import LeaseGate
+from leadflow.streaming.batches import SeenRows, StreamJob, together
+from leadflow.streaming.leases import LeaseGatedJob
 
 ALERTS = "remote_addr string, window_start timestamp, window_end timestamp, rejections bigint, claimed_ips bigint"
 _REJECTIONS = "seq bigint, received_at timestamp, remote_addr string, ip string"
@@ -26,8 +25,8 @@ _NAMED_LEADS = "seq bigint, lead_source string, lead_sequence string, received_a
 REPEATS = f"{_NAMED_LEADS}, previous_seq bigint"
 
 
-class SubmissionStream:
-    """Runs a ``SubmissionJob`` on submissions as they arrive; see ``LeaseGate`` for ``shipping_delay``."""
+class SubmissionStream(LeaseGatedJob):
+    """Runs a ``SubmissionJob`` on submissions as they arrive."""
 
     def __init__(
         self,
@@ -37,23 +36,14 @@ class SubmissionStream:
         leases: VersionedTable,
         shipping_delay: timedelta | None,
     ) -> None:
+        super().__init__(spark, folder, leases, shipping_delay)
         self.job = job
-        self.checkpoint = f"{folder}/checkpoint"
-        self.gate = LeaseGate(spark, f"{folder}/parked", leases, shipping_delay)
 
-    def start(self, submissions: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW) -> StreamingQuery:
-        """Start or resume the job on a stream of the lead endpoint's log."""
-        if self.gate.parked.latest():
-            self.handle(None)
-        return batches.start(submissions, self.handle, self.checkpoint, trigger)
+    def judge(self, submissions: DataFrame, leases: DataFrame) -> None:
+        self.job.process(submissions, leases)
 
-    def handle(self, batch: DataFrame | None, label: str = "") -> None:
-        """Process a batch, and whatever was parked before, as far as the leases are known."""
-        with self.gate.admit(batch) as (ready, leases):
-            self.job.process(ready, leases)
 
-
-class RejectionAlerts:
+class RejectionAlerts(LeaseGatedJob):
     """Keeps the table ``alerts``: each sliding window in which one address was refused too often."""
 
     def __init__(
@@ -67,28 +57,22 @@ class RejectionAlerts:
         width: timedelta = 10 * MINUTE,
         slide: timedelta = 5 * MINUTE,
     ) -> None:
+        super().__init__(spark, folder, leases, shipping_delay)
         self.auth = auth
         self.threshold = threshold
         self.width = width
         self.slide = slide
-        self.checkpoint = f"{folder}/checkpoint"
-        self.gate = LeaseGate(spark, f"{folder}/parked", leases, shipping_delay)
-        self.seen = batches.SeenRows(spark, f"{folder}/rejections", _REJECTIONS, "received_at")
+        self.seen = SeenRows(spark, f"{folder}/rejections", _REJECTIONS, "received_at")
         self.alerts = VersionedTable(spark, f"{folder}/alerts", ALERTS, key=("remote_addr", "window_start"))
 
-    def start(self, submissions: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW) -> StreamingQuery:
-        """Start or resume the job on a stream of the lead endpoint's log."""
-        if self.gate.parked.latest():
-            self.handle(None)
-        return batches.start(submissions, self.handle, self.checkpoint, trigger)
+    def prepare(self, submissions: DataFrame) -> DataFrame:
+        return submissions.where("remote_addr IS NOT NULL").withColumn("body", F.lit(None).cast("string"))
 
-    def handle(self, batch: DataFrame | None, label: str = "") -> None:
+    def judge(self, submissions: DataFrame, leases: DataFrame) -> None:
         """Count anew each window that has gained a rejection. Counts only grow, so no alert is withdrawn."""
-        with self.gate.admit(batch) as (ready, leases):
-            verdicts = authenticate(ready.where("remote_addr IS NOT NULL"), leases, self.auth)
-            with self.seen.first_sightings(verdicts.where(f"NOT {IS_ACCEPTED}")) as fresh:
-                rejections = batches.together(fresh, self.seen.near(fresh, self.width))
-                self.alerts.merge(self._bursts(rejections))
+        rejected = authenticate(submissions, leases, self.auth).where(f"NOT {IS_ACCEPTED}")
+        with self.seen.first_sightings(self.seen.narrow(rejected)) as fresh:
+            self.alerts.merge(self._bursts(together(fresh, self.seen.near(fresh, self.width))))
 
     def _bursts(self, rejections: DataFrame) -> DataFrame:
         width, slide = (f"{micros(span)} microseconds" for span in (self.width, self.slide))
@@ -101,31 +85,28 @@ class RejectionAlerts:
         return bursts.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
 
 
-class RepeatedLeads:
+class RepeatedLeads(StreamJob):
     """Keeps the table ``repeats``: submissions that follow one of the same lead ``within`` a short time."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, within: timedelta = DAY, retry_flag: str = RETRY_FLAG
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, within: timedelta = DAY, retry_flag: str = RETRY_FLAG) -> None:
+        super().__init__(folder)
         self.within = within
         self.retry_flag = retry_flag
-        self.checkpoint = f"{folder}/checkpoint"
-        self.seen = batches.SeenRows(spark, f"{folder}/leads", _NAMED_LEADS, "received_at")
+        self.seen = SeenRows(spark, f"{folder}/leads", _NAMED_LEADS, "received_at")
         self.repeats = VersionedTable(spark, f"{folder}/repeats", REPEATS, key=("seq",))
 
-    def start(self, submissions: DataFrame, trigger: batches.Trigger = batches.AVAILABLE_NOW) -> StreamingQuery:
-        """Start or resume the job on a stream of the lead endpoint's log."""
-        return batches.start(submissions, self.handle, self.checkpoint, trigger)
+    def prepare(self, submissions: DataFrame) -> DataFrame:
+        keyed = leads.with_lead_key(first_time_submissions(submissions, self.retry_flag))
+        return self.seen.narrow(keyed.where(leads.IS_NAMED))
 
     def handle(self, batch: DataFrame, label: str) -> None:
         """Link each new submission with its neighbours. A late one can add or relink a repeat, not undo one."""
-        named = leads.with_lead_key(first_time_submissions(batch, self.retry_flag)).where(leads.IS_NAMED)
-        with self.seen.first_sightings(named) as fresh:
+        with self.seen.first_sightings(batch) as fresh:
             touched = fresh.select(*leads.LEAD_KEY).distinct()
             nearby = self.seen.near(fresh, self.within)
             earlier = salted_lookup(nearby, touched, leads.LEAD_KEY, spread_by="seq", how="inner")
             pairs = with_predecessor(
-                batches.together(fresh, earlier),
+                together(fresh, earlier),
                 keys=leads.LEAD_KEY,
                 order=["received_at", "seq"],
                 block=slot_number("received_at", MINUTE),

@@ -11,7 +11,10 @@ pytest.register_assert_rewrite("tests.support.rows")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the zone; this one has daylight saving time and a half-hour offset.
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         # Small batches make the Python helpers carry their state across batch boundaries.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[3]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

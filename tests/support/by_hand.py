@@ -243,7 +243,8 @@ class ByHand:
         leases, rows = grouped(self.token_leases, "ip"), []
         for row in self.submissions:
             ip = row["ip"] if row["headers_present"] and not row["is_retry"] else None
-            live = next((each for each in leases[ip] if each["issued_at"] <= row["received_at"] < each["expires_at"]), {})
+            at = row["received_at"]
+            live = next((lease for lease in leases[ip] if lease["issued_at"] <= at < lease["expires_at"]), {})
             rules = {
                 "bypass": row["is_retry"],
                 "missing_headers": not row["headers_present"],
@@ -379,7 +380,9 @@ class ByHand:
         queued = by_lead(self.valid_envelopes)
         flagged = [row for row in self.submissions if row["is_retry"]]
         for address, rows in grouped(flagged, lambda row: row["remote_addr"] or "").items():
-            unbacked = sum(all(each["record_ts"] > row["received_at"] for each in queued[lead_key(row)]) for row in rows)
+            unbacked = sum(
+                all(record["record_ts"] > row["received_at"] for record in queued[lead_key(row)]) for row in rows
+            )
             times = {"first_at": rows[0]["received_at"], "last_at": rows[-1]["received_at"]}
             yield {"remote_addr": address, "bypasses": len(rows), "unbacked": unbacked, **times}
 
@@ -458,7 +461,8 @@ class ByHand:
             for rank, reason in enumerate(sorted(reasons, key=lambda each: (-len(reasons[each]), each))[:5], 1):
                 calls = column(reasons[reason], "seq")
                 counts = {"failures": len(calls), "failure_share": len(calls) / len(rows), "example_seq": min(calls)}
-                yield {"finished_date": day, "reason_rank": rank, "status_code": reason[0], "pattern": reason[1], **counts}
+                code, pattern = reason
+                yield {"finished_date": day, "reason_rank": rank, "status_code": code, "pattern": pattern, **counts}
 
     @property
     def stream_delivery_health(self):
@@ -541,7 +545,8 @@ class ByHand:
 
     @property
     def queued_leads_to_xml(self):
-        return [{"request_id": each, "lead_xml": documents.xml("root", self._retried_lead(each))} for each in self._payloads]
+        for request_id in self._payloads:
+            yield {"request_id": request_id, "lead_xml": documents.xml("root", self._retried_lead(request_id))}
 
     @property
     def queue_offset_gaps(self):
@@ -714,7 +719,8 @@ class ByHand:
             times = ([] if row["inserted"] else [row["create_ts"]]) + ([payload["first_queued_at"]] if payload else [])
             starts[state, row["retry_count"], (NOW - min(times)) // DAY].append(min(times))
         for (state, used, age), times in starts.items():
-            yield {"state": state, "retry_count": used, "age_days": age, "requests": len(times), "open_since": min(times)}
+            counts = {"requests": len(times), "open_since": min(times)}
+            yield {"state": state, "retry_count": used, "age_days": age, **counts}
 
     @property
     def expiring_requests(self):
@@ -742,12 +748,13 @@ class ByHand:
             used, texts = row["retry_count"], ("last_retry_status", "last_response")
             answered = [each["attempt"] for each in responses[request_id] if each["responded_at"] <= row["updated_ts"]]
             recorded, answer = max(answered, default=0), self._answers.get((request_id, used))
+            outcome = answer and retry_outcome(answer)
             findings = {
                 "null_field": None in row.values(),
                 "unknown_status": row["last_retry_status"] not in (None, "", "Success", "Empty", "Failure"),
                 "count_out_of_range": used not in (None, 0, 1, 2, 3, 4),
                 "count_mismatch": used not in (None, recorded),
-                "outcome_mismatch": answer and any(row[name] not in (None, retry_outcome(answer)[name]) for name in texts),
+                "outcome_mismatch": outcome and any(row[name] not in (None, outcome[name]) for name in texts),
             }
             yield from ({**row, "finding": name, "recorded_attempts": recorded} for name in findings if findings[name])
 

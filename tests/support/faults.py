@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager, suppress
 from itertools import count
+from types import SimpleNamespace
 from unittest.mock import patch
 
 from pyspark.errors import StreamingQueryException
@@ -35,15 +36,13 @@ def stopping_after(writes: int):
         raise AssertionError(f"the job made fewer than {writes} writes")
 
 
-class WatchedEndpoint:
-    """Counts how often each call is handed to an endpoint."""
+def watch(sender) -> Counter:
+    """Count from now on how often ``sender`` hands each call to its endpoint."""
+    endpoint, sent = sender.endpoint, Counter()
 
-    def __init__(self, endpoint) -> None:
-        self.endpoint = endpoint
-        self.calls = Counter()
-        self.forms = []
+    def post(calls, form):
+        sent.update(map(tuple, calls.select(*form.key).collect()))
+        return endpoint.post(calls, form)
 
-    def post(self, calls, form):
-        self.calls.update(map(tuple, calls.select(*form.key).collect()))
-        self.forms.append(form)
-        return self.endpoint.post(calls, form)
+    sender.endpoint = SimpleNamespace(post=post)
+    return sent

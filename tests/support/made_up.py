@@ -179,7 +179,8 @@ class _OddRows(random.Random):
         token = documents.token(ip, stamp) if ip else self.choice(["forged", "", None])
         claim = ip if ip and self.random() < 0.9 else self.choice([*_IPS, f" {ip}\u3000", " ", "", "x" * 70])
         sealed = documents.seal(self.hot([claim.encode()] * 20 + [b"\xff\xe2\x82"]), KEY, bytes([seq % 3]) * 16)
-        spoiled = [sealed.replace("=", ""), sealed + ":", sealed[:25], f" {sealed}", sealed + "\n", sealed[:-8], "", None]
+        spoiled = [sealed.replace("=", ""), sealed + ":", sealed[:25], f" {sealed}", sealed + "\n", sealed[:-8]]
+        spoiled += ["", None]
         headers = [
             {"name": self.hot(["AuthorizationToken", "AUTHORIZATIONTOKEN"]), "value": token},
             {"name": "authorizationid", "value": sealed if self.random() < 0.92 else self.choice(spoiled)},
@@ -196,7 +197,8 @@ class _OddRows(random.Random):
         }
 
     def result(self, submission: dict) -> dict:
-        answer = dict(zip(_ANSWER, self.hot([(100, "", None), *_FAILURES])), elapsed_ms=self.hot([None, 0, 7, 2**31 - 1]))
+        answer = dict(zip(_ANSWER, self.hot([(100, "", None), *_FAILURES])))
+        answer["elapsed_ms"] = self.hot([None, 0, 7, 2**31 - 1])
         delay = timedelta(seconds=self.hot([0, 10, 10.000001, -5, 3600, 400_000]))
         queue_error = self.choice([None, None, "", 'link "out"\n\x1e lost'])
         finished_at = submission["received_at"] + delay

@@ -57,7 +57,10 @@ def test_drain_with_a_limit_and_history(spark, run, tmp_path):
 
 
 OTHER_COMMANDS = {
-    "process-submissions {submissions} {leases} {key} {api} --queue {tmp}/queue {folder}": "folder/responses",
+    "requeue-lost {auth} {submissions} {results} {key} --queue {tmp}/queue": "queue",
+    "train-retry-model --response-log {answers} {queue} --cutoff 2024-02-01 {output}": "output/model",
+    "train-refusal-model {submissions} {results} --cutoff 2024-01-28 {output}": "output/model",
+    "process-submissions {auth} {submissions} {key} {api} --queue {tmp}/queue {folder}": "folder/responses",
     "register {queue} {ledger} --at 2024-02-01T01:00+01:00": "ledger/0000000002_changes_",
     "apply-answers --response-log {answers} {ledger} --at 2024-02-01": "ledger",
     "retire {queue} {ledger} {output}": "output",
@@ -70,7 +73,7 @@ OTHER_COMMANDS = {
     "stream-submissions {submissions} {leases} {key} {api} --queue {tmp}/queue {folder} --shipping-delay-hours 1": (
         "folder/parked"
     ),
-    "stream-alerts {submissions} {leases} {key} {folder} --shipping-delay-hours complete": "folder/alerts",
+    "stream-alerts {submissions} {leases} {key} {folder} --shipping-delay-hours 1": "folder/alerts",
     "stream-repeats {submissions} {folder}": "folder/repeats",
     "stream-health {results} {folder}": "folder/hours",
     "stream-unmatched {submissions} {results} {folder}": "folder/problems",
@@ -86,6 +89,11 @@ def test_command_writes_its_table(run, tmp_path, line):
     assert list((tmp_path / OTHER_COMMANDS[line]).rglob("part-*"))
 
 
+def test_a_missing_lease_table_cannot_be_complete(run):
+    with pytest.raises(ValueError, match="no lease table"):
+        run("stream-alerts {submissions} {leases} {key} {folder} --shipping-delay-hours complete")
+
+
 def test_a_query_is_shown_or_stored(spark, run, odd_dir, tmp_path, capsys):
     run(f"query run_summary {odd_dir}")
     assert "valid_records" in capsys.readouterr().out

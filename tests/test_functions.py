@@ -81,7 +81,8 @@ def test_objects_become_xml(spark):
 
 
 def test_hostile_bodies_fail_no_job(spark):
-    bodies = ['{"":1,"a:b":2,"#c":3,"@":4,"?x":5}', '{"a":"\\ud800"}', '{"a":1,"a":2}', '{"a":' * 9000 + "1" + "}" * 9000]
+    bodies = ['{"":1,"a:b":2,"#c":3,"@":4,"?x":5}', '{"a":"\\ud800"}', '{"a":1,"a":2}']
+    bodies.append('{"a":' * 9000 + "1" + "}" * 9000)
     *converted, too_deep = evaluate(spark, lambda body: json_tree.object_to_xml(body, "root"), bodies)
     assert [ElementTree.fromstring(each).tag for each in converted] == ["root"] * 3
     assert too_deep is None
@@ -94,7 +95,8 @@ def test_xml_under_a_known_schema_equals_the_general_conversion(spark):
         {"a b": '<&>"', "tags": ["x", None, ""], "rows": [[1, 2], [], None], "inner": {"ok": True}},
         {"a b": None, "tags": [], "rows": None, "inner": None},
     ]
-    rendered = evaluate(spark, lambda body: typed_xml(F.from_json(body, schema), schema, "root"), [*map(json.dumps, leads)])
+    bodies = [json.dumps(lead) for lead in leads]
+    rendered = evaluate(spark, lambda body: typed_xml(F.from_json(body, schema), schema, "root"), bodies)
     assert rendered == [documents.xml("root", lead) for lead in leads]
 
 
@@ -109,7 +111,8 @@ def test_query_flag_equals_decoding_the_query_string(spark, name):
 
 def test_only_the_first_header_of_a_name_is_replaced(spark):
     headers = [[("other", "1"), None, ("ID", "2"), ("id", "3")], [("other", "1")], None]
-    replaced = evaluate(spark, lambda each: http_fields.replace_first_header(each, "Id", F.lit("new")), headers, HEADERS)
+    new = F.lit("new")
+    replaced = evaluate(spark, lambda each: http_fields.replace_first_header(each, "Id", new), headers, HEADERS)
     assert replaced == [[("other", "1"), None, ("ID", "new"), ("id", "3")], [("other", "1")], None]
 
 

@@ -65,8 +65,9 @@ def test_refusals_are_predicted_from_the_body_by_a_stored_model(spark, sample_di
     rate = fmean(column(examples[False], "refused"))
     assert area >= 0.8 and error <= 0.8 * squared_error(rows, "refused", lambda row: rate)
 
-    reported = spark.read.json(str(tmp_path / "quality")).first()
-    assert (reported.examples, reported.area_under_roc, reported.squared_error) == pytest.approx((len(rows), area, error))
+    reported = classifier.load_quality(spark, str(tmp_path)).first()
+    assert reported.examples == len(rows)
+    assert (reported.area_under_roc, reported.squared_error) == pytest.approx((area, error))
     scored = lead_refusal.predict(classifier.load(str(tmp_path)), lead_refusal.features(submissions))
     from_body = dict(scored.select("seq", "refusal_probability").collect())
     assert all(from_body[row["seq"]] == row["refusal_probability"] for row in rows)
@@ -75,7 +76,8 @@ def test_refusals_are_predicted_from_the_body_by_a_stored_model(spark, sample_di
 @pytest.mark.parametrize("recording", ["odd_dir", "empty_dir"])
 def test_every_example_gets_a_probability(spark, request, recording):
     data_dir = request.getfixturevalue(recording)
-    for query, examples in {models.retry_success_model: retry_examples, models.lead_refusal_model: refusal_examples}.items():
+    cases = {models.retry_success_model: retry_examples, models.lead_refusal_model: refusal_examples}
+    for query, examples in cases.items():
         result = query(spark, data_dir)
         rows, (*given, probability) = rows_of(result), result.columns
         assert_same(rows, examples(data_dir)[True], given)
@@ -111,25 +113,29 @@ def test_abusive_callers_outscore_ordinary_ones_of_any_size(spark):
         return [(address, verdict(n), ip(n), NOW + n % 20 * DAY + hour(n) * HOUR) for n in range(count)]
 
     def ordinary(address, count, shift=0):
-        return calls(address, count, lambda n: "ok" if n % 9 else "no_live_token", lambda n: address, lambda n: 6 + (n + shift) % 18)
+        verdicts = ["no_live_token"] + ["ok"] * 8
+        return calls(address, count, lambda n: verdicts[n % 9], lambda n: address, lambda n: 6 + (n + shift) % 18)
 
     rows = [row for number in range(60) for row in ordinary(f"gateway-{number}", 10 + number, number)]
     rows += ordinary("large", 3000) + ordinary(None, 5)
     rows += calls("guesser", 40, lambda n: "token_mismatch", lambda n: f"victim-{n}", lambda n: 6 + n % 18)
     rows += calls("bypasser", 40, lambda n: "bypass", lambda n: None, lambda n: 3)
     verdicts = spark.createDataFrame(rows, "remote_addr string, verdict string, ip string, received_at timestamp")
-    ranked = caller_anomalies.score(caller_anomalies.caller_profiles(verdicts)).orderBy(F.desc("anomaly_score")).collect()
+    scores = caller_anomalies.score(caller_anomalies.caller_profiles(verdicts))
+    ranked = scores.orderBy(F.desc("anomaly_score")).collect()
 
     assert len(ranked) == 63
     reasons = {row.remote_addr: row.main_reason for row in ranked[:2]}
-    assert reasons["guesser"] in ("rejections", "claimed_clients") and reasons["bypasser"] in ("bypasses", "quiet_hours")
+    assert reasons["guesser"] in ("rejections", "claimed_clients")
+    assert reasons["bypasser"] in ("bypasses", "quiet_hours")
 
 
 @pytest.mark.parametrize("recording", ["sample_dir", "odd_dir", "empty_dir"])
 def test_every_caller_is_scored_and_every_failure_has_a_family(spark, request, recording):
     data_dir = request.getfixturevalue(recording)
     exact, scores = by_hand(data_dir), rows_of(models.caller_anomaly_scores(spark, data_dir))
-    assert {row["remote_addr"]: row["submissions"] for row in scores} == Counter(column(exact.submissions, "remote_addr"))
+    calls = Counter(column(exact.submissions, "remote_addr"))
+    assert {row["remote_addr"]: row["submissions"] for row in scores} == calls
     assert all(row["anomaly_score"] >= 0 for row in scores)
 
     families = rows_of(models.failure_message_clusters(spark, data_dir))

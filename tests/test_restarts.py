@@ -11,13 +11,13 @@ from leadflow.functions.clock import DAY, HOUR
 from leadflow.operators import envelopes, leads, retries
 from leadflow.plans import dead_letters, ledger_history, ledger_upkeep, request_logs, token_issuance
 from leadflow.plans.intake import run_intake
-from leadflow.queries.recording import Recording
+from leadflow.queries.recording import SAMPLE_DELIVERY, Recording
 from leadflow.settings import RetryPolicy
 from leadflow.sources.queues import FileQueue
 from leadflow.sources.schemas import LEDGER
 from tests.support import documents
 from tests.support.by_hand import by_hand, leases_of
-from tests.support.faults import WatchedEndpoint, stopping_after
+from tests.support.faults import stopping_after, watch
 from tests.support.made_up import KEY, NEXT_KEY, NOW
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -32,11 +32,6 @@ def expected(odd_dir):
     return by_hand(odd_dir)
 
 
-def watched(job):
-    job.endpoint = WatchedEndpoint(job.endpoint)
-    return job
-
-
 def calls_of(rows, *key: str) -> Counter:
     return Counter(tuple(row[name] for name in key) for row in rows)
 
@@ -52,7 +47,8 @@ def queue_of(records, path) -> FileQueue:
 
 @pytest.mark.parametrize("writes", range(1, 6))
 def test_a_stopped_retry_run_counts_and_sends_nothing_twice(data, expected, writes):
-    job = watched(data.retry_job())
+    job = data.retry_job()
+    sent = watch(job.sender)
     with stopping_after(writes):
         job.run(NOW)
     job.run(NOW)
@@ -62,12 +58,13 @@ def test_a_stopped_retry_run_counts_and_sends_nothing_twice(data, expected, writ
     assert_same_rows(retries.attempt_log(job.attempts.read()), expected.attempt_log)
     assert_same_rows(job.orphans.read(), expected.orphaned_requests)
     assert_same_rows(job.summaries.read().drop("run_at"), expected.run_summary)
-    assert job.endpoint.calls == calls_of(expected.retry_worklist, "request_id", "attempt")
-    assert job.endpoint.forms[0].timeout_seconds == 30
+    assert sent == calls_of(expected.retry_worklist, "request_id", "attempt")
+    assert job.sender.form.timeout_seconds == 30
 
 
 def test_the_next_run_completes_one_that_stopped_after_sending(data, expected):
-    job = watched(data.retry_job())
+    job = data.retry_job()
+    sent = watch(job.sender)
     with stopping_after(4):
         job.run(NOW)
     job.run(NOW + DAY)
@@ -75,19 +72,20 @@ def test_the_next_run_completes_one_that_stopped_after_sending(data, expected):
 
     ledger, attempts = expected.runs(2)
     assert_same_rows(job.ledger.read(), ledger)
-    assert job.endpoint.calls == calls_of(attempts, "request_id", "attempt")
+    assert sent == calls_of(attempts, "request_id", "attempt")
 
 
 @pytest.mark.parametrize("writes", [4, 5])
 def test_a_stopped_budgeted_drain_goes_on_after_its_last_run(data, expected, writes):
-    job, budget = watched(data.retry_job()), math.ceil(len(expected.retry_worklist) / 2)
+    job, budget = data.retry_job(), math.ceil(len(expected.retry_worklist) / 2)
+    sent = watch(job.sender)
     with stopping_after(writes):
         job.drain(NOW, budget=budget)
     job.drain(NOW, budget=budget)
 
     ledger, attempts = expected.runs(budget=budget)
     assert_same_rows(job.ledger.read(), ledger)
-    assert job.endpoint.calls == calls_of(attempts, "request_id", "attempt")
+    assert sent == calls_of(attempts, "request_id", "attempt")
 
 
 def test_the_history_gains_no_version_from_a_replay(spark, data, expected):
@@ -118,7 +116,8 @@ def test_the_attempt_limit_and_lead_schema_are_settings(spark, data):
 
 @pytest.mark.parametrize("writes", range(1, 6))
 def test_a_stopped_intake_ends_with_the_same_queue_and_ledger(spark, data, expected, writes):
-    job = watched(data.submission_job())
+    job = data.submission_job()
+    sent = watch(job.courier)
     leases = token_issuance.lease_table(spark, data.output("leases"))
     ledger = ledger_upkeep.open_ledger(spark, data.output("ledger"))
     arguments = (data.auth_requests.read(), data.lead_submissions.read(), leases, job, ledger, NOW)
@@ -129,7 +128,7 @@ def test_a_stopped_intake_ends_with_the_same_queue_and_ledger(spark, data, expec
     assert_same_rows(job.responses.read().drop("request_id"), expected.process_submissions)
     assert_same_rows(queued(job.queue), expected.dead_letter_publish)
     assert_same_rows(ledger.read(), expected.intake_to_ledger)
-    assert job.endpoint.calls == calls_of(expected.deliver_leads, "seq")
+    assert sent == calls_of(expected.deliver_leads, "seq")
 
 
 def test_a_failed_queue_write_fails_the_job_and_nothing_secret_is_stored(data, tmp_path):
@@ -142,8 +141,8 @@ def test_a_failed_queue_write_fails_the_job_and_nothing_secret_is_stored(data, t
 
     job.queue = working_queue
     job.process(data.lead_submissions.read(), data.leases())
-    stored = str([rows_of(table.read()) for table in (job.deliveries, job.responses, job.queue)])
-    assert not any(secret in stored for secret in (KEY.decode(), job.downstream.password, "Basic "))
+    stored = str([rows_of(table.read()) for table in (job.courier.calls, job.responses, job.queue)])
+    assert not any(secret in stored for secret in (KEY.decode(), SAMPLE_DELIVERY.password, "Basic "))
 
 
 def test_publishing_completes_what_the_queue_took_in_part(data, expected):
@@ -188,14 +187,15 @@ def test_a_replayed_merge_does_not_apply_the_following_attempt(data, expected):
 
 
 def test_retention_loses_no_row_and_changes_no_attempt(spark, data, expected):
-    job, archive = watched(data.retry_job()), ledger_upkeep.retired_table(spark, data.output("retired"))
+    job, archive = data.retry_job(), ledger_upkeep.retired_table(spark, data.output("retired"))
+    sent = watch(job.sender)
     with stopping_after(1):
         ledger_upkeep.retire_finished(job.ledger, data.dead_letters.read(), archive)
     ledger_upkeep.retire_finished(job.ledger, data.dead_letters.read(), archive)
     for place, table in {"archive": archive, "ledger": job.ledger}.items():
         assert_same_rows(table.read(), [row for row in expected.ledger_retention if row["stored_in"] == place])
     job.run(NOW)
-    assert job.endpoint.calls == calls_of(expected.retry_worklist, "request_id", "attempt")
+    assert sent == calls_of(expected.retry_worklist, "request_id", "attempt")
 
 
 def test_a_new_export_replaces_the_old_one(spark, data, expected):
@@ -233,4 +233,5 @@ def test_a_rekeyed_log_differs_only_in_its_readable_id_headers(data, odd_dir, tm
     original = pq.read_table(Path(odd_dir, "lead_submissions.parquet")).to_pylist()
     assert_same_rows(data.spark.read.parquet(str(tmp_path / "back")), original)
     ids = [documents.first_header(row["headers"], "AuthorizationId") for row in rows_of(rekeyed)]
-    assert b"10.0.0.1" in {documents.unseal(each, NEXT_KEY) for each in ids} - {documents.unseal(each, KEY) for each in ids}
+    assert b"10.0.0.1" in {documents.unseal(each, NEXT_KEY) for each in ids}
+    assert b"10.0.0.1" not in {documents.unseal(each, KEY) for each in ids}

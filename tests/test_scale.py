@@ -45,7 +45,14 @@ def test_a_clients_burst_within_one_day_is_split_in_the_lease_join(spark, unmerg
 
 @pytest.mark.parametrize(
     "name",
-    ["auth_verdicts", "lead_journeys", "dead_letter_reconciliation", "live_lease_peaks", "queue_offset_gaps", "ledger_audit"],
+    [
+        "auth_verdicts",
+        "lead_journeys",
+        "dead_letter_reconciliation",
+        "live_lease_peaks",
+        "queue_offset_gaps",
+        "ledger_audit",
+    ],
 )
 def test_no_join_lacks_a_key_and_no_window_a_partition(spark, sample_dir, capsys, name):
     plan = final_plan(all_queries()[name](spark, sample_dir), capsys)

@@ -119,7 +119,10 @@ def test_a_broker_is_read_whole_and_written_without_keys(spark, tmp_path):
         """Has the columns of the Kafka connector, and hands back the options that it was given."""
 
         def schema(self):
-            return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+            return (
+                "key binary, value binary, topic string, partition int, offset long, "
+                "timestamp timestamp, timestampType int"
+            )
 
         def reader(self, schema):
             return Echo(self.options)
@@ -167,14 +170,14 @@ def test_a_live_endpoint_gets_each_call_once_and_survives_failures(spark, tmp_pa
         return 422, b"bad \xff " + request.data
 
     bodies = ["<caf\xe9 />", "slow", "cut", "bug"]
-    calls = spark.createDataFrame(
-        [(seq, NOW, body) for seq, body in enumerate(bodies)][::-1], "seq long, received_at timestamp, request_body string"
-    )
+    rows = [(seq, NOW, body) for seq, body in enumerate(bodies)]
+    calls = spark.createDataFrame(rows[::-1], "seq long, received_at timestamp, request_body string")
     form = replace(delivery_form(DeliverySettings("user", "made-up", timeout_seconds=1)), query_string="flag=true")
     endpoint = endpoints.HttpEndpoint("https://leads.invalid/in?code=1", tasks=1, threads=1, transport=transport)
     answered = endpoint.post(calls, form).orderBy("seq").select("status_code", "error_kind", "response_body")
 
-    assert [row[:2] for row in answered.collect()] == [(422, None), (None, "timeout"), (None, "transport"), (None, "other")]
+    codes_and_errors = [row[:2] for row in answered.collect()]
+    assert codes_and_errors == [(422, None), (None, "timeout"), (None, "transport"), (None, "other")]
     assert answered.first().response_body == "bad \N{REPLACEMENT CHARACTER} <caf\xe9 />"
     sent = [json.loads(line) for line in (tmp_path / "calls").read_text().splitlines()]
     assert [call.pop("body") for call in sent] == bodies

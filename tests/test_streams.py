@@ -17,7 +17,7 @@ from leadflow.streaming.leases import LeaseStream
 from leadflow.streaming.submissions import RejectionAlerts, RepeatedLeads, SubmissionStream
 from tests.support import documents
 from tests.support.by_hand import by_hand
-from tests.support.faults import WatchedEndpoint, stopping_after
+from tests.support.faults import stopping_after, watch
 from tests.support.made_up import KEY, NOW, write_table
 from tests.support.rows import assert_same_rows
 
@@ -80,13 +80,13 @@ def test_late_requests_move_the_leases(spark, data, feed, expected, writes):
 @pytest.mark.parametrize("writes", [1, 2])
 def test_submissions_are_sent_and_queued_once(spark, data, feed, expected, writes):
     job = data.submission_job()
-    job.endpoint = WatchedEndpoint(job.endpoint)
+    sent = watch(job.courier)
     stream = SubmissionStream(spark, data.output("stream"), job, data.stored_leases(), shipping_delay=None)
     run_interrupted(stream, feed("lead_submissions"), writes=writes)
 
     assert_same_rows(job.responses.read().drop("request_id"), expected.process_submissions)
     assert_same_rows(envelopes.unwrap(job.queue.read()).select("request_id"), expected.dead_letter_publish)
-    assert sorted(job.endpoint.calls.elements()) == sorted((row["seq"],) for row in expected.deliver_leads)
+    assert sorted(sent.elements()) == sorted((row["seq"],) for row in expected.deliver_leads)
 
 
 def test_a_submission_waits_until_its_token_request_can_have_arrived(spark, data, feed):
@@ -109,16 +109,16 @@ def test_a_submission_waits_until_its_token_request_can_have_arrived(spark, data
     issuing.start(requests.ship([token_request(1, "a", 0 * HOUR), token_request(3, "c", 4 * HOUR)])).awaitTermination()
     stream.start(submissions.log.read_stream()).awaitTermination()
     assert [row.verdict for row in job.responses.read().collect()] == ["ok"]
-    assert stream.gate.parked.read().isEmpty()
+    assert stream.parked.read().isEmpty()
 
 
 def test_alerts_count_late_and_parked_rejections_once(spark, data, feed, expected):
     job = RejectionAlerts(spark, data.output("stream"), SAMPLE_AUTH, data.stored_leases(), shipping_delay=72 * HOUR)
     submissions = feed("lead_submissions")
     run_interrupted(job, submissions)
-    assert not job.gate.parked.read().isEmpty()
+    assert not job.parked.read().isEmpty()
 
-    job.gate.shipping_delay = None
+    job.shipping_delay = None
     job.start(submissions.log.read_stream()).awaitTermination()
     assert_same_rows(job.alerts.read(), expected.stream_rejection_alerts)
 
@@ -144,7 +144,7 @@ def test_either_side_of_a_delivery_may_come_first(spark, data, feed, expected, w
 
 
 def test_requests_are_registered_once_and_records_read_once(data, feed, expected):
-    job, records = LedgerIngest(data.stored_ledger(), data.output("checkpoint"), lambda: NOW), feed("dead_letters")
+    job, records = LedgerIngest(data.output("stream"), data.stored_ledger(), lambda: NOW), feed("dead_letters")
     run_interrupted(job, records)
     assert_same_rows(job.ledger.read(), expected.ledger_register)
 
