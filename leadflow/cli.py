@@ -22,7 +22,7 @@ from leadflow.plans import dead_letters, ledger_history, ledger_upkeep, request_
 from leadflow.plans.intake import run_intake
 from leadflow.plans.ledger_upkeep import open_ledger
 from leadflow.plans.retry_runs import RetryJob
-from leadflow.plans.submissions import SubmissionJob
+from leadflow.plans.submissions import DirectRetries, SubmissionJob
 from leadflow.plans.token_issuance import lease_table
 from leadflow.queries.catalog import all_queries
 from leadflow.session import build_session
@@ -94,6 +94,7 @@ _OPTIONS: dict[str, dict] = {
     "interval-hours": {"default": hours("24"), "type": hours, "help": "time between the dates of two runs"},
     "budget": {"default": None, "type": int, "help": "most calls per run"},
     "every": {"default": None, "help": "keep running with a batch every so often, such as '5 minutes'"},
+    "batch-gb": {"default": None, "type": float, "help": "most gigabytes of log per batch"},
     "shipping-delay-hours": {
         "type": lambda text: None if text == "complete" else hours(text),
         "help": "how late token requests can reach their log, or 'complete' if all have",
@@ -102,7 +103,8 @@ _OPTIONS: dict[str, dict] = {
 
 _QUEUE = "queue queue-format queue-options-file"
 _AUTH = "submission-log log-format key-file retry-flag"
-_SUBMISSIONS = f"{_AUTH} folder {_QUEUE} endpoint tasks threads user password-file timeout success-codes"
+_DOWNSTREAM = "user password-file timeout success-codes"
+_SUBMISSIONS = f"{_AUTH} folder {_QUEUE} endpoint tasks threads {_DOWNSTREAM}"
 _RETRIES = f"{_QUEUE} ledger folder endpoint log-format tasks threads at max-attempts retry-flag history"
 
 
@@ -110,19 +112,19 @@ class Arguments(argparse.Namespace):
     """The parsed options, and the sources and jobs that they describe."""
 
     spark: SparkSession
+    batch_gb: float | None = None
 
     def auth_requests(self) -> Log:
-        return Log(self.spark, self.auth_log, schemas.AUTH_REQUESTS, self.log_format)
+        return self._log(self.auth_log, schemas.AUTH_REQUESTS)
 
     def submissions(self) -> Log:
-        return Log(self.spark, self.submission_log, schemas.LEAD_SUBMISSIONS, self.log_format)
+        return self._log(self.submission_log, schemas.LEAD_SUBMISSIONS)
 
     def results(self, path: str) -> Log:
-        return Log(self.spark, path, schemas.DELIVERY_RESULTS, self.log_format)
+        return self._log(path, schemas.DELIVERY_RESULTS)
 
     def retry_answers(self, path: str) -> DataFrame:
-        responses = Log(self.spark, path, schemas.RETRY_RESPONSES, self.log_format, key="call_id")
-        return retries.recorded_answers(responses.read())
+        return retries.recorded_answers(self._log(path, schemas.RETRY_RESPONSES, "call_id").read())
 
     def derived_leases(self) -> DataFrame:
         checked = tokens.check_requests(self.auth_requests().read())
@@ -134,6 +136,9 @@ class Arguments(argparse.Namespace):
     def auth(self) -> settings.AuthSettings:
         return settings.AuthSettings(self.key_file, self.retry_flag)
 
+    def downstream(self) -> settings.DeliverySettings:
+        return settings.DeliverySettings(self.user, self.password_file.decode(), self.timeout, self.success_codes)
+
     def follow(self, job: StreamJob, *streams: DataFrame) -> None:
         job.start(*streams, every=self.every).awaitTermination()
 
@@ -141,20 +146,29 @@ class Arguments(argparse.Namespace):
         endpoint = self._live_endpoint() or RecordedEndpoint(
             delivery.recorded_answers(self.results(self.endpoint).read())
         )
-        api = settings.DeliverySettings(self.user, self.password_file.decode(), self.timeout, self.success_codes)
-        return SubmissionJob(self.spark, self.folder, endpoint, self.dead_letters(), self.auth(), api)
+        return SubmissionJob(self.spark, self.folder, endpoint, self.dead_letters(), self.auth(), self.downstream())
 
-    def retry_job(self) -> RetryJob:
-        endpoint = self._live_endpoint() or RecordedEndpoint(self.retry_answers(self.endpoint))
+    def retry_job(self, endpoint: Endpoint | None = None) -> RetryJob:
+        endpoint = endpoint or self._live_endpoint() or RecordedEndpoint(self.retry_answers(self.endpoint))
         policy = settings.RetryPolicy(self.max_attempts, retry_flag=self.retry_flag)
         ledger = open_ledger(self.spark, self.ledger)
         return RetryJob(self.spark, self.folder, self.dead_letters(), ledger, endpoint, policy)
 
+    def run_once(self, job: RetryJob) -> None:
+        job.run(self.at)
+        self.update_history()
+        summaries = job.summaries.read()
+        summaries.where(summaries.run_at == self.at).show()
+
     def update_history(self) -> None:
         if self.history:
             history = ledger_history.history_table(self.spark, self.history)
             ledger_history.catch_up(history, open_ledger(self.spark, self.ledger))
 
+    def _log(self, path: str, schema: str, key: str = "seq") -> Log:
+        options = {"maxBytesPerTrigger": str(int(self.batch_gb * 10**9))} if self.batch_gb else {}
+        return Log(self.spark, path, schema, self.log_format, options, key)
+
     def _live_endpoint(self) -> Endpoint | None:
         is_url = self.endpoint.startswith(("http://", "https://"))
         return HttpEndpoint(self.endpoint, self.tasks, self.threads) if is_url else None
@@ -205,11 +219,14 @@ def intake(args: Arguments) -> None:
 @_command(_RETRIES)
 def retry(args: Arguments) -> None:
     """Give every due request one attempt, and print the run's counts."""
-    job = args.retry_job()
-    job.run(args.at)
-    args.update_history()
-    summaries = job.summaries.read()
-    summaries.where(summaries.run_at == args.at).show()
+    args.run_once(args.retry_job())
+
+
+@_command(f"{_RETRIES} {_DOWNSTREAM}")
+def retry_direct(args: Arguments) -> None:
+    """Like retry, but post XML straight to the downstream API's URL."""
+    downstream = HttpEndpoint(args.endpoint, args.tasks, args.threads)
+    args.run_once(args.retry_job(DirectRetries(downstream, args.downstream())))
 
 
 @_command(f"{_RETRIES} interval-hours budget")
@@ -288,14 +305,14 @@ def train_refusal_model(args: Arguments) -> None:
     classifier.load_quality(args.spark, args.output).show()
 
 
-@_command("auth-log log-format folder lifetime-hours every")
+@_command("auth-log log-format folder lifetime-hours every batch-gb")
 def stream_leases(args: Arguments) -> None:
     """Keep the lease table FOLDER/leases up to date."""
     job = LeaseStream(args.spark, args.folder, args.lifetime_hours)
     args.follow(job, args.auth_requests().read_stream())
 
 
-@_command(f"{_SUBMISSIONS} leases shipping-delay-hours every")
+@_command(f"{_SUBMISSIONS} leases shipping-delay-hours every batch-gb")
 def stream_submissions(args: Arguments) -> None:
     """Process submissions as they arrive."""
     leases = lease_table(args.spark, args.leases)
@@ -303,7 +320,7 @@ def stream_submissions(args: Arguments) -> None:
     args.follow(job, args.submissions().read_stream())
 
 
-@_command(f"{_AUTH} folder leases shipping-delay-hours every")
+@_command(f"{_AUTH} folder leases shipping-delay-hours every batch-gb")
 def stream_alerts(args: Arguments) -> None:
     """Record bursts of submissions that fail authentication."""
     leases = lease_table(args.spark, args.leases)
@@ -311,21 +328,21 @@ def stream_alerts(args: Arguments) -> None:
     args.follow(job, args.submissions().read_stream())
 
 
-@_command("submission-log log-format retry-flag folder every")
+@_command("submission-log log-format retry-flag folder every batch-gb")
 def stream_repeats(args: Arguments) -> None:
     """Record leads that are submitted again within a day."""
     job = RepeatedLeads(args.spark, args.folder, retry_flag=args.retry_flag)
     args.follow(job, args.submissions().read_stream())
 
 
-@_command("result-log log-format success-codes folder every")
+@_command("result-log log-format success-codes folder every batch-gb")
 def stream_health(args: Arguments) -> None:
     """Keep hourly sums of the downstream API's results."""
     job = DeliveryHealth(args.spark, args.folder, args.success_codes)
     args.follow(job, args.results(args.result_log).read_stream())
 
 
-@_command("submission-log result-log log-format folder every")
+@_command("submission-log result-log log-format folder every batch-gb")
 def stream_unmatched(args: Arguments) -> None:
     """Record missing, overdue and stray results."""
     logs = args.submissions().read_stream(), args.results(args.result_log).read_stream()

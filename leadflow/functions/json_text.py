@@ -52,7 +52,12 @@ def read_object(text: Column, schema: StructType | str) -> Column:
     A string field takes other JSON values as their compact text, and a struct field is null unless
     its value is an object.
     """
-    return F.when(opens_with(text, "{") & is_json(text), F.from_json(text, schema, _STRICT))
+    return F.when(opens_with(text, "{") & is_json(text), read_checked_object(text, schema))
+
+
+def read_checked_object(text: Column, schema: StructType | str) -> Column:
+    """``read_object`` at half the cost, for text that is known to be a strict JSON object."""
+    return F.from_json(text, schema, _STRICT)
 
 
 def read_string(text: Column) -> Column:
@@ -72,7 +77,7 @@ def members_as_written(text: Column) -> Column:
     # numbers, and sets scalars apart from the nested values that it renders as text.
     marked = F.regexp_replace(text, _SCALAR, '"=$1$2"')
     members = F.transform(
-        F.map_entries(F.from_json(marked, "map<string,string>", _STRICT)),
+        F.map_entries(read_checked_object(marked, "map<string,string>")),
         lambda member: F.struct(
             F.substr(member.key, F.lit(2)).alias("name"),
             F.substr(member.value, F.lit(2)).alias("text"),

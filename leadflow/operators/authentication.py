@@ -11,6 +11,7 @@ from leadflow.functions.text import trim_white_space
 from leadflow.operators.leases import with_live_lease
 from leadflow.settings import RETRY_FLAG, AuthSettings
 
+# The headers in which clients send their token and their encrypted ip.
 TOKEN_HEADER = "AuthorizationToken"
 ID_HEADER = "AuthorizationId"
 

@@ -23,6 +23,7 @@ _OUTCOME_CODE = f"""
          WHEN {_BROKE_OFF} THEN coalesce(status_code, 500)
          WHEN error_kind IS NULL THEN status_code END"""
 
+# The fixed texts that stand for calls without a usable answer.
 _RESPONSE = f"""
     CASE WHEN error_kind = 'timeout' THEN 'Timeout Exception on calling lead API'
          WHEN {_BROKE_OFF} THEN 'HttpRequest Exception on calling lead API'
@@ -39,6 +40,7 @@ _HTTP_STATUS = """
                WHEN 'queue_failed' THEN 500
                ELSE 200 END"""
 
+# The messages that callers of the lead endpoint expect, word for word.
 _MESSAGE = """
     CASE http_status
         WHEN 200 THEN 'Lead received'

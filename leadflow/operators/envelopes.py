@@ -70,7 +70,7 @@ def invalid_envelopes(records: DataFrame) -> DataFrame:
         .when(~(F.is_valid_utf8(text) & json_text.is_json(text)), "malformed")
         .when(~json_text.opens_with(text, "{"), "not_object")
         .when(F.isnull("request_id"), "no_request_id")
-        .when(F.isnull(json_text.read_object(text, "LeadData string")["LeadData"]), "no_lead")
+        .when(F.isnull(json_text.read_checked_object(text, "LeadData string")["LeadData"]), "no_lead")
         .otherwise("lead_not_object")
     )
     return parse(records).where(f"NOT ({IS_VALID})").drop("lead").withColumn("reason", reason)

@@ -27,6 +27,7 @@ _OUTCOME_CODE = f"CASE WHEN {_WAS_ANSWERED} THEN status_code WHEN error_kind = '
 _STATUS = """
     CASE WHEN outcome_code != 200 THEN 'Failure' WHEN api_status = 'empty' THEN 'Empty' ELSE 'Success' END"""
 
+# The ledger's fixed texts for calls without an answer, and where an answer has its own.
 _MESSAGE = f"""
     CASE WHEN error_kind = 'timeout' THEN 'Request timeout'
          WHEN NOT ({_WAS_ANSWERED}) THEN concat('Request failed: ', coalesce(response_body, ''))

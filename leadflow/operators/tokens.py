@@ -18,6 +18,7 @@ _HTTP_STATUS = """
          WHEN ip != '' AND client_timestamp != '' THEN 200
          ELSE 417 END"""
 
+# The messages that callers of the token endpoint expect, word for word.
 _MESSAGE = "CASE http_status WHEN 400 THEN 'Invalid JSON' WHEN 417 THEN 'IP and timestamp required' END"
 
 _OUTCOME = "CASE WHEN http_status != 200 THEN 'refused' WHEN seq = opened_by THEN 'issued' ELSE 'reused' END"

@@ -27,18 +27,17 @@ def catch_up(history: VersionedTable, ledger: VersionedTable) -> None:
     seen = history.latest_label()
     for write in ledger.versions():
         if write.kind != "compacted" and write.number > int(seen or 0):
-            first_kind = "existing" if write.kind == "snapshot" else "registered"
+            kind = "'existing'" if write.kind == "snapshot" else "IF(last_retry_status = '', 'registered', 'attempt')"
             changed = ledger.read_version(write)
-            history.merge(_next_versions(history.read_matching(changed), changed, first_kind), str(write.number))
+            history.merge(_next_versions(history.read_matching(changed), changed, kind), str(write.number))
 
 
-def _next_versions(history: DataFrame, changed_rows: DataFrame, first_kind: str) -> DataFrame:
+def _next_versions(history: DataFrame, changed_rows: DataFrame, change_kind: str) -> DataFrame:
     """For each changed ledger row, its new version and, closed, the version that it replaces."""
     current = history.where("valid_to IS NULL").select("request_id", F.struct("*").alias("old"))
     new = f"""
         struct(request_id, coalesce(old.version_no, 0) + 1 AS version_no,
-               IF(old IS NULL, '{first_kind}', 'attempt') AS change_kind,
-               retry_count, last_retry_status, last_response,
+               {change_kind} AS change_kind, retry_count, last_retry_status, last_response,
                updated_ts AS valid_from, timestamp(NULL) AS valid_to)"""
     closed = F.col("old").withField("valid_to", F.col("updated_ts"))
     versions = F.array_compact(F.array(closed, F.expr(new)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -119,17 +119,11 @@ class RetryJob:
         free_times = (run_at for run_at in run_times if not self.sender.sent_at(run_at))
         run_at = next(free_times)
 
-        calls = retries.retry_calls(retries.due_requests(self._register(run_at)))
-        if budget:
-            line = _WaitingLine(calls, budget)
-            calls = line.top_up(calls.limit(0))
-        while not calls.isEmpty():
+        line = _WaitingLine(retries.retry_calls(retries.due_requests(self._register(run_at))), budget)
+        for calls in line:
             recorded = self._record(self.sender.send(calls, run_at))
             after_run()
-            still_due = recorded.where(is_eligible(self.policy.max_attempts))
-            calls = still_due.withColumn("attempt", next_attempt()).select(calls.columns)
-            if budget:
-                calls = line.top_up(calls)
+            line.keep(recorded.where(is_eligible(self.policy.max_attempts)).withColumn("attempt", next_attempt()))
             run_at = next(free_times)
 
     def _register(self, run_at: datetime) -> DataFrame:
@@ -151,15 +145,25 @@ class RetryJob:
 
 
 class _WaitingLine:
-    """Due calls, oldest first. They are ranked once, since all that were admitted are ahead of the rest."""
+    """Yields the calls of run after run: those kept from the last run, and the oldest that are waiting.
 
-    def __init__(self, calls: DataFrame, budget: int) -> None:
-        self.calls = retries.in_send_order(calls)
-        self.budget = budget
-        self.admitted = 0
+    The line is ranked only once, since all calls that were admitted are ahead of the rest.
+    """
 
-    def top_up(self, carried: DataFrame) -> DataFrame:
-        """The ``carried`` calls and as many waiting ones as the budget has room for."""
-        first, last = self.admitted + 1, self.admitted + self.budget - carried.count()
-        self.admitted = last
-        return carried.union(self.calls.where(F.col("send_position").between(first, last)).select(carried.columns))
+    def __init__(self, calls: DataFrame, budget: int | None) -> None:
+        self.budget = budget
+        self.kept = calls.limit(0) if budget else calls
+        self.waiting = materialize(retries.in_send_order(calls)) if budget else calls.limit(0)
+
+    def keep(self, calls: DataFrame) -> None:
+        """Name the calls that take part in the next run again."""
+        self.kept = calls.select(self.kept.columns)
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        admitted, length = 0, self.waiting.count() if self.budget else 0
+        while admitted < length:
+            first, admitted = admitted + 1, admitted + self.budget - self.kept.count()
+            newcomers = self.waiting.where(f"send_position BETWEEN {first} AND {admitted}")
+            yield self.kept.union(newcomers.drop("send_position"))
+        while not self.kept.isEmpty():
+            yield self.kept

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from leadflow.operators.authentication import IS_ACCEPTED, authenticate
 from leadflow.plans import dead_letters
 from leadflow.session import materialize
 from leadflow.settings import AuthSettings, DeliverySettings
-from leadflow.sources.endpoints import ANSWER, Endpoint
+from leadflow.sources.endpoints import ANSWER, Endpoint, PostForm
 from leadflow.sources.queues import Queue
 from leadflow.sources.tables import InsertOnlyTable, Version, VersionedTable
 
@@ -57,6 +59,27 @@ class Courier:
         return self.calls.merge(routed.withColumns(kept))
 
 
+@dataclass(frozen=True)
+class DirectRetries:
+    """An endpoint for the retry job that does the lead endpoint's part itself, so that none has to run.
+
+    It posts each retried lead downstream as XML, and answers 200, or 525 with the failure's detail.
+    """
+
+    downstream: Endpoint
+    settings: DeliverySettings
+
+    def post(self, calls: DataFrame, form: PostForm) -> DataFrame:
+        as_xml = leads.with_lead_xml(calls.withColumnRenamed("request_body", "body"))
+        onward_form = replace(delivery.delivery_form(self.settings), key=form.key, order=form.order)
+        answered = self.downstream.post(as_xml.withColumnRenamed("lead_xml", "request_body"), onward_form)
+        outcomes = delivery.with_outcome(answered, self.settings.success_codes).withColumn("verdict", F.lit("bypass"))
+        responses = delivery.with_client_response(delivery.with_route(outcomes))
+        return responses.withColumn("request_body", F.col("body")).selectExpr(
+            *calls.columns, "http_status AS status_code", "response_body", "string(NULL) AS error_kind"
+        )
+
+
 class SubmissionJob:
     """Authenticates submissions, delivers them as XML, queues the failures and answers the callers.
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions import json_text
 from leadflow.operators import envelopes, leads
 from leadflow.operators.ordering import with_predecessor
 from leadflow.operators.skew import with_group_values
@@ -57,12 +58,13 @@ def duplicate_leads(payloads: DataFrame) -> DataFrame:
 
 def field_loss(records: DataFrame) -> DataFrame:
     """How many requests lose each member of the lead, or of its ``Id``, that the retry schema lacks."""
+    text = F.col("record_value").cast("string")
+    lead = json_text.read_checked_object(text, "LeadData map<string,string>")["LeadData"]
+    lead_id = json_text.read_checked_object(text, "LeadData struct<Id: map<string,string>>")["LeadData"]["Id"]
     names = envelopes.valid_envelopes(records).withColumns(
         {
-            "in_lead": _names_outside(LEAD.names, "LeadData map<string,string>", "LeadData"),
-            "in_id": _names_outside(
-                LEAD["Id"].dataType.names, "LeadData struct<Id: map<string,string>>", "LeadData.Id"
-            ),
+            "in_lead": F.array_except(F.map_keys(lead), F.lit(LEAD.names)),
+            "in_id": F.array_except(F.map_keys(lead_id), F.lit(LEAD["Id"].dataType.names)),
         }
     )
     # Every request also counts under a null member, which yields the total in the same pass.
@@ -102,8 +104,3 @@ def reconcile(routed: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("missing")
     )
     return counts.where("expected != queued").withColumn("finding", finding)
-
-
-def _names_outside(known: list[str], schema: str, path: str) -> Column:
-    members = F.expr(f"from_json(string(record_value), '{schema}').{path}")
-    return F.array_except(F.map_keys(members), F.lit(known))

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import re
 import secrets
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+Reader = DataFrameReader | DataStreamReader
+
+_MODEST_FILE_BYTES = range(2**18, 2**27)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,15 +42,19 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", own_staging_folder)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of the file at ``path``; ``None`` if it is a folder or a pattern."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
+def scan(reader: Reader, spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+    """Load a folder, a pattern or a single file, in a way that keeps all cores busy.
 
-def stream_path(spark: SparkSession, path: str) -> str:
-    """``path`` in a form that file streams accept: they take folders and patterns, but no single file."""
-    return path if file_size(spark, path) is None else re.sub(r"[^/]+$", r"{\g<0>}", path)
+    One file of modest size would be parsed by a single task, so its rows are spread by ``key``. For
+    a log that costs no extra stage, because dropping its repeats needs the same shuffle.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        return reader.load(path)
+    # File streams refuse a single file, but take a pattern that matches it.
+    rows = reader.load(re.sub(r"[^/]+$", r"{\g<0>}", path) if isinstance(reader, DataStreamReader) else path)
+    is_modest = file_system.getFileStatus(location).getLen() in _MODEST_FILE_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism, *key) if is_modest else rows
 
 
 def _locate(spark: SparkSession, path: str):

@@ -13,11 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.sources import files
 
-# A line that is no log record is a fault of the shipper and must not turn into a row of nulls.
-_READ_OPTIONS = {"mode": "FAILFAST"}
-
-_SMALL_FILE_BYTES = 128 * 2**20
-
 
 @dataclass(frozen=True)
 class Log:
@@ -32,15 +27,13 @@ class Log:
 
     def read(self) -> DataFrame:
         """All records stored so far."""
-        rows = self.spark.read.load(self.path, self.format, self.schema, **_READ_OPTIONS | self.options)
-        size = files.file_size(self.spark, self.path)
-        if size is None or size > _SMALL_FILE_BYTES:
-            return rows
-        # One small file would be parsed by a single core. Spreading it by key costs no extra stage,
-        # because dropping the repeats needs that shuffle anyway.
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, self.key)
+        return self._load(self.spark.read)
 
     def read_stream(self) -> DataFrame:
         """The records as a stream, file by file."""
-        path = files.stream_path(self.spark, self.path)
-        return self.spark.readStream.load(path, self.format, self.schema, **_READ_OPTIONS | self.options)
+        return self._load(self.spark.readStream)
+
+    def _load(self, reader: files.Reader) -> DataFrame:
+        # A line that is no log record is a fault of the shipper and must not turn into a row of nulls.
+        reader = reader.format(self.format).schema(self.schema).option("mode", "FAILFAST").options(**self.options)
+        return files.scan(reader, self.spark, self.path, [self.key])

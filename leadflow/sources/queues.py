@@ -94,11 +94,10 @@ class FileQueue:
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return files.no_rows(self.spark, QUEUE_RECORDS)
-        return self.spark.read.load(self.path, self.format, QUEUE_RECORDS, **self.options)
+        return self._load(self.spark.read)
 
     def read_stream(self) -> DataFrame:
-        path = files.stream_path(self.spark, self.path)
-        return self.spark.readStream.load(path, self.format, QUEUE_RECORDS, **self.options)
+        return self._load(self.spark.readStream)
 
     def append(self, messages: DataFrame) -> None:
         partitions = self.spark.sparkContext.defaultParallelism
@@ -120,3 +119,7 @@ class FileQueue:
             )
         )
         files.appending(records).save(self.path, self.format, **self.options)
+
+    def _load(self, reader: files.Reader) -> DataFrame:
+        reader = reader.format(self.format).schema(QUEUE_RECORDS).options(**self.options)
+        return files.scan(reader, self.spark, self.path, ["record_partition", "record_offset"])

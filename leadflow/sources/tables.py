@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
@@ -62,6 +63,12 @@ class InsertOnlyTable(_Table):
         folders = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *names)).collect()
         return self._read_folders([f"{self.path}/{folder}" for (folder,) in folders])
 
+    def read_partitions_from(self, first: date) -> DataFrame:
+        """The stored rows from a day on, in a table that is partitioned by day."""
+        prefix = f"{self.partition_by[0]}="
+        names = [name for name in files.child_names(self.spark, self.path) if name.startswith(prefix)]
+        return self._read_folders([f"{self.path}/{name}" for name in names if name >= f"{prefix}{first}"])
+
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
         return rows.join(self.read_partitions_of(rows), list(self.key), "left_anti")

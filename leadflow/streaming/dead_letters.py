@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.operators import envelopes, leads
 from leadflow.plans.ledger_upkeep import register
@@ -20,6 +21,7 @@ PAYLOADS = (
 )
 
 INFLOW = "hour_start timestamp, records bigint, invalid_records bigint, value_bytes bigint"
+_STATE_STORES = 2
 
 
 class LedgerIngest(StreamJob):
@@ -74,6 +76,16 @@ class QueueInflow(StreamJob):
         super().__init__(folder)
         self.hours = VersionedTable(spark, f"{folder}/hours", INFLOW, key=("hour_start",))
 
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query takes its number of state stores from this setting, and each store writes in every batch.
+        settings, name = records.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(name)
+        settings.set(name, _STATE_STORES)
+        try:
+            return super().start(records, every=every)
+        finally:
+            settings.set(name, usual)
+
     def prepare(self, records: DataFrame) -> DataFrame:
         return (
             envelopes.parse(records)

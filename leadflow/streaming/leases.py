@@ -45,14 +45,14 @@ class LeaseStream(StreamJob):
 
     def _corrections(self, fresh: DataFrame) -> DataFrame:
         """The leases from each client's earliest new request on; those that fell away have no token."""
-        earliest = fresh.agg(F.min(F.unix_micros("received_at"))).first()[0]
+        earliest, first_day = fresh.agg(F.min(F.unix_micros("received_at")), F.min("day")).first()
         clients = fresh.groupBy("ip").agg(F.min("received_at").alias("since"))
         recent = self.leases.read().where(f"issued_at > timestamp_micros({earliest - micros(self.lifetime)})")
         affected = materialize(clients.join(recent, "ip", "left"))
 
         # A lease that was already live stands, and the scan picks up where it expires.
         resume_at = F.expr("max(greatest(since, IF(issued_at < since, expires_at, NULL))) AS resume_at")
-        earlier = self.seen.since(F.timestamp_micros(F.lit(earliest)))
+        earlier = self.seen.table.read_partitions_from(first_day)
         requests = salted_lookup(
             fresh.unionByName(earlier), affected.groupBy("ip").agg(resume_at), ["ip"], spread_by="seq"
         ).where("received_at >= resume_at")

@@ -75,7 +75,7 @@ OTHER_COMMANDS = {
     ),
     "stream-alerts {submissions} {leases} {key} {folder} --shipping-delay-hours 1": "folder/alerts",
     "stream-repeats {submissions} {folder}": "folder/repeats",
-    "stream-health {results} {folder}": "folder/hours",
+    "stream-health {results} {folder} --batch-gb 0.5": "folder/hours",
     "stream-unmatched {submissions} {results} {folder}": "folder/problems",
     "stream-ledger {queue} {ledger} {folder}": "ledger/0000000002_changes_",
     "stream-payloads {queue} {folder}": "folder/payloads",

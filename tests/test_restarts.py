@@ -11,8 +11,10 @@ from leadflow.functions.clock import DAY, HOUR
 from leadflow.operators import envelopes, leads, retries
 from leadflow.plans import dead_letters, ledger_history, ledger_upkeep, request_logs, token_issuance
 from leadflow.plans.intake import run_intake
+from leadflow.plans.submissions import DirectRetries
 from leadflow.queries.recording import SAMPLE_DELIVERY, Recording
 from leadflow.settings import RetryPolicy
+from leadflow.sources.endpoints import HttpEndpoint
 from leadflow.sources.queues import FileQueue
 from leadflow.sources.schemas import LEDGER
 from tests.support import documents
@@ -114,6 +116,26 @@ def test_the_attempt_limit_and_lead_schema_are_settings(spark, data):
     assert {row["request_body"] for row in attempts} == {'{"when":null}', '{"when":"2024-01-01T00:00:00.000+02:00"}'}
 
 
+def test_retries_can_go_straight_to_the_downstream_api(data, expected):
+    def refuse_leads_without_id(request, timeout):
+        return (422, request.data) if b"<Id />" in request.data else (100, b"")
+
+    job = data.retry_job()
+    downstream = HttpEndpoint("https://api.invalid/", transport=refuse_leads_without_id)
+    job.sender.endpoint = DirectRetries(downstream, SAMPLE_DELIVERY)
+    job.run(NOW)
+
+    notes = {
+        row["request_id"]: f"525: Status code: 422, Response: {row['lead_xml']}"[:1000]
+        for row in expected.queued_leads_to_xml
+        if "<Id />" in row["lead_xml"]
+    }
+    answers = [
+        {**row, "last_response": notes.get(row["request_id"], "200: Lead received")} for row in expected.resubmit_leads
+    ]
+    assert_same_rows(job.attempts.read().select("request_id", "request_body", "last_response"), answers)
+
+
 @pytest.mark.parametrize("writes", range(1, 6))
 def test_a_stopped_intake_ends_with_the_same_queue_and_ledger(spark, data, expected, writes):
     job = data.submission_job()
@@ -145,6 +167,15 @@ def test_a_failed_queue_write_fails_the_job_and_nothing_secret_is_stored(data, t
     assert not any(secret in stored for secret in (KEY.decode(), SAMPLE_DELIVERY.password, "Basic "))
 
 
+def test_a_replayed_delivery_sends_nothing(data, expected):
+    courier = data.submission_job().courier
+    sent = watch(courier)
+    for _ in range(2):
+        courier.send_unsent(data.verdicts(), data.lead_submissions.read())
+    assert sent == calls_of(expected.deliver_leads, "seq")
+    assert_same_rows(courier.calls.read().select("seq", "request_body"), expected.deliver_leads)
+
+
 def test_publishing_completes_what_the_queue_took_in_part(data, expected):
     queue = data.empty_queue()
     failed = leads.with_lead_json(data.routed().where("route = 'dead_lettered'"))
