@@ -39,7 +39,8 @@ def failure_messages(delivery_outcomes: DataFrame, retry_outcomes: DataFrame) ->
 def learn_families(messages: DataFrame, similarity: float = 0.5) -> DataFrame:
     """One row per message ``pattern``, with its counts, its times and its ``family_id``.
 
-    Two patterns are linked if they have at least the share ``similarity`` of their words in common.
+    Patterns that MinHash brings together are linked if they have at least the share ``similarity``
+    of their words in common. Every message gets a family, if need be one of its own.
     """
     patterns = materialize(
         messages.groupBy(mask_digits(F.col("message")).alias("pattern"))

@@ -21,7 +21,8 @@ def publish(failed: DataFrame, queue: Queue, first_try: bool = False) -> None:
     """
     messages = envelopes.wrap(failed)
     if not first_try:
-        messages = messages.join(envelopes.unwrap(queue.read()), "request_id", "left_anti")
+        queued = envelopes.unwrap(queue.read()).select("request_id").distinct()
+        messages = messages.join(queued, "request_id", "left_anti")
     queue.append(messages)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def catch_up(history: VersionedTable, ledger: VersionedTable) -> None:
     Each write to the history is labelled with the number of the ledger write it stems from, so
     calling this too often, or after a stop, adds nothing twice.
     """
-    seen = history.latest_label()
-    for write in ledger.versions():
-        if write.kind != "compacted" and write.number > int(seen or 0):
+    seen = next((int(write.label) for write in history.versions() if write.label), 0)
+    for write in sorted(takewhile(lambda write: write.number > seen, ledger.versions())):
+        if write.kind != "compacted":
             kind = "'existing'" if write.kind == "snapshot" else "IF(last_retry_status = '', 'registered', 'attempt')"
             changed = ledger.read_version(write)
             history.merge(_next_versions(history.read_matching(changed), changed, kind), str(write.number))

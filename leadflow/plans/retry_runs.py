@@ -25,9 +25,7 @@ ATTEMPTS = (
     "outcome_code int, api_status string, last_retry_status string, last_response string"
 )
 
-ORPHANS = (
-    "request_id string, retry_count int, last_retry_status string, create_ts timestamp, updated_ts timestamp"
-)
+ORPHANS = "request_id string, retry_count int, last_retry_status string, create_ts timestamp, updated_ts timestamp"
 
 SUMMARIES = (
     "run_at timestamp, records bigint, valid_records bigint, seen bigint, inserted bigint, "
@@ -43,18 +41,15 @@ class Resubmitter:
         self.form = retries.retry_form(policy)
         self.attempts = VersionedTable(spark, path, ATTEMPTS)
 
-    def sent_at(self, run_at: datetime) -> Version | None:
-        """The logged attempts of the run at ``run_at``, if it got that far."""
-        return self.attempts.latest(step_label("run", run_at))
-
     def send(self, calls: DataFrame, run_at: datetime) -> Version:
         """Post the calls of a run, oldest first, unless that run's answers are logged already."""
-        if sent := self.sent_at(run_at):
+        label = step_label("run", run_at)
+        if sent := self.attempts.latest(label):
             return sent
         common = {"run_at": run_at, "query_string": self.form.query_string, "content_type": self.form.content_type}
         attempts = retries.with_outcome(self.endpoint.post(calls, self.form))
         logged = attempts.withColumns({name: F.lit(value) for name, value in common.items()})
-        return self.attempts.merge(logged, step_label("run", run_at))
+        return self.attempts.merge(logged, label)
 
 
 class RetryJob:
@@ -89,7 +84,7 @@ class RetryJob:
     def run(self, run_at: datetime) -> None:
         """Do the run of ``run_at``, or what is left of it."""
         self._complete_stopped_run()
-        if self.sender.sent_at(run_at):
+        if self._is_done(run_at):
             return
         stock = self._register(run_at)
         self.orphans.replace(retries.orphans(stock))
@@ -116,7 +111,7 @@ class RetryJob:
             raise ValueError("the interval and the budget must be positive")
         self._complete_stopped_run()
         run_times = (first_run_at + number * interval for number in count())
-        free_times = (run_at for run_at in run_times if not self.sender.sent_at(run_at))
+        free_times = (run_at for run_at in run_times if not self._is_done(run_at))
         run_at = next(free_times)
 
         line = _WaitingLine(retries.retry_calls(retries.due_requests(self._register(run_at))), budget)
@@ -126,8 +121,11 @@ class RetryJob:
             line.keep(recorded.where(is_eligible(self.policy.max_attempts)).withColumn("attempt", next_attempt()))
             run_at = next(free_times)
 
+    def _is_done(self, run_at: datetime) -> bool:
+        return self.ledger.latest(step_label("run", run_at)) is not None
+
     def _register(self, run_at: datetime) -> DataFrame:
-        """Insert the queue's unknown requests, and return the stock without what no run has a use for."""
+        """Insert the queue's unknown requests, and return the stock of queued and orphaned ones."""
         everything = retries.take_stock(self.queue.read(), self.ledger.read(), run_at, self.policy)
         stock = materialize(everything.where("orphaned OR copies > 0").drop("last_response"))
         self.ledger.merge(new_rows(stock.where("inserted"), run_at))

@@ -108,6 +108,8 @@ class SubmissionJob:
         answered = self.responses.read_partitions_of(_dated(submissions))
         unanswered = authenticate(submissions, leases, self.auth).join(answered, "seq", "left_anti")
         verdicts = materialize(unanswered.select("seq", "received_at", "verdict"))
+        if verdicts.isEmpty():
+            return
 
         sent = self.courier.calls.read_version(self.courier.send(verdicts, submissions))
         dead_letters.publish(sent.where(_IS_QUEUED), self.queue, first_try=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -20,12 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names inside the folder ``path``; none if it does not exist."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a path pattern, highest first. Only those consumed are fetched from the JVM."""
+    file_system, location = _locate(spark, pattern)
+    return (match.getPath().getName() for match in reversed(file_system.globStatus(location) or []))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -17,8 +17,6 @@ from pyspark.sql.types import StructType
 
 from leadflow.sources import files
 
-_VERSION_NAME = re.compile(r"(\d{10})_(snapshot|changes|compacted)_(.*)")
-
 # Spark's JSON writer would leave out nulls and cut timestamps to milliseconds.
 _FILE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -65,9 +63,9 @@ class InsertOnlyTable(_Table):
 
     def read_partitions_from(self, first: date) -> DataFrame:
         """The stored rows from a day on, in a table that is partitioned by day."""
-        prefix = f"{self.partition_by[0]}="
-        names = [name for name in files.child_names(self.spark, self.path) if name.startswith(prefix)]
-        return self._read_folders([f"{self.path}/{name}" for name in names if name >= f"{prefix}{first}"])
+        (day,) = self.partition_by
+        names = files.names_descending(self.spark, f"{self.path}/{day}=*")
+        return self._read_folders([f"{self.path}/{name}" for name in names if name >= f"{day}={first}"])
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
@@ -138,19 +136,13 @@ class VersionedTable(_Table):
         rows = self._load([version], f"{self.schema}, _deleted boolean")
         return rows.where("_deleted IS NOT TRUE").drop("_deleted")
 
-    def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        return list(filter(self._is_finished, self._started_versions()))
+    def versions(self, label: str = "*") -> Iterator[Version]:
+        """The finished writes, or those with ``label``, newest first."""
+        return (each for each in self._started_versions(label) if files.exists(self.spark, f"{each.path}/_SUCCESS"))
 
-    def latest(self, label: str | None = None) -> Version | None:
+    def latest(self, label: str = "*") -> Version | None:
         """The newest finished write, or the one with ``label``."""
-        started = [version for version in self._started_versions() if label in (None, version.label)]
-        return next(filter(self._is_finished, reversed(started)), None)
-
-    def latest_label(self) -> str | None:
-        """The label of the newest finished write that has one."""
-        labelled = [version for version in reversed(self._started_versions()) if version.label]
-        return next((version.label for version in labelled if self._is_finished(version)), None)
+        return next(self.versions(label), None)
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Start the table with ``rows``, or empty, unless it exists."""
@@ -177,7 +169,9 @@ class VersionedTable(_Table):
         return self._write(marked, "changes", label)
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> Version:
-        number = 1 + max((version.number for version in self._started_versions()), default=0)
+        if not re.fullmatch("[-.A-Za-z0-9]*", label):
+            raise ValueError(f"a label may only have letters, digits, dots and hyphens: {label!r}")
+        number = 1 + next((version.number for version in self._started_versions()), 0)
         version = Version(number, kind, label, f"{self.path}/{number:010d}_{kind}_{label}")
         if kind == "changes":
             rows = rows.withColumn("_version", F.lit(number).cast("bigint"))
@@ -194,15 +188,13 @@ class VersionedTable(_Table):
     def _current_versions(self) -> tuple[list[Version], list[Version]]:
         """The newest snapshot, if there is one, and the changes made since."""
         changes = []
-        for version in filter(self._is_finished, reversed(self._started_versions())):
+        for version in self.versions():
             if version.kind != "changes":
                 return [version], changes
             changes.append(version)
         return [], changes
 
-    def _started_versions(self) -> list[Version]:
-        names = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path))
-        return [Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names if name]
-
-    def _is_finished(self, version: Version) -> bool:
-        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+    def _started_versions(self, label: str = "*") -> Iterator[Version]:
+        for name in files.names_descending(self.spark, f"{self.path}/[0-9]*_*_{label}"):
+            number, kind, found_label = name.split("_")
+            yield Version(int(number), kind, found_label, f"{self.path}/{name}")

@@ -89,9 +89,21 @@ class LeaseGatedJob(StreamJob):
         return super().start(*streams, every=every)
 
     def handle(self, batch: DataFrame, label: str) -> None:
-        leases, parked = self.leases.read(), self.parked.read()
+        # The batch is read several times, each time for other columns.
+        batch.persist()
+        try:
+            self._admit(batch, self.parked.read())
+        finally:
+            batch.unpersist()
+
+    def _admit(self, batch: DataFrame, parked: DataFrame) -> None:
+        submissions = batch.unionByName(parked)
+        earliest = submissions.agg(F.min(F.unix_micros("received_at"))).first()[0]
+        if earliest is None:
+            return
+        leases = self.leases.read().where(f"expires_at > timestamp_micros({earliest})")
         is_ready = self._readiness(leases)
-        self.judge(batch.unionByName(parked).where(is_ready), leases)
+        self.judge(submissions.where(is_ready), leases)
         moves = batch.where(f"NOT ({is_ready})").dropDuplicates(["seq"]).unionByName(parked.where(is_ready))
         if not moves.isEmpty():
             self.parked.merge(moves, delete_if=is_ready)

@@ -1,6 +1,7 @@
 """Every query with an exact result returns what a row-by-row version does, and what its SQL does."""
 
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
 import duckdb
 import pytest
@@ -14,27 +15,38 @@ QUERIES, SQL = all_queries(), all_sql()
 EXACT = [name for name in QUERIES if hasattr(ByHand, name)]
 
 
-@cache
-def result_of(spark, name: str, data_dir: str):
-    return QUERIES[name](spark, data_dir).toArrow()
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """The result of a query on a recording. Small queries leave most cores idle, so several run at once."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        start = cache(partial(pool.submit, run))
+        for test in request.session.items:
+            if test.originalname == "test_result_is_exact":
+                start(test.callspec.params["name"], request.getfixturevalue(test.callspec.params["recording"]))
+        yield lambda name, data_dir: start(name, data_dir).result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("recording", ["sample_dir", "odd_dir", "empty_dir"])
-def test_result_is_exact(spark, request, recording, name):
+def test_result_is_exact(result_of, request, recording, name):
     data_dir = request.getfixturevalue(recording)
-    result = result_of(spark, name, data_dir)
+    result = result_of(name, data_dir)
     assert result.num_rows or recording == "empty_dir"
     assert_same(result.to_pylist(), list(getattr(by_hand(data_dir), name)), result.column_names)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_result_equals_its_sql(spark, sample_dir, name):
+def test_result_equals_its_sql(result_of, sample_dir, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         stated = database.sql(SQL[name]).to_arrow_table()
-    result = result_of(spark, name, sample_dir)
+    result = result_of(name, sample_dir)
     assert stated.column_names == result.column_names
     assert_same(result.to_pylist(), stated.to_pylist(), result.column_names)
 

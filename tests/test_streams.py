@@ -148,9 +148,9 @@ def test_requests_are_registered_once_and_records_read_once(data, feed, expected
     run_interrupted(job, records)
     assert_same_rows(job.ledger.read(), expected.ledger_register)
 
-    writes = job.ledger.versions()
+    last_write = job.ledger.latest()
     job.start(records.log.read_stream()).awaitTermination()
-    assert job.ledger.versions() == writes
+    assert job.ledger.latest() == last_write
 
 
 def test_stored_payloads_can_stand_in_for_the_queue(spark, data, feed, expected):
