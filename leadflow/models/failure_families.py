@@ -78,7 +78,7 @@ def _similar_patterns(patterns: DataFrame, similarity: float) -> DataFrame:
     """Links found by MinHash. A bucket's patterns are compared with its first only, never pairwise."""
     least_hash = "array_min(transform(words, word -> xxhash64(word, band, {})))"
     buckets = (
-        patterns.selectExpr("id", r"array_distinct(regexp_extract_all(lower(pattern), r'\p{L}+', 0)) AS words")
+        patterns.selectExpr("id", r"array_distinct(regexp_extract_all(pattern, r'\p{L}+', 0)) AS words")
         .selectExpr("id", "transform(words, word -> xxhash64(word)) AS words")
         .selectExpr("*", f"explode(IF(size(words) > 0, sequence(1, {_BANDS}), NULL)) AS band")
         .selectExpr("id", "words", f"xxhash64({least_hash.format(1)}, {least_hash.format(2)}) AS bucket")

@@ -107,8 +107,10 @@ def retry_form(policy: RetryPolicy) -> PostForm:
 def recorded_answers(responses: DataFrame) -> DataFrame:
     """The log of retry responses as one answer per request and attempt: that of the last call."""
     answer = F.expr("struct(responded_at, status_code, body AS response_body, error_kind)")
-    last_calls = responses.groupBy(*CALL_KEY).agg(F.max_by(answer, "call_id").alias("_last"))
-    return last_calls.select(*CALL_KEY, "_last.*")
+    calls = responses.groupBy(*CALL_KEY).agg(
+        F.max_by(answer, "call_id").alias("_last"), F.min("responded_at").alias("first_responded_at")
+    )
+    return calls.select(*CALL_KEY, "first_responded_at", "_last.*")
 
 
 def with_outcome(answers: DataFrame) -> DataFrame:

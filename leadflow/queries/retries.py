@@ -167,7 +167,7 @@ def retry_yield_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows that break its rules or contradict the recorded answers, with each finding."""
     data = Recording(spark, data_dir)
-    return backlog.audit(data.retry_ledger, data.retry_responses)
+    return backlog.audit(data.retry_ledger, data.retry_outcomes())
 
 
 def approx_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,32 +103,28 @@ def yield_by_attempt(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def audit(ledger: DataFrame, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One row per ledger row and rule that it breaks, by itself or against the log of retry responses."""
-    first_answers = responses.groupBy(*retries.CALL_KEY).agg(F.min("responded_at").alias("answered_at"))
-    recorded = (
-        first_answers.join(ledger, "request_id")
-        .where("answered_at <= updated_ts")
-        .groupBy("request_id")
-        .agg(F.max("attempt").alias("recorded_attempts"))
+def audit(ledger: DataFrame, outcomes: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """One row per ledger row and rule that it breaks, by itself or against the recorded ``outcomes``."""
+    recorded = outcomes.selectExpr(
+        *retries.CALL_KEY, "first_responded_at", "last_retry_status AS status", "last_response AS response"
     )
-    outcomes = retries.with_outcome(retries.recorded_answers(responses)).selectExpr(
-        "request_id", "attempt AS retry_count", "last_retry_status AS status", "last_response AS response"
+    compared = (
+        ledger.join(recorded, "request_id", "left")
+        .groupBy("request_id", "retry_count", "last_retry_status", "last_response")
+        .agg(
+            F.expr("coalesce(max(IF(first_responded_at <= updated_ts, attempt, NULL)), 0) AS recorded_attempts"),
+            F.expr("any(attempt = retry_count AND (status != last_retry_status OR response != last_response)) differs"),
+        )
     )
     checks = {
         "null_field": "retry_count IS NULL OR last_retry_status IS NULL OR last_response IS NULL",
         "unknown_status": "last_retry_status NOT IN ('', 'Success', 'Empty', 'Failure')",
         "count_out_of_range": f"retry_count NOT BETWEEN 0 AND {max_attempts:d}",
         "count_mismatch": "retry_count != recorded_attempts",
-        "outcome_mismatch": "last_retry_status != status OR last_response != response",
+        "outcome_mismatch": "differs",
     }
     findings = F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in checks.items())))
-    return (
-        ledger.join(recorded, "request_id", "left")
-        .fillna({"recorded_attempts": 0})
-        .join(outcomes, ["request_id", "retry_count"], "left")
-        .select("request_id", F.explode(findings).alias("finding"), "retry_count", "recorded_attempts")
-    )
+    return compared.select("request_id", F.explode(findings).alias("finding"), "retry_count", "recorded_attempts")
 
 
 def recovery_time(payloads: DataFrame, outcomes: DataFrame, accuracy: int = 1000) -> DataFrame:
