@@ -4,12 +4,12 @@ Which request opens a lease depends on when the previous lease opened, so no win
 window finds them; it takes a scan in arrival order. To keep a busy client's requests out of a single
 task, that scan runs twice:
 
-1. Time is wrapped around at one lifetime and cut into short slots. A lease expires in the slot in
-   which it opened, so the next one opens either in that same slot, one turn later, or with the very
-   first request of some slot and turn. One task per client and slot can therefore follow every chain
-   that might pass through it, and fold all other requests into counts.
-2. The few candidates left per slot and turn, a number that depends on the calendar and not on the
-   traffic, are scanned per client.
+1. Time is wrapped around at one lifetime, like a clock face, and requests are range-partitioned by
+   client and position on that face. A busy client is thus cut into arcs of equal size, however its
+   requests bunch. A lease expires at the position at which it opened, so the next one opens either
+   in the same arc, or with the very first request of some arc and turn. Each task can therefore follow
+   every chain that might pass through it, and fold all other requests into counts.
+2. The few candidates that are left per arc and turn are scanned per client.
 """
 
 from __future__ import annotations
@@ -25,10 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.clock import DAY, MINUTE, micros, slot_number
+from leadflow.functions.clock import DAY, micros, slot_number
 from leadflow.functions.crypto import client_key, mint_token
 from leadflow.settings import TOKEN_LIFETIME
 
+_CLIENT = ["ip", "lifetime"]
+_ARRIVAL_ORDER = ["arrival", "seq"]
+
 
 def derive_leases(valid_requests: DataFrame, lifetime: timedelta = TOKEN_LIFETIME) -> DataFrame:
     """One row per lease: ``ip, issued_at, expires_at, token, opened_by, requests``.
@@ -39,13 +42,8 @@ def derive_leases(valid_requests: DataFrame, lifetime: timedelta = TOKEN_LIFETIM
     return leases_by_lifetime(valid_requests, [lifetime]).drop("lifetime_micros")
 
 
-def leases_by_lifetime(
-    valid_requests: DataFrame, lifetimes: Sequence[timedelta], slot: timedelta = MINUTE
-) -> DataFrame:
-    """The leases under each of several lifetimes, told apart by ``lifetime_micros``.
-
-    ``slot`` only decides how finely a busy client is split; the result does not depend on it.
-    """
+def leases_by_lifetime(valid_requests: DataFrame, lifetimes: Sequence[timedelta]) -> DataFrame:
+    """The leases under each of several lifetimes, told apart by ``lifetime_micros``."""
     spans = sorted({micros(lifetime) for lifetime in lifetimes})
     if not spans or spans[0] <= 0:
         raise ValueError("a token's lifetime must be positive")
@@ -56,13 +54,12 @@ def leases_by_lifetime(
         "seq",
         "client_timestamp",
         "1L AS requests",
-    ).selectExpr(
-        "*",
-        f"pmod(arrival, lifetime) div {micros(slot)} AS slot",
-        "arrival - pmod(arrival, lifetime) AS turn",
     )
-    candidates = _possible_openers(requests, lane=["ip", "lifetime", "slot"], restart_on=["turn"])
-    openers = _possible_openers(candidates.drop("slot", "turn"), lane=["ip", "lifetime"], restart_on=[])
+    arcs = requests.withColumn("turn", F.expr("arrival - pmod(arrival, lifetime)")).repartitionByRange(
+        *_CLIENT, F.expr("arrival - turn"), *_ARRIVAL_ORDER
+    )
+    candidates = _possible_openers(arcs, restart_on=["turn"]).drop("turn")
+    openers = _possible_openers(candidates.repartition(*_CLIENT), restart_on=[])
     return openers.select(
         F.col("lifetime").alias("lifetime_micros"),
         "ip",
@@ -88,9 +85,7 @@ def with_live_lease(arrivals: DataFrame, leases: DataFrame) -> DataFrame:
     is_live = F.expr(
         "ip = _holder AND _day = _lease_day AND issued_at <= received_at AND received_at < expires_at"
     )
-    return arrivals.withColumn("_day", day).join(lease_days, is_live, "left").drop(
-        "_day", "_holder", "_lease_day"
-    )
+    return arrivals.withColumn("_day", day).join(lease_days, is_live, "left").drop("_day", "_holder", "_lease_day")
 
 
 def live_at(leases: DataFrame, instant: datetime) -> DataFrame:
@@ -100,28 +95,28 @@ def live_at(leases: DataFrame, instant: datetime) -> DataFrame:
     )
 
 
-def _possible_openers(requests: DataFrame, lane: list[str], restart_on: list[str]) -> DataFrame:
-    in_order = requests.repartition(*lane).sortWithinPartitions(*lane, "arrival", "seq")
-    return in_order.mapInArrow(partial(_scan, lane, restart_on), requests.schema)
+def _possible_openers(partitioned: DataFrame, restart_on: list[str]) -> DataFrame:
+    in_order = partitioned.sortWithinPartitions(*_CLIENT, *_ARRIVAL_ORDER)
+    return in_order.mapInArrow(partial(_scan, restart_on), partitioned.schema)
 
 
-def _scan(lane: list[str], restart_on: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _scan(restart_on: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the rows that start a chain or are the first at or after a kept row's expiry.
 
-    A chain starts with each lane and wherever ``restart_on`` changes. Every other row is added to
+    A chain starts with each client and wherever ``restart_on`` changes. Every other row is added to
     the ``requests`` of the kept row before it, which is why a batch's last kept row is held back.
     """
     expiries: deque[int] = deque()
     held = None
     for batch in batches:
         rows = batch if held is None else pa.concat_batches([held, batch])
-        new_lane, restart = _changes(rows, lane), _changes(rows, restart_on)
+        new_client, restart = _changes(rows, _CLIENT), _changes(rows, restart_on)
         arrivals, lifetimes = (rows[name].to_numpy().tolist() for name in ("arrival", "lifetime"))
         kept = [] if held is None else [0]
         for row in range(len(kept), len(rows)):
-            if new_lane[row]:
+            if new_client[row]:
                 expiries.clear()
-            opens = new_lane[row] or restart[row]
+            opens = new_client[row] or restart[row]
             while expiries and expiries[0] <= arrivals[row]:
                 expiries.popleft()
                 opens = True
