@@ -53,16 +53,18 @@ def canonical_json(body: Column) -> Column:
 def with_lead_json(submissions: DataFrame) -> DataFrame:
     """Add ``lead_json``, the body as canonical JSON, and ``body_valid``."""
     is_valid = F.expr(r"lead_json != 'null' OR btrim(body, ' \t\r\n') <=> 'null'")
-    return submissions.withColumn("lead_json", canonical_json(F.col("body"))).withColumn(
-        "body_valid", is_valid
-    )
+    return submissions.withColumn("lead_json", canonical_json(F.col("body"))).withColumn("body_valid", is_valid)
+
+
+def lead_xml(body: Column) -> Column:
+    """The body as XML. One that is no JSON object is not refused either, but becomes an error document."""
+    return F.coalesce(object_to_xml(body, XML_ROOT), F.lit(INVALID_LEAD_XML))
 
 
 def with_lead_xml(submissions: DataFrame) -> DataFrame:
-    """Add ``lead_xml`` and ``converted``. A body that is no JSON object becomes an error document."""
-    return submissions.withColumn("lead_xml", object_to_xml(F.col("body"), XML_ROOT)).withColumns(
-        {"converted": F.isnotnull("lead_xml"), "lead_xml": F.coalesce("lead_xml", F.lit(INVALID_LEAD_XML))}
-    )
+    """Add ``lead_xml`` and whether the body could be ``converted``."""
+    converted = F.col("lead_xml") != INVALID_LEAD_XML
+    return submissions.withColumn("lead_xml", lead_xml(F.col("body"))).withColumn("converted", converted)
 
 
 def with_queued_lead_xml(payloads: DataFrame) -> DataFrame:

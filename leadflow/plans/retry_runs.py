@@ -47,7 +47,7 @@ class Resubmitter:
         if sent := self.attempts.latest(label):
             return sent
         common = {"run_at": run_at, "query_string": self.form.query_string, "content_type": self.form.content_type}
-        attempts = retries.with_outcome(self.endpoint.post(calls, self.form))
+        attempts = retries.with_outcome(self.endpoint.post(calls, F.col("request_body"), self.form))
         logged = attempts.withColumns({name: F.lit(value) for name, value in common.items()})
         return self.attempts.merge(logged, label)
 

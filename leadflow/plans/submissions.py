@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.clock import utc_date
@@ -48,8 +48,7 @@ class Courier:
     def send(self, verdicts: DataFrame, submissions: DataFrame) -> Version:
         """Post all accepted submissions. Only now are their bodies fetched from the log."""
         accepted = verdicts.where(IS_ACCEPTED).select("seq", "received_at", "verdict")
-        calls = leads.with_lead_xml(leads.with_body(accepted, submissions))
-        answered = self.endpoint.post(calls.withColumnRenamed("lead_xml", "request_body"), self.form)
+        answered = self.endpoint.post(leads.with_body(accepted, submissions), leads.lead_xml(F.col("body")), self.form)
         routed = delivery.with_route(delivery.with_outcome(answered, self.success_codes))
         kept = {
             "content_type": F.lit(self.form.content_type),
@@ -69,14 +68,17 @@ class DirectRetries:
     downstream: Endpoint
     settings: DeliverySettings
 
-    def post(self, calls: DataFrame, form: PostForm) -> DataFrame:
-        as_xml = leads.with_lead_xml(calls.withColumnRenamed("request_body", "body"))
+    def post(self, calls: DataFrame, body: Column, form: PostForm) -> DataFrame:
         onward_form = replace(delivery.delivery_form(self.settings), key=form.key, order=form.order)
-        answered = self.downstream.post(as_xml.withColumnRenamed("lead_xml", "request_body"), onward_form)
+        answered = self.downstream.post(calls.withColumn("lead_json", body), leads.lead_xml(body), onward_form)
         outcomes = delivery.with_outcome(answered, self.settings.success_codes).withColumn("verdict", F.lit("bypass"))
         responses = delivery.with_client_response(delivery.with_route(outcomes))
-        return responses.withColumn("request_body", F.col("body")).selectExpr(
-            *calls.columns, "http_status AS status_code", "response_body", "string(NULL) AS error_kind"
+        return responses.selectExpr(
+            *calls.drop("request_body").columns,
+            "lead_json AS request_body",
+            "http_status AS status_code",
+            "response_body",
+            "string(NULL) AS error_kind",
         )
 
 

@@ -11,7 +11,7 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,9 +42,10 @@ class PostForm:
 class Endpoint(Protocol):
     """Something that answers POST requests."""
 
-    def post(self, calls: DataFrame, form: PostForm) -> DataFrame:
-        """Send each row's ``request_body`` once and return the rows with the ``ANSWER`` columns.
+    def post(self, calls: DataFrame, body: Column, form: PostForm) -> DataFrame:
+        """Send ``body`` once per row, and return the rows with it as ``request_body`` and the ``ANSWER``.
 
+        The body is an expression so that it can be built after the rows have been shuffled.
         A call that fails is not repeated and raises nothing: its ``error_kind`` is ``timeout``,
         ``transport`` or ``other``, and its ``response_body`` the error's text.
         """
@@ -65,8 +66,8 @@ class RecordedEndpoint:
 
     answers: DataFrame
 
-    def post(self, calls: DataFrame, form: PostForm) -> DataFrame:
-        return with_recorded_answers(calls, self.answers, form.key)
+    def post(self, calls: DataFrame, body: Column, form: PostForm) -> DataFrame:
+        return with_recorded_answers(calls, self.answers, form.key).withColumn("request_body", body)
 
 
 def send_over_network(request: urllib.request.Request, timeout: float) -> tuple[int, bytes]:
@@ -96,15 +97,13 @@ class HttpEndpoint:
         if not self.url.startswith(("http://", "https://")):
             raise ValueError("the endpoint must be an http or https URL")
 
-    def post(self, calls: DataFrame, form: PostForm) -> DataFrame:
+    def post(self, calls: DataFrame, body: Column, form: PostForm) -> DataFrame:
         tasks = self.tasks or calls.sparkSession.sparkContext.defaultParallelism
-        answered = (
-            calls.repartition(tasks, *form.key)
-            .sortWithinPartitions(*form.order)
-            .withColumn("_call_key", F.sha2(F.to_json(F.struct(*form.key)), 256))
-            .mapInArrow(partial(self._post_all, form), StructType([*calls.schema, *StructType.fromDDL(ANSWER)]))
-        )
-        return materialize(answered)
+        in_order = calls.repartition(tasks, *form.key).sortWithinPartitions(*form.order)
+        requests = in_order.withColumn("request_body", body)
+        schema = StructType([*requests.schema, *StructType.fromDDL(ANSWER)])
+        keyed = requests.withColumn("_call_key", F.sha2(F.to_json(F.struct(*form.key)), 256))
+        return materialize(keyed.mapInArrow(partial(self._post_all, form), schema))
 
     def _post_all(self, form: PostForm, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self.threads) as pool:

@@ -40,9 +40,9 @@ def watch(sender) -> Counter:
     """Count from now on how often ``sender`` hands each call to its endpoint."""
     endpoint, sent = sender.endpoint, Counter()
 
-    def post(calls, form):
+    def post(calls, body, form):
         sent.update(map(tuple, calls.select(*form.key).collect()))
-        return endpoint.post(calls, form)
+        return endpoint.post(calls, body, form)
 
     sender.endpoint = SimpleNamespace(post=post)
     return sent

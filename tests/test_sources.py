@@ -171,10 +171,10 @@ def test_a_live_endpoint_gets_each_call_once_and_survives_failures(spark, tmp_pa
 
     bodies = ["<caf\xe9 />", "slow", "cut", "bug"]
     rows = [(seq, NOW, body) for seq, body in enumerate(bodies)]
-    calls = spark.createDataFrame(rows[::-1], "seq long, received_at timestamp, request_body string")
+    calls = spark.createDataFrame(rows[::-1], "seq long, received_at timestamp, body string")
     form = replace(delivery_form(DeliverySettings("user", "made-up", timeout_seconds=1)), query_string="flag=true")
     endpoint = endpoints.HttpEndpoint("https://leads.invalid/in?code=1", tasks=1, threads=1, transport=transport)
-    answered = endpoint.post(calls, form).orderBy("seq").select("status_code", "error_kind", "response_body")
+    answered = endpoint.post(calls, calls.body, form).orderBy("seq").select("status_code", "error_kind", "response_body")
 
     codes_and_errors = [row[:2] for row in answered.collect()]
     assert codes_and_errors == [(422, None), (None, "timeout"), (None, "transport"), (None, "other")]
