@@ -30,6 +30,7 @@ from leadflow.sources import schemas
 from leadflow.sources.endpoints import Endpoint, HttpEndpoint, RecordedEndpoint
 from leadflow.sources.logs import Log
 from leadflow.sources.queues import Queue, open_queue
+from leadflow.sources.tables import VersionedTable
 from leadflow.streaming.batches import StreamJob
 from leadflow.streaming.dead_letters import LedgerIngest, PayloadStore, QueueInflow
 from leadflow.streaming.deliveries import DeliveryHealth, UnmatchedDeliveries
@@ -79,6 +80,10 @@ _OPTIONS: dict[str, dict] = {
     "output": {"help": "folder of the table to write"},
     "leases": {"help": "folder of the lease table"},
     "ledger": {"help": "folder of the ledger; created if absent"},
+    "table": {"help": "folder of a versioned table"},
+    "copy-to": {"default": None, "help": "new folder for a plain copy of the table"},
+    "source": {"help": "table to import"},
+    "source-format": {"default": "parquet", "help": "its Spark format"},
     "history": {"default": None, "help": "folder of a ledger history to keep up to date"},
     "lifetime-hours": {"default": settings.TOKEN_LIFETIME, "type": hours, "help": "lifetime of a token"},
     "key-file": {"type": secret, "help": "the 32-byte key of the id header"},
@@ -130,8 +135,8 @@ class Arguments(argparse.Namespace):
         checked = tokens.check_requests(self.auth_requests().read())
         return derive_leases(tokens.valid_requests(checked), self.lifetime_hours)
 
-    def dead_letters(self) -> Queue:
-        return open_queue(self.spark, self.queue, self.queue_format, json.loads(self.queue_options_file))
+    def dead_letters(self, may_be_new: bool = False) -> Queue:
+        return open_queue(self.spark, self.queue, self.queue_format, json.loads(self.queue_options_file), may_be_new)
 
     def auth(self) -> settings.AuthSettings:
         return settings.AuthSettings(self.key_file, self.retry_flag)
@@ -146,7 +151,8 @@ class Arguments(argparse.Namespace):
         endpoint = self._live_endpoint() or RecordedEndpoint(
             delivery.recorded_answers(self.results(self.endpoint).read())
         )
-        return SubmissionJob(self.spark, self.folder, endpoint, self.dead_letters(), self.auth(), self.downstream())
+        queue = self.dead_letters(may_be_new=True)
+        return SubmissionJob(self.spark, self.folder, endpoint, queue, self.auth(), self.downstream())
 
     def retry_job(self, endpoint: Endpoint | None = None) -> RetryJob:
         endpoint = endpoint or self._live_endpoint() or RecordedEndpoint(self.retry_answers(self.endpoint))
@@ -205,7 +211,7 @@ def requeue_lost(args: Arguments) -> None:
     submissions = args.submissions().read()
     verdicts = authenticate(leads.with_lead_key(submissions), args.derived_leases(), args.auth())
     routed = delivery.route_by_recorded_results(verdicts, args.results(args.result_log).read(), args.success_codes)
-    dead_letters.requeue_lost_leads(routed, submissions, args.dead_letters())
+    dead_letters.requeue_lost_leads(routed, submissions, args.dead_letters(may_be_new=True))
 
 
 @_command(f"auth-log lifetime-hours {_SUBMISSIONS} leases ledger at")
@@ -236,6 +242,13 @@ def drain(args: Arguments) -> None:
     args.update_history()
 
 
+@_command("source source-format ledger")
+def import_ledger(args: Arguments) -> None:
+    """Start a ledger from an existing table whose six columns are in the ledger's order."""
+    rows = args.spark.read.load(args.source, args.source_format)
+    ledger_upkeep.import_ledger(rows, args.ledger)
+
+
 @_command(f"{_QUEUE} ledger at")
 def register(args: Arguments) -> None:
     """Insert the queued requests that the ledger does not know."""
@@ -368,13 +381,15 @@ def stream_inflow(args: Arguments) -> None:
     args.follow(QueueInflow(args.spark, args.folder), args.dead_letters().read_stream())
 
 
+@_command("table copy-to")
+def show_table(args: Arguments) -> None:
+    """Show the current rows of a versioned table, such as the ledger, or copy them to plain Parquet."""
+    _show_or_store(VersionedTable.open(args.spark, args.table).read(), args.copy_to)
+
+
 def query(args: Arguments) -> None:
     """Run a job or report on a recording of the service, and show or store its result."""
-    result = all_queries()[args.name](args.spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _show_or_store(all_queries()[args.name](args.spark, args.data_dir), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -405,3 +420,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_parser(group, name: str, summary: str) -> argparse.ArgumentParser:
     return group.add_parser(name, help=summary, description=summary)
+
+
+def _show_or_store(rows: DataFrame, path: str | None) -> None:
+    if path:
+        rows.write.parquet(path)
+    else:
+        rows.show(truncate=60)

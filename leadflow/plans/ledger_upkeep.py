@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadflow.operators import envelopes, leads
 from leadflow.operators import ledger as rules
@@ -28,6 +29,17 @@ def open_ledger(spark: SparkSession, path: str, initial_rows: DataFrame | None =
     return ledger
 
 
+def import_ledger(rows: DataFrame, path: str) -> VersionedTable:
+    """Start a new ledger from a tracking table that has the six columns in order, under any names."""
+    spark, rows = rows.sparkSession, rows.toDF(*rules.COLUMNS).to(StructType.fromDDL(LEDGER))
+    if VersionedTable(spark, path, LEDGER).latest():
+        raise FileExistsError(f"there is a ledger at {path} already")
+    ids = rows.groupBy("request_id").agg(F.expr("count(*) > 1 OR any(create_ts IS NULL) AS is_faulty"))
+    if not ids.where("is_faulty OR request_id IS NULL").isEmpty():
+        raise ValueError("every row of a ledger needs a request id of its own and a creation time")
+    return open_ledger(spark, path, rows)
+
+
 def step_label(step: str, instant: datetime) -> str:
     """The label under which a step at ``instant`` writes, and by which its replay is recognised."""
     return f"{step}-{instant.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"

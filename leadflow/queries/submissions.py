@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.operators import authentication, delivery, envelopes, leads
+from leadflow.operators import authentication, envelopes, leads
 from leadflow.operators import ledger as ledger_rules
 from leadflow.plans import dead_letters, request_logs
 from leadflow.plans.intake import run_intake

@@ -37,11 +37,22 @@ class Queue(Protocol):
 
 
 def open_queue(
-    spark: SparkSession, location: str, format: str = "parquet", options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    may_be_new: bool = False,
 ) -> Queue:
-    """The queue at ``location``, which is a topic for the format ``kafka`` and a folder for any other."""
-    queue_type = KafkaQueue if format == "kafka" else FileQueue
-    return queue_type(spark, location, format, options or {})
+    """The queue at ``location``, which is a topic for the format ``kafka`` and a folder for any other.
+
+    Only a job that publishes should allow a new folder: to one that reads, a mistyped path would look
+    as if every request had left the queue.
+    """
+    if format == "kafka":
+        return KafkaQueue(spark, location, format, options or {})
+    if not (may_be_new or files.exists(spark, location)):
+        raise FileNotFoundError(f"there is no queue at {location}")
+    return FileQueue(spark, location, format, options or {})
 
 
 def sasl_plain_options(servers: str, user: str, password: str) -> dict[str, str]:

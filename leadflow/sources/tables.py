@@ -109,6 +109,14 @@ class VersionedTable(_Table):
     format: str = "parquet"
     compact_after: int = 50
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """An existing Parquet table, with the columns and the key that its files declare."""
+        if not (latest := cls(spark, path, "").latest()):
+            raise FileNotFoundError(f"there is no versioned table at {path}")
+        fields = spark.read.parquet(latest.path).drop("_deleted", "_version").schema
+        return cls(spark, path, fields.toDDL(), tuple(fields[0].metadata["table_key"].split()))
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
         snapshot, changes = self._current_versions()
@@ -175,6 +183,7 @@ class VersionedTable(_Table):
         version = Version(number, kind, label, f"{self.path}/{number:010d}_{kind}_{label}")
         if kind == "changes":
             rows = rows.withColumn("_version", F.lit(number).cast("bigint"))
+        rows = rows.withMetadata(self.columns[0], {"table_key": " ".join(self.key)})
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(version.path, self.format, **_FILE_OPTIONS)
         return version

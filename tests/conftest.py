@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         # Small batches make the Python helpers carry their state across batch boundaries.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
     }
-    session = build_session("local[3]", settings)
+    session = build_session("local[3, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -50,6 +50,21 @@ def test_intake_with_other_success_codes_feeds_the_retry_job(spark, run, odd_dir
     assert "attempted" in capsys.readouterr().out
 
 
+def test_an_imported_ledger_is_retried_and_copied_out(spark, run, odd_dir, tmp_path):
+    source = spark.read.parquet(f"{odd_dir}/retry_ledger.parquet").withColumnRenamed("last_response", "note")
+    source.write.parquet(f"{tmp_path}/source")
+    source.union(source).write.parquet(f"{tmp_path}/doubled")
+    with pytest.raises(ValueError, match="request id of its own"):
+        run("import-ledger --source {tmp}/doubled {ledger}")
+    run("import-ledger --source {tmp}/source {ledger}")
+    with pytest.raises(FileExistsError):
+        run("import-ledger --source {tmp}/source {ledger}")
+
+    run("retry {queue} {ledger} {folder} --endpoint {answers} --at 2024-02-01")
+    run("show-table --table {tmp}/ledger --copy-to {tmp}/plain")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/plain"), by_hand(odd_dir).retry_cycle)
+
+
 def test_drain_with_a_limit_and_history(spark, run, tmp_path):
     run("drain {queue} {ledger} {folder} --endpoint {answers} --at 2024-02-01 --max-attempts 2 --history {tmp}/history")
     versions = history_table(spark, f"{tmp_path}/history").read().select("version_no", "change_kind").distinct()

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -92,6 +93,7 @@ def test_a_stopped_budgeted_drain_goes_on_after_its_last_run(data, expected, wri
 
 def test_the_history_gains_no_version_from_a_replay(spark, data, expected):
     job, history = data.retry_job(), ledger_history.history_table(spark, data.output("history"))
+    job.ledger, history = replace(job.ledger, compact_after=2), replace(history, compact_after=2)
 
     def drain():
         job.drain(NOW, after_run=lambda: ledger_history.catch_up(history, job.ledger))

@@ -3,6 +3,7 @@
 import email
 import io
 import json
+import os
 import shutil
 import urllib.error
 import urllib.request
@@ -48,6 +49,7 @@ def test_the_newest_change_of_each_key_wins(spark, tmp_path, pairs, compact_afte
     table.merge(pairs((1, None), (2, "gone"), (4, "d")), delete_if="value = 'gone'")
     table.merge(pairs((2, "back"), (4, "gone"), (5, "e")), delete_if="value = 'gone'")
     assert content(table) == [(1, None), (2, "back"), (3, "c"), (5, "e")]
+    assert content(VersionedTable.open(spark, table.path)) == content(table)
     assert before.count() == 3
     table.replace(pairs((7, "only")))
     assert content(table) == [(7, "only")]
@@ -91,7 +93,7 @@ def test_the_remains_of_a_killed_insert_are_not_published(spark, tmp_path, pairs
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_a_file_queue_continues_its_offsets(spark, tmp_path, file_format):
-    queue = open_queue(spark, str(tmp_path / "queue"), file_format)
+    queue = open_queue(spark, str(tmp_path / "queue"), file_format, may_be_new=True)
     messages = spark.range(200).selectExpr("binary(string(id % 150)) record_value", "timestamp_seconds(id) record_ts")
     queue.append(messages)
     queue.append(messages)
@@ -100,6 +102,11 @@ def test_a_file_queue_continues_its_offsets(spark, tmp_path, file_format):
     assert offset_gaps(records).isEmpty() and records.where("record_key IS NOT NULL").isEmpty()
 
 
+def test_a_mistyped_queue_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        open_queue(spark, str(tmp_path / "absent"))
+
+
 def test_a_broker_is_read_whole_and_written_without_keys(spark, tmp_path):
     instant = NOW
 
@@ -174,7 +181,8 @@ def test_a_live_endpoint_gets_each_call_once_and_survives_failures(spark, tmp_pa
     calls = spark.createDataFrame(rows[::-1], "seq long, received_at timestamp, body string")
     form = replace(delivery_form(DeliverySettings("user", "made-up", timeout_seconds=1)), query_string="flag=true")
     endpoint = endpoints.HttpEndpoint("https://leads.invalid/in?code=1", tasks=1, threads=1, transport=transport)
-    answered = endpoint.post(calls, calls.body, form).orderBy("seq").select("status_code", "error_kind", "response_body")
+    answered = endpoint.post(calls, calls.body, form).orderBy("seq")
+    answered = answered.select("status_code", "error_kind", "response_body")
 
     codes_and_errors = [row[:2] for row in answered.collect()]
     assert codes_and_errors == [(422, None), (None, "timeout"), (None, "transport"), (None, "other")]
@@ -191,6 +199,23 @@ def test_a_live_endpoint_gets_each_call_once_and_survives_failures(spark, tmp_pa
     }
 
 
+def test_a_task_that_dies_repeats_its_calls_under_the_same_keys(spark, tmp_path):
+    def transport(request, timeout):
+        with open(tmp_path / "calls", "a") as calls:
+            calls.write(f"{request.data.decode()} {request.headers['Idempotency-key']}\n")
+        if request.data == b"7" and not (tmp_path / "died").exists():
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return 100, b""
+
+    calls = spark.range(20).selectExpr("id AS seq", "timestamp_seconds(id) AS received_at")
+    endpoint = endpoints.HttpEndpoint("https://leads.invalid/", tasks=3, threads=1, transport=transport)
+    answered = endpoint.post(calls, F.expr("string(seq)"), delivery_form(DeliverySettings("user", "made-up")))
+    assert sorted(row.seq for row in answered.where("status_code = 100").collect()) == list(range(20))
+    sent = (tmp_path / "calls").read_text().splitlines()
+    assert len(set(sent)) == 20 < len(sent) <= 28
+
+
 @pytest.mark.parametrize("status", [302, 525])
 def test_the_default_transport_reports_any_status_as_it_came(monkeypatch, status):
     def answer(handler, request):
