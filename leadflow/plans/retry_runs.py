@@ -105,7 +105,8 @@ class RetryJob:
         With a ``budget``, a run attempts only that many requests, the oldest first, and a request
         keeps its place for as long as it is eligible. The queue and the whole ledger are read just
         once: every later run follows from the rows that the run before it stored. Called again with
-        the same arguments, a stopped drain goes on after its last stored run.
+        the same arguments, a stopped drain goes on after its last stored run. A drain logs its
+        attempts, but leaves the orphan list and the summaries to ``run``.
         """
         if interval <= timedelta(0) or (budget is not None and budget < 1):
             raise ValueError("the interval and the budget must be positive")

@@ -94,6 +94,7 @@ def yield_by_attempt(outcomes: DataFrame) -> DataFrame:
         F.expr("count_if(is_first) AS new_requests"),
         F.expr("count_if(recovers) AS newly_recovered"),
     )
+    # What is left has one row per attempt number.
     recovered = "sum(newly_recovered) OVER (ORDER BY attempt)"
     return by_attempt.selectExpr(
         "* EXCEPT (new_requests, newly_recovered)",
