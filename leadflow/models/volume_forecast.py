@@ -9,44 +9,75 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.clock import DAY, HOUR, micros, slot_number
 
+_WEEK = 168
+_ALL = "OVER ()"
+_SAME_WEEKDAY = "OVER (PARTITION BY pmod(floor(hour / 24), 7))"
+_SAME_HOUR_OF_DAY = "OVER (PARTITION BY pmod(hour, 24))"
+_SAME_HOUR_OF_WEEK = f"OVER (PARTITION BY pmod(hour, {_WEEK}))"
+
+# Growth counts half when it is this many standard errors from zero, and scales an hour by at most a factor.
+_CONVINCING_GROWTH = 4
+_MAX_TREND = 4
+
 
 def forecast_hours(
-    submissions: DataFrame, start: datetime, hours: int = 168, half_life: timedelta = 28 * DAY
+    submissions: DataFrame, start: datetime, hours: int = _WEEK, half_life: timedelta = 28 * DAY
 ) -> DataFrame:
     """``hour_start``, ``actual`` and ``forecast`` for the ``hours`` from the clock hour of ``start`` on.
 
-    The forecast is a weekday's level times an hour of the day's share, both learned from the hours
-    before ``start`` with weights that halve every ``half_life``. Each hour of the week is then
-    corrected by its own past errors, to the degree that such errors have tended to recur.
+    The forecast is the product of a trend, a weekday's factor and an hour of the day's level, learned
+    from the hours before ``start`` with weights that halve every ``half_life``. Each hour of the week
+    is then corrected by its own past errors, to the degree that such errors have tended to recur.
     """
     first = int(start.timestamp() // HOUR.total_seconds())
-    counts = _hourly_counts(submissions, first, first + hours - 1)
-
-    # From here on there is one row per hour of the calendar, however much traffic there is.
-    def mean(value: str, per: str = "") -> str:
-        over = f"OVER (PARTITION BY {per})" if per else "OVER ()"
-        return f"try_divide(sum(weight * {value}) {over}, sum(weight) {over})"
-
-    weekly = "OVER (PARTITION BY pmod(hour, 168))"
-    steps = {
-        "weight": f"IF(hour < {first}, pow(0.5, ({first} - hour) / {half_life / HOUR}), 0)",
-        "level": mean("actual"),
-        "day_factor": f"coalesce(try_divide({mean('actual', 'pmod(floor(hour / 24), 7)')}, level), 1)",
-        "base": f"coalesce({mean('actual', 'pmod(hour, 24)')}, level, 0) * day_factor",
-        "error": "actual - base",
-        # An hour's own error is left out, so that the past is corrected as blindly as the future.
-        "usual_error": f"""coalesce(try_divide(sum(weight * error) {weekly} - weight * error,
-                                               sum(weight) {weekly} - weight), 0)""",
-        "recurrence": f"try_divide({mean('error * usual_error')}, {mean('usual_error * usual_error')})",
-        "forecast": "round(greatest(base + least(greatest(recurrence, 0), 1) * usual_error, 0), 6)",
-    }
-    for name, formula in steps.items():
+    weight = f"IF(hour < {first}, pow(0.5, ({first} - hour) / {half_life / HOUR}), 0)"
+
+    # The windows see one row per hour of the calendar, however much traffic there is.
+    counts = _hourly_counts(submissions, first, first + hours - 1).withColumn("weight", F.expr(weight))
+    for name, formula in (_trend(first) | _rhythm() | _correction()).items():
         counts = counts.withColumn(name, F.expr(formula))
     return counts.where(f"hour >= {first}").selectExpr(
-        f"timestamp_micros(hour * {micros(HOUR)}) AS hour_start", "actual", "forecast"
+        f"timestamp_micros(hour * {micros(HOUR)}) AS hour_start",
+        "actual",
+        "round(greatest(base + correction, 0), 6) AS forecast",
     )
 
 
+def _trend(first: int) -> dict[str, str]:
+    """Growth from comparing the same hours of different weeks, which the rhythm cannot disturb."""
+    return {
+        "lateness": f"hour - {_ratio('hour', '1', _SAME_HOUR_OF_WEEK)}",
+        "usual": _ratio("actual", "1", _SAME_HOUR_OF_WEEK),
+        "gain": "lateness * (actual - usual)",
+        "evidence": f"try_divide(pow(sum(weight * gain) {_ALL}, 2), sum(pow(weight * gain, 2)) {_ALL})",
+        "growth": f"{_ratio('gain', 'lateness * lateness * usual')} * evidence / (evidence + {_CONVINCING_GROWTH**2})",
+        "trend": f"greatest(least(exp(coalesce(growth, 0) * (hour - {first})), {_MAX_TREND}), 1 / {_MAX_TREND})",
+    }
+
+
+def _rhythm() -> dict[str, str]:
+    return {
+        "level": _ratio("actual", "trend"),
+        "day_factor": f"coalesce(try_divide({_ratio('actual', 'trend', _SAME_WEEKDAY)}, level), 1)",
+        "base": f"coalesce({_ratio('actual', 'trend', _SAME_HOUR_OF_DAY)}, level, 0) * day_factor * trend",
+    }
+
+
+def _correction() -> dict[str, str]:
+    """An hour's own error is left out, so that the past is corrected as blindly as the future."""
+    others = f"sum(weight * error) {_SAME_HOUR_OF_WEEK} - weight * error, sum(weight) {_SAME_HOUR_OF_WEEK} - weight"
+    recurrence = _ratio("error * usual_error", "usual_error * usual_error")
+    return {
+        "error": "actual - base",
+        "usual_error": f"coalesce(try_divide({others}), 0)",
+        "correction": f"least(greatest({recurrence}, 0), 1) * usual_error",
+    }
+
+
+def _ratio(numerator: str, denominator: str, over: str = _ALL) -> str:
+    return f"try_divide(sum(weight * {numerator}) {over}, sum(weight * {denominator}) {over})"
+
+
 def _hourly_counts(submissions: DataFrame, first: int, last: int) -> DataFrame:
     """The submissions of every hour up to ``last``, from the earliest one or ``first`` on."""
     arrivals = submissions.select("seq", slot_number("received_at", HOUR).alias("hour")).where(f"hour <= {last}")

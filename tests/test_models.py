@@ -107,6 +107,14 @@ def test_the_forecast_learns_a_weekly_peak_and_ignores_the_future(spark):
     assert forecast == pytest.approx(list(map(volume, range(168))), abs=0.01)
 
 
+def test_the_forecast_follows_steady_growth(spark):
+    volume = "int((100 + pmod(id, 24) * 5) * pow(1.05, id / 168))"
+    arrivals = spark.range(-576, 168).selectExpr(f"explode(sequence(id * 1000 + 1, id * 1000 + {volume})) seq", "id")
+    submissions = arrivals.withColumn("received_at", F.timestamp_seconds(F.col("id") * 3600 + int(NOW.timestamp())))
+    hours = forecast_hours(submissions, NOW).collect()
+    assert [row.forecast for row in hours] == pytest.approx([row.actual for row in hours], rel=0.02)
+
+
 def test_abusive_callers_outscore_ordinary_ones_of_any_size(spark):
     # Made-up callers: office-hour gateways, one very large one, a slow guesser and a night-time bypasser.
     def calls(address, count, verdict, ip, hour):
