@@ -84,7 +84,7 @@ def queued_ids(records: DataFrame) -> DataFrame:
 def latest_payloads(envelopes: DataFrame, carry: tuple[str, ...] = ("lead",)) -> DataFrame:
     """One row per request id, with position and ``carry`` columns of its record that is read last.
 
-    ``copies`` counts the id's records and ``first_queued_at`` is the earliest of their times.
+    ``copies`` counts the id's records, whose times run from ``first_queued_at`` to ``last_queued_at``.
     """
     return (
         envelopes.groupBy("request_id")
@@ -92,8 +92,9 @@ def latest_payloads(envelopes: DataFrame, carry: tuple[str, ...] = ("lead",)) ->
             F.max_by(F.struct(*POSITION, *carry), F.struct(*POSITION)).alias("_last"),
             F.count("*").alias("copies"),
             F.min("record_ts").alias("first_queued_at"),
+            F.max("record_ts").alias("last_queued_at"),
         )
-        .select("request_id", "_last.*", "copies", "first_queued_at")
+        .select("request_id", "_last.*", "copies", "first_queued_at", "last_queued_at")
     )
 
 

@@ -53,6 +53,7 @@ def take_stock(records: DataFrame, stored: DataFrame, run_at: datetime, policy:
             "eligible AND NOT queued AS orphaned",
             "copies",
             "first_queued_at",
+            "last_queued_at",
             "IF(eligible, lead, NULL) AS lead",
         )
     )

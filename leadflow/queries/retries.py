@@ -149,8 +149,7 @@ def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expiring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The due requests that a queue retention of one week would orphan before their last attempt."""
-    data = Recording(spark, data_dir)
-    return backlog.expiring_requests(retries.due_requests(data.stock()), data.envelopes(), NOW, retention=7 * DAY)
+    return backlog.expiring_requests(Recording(spark, data_dir).stock(), NOW, retention=7 * DAY)
 
 
 def needless_retries(spark: SparkSession, data_dir: str) -> DataFrame:

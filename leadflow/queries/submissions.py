@@ -147,5 +147,6 @@ def lead_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clients that send at least a thousandth of all submissions, with estimated counts."""
-    return capacity.heavy_clients(decrypt_client_ids(spark, data_dir))
+    """The clients that send at least a thousandth of all submissions, with their counts."""
+    heavy = capacity.heavy_clients(decrypt_client_ids(spark, data_dir))
+    return heavy.withColumnRenamed("submissions", "estimated_submissions")

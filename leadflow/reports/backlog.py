@@ -51,29 +51,19 @@ def backlog_aging(stock: DataFrame, now: datetime) -> DataFrame:
 
 
 def expiring_requests(
-    due: DataFrame,
-    envelopes: DataFrame,
-    now: datetime,
-    retention: timedelta,
-    interval: timedelta = DAY,
-    max_attempts: int = MAX_ATTEMPTS,
+    stock: DataFrame, now: datetime, retention: timedelta, interval: timedelta = DAY, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
     """The due requests that would leave the queue before runs from ``now`` on have used their attempts.
 
     A request stays until its newest record is as old as ``retention``. After that it is an orphan.
     """
-    leaving = envelopes.groupBy("request_id").agg(shifted(F.max("record_ts"), retention).alias("leaves_at"))
-    runs_left = F.greatest(-whole_units_between("leaves_at", F.lit(now), interval), F.lit(0))
-    return (
-        due.join(leaving, "request_id")
-        .select(
-            "request_id",
-            "leaves_at",
-            F.expr(f"{max_attempts:d}L - attempt + 1 AS attempts_left"),
-            runs_left.alias("runs_left"),
-        )
-        .where("runs_left < attempts_left")
+    due = stock.where("due").select(
+        "request_id",
+        shifted("last_queued_at", retention).alias("leaves_at"),
+        F.expr(f"{max_attempts:d}L - retry_count AS attempts_left"),
     )
+    runs_left = F.greatest(-whole_units_between("leaves_at", F.lit(now), interval), F.lit(0))
+    return due.withColumn("runs_left", runs_left).where("runs_left < attempts_left")
 
 
 def yield_by_attempt(outcomes: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.clock import DAY, MINUTE, micros, slot_number, utc_date
 from leadflow.operators.leases import leases_by_lifetime
+from leadflow.session import materialize
 
 # 2 ** 14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -89,17 +89,14 @@ def active_clients(valid_requests: DataFrame) -> DataFrame:
 
 
 def heavy_clients(client_ips: DataFrame, share: float = 0.001) -> DataFrame:
-    """The ips with at least ``share`` of the rows, found in one pass with a fixed-size sketch.
+    """The ips with at least ``share`` of the rows, each with its ``submissions`` and the ``total``.
 
-    Counts are off by less than a quarter of ``share`` of the total. The cut is made that much lower,
-    so no ip with the full share is missed and none with less than half of it is reported.
+    The counts are exact. Summing them per task first is cheap, and unlike a sketch of frequent items
+    it leaves nothing for a single task to merge.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(12 / share)
-    sketched = client_ips.where("ip != ''").selectExpr(
-        f"approx_top_k(ip, {reported}, {tracked}) AS heaviest", "count(*) AS total"
-    )
-    estimates = sketched.selectExpr("inline(heaviest) AS (ip, estimated_submissions)", "total")
-    return estimates.where(F.col("estimated_submissions") >= F.col("total") * (0.75 * share))
+    counts = materialize(client_ips.where("ip != ''").groupBy("ip").agg(F.count("*").alias("submissions")))
+    shares = counts.withColumn("total", counts.agg(F.sum("submissions")).scalar())
+    return shares.where(F.col("submissions") / F.col("total") >= share)
 
 
 def _peak_within(steps: DataFrame, group: list[str], order: str) -> DataFrame:

@@ -52,10 +52,11 @@ def test_heavy_clients(spark, data_dir):
     assert_are_heavy(rows_of(submissions.approx_heavy_clients(spark, data_dir)), counts)
 
 
-def test_heavy_clients_beyond_the_size_of_the_sketch(spark):
+def test_heavy_clients_among_very_many(spark):
     ip = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN concat('mid-', floor(sqrt(id / 2))) ELSE string(id) END AS ip"
     ips = spark.range(600_000, numPartitions=12).selectExpr(ip)
-    assert_are_heavy(rows_of(capacity.heavy_clients(ips)), Counter(ips.toArrow()["ip"].to_pylist()))
+    counts = Counter(ips.toArrow()["ip"].to_pylist())
+    assert set(capacity.heavy_clients(ips).collect()) == {(ip, n, 600_000) for ip, n in counts.items() if n >= 600}
 
 
 def test_delivery_latency(spark, data_dir):

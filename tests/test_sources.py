@@ -141,6 +141,7 @@ def test_a_broker_is_read_whole_and_written_without_keys(spark, tmp_path):
     login = sasl_plain_options("broker.invalid:9093", "user", 'made"up')
     queue = replace(open_queue(spark, "letters", "kafka", login), format="StandInBroker")
     assert sorted(queue.read().dtypes) == sorted(spark.createDataFrame([], schemas.QUEUE_RECORDS).dtypes)
+    assert queue.read_stream().isStreaming and queue.read_stream().dtypes == queue.read().dtypes
     options = json.loads(queue.read().first().record_value)
     assert (options["startingoffsets"], options["failondataloss"]) == ("earliest", "false")
     assert options["kafka.sasl.jaas.config"].endswith(r'username="user" password="made\"up";')
