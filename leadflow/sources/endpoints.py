@@ -62,7 +62,7 @@ def with_recorded_answers(calls: DataFrame, answers: DataFrame, key: tuple[str,
 
 @dataclass(frozen=True)
 class RecordedEndpoint:
-    """Answers from a table with one row per call, for replays and dry runs. Opens no connection."""
+    """Answers from a table with one row per call, for replays and rehearsals. Opens no connection."""
 
     answers: DataFrame
 

@@ -1,5 +1,7 @@
 """The command line runs every job with the options that it is given."""
 
+from functools import partial
+
 import pytest
 
 from leadflow import cli
@@ -65,6 +67,17 @@ def test_an_imported_ledger_is_retried_and_copied_out(spark, run, odd_dir, tmp_p
     assert_same_rows(spark.read.parquet(f"{tmp_path}/plain"), by_hand(odd_dir).retry_cycle)
 
 
+def test_direct_retries_reach_the_downstream_api_as_xml(spark, run, odd_dir, tmp_path, monkeypatch):
+    def accept_xml(request, timeout):
+        return (202 if request.data.startswith(b"<root>") and timeout == 7 else 400), b""
+
+    monkeypatch.setattr(cli, "HttpEndpoint", partial(cli.HttpEndpoint, transport=accept_xml))
+    api = "--endpoint https://api.invalid/ --user test --password-file {tmp}/password --timeout 7 --success-codes 202"
+    run("retry-direct {queue} {ledger} {folder} --at 2024-02-01 " + api)
+    statuses = open_ledger(spark, f"{tmp_path}/ledger").read().select("last_retry_status")
+    assert_same_rows(statuses, [{"last_retry_status": "Success"}] * len(by_hand(odd_dir).latest_payloads))
+
+
 def test_drain_with_a_limit_and_history(spark, run, tmp_path):
     run("drain {queue} {ledger} {folder} --endpoint {answers} --at 2024-02-01 --max-attempts 2 --history {tmp}/history")
     versions = history_table(spark, f"{tmp_path}/history").read().select("version_no", "change_kind").distinct()
