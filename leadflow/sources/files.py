@@ -40,6 +40,16 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", own_staging_folder)
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a new folder the extension of their real format."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith("part-") and name.endswith(old):
+            if not file_system.rename(status.getPath(), _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+                raise OSError(f"could not rename {name} in {folder}")
+
+
 def scan(reader: Reader, spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
     """Load a folder, a pattern or a single file, in a way that keeps all cores busy.
 
