@@ -44,7 +44,7 @@ class Training:
     buckets: int = 1 << 18
     dimensions: int = 16
     epochs: int = 3
-    learning_rate: float = 2.0
+    learning_rate: float = 0.3
     precision: float = 0.99
     false_rejections: float = 0.002
     seed: int = 0
@@ -167,7 +167,11 @@ def _bags(texts: pa.Array, buckets: int) -> list[tuple[np.ndarray, np.ndarray]]:
 def _descend(
     languages: tuple[str, ...], texts: pa.Array, labels: np.ndarray, training: Training, random: np.random.Generator
 ) -> LanguageModel:
-    """Minimise the cross-entropy in small random batches, at a rate that falls to zero."""
+    """Minimise the cross-entropy in small random batches, at a rate that falls to zero.
+
+    Each row's steps are scaled by its past gradients (AdaGrad). Rare n-grams then learn as fast as
+    common ones, and no passage, however repetitive, can throw the weights off.
+    """
     bags = _bags(texts, training.buckets)
     embeddings = np.zeros((training.buckets, training.dimensions), np.float32)
     output = random.normal(size=(training.dimensions, len(languages))).astype(np.float32)
@@ -175,6 +179,7 @@ def _descend(
     for buckets, _ in bags:
         seen[buckets] = True
 
+    embedding_history, output_history = np.full(len(embeddings), 1e-3), np.ones(len(output))
     steps = max(_MIN_STEPS, training.epochs * len(bags) // _BATCH_ROWS) if bags else 0
     for step in range(steps):
         batch = random.integers(len(bags), size=_BATCH_ROWS)
@@ -186,12 +191,17 @@ def _descend(
         hidden = averaging @ embeddings[touched]
         errors = softmax(hidden @ output)
         errors[np.arange(_BATCH_ROWS), labels[batch]] -= 1
-        errors *= training.learning_rate * (1 - step / steps)
-        embeddings[touched] -= averaging.T @ (errors @ output.T)
-        output -= hidden.T @ errors / _BATCH_ROWS
+        rate = training.learning_rate * (1 - step / steps)
+        _step(embeddings, embedding_history, touched, averaging.T @ (errors @ output.T), rate)
+        _step(output, output_history, slice(None), hidden.T @ errors, rate)
     return LanguageModel(languages, np.ascontiguousarray(embeddings.T), output, seen)
 
 
+def _step(weights: np.ndarray, history: np.ndarray, rows: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
+    history[rows] += np.square(slope).mean(axis=1)
+    weights[rows] -= rate * slope / np.sqrt(history[rows])[:, None]
+
+
 def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray, training: Training) -> LanguageModel:
     if not len(labels):
         return model
