@@ -31,7 +31,7 @@ _FEATURE_SIZES = (1, *[3] * len(LABELERS), _LENGTH_CLASSES, _WORD_CLASSES)
 _FEATURE_STARTS = np.cumsum((0, *_FEATURE_SIZES[:-1]))
 
 # Imagined votes (against, none, for) on other and on personal spans. They say that labelers beat chance.
-_PRIOR_VOTES = np.array([[3.0, 6.5, 0.5], [0.5, 5.5, 4.0]])
+_PRIOR_VOTES = np.array([[25.0, 74.0, 1.0], [3.0, 67.0, 30.0]])
 
 
 @dataclass(frozen=True)
