@@ -204,11 +204,12 @@ def _matrix(gram_lists, vocabulary: list[str]) -> np.ndarray:
 
 
 def _train(features: np.ndarray, labels: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and the bias of a softmax regression with a light L2 penalty."""
+    """The weights and the bias of a softmax regression with a light L2 penalty. The first class keeps the logit 0."""
     targets = np.eye(classes, dtype=np.float32)[labels]
 
     def gradient(point: np.ndarray) -> np.ndarray:
         errors = softmax(features @ point[1:] + point[0]) - targets
+        errors[:, 0] = 0
         return np.vstack([errors.sum(axis=0), features.T @ errors + 0.3 * point[1:]])
 
     point = minimize(gradient, np.zeros((features.shape[1] + 1, classes), np.float32), steps=150).astype(float)
