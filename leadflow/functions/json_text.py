@@ -2,19 +2,30 @@
 
 Spark's readers forgive too much for deciding whether a request is valid: they ignore text after the
 first value and return parts of broken documents. Its writers and the variant type respell numbers
-or reorder members. The expressions here close both gaps without a Python worker.
+or reorder members. The expressions here close both gaps.
+
+The JVM's parser also refuses valid documents that are nested very deeply or have very long names. So
+a long text that it refuses gets a second opinion from ``json_deep``; no other text reaches Python.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
+from leadflow.functions import json_deep
 from leadflow.functions.evaluation import bind
 
+# A text of up to this many bytes is too short to reach any limit of the JVM's parser.
+_WITHIN_LIMITS_BYTES = 1900
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,8 +48,8 @@ _CANONICAL_STRETCH = rf"(?:[^\\{_LINE_SEPARATORS}]++|\\[^u/])++"
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one strict JSON value. Never null."""
-    items, seal = _parse_sealed(text)
-    return _is_intact(items, seal)
+    accepted = _is_intact(*_parse_sealed(text))
+    return accepted | _is_valid_after_all(text, accepted)
 
 
 def opens_with(text: Column, character: str) -> Column:
@@ -52,12 +63,9 @@ def read_object(text: Column, schema: StructType | str) -> Column:
     A string field takes other JSON values as their compact text, and a struct field is null unless
     its value is an object.
     """
-    return F.when(opens_with(text, "{") & is_json(text), read_checked_object(text, schema))
-
-
-def read_checked_object(text: Column, schema: StructType | str) -> Column:
-    """``read_object`` at half the cost, for text that is known to be a strict JSON object."""
-    return F.from_json(text, schema, _STRICT)
+    accepted = _is_intact(*_parse_sealed(text))
+    second_opinion = _read_beyond_limits(F.when(_may_reach_limits(text) & ~accepted, text), schema)
+    return F.when(opens_with(text, "{") & accepted, F.from_json(text, schema, _STRICT)).otherwise(second_opinion)
 
 
 def read_string(text: Column) -> Column:
@@ -76,8 +84,11 @@ def members_as_written(text: Column) -> Column:
     # Turning each scalar into a string that starts with "=" keeps the parser from respelling
     # numbers, and sets scalars apart from the nested values that it renders as text.
     marked = F.regexp_replace(text, _SCALAR, '"=$1$2"')
+    # Marking lengthens names, so a long text may be refused now even if it was accepted before.
+    schema, is_long = "map<string,string>", _may_reach_limits(text)
+    read = F.when(is_long, _read_beyond_limits(F.when(is_long, marked), schema))
     members = F.transform(
-        F.map_entries(read_checked_object(marked, "map<string,string>")),
+        F.map_entries(read.otherwise(F.from_json(marked, schema, _STRICT))),
         lambda member: F.struct(
             F.substr(member.key, F.lit(2)).alias("name"),
             F.substr(member.value, F.lit(2)).alias("text"),
@@ -94,12 +105,13 @@ def normalize(text: Column) -> Column:
     """
     items, seal = _parse_sealed(text)
     stripped = F.regexp_replace(text, _STRING_OR_GAP, "$1")
+    second_opinion = F.when(_is_valid_after_all(text, _is_intact(items, seal)), stripped)
 
     def compact(parsed: Column) -> Column:
         # Text that equals the parser's own compact rendering has no layout to strip.
         return F.when(_is_intact(parsed, seal), F.when(F.get(parsed, 0) == text, text).otherwise(stripped))
 
-    return bind(bind(items, compact), _with_canonical_escapes)
+    return bind(F.coalesce(bind(items, compact), second_opinion), _with_canonical_escapes)
 
 
 def write(value: Column) -> Column:
@@ -127,6 +139,61 @@ def _is_intact(items: Column, seal: Column) -> Column:
     return F.equal_null(F.slice(items, 2, 2), F.array(seal))
 
 
+def _may_reach_limits(text: Column) -> Column:
+    return F.octet_length(text) > _WITHIN_LIMITS_BYTES
+
+
+def _is_valid_after_all(text: Column, accepted: Column) -> Column:
+    refused = F.when(_may_reach_limits(text) & ~accepted, text)
+    return _parse_beyond_limits(refused, BooleanType(), lambda value: True).isNotNull()
+
+
+def _read_beyond_limits(text: Column, schema: StructType | str) -> Column:
+    kind = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_strings = _with_string_leaves(kind)
+    return _parse_beyond_limits(text, as_strings, lambda value: _fit(value, as_strings)).try_cast(kind)
+
+
+def _parse_beyond_limits(text: Column, kind: DataType, convert: Callable[[Any], Any]) -> Column:
+    """``convert`` of each strict JSON value in a column that is nearly all nulls; null for any other text."""
+    arrow_kind = to_arrow_type(kind)
+
+    def read(document: str | None) -> Any:
+        try:
+            return document and convert(json_deep.parse(document))
+        except ValueError:
+            return None
+
+    @F.arrow_udf(kind)
+    def parse_refused(documents: pa.Array) -> pa.Array:
+        if documents.null_count == len(documents):
+            return pa.nulls(len(documents), arrow_kind)
+        return pa.array(map(read, documents.to_pylist()), arrow_kind)
+
+    return parse_refused(F.make_valid_utf8(text))
+
+
+def _with_string_leaves(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _with_string_leaves(field.dataType)) for field in kind])
+    if isinstance(kind, MapType):
+        return MapType(StringType(), _with_string_leaves(kind.valueType))
+    return ArrayType(_with_string_leaves(kind.elementType)) if isinstance(kind, ArrayType) else StringType()
+
+
+def _fit(value: Any, kind: DataType) -> Any:
+    """A parsed value as ``read_object`` returns it for a type with string leaves. Recurses only as deep as the type."""
+    if isinstance(kind, StructType) and type(value) is dict:
+        return {field.name: _fit(value.get(field.name), field.dataType) for field in kind}
+    if isinstance(kind, MapType) and type(value) is dict:
+        return [(_fit(name, kind.keyType), _fit(member, kind.valueType)) for name, member in value.items()]
+    if isinstance(kind, ArrayType) and type(value) is list:
+        return [_fit(item, kind.elementType) for item in value]
+    if isinstance(kind, StringType) and value is not None:
+        return (value if isinstance(value, str) else json_deep.compact(value)).encode(errors="replace")
+    return None
+
+
 def _with_canonical_escapes(document: Column) -> Column:
     escapes = F.from_json(F.lit(json.dumps(_ESCAPES)), "map<string,string>")
 

@@ -14,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from leadflow.functions import json_deep
+from leadflow.functions.json_deep import Number
+
 # The characters that XML 1.0 allows at the start of a name and inside one. The colon is left out,
 # as it would announce a namespace.
 _NAME_START = (
@@ -23,7 +26,8 @@ _NAME_START = (
 _NAME_REST = _NAME_START + "\\-.0-9\xb7\u0300-\u036f\u203f\u2040"
 _FORBIDDEN_IN_NAME = re.compile(f"^[^{_NAME_START}]|[^{_NAME_REST}]")
 
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean"}
+_PATH_STEPS = 64
 
 
 def object_to_xml(text: Column, root: str) -> Column:
@@ -32,12 +36,15 @@ def object_to_xml(text: Column, root: str) -> Column:
     Members become child elements and an array repeats its member's element. Scalar members named
     ``@name`` and ``#text`` become an attribute and text. Numbers keep their spelling.
     """
-    return _map_documents(text, str, lambda value: _element(root, value) if type(value) is dict else None)
+    return _map_documents(text, lambda value: _element(root, value) if type(value) is dict else None)
 
 
 def shape(text: Column) -> Column:
-    """The structure of a strict JSON value, as text that like documents share; else null."""
-    return _map_documents(text, float, _describe_shape)
+    """The structure of a strict JSON value, as text that like documents share; else null.
+
+    Paths spell out 64 steps. Deeper values all count under their ancestor's path followed by ``..``.
+    """
+    return _map_documents(text, _describe_shape)
 
 
 def shape_entries(shape_text: Column) -> Column:
@@ -59,15 +66,22 @@ def xml_name(name: str) -> str:
     return _FORBIDDEN_IN_NAME.sub(lambda found: f"_x{ord(found[0]):04X}_", name) or "_"
 
 
-def _map_documents(text: Column, number: type, convert: Callable[[Any], str | None]) -> Column:
+def _map_documents(text: Column, convert: Callable[[Any], str | None]) -> Column:
     @F.arrow_udf(StringType())
     def convert_documents(documents: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=_refuse).decode
+        decode = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse).decode
+
+        def parse(document: str) -> Any:
+            try:
+                return decode(document)
+            except RecursionError:
+                return json_deep.parse(document)
+
         results = []
         for document in documents.to_pylist():
             try:
-                result = convert(decode(document or ""))
-            except (ValueError, RecursionError):
+                result = convert(parse(document or ""))
+            except ValueError:
                 result = None
             # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
             results.append(result and result.encode(errors="replace"))
@@ -80,38 +94,58 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _element(tag: str, value: Any) -> str:
+def _element(tag: str, value: dict) -> str:
+    """Renders with a stack of finished text and unopened elements, so that no depth is too great."""
+    pieces, pending = [], [(tag, value)]
+    while pending:
+        if type(part := pending.pop()) is tuple:
+            pending += reversed(_open(*part))
+        else:
+            pieces.append(part)
+    return "".join(pieces)
+
+
+def _open(tag: str, value: dict | list) -> list[str | tuple]:
     attributes, content = "", []
-    if type(value) is dict:
+    if type(value) is list:
+        content = [_child(tag, item) for item in value]
+    else:
         for name, member in value.items():
             if type(member) is list:
-                content += [_element(xml_name(name), item) for item in member]
+                content += [_child(xml_name(name), item) for item in member]
             elif type(member) is dict or not (name.startswith("@") or name == "#text"):
-                content.append(_element(xml_name(name), member))
+                content.append(_child(xml_name(name), member))
             elif name != "#text":
                 quoted = _xml_text(member).replace('"', "&quot;")
                 attributes += f' {xml_name(name[1:])}="{quoted}"'
             elif member is not None:
                 content.append(_xml_text(member))
-    elif type(value) is list:
-        content = [_element(tag, item) for item in value]
-    elif value is not None:
-        return f"<{tag}>{_xml_text(value)}</{tag}>"
-    return f"<{tag}{attributes}>{''.join(content)}</{tag}>" if content else f"<{tag}{attributes} />"
+    return [f"<{tag}{attributes}>", *content, f"</{tag}>"] if content else [f"<{tag}{attributes} />"]
+
+
+def _child(tag: str, value: Any) -> str | tuple:
+    if type(value) is dict or type(value) is list:
+        return tag, value
+    return f"<{tag} />" if value is None else f"<{tag}>{_xml_text(value)}</{tag}>"
 
 
 def _xml_text(scalar: str | bool | None) -> str:
-    if type(scalar) is str:
+    if isinstance(scalar, str):
         return scalar.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
     return {True: "true", False: "false", None: ""}[scalar]
 
 
 def _describe_shape(document: Any) -> str:
-    found = [("$", document)]
-    for path, value in found:
-        if type(value) is dict:
-            found += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif type(value) is list:
-            found += [(f"{path}[]", item) for item in value]
-    counts = Counter([(path, _TYPE_NAMES.get(type(value), "null")) for path, value in found])
+    found = [("$", 0, document)]
+    for path, depth, value in found:
+        if type(value) is not dict and type(value) is not list:
+            continue
+        if depth >= _PATH_STEPS:
+            below = f"{path}.." if depth == _PATH_STEPS else path
+            found += [(below, depth + 1, item) for item in (value.values() if type(value) is dict else value)]
+        elif type(value) is dict:
+            found += [(f"{path}.{name}", depth + 1, member) for name, member in value.items()]
+        else:
+            found += [(f"{path}[]", depth + 1, item) for item in value]
+    counts = Counter([(path, _TYPE_NAMES.get(type(value), "null")) for path, _, value in found])
     return json.dumps([(*entry, count) for entry, count in counts.items()])

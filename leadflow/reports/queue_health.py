@@ -59,8 +59,8 @@ def duplicate_leads(payloads: DataFrame) -> DataFrame:
 def field_loss(records: DataFrame) -> DataFrame:
     """How many requests lose each member of the lead, or of its ``Id``, that the retry schema lacks."""
     text = F.col("record_value").cast("string")
-    lead = json_text.read_checked_object(text, "LeadData map<string,string>")["LeadData"]
-    lead_id = json_text.read_checked_object(text, "LeadData struct<Id: map<string,string>>")["LeadData"]["Id"]
+    lead = json_text.read_object(text, "LeadData map<string,string>")["LeadData"]
+    lead_id = json_text.read_object(text, "LeadData struct<Id: map<string,string>>")["LeadData"]["Id"]
     names = envelopes.valid_envelopes(records).withColumns(
         {
             "in_lead": F.array_except(F.map_keys(lead), F.lit(LEAD.names)),

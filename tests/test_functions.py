@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadflow.functions import clock, crypto, http_fields, json_text, json_tree, text
+from leadflow.functions import clock, crypto, http_fields, json_deep, json_text, json_tree, text
 from leadflow.functions.xml_text import typed_xml
 from leadflow.operators.tokens import check_requests
 from leadflow.sources.schemas import AUTH_REQUESTS
@@ -83,10 +83,20 @@ def test_objects_become_xml(spark):
 def test_hostile_bodies_fail_no_job(spark):
     bodies = ['{"":1,"a:b":2,"#c":3,"@":4,"?x":5}', '{"a":"\\ud800"}', '{"a":1,"a":2}']
     bodies.append('{"a":' * 9000 + "1" + "}" * 9000)
-    *converted, too_deep = evaluate(spark, lambda body: json_tree.object_to_xml(body, "root"), bodies)
-    assert [ElementTree.fromstring(each).tag for each in converted] == ["root"] * 3
-    assert too_deep is None
-    assert [each is not None for each in evaluate(spark, json_text.normalize, bodies)] == [True, True, True, False]
+    converted = evaluate(spark, lambda body: json_tree.object_to_xml(body, "root"), bodies)
+    assert [ElementTree.fromstring(each).tag for each in converted] == ["root"] * 4
+    assert converted[-1] == "<root>" + "<a>" * 9000 + "1" + "</a>" * 9000 + "</root>"
+    assert None not in evaluate(spark, json_text.normalize, bodies)
+
+
+def test_the_reader_without_recursion_agrees_with_a_strict_parser():
+    texts = [each for each in NOT_JSON + OTHER_JSON + ODD_LEADS if each is not None]
+    for each in texts + damaged(texts, ' \t\n,:"{}[]\\/0-+.Eu\x00\x85\u0663', 20_000):
+        if (expected := documents.parse(each)) is INVALID:
+            with pytest.raises(ValueError):
+                json_deep.parse(each)
+        else:
+            assert json_deep.parse(each) == expected == documents.parse(json_deep.compact(json_deep.parse(each)))
 
 
 def test_xml_under_a_known_schema_equals_the_general_conversion(spark):
