@@ -22,16 +22,23 @@ from leadflow.session import materialize
 _BANDS = 12
 
 # A failed retry repeats the downstream message behind this; without it, both join one family.
-_RETRY_PREFIX = r"\AStatus code: [0-9]+, Response: "
+_RETRY_PREFIX = r"\AStatus code: ([0-9]{1,3}), Response: "
 
 
 def failure_messages(delivery_outcomes: DataFrame, retry_outcomes: DataFrame) -> DataFrame:
-    """``(message, failed_at, is_retry)`` for every failed delivery and retry."""
+    """``(message, status_code, failed_at, is_retry)`` for every failed delivery and retry."""
     deliveries = delivery_outcomes.where("NOT delivered").selectExpr(
-        "coalesce(nullif(response_body, ''), response) AS message", "finished_at AS failed_at", "false is_retry"
+        "coalesce(nullif(response_body, ''), response) AS message",
+        "outcome_code AS status_code",
+        "finished_at AS failed_at",
+        "false AS is_retry",
     )
+    downstream_code = F.regexp_extract("message", _RETRY_PREFIX, 1).try_cast("int")
     retries = retry_outcomes.where("last_retry_status = 'Failure'").select(
-        F.regexp_replace("message", _RETRY_PREFIX, ""), "responded_at", F.lit(True)
+        F.regexp_replace("message", _RETRY_PREFIX, ""),
+        F.coalesce(downstream_code, "outcome_code"),
+        "responded_at",
+        F.lit(True),
     )
     return deliveries.union(retries)
 
@@ -40,13 +47,18 @@ def learn_families(messages: DataFrame, similarity: float = 0.5) -> DataFrame:
     """One row per message ``pattern``, with its counts, its times and its ``family_id``.
 
     Patterns that MinHash brings together are linked if they have at least the share ``similarity``
-    of their words in common. Every message gets a family, if need be one of its own.
+    of their words in common. Every message gets a family, if need be one of its own. An empty message
+    has only its status code to go by, so its pattern is that code in brackets.
     """
+    code_alone = F.concat(F.lit("["), F.col("status_code"), F.lit("]"))
+    pattern = F.coalesce(F.when(F.col("message") == "", code_alone), mask_digits(F.col("message")))
     patterns = materialize(
-        messages.groupBy(mask_digits(F.col("message")).alias("pattern"))
+        messages.groupBy(pattern.alias("pattern"))
         .agg(
             F.count("*").alias("failures"),
             F.count_if("is_retry").alias("in_retries"),
+            F.expr("count_if(status_code BETWEEN 200 AND 299) AS acknowledged"),
+            F.collect_set("status_code").alias("status_codes"),
             F.min("failed_at").alias("first_seen"),
             F.max("failed_at").alias("last_seen"),
         )
@@ -57,12 +69,17 @@ def learn_families(messages: DataFrame, similarity: float = 0.5) -> DataFrame:
 
 
 def describe_families(patterns: DataFrame, new_within: timedelta = 7 * DAY) -> DataFrame:
-    """One row per family, named by its commonest pattern. It ``is_new`` if it began in the last days."""
+    """One row per family, named by its commonest pattern. It ``is_new`` if it began in the last days.
+
+    ``acknowledged`` counts its 2xx answers, which are failures only because the success codes say so.
+    """
     families = patterns.groupBy("family_id").agg(
         F.expr("min_by(pattern, struct(-failures, pattern)) AS typical_pattern"),
         F.count("*").alias("patterns"),
         F.sum("failures").alias("failures"),
         F.sum("in_retries").alias("in_retries"),
+        F.sum("acknowledged").alias("acknowledged"),
+        F.expr("array_join(sort_array(array_distinct(flatten(collect_set(status_codes)))), ',') AS status_codes"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )

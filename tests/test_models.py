@@ -157,14 +157,15 @@ def test_variants_of_a_message_share_a_family_and_a_new_kind_stands_out(spark):
     names = [a + b for a in "bcdfg" for b in ("ora", "ilu", "emi", "ash")]
     old = [f"lock wait on shard {n} of table {name} took too long" for n, name in enumerate(names)]
     old += [f"<fault field={name}>required value missing in request</fault>" for name in names] + ["", "404"]
-    rows = [(message, NOW - days * DAY, False) for message in old for days in (30, 1)]
-    rows += [(f"certificate of host {name} has expired", NOW, True) for name in names[:3]]
-    messages = spark.createDataFrame(rows, "message string, failed_at timestamp, is_retry boolean")
+    rows = [(message, code, NOW - days * DAY, False) for message in old for days, code in ((30, 200), (9, 503))]
+    rows += [(f"certificate of host {name} has expired", None, NOW, True) for name in names[:3]]
+    messages = spark.createDataFrame(rows, "message string, status_code int, failed_at timestamp, is_retry boolean")
     families = failure_families.describe_families(failure_families.learn_families(messages)).collect()
-    assert sorted((row.typical_pattern[:6], row.patterns, row.is_new) for row in families) == [
-        ("", 1, False),
-        ("#", 1, False),
-        ("<fault", 20, False),
-        ("certif", 3, True),
-        ("lock w", 20, False),
+    assert sorted((row.typical_pattern[:6], row.patterns, row.status_codes, row.is_new) for row in families) == [
+        ("#", 1, "200,503", False),
+        ("<fault", 20, "200,503", False),
+        ("[200]", 1, "200", False),
+        ("[503]", 1, "503", False),
+        ("certif", 3, "", True),
+        ("lock w", 20, "200,503", False),
     ]
