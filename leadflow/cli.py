@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflow import settings
 from leadflow.models import classifier, lead_refusal, retry_success
 from leadflow.operators import delivery, envelopes, leads, retries, tokens
-from leadflow.operators.authentication import authenticate
+from leadflow.operators.authentication import claims
 from leadflow.operators.leases import derive_leases
 from leadflow.plans import dead_letters, ledger_history, ledger_upkeep, request_logs, token_issuance
-from leadflow.plans.intake import run_intake
+from leadflow.plans.intake import run_intake, run_until_recovered
 from leadflow.plans.ledger_upkeep import open_ledger
+from leadflow.plans.rehearsal import RecordedRetryDeliveries
 from leadflow.plans.retry_runs import RetryJob
 from leadflow.plans.submissions import DirectRetries, SubmissionJob
 from leadflow.plans.token_issuance import lease_table
@@ -76,6 +77,8 @@ _OPTIONS: dict[str, dict] = {
     "endpoint": {"help": "http(s) URL to post to, or a log of recorded answers that stands in for it"},
     "tasks": {"default": None, "type": int, "help": "tasks that post at the same time"},
     "threads": {"default": HttpEndpoint.threads, "type": int, "help": "calls in flight per task"},
+    "chunk-size": {"default": HttpEndpoint.chunk_size, "type": int, "help": "calls made before answers are stored"},
+    "view": {"help": "name under which SQL finds the table"},
     "folder": {"help": "folder for the job's own tables"},
     "output": {"help": "folder of the table to write"},
     "leases": {"help": "folder of the lease table"},
@@ -109,8 +112,8 @@ _OPTIONS: dict[str, dict] = {
 _QUEUE = "queue queue-format queue-options-file"
 _AUTH = "submission-log log-format key-file retry-flag"
 _DOWNSTREAM = "user password-file timeout success-codes"
-_SUBMISSIONS = f"{_AUTH} folder {_QUEUE} endpoint tasks threads {_DOWNSTREAM}"
-_RETRIES = f"{_QUEUE} ledger folder endpoint log-format tasks threads at max-attempts retry-flag history"
+_SUBMISSIONS = f"{_AUTH} folder {_QUEUE} endpoint tasks threads chunk-size {_DOWNSTREAM}"
+_RETRIES = f"{_QUEUE} ledger folder endpoint log-format tasks threads chunk-size at max-attempts retry-flag history"
 
 
 class Arguments(argparse.Namespace):
@@ -128,8 +131,11 @@ class Arguments(argparse.Namespace):
     def results(self, path: str) -> Log:
         return self._log(path, schemas.DELIVERY_RESULTS)
 
+    def retry_responses(self, path: str) -> DataFrame:
+        return self._log(path, schemas.RETRY_RESPONSES).read()
+
     def retry_answers(self, path: str) -> DataFrame:
-        return retries.recorded_answers(self._log(path, schemas.RETRY_RESPONSES, "call_id").read())
+        return retries.recorded_answers(self.retry_responses(path))
 
     def derived_leases(self) -> DataFrame:
         checked = tokens.check_requests(self.auth_requests().read())
@@ -142,8 +148,13 @@ class Arguments(argparse.Namespace):
         return settings.AuthSettings(self.key_file, self.retry_flag)
 
     def downstream(self) -> settings.DeliverySettings:
+        if self._is_live() and max(self.success_codes) < 200:
+            raise ValueError("no live call ends with a status below 200: give --success-codes, such as 200-299")
         return settings.DeliverySettings(self.user, self.password_file.decode(), self.timeout, self.success_codes)
 
+    def http_endpoint(self) -> Endpoint:
+        return HttpEndpoint(self.endpoint, self.tasks, self.threads, self.chunk_size)
+
     def follow(self, job: StreamJob, *streams: DataFrame) -> None:
         job.start(*streams, every=self.every).awaitTermination()
 
@@ -154,11 +165,18 @@ class Arguments(argparse.Namespace):
         queue = self.dead_letters(may_be_new=True)
         return SubmissionJob(self.spark, self.folder, endpoint, queue, self.auth(), self.downstream())
 
-    def retry_job(self, endpoint: Endpoint | None = None) -> RetryJob:
+    def downstream_of_retries(self) -> Endpoint:
+        return self._live_endpoint() or RecordedRetryDeliveries(
+            self.submissions().read(), self.results(self.endpoint).read(), self.retry_policy()
+        )
+
+    def retry_policy(self) -> settings.RetryPolicy:
+        return settings.RetryPolicy(self.max_attempts, retry_flag=self.retry_flag)
+
+    def retry_job(self, endpoint: Endpoint | None = None, queue: Queue | None = None) -> RetryJob:
         endpoint = endpoint or self._live_endpoint() or RecordedEndpoint(self.retry_answers(self.endpoint))
-        policy = settings.RetryPolicy(self.max_attempts, retry_flag=self.retry_flag)
         ledger = open_ledger(self.spark, self.ledger)
-        return RetryJob(self.spark, self.folder, self.dead_letters(), ledger, endpoint, policy)
+        return RetryJob(self.spark, self.folder, queue or self.dead_letters(), ledger, endpoint, self.retry_policy())
 
     def run_once(self, job: RetryJob) -> None:
         job.run(self.at)
@@ -171,13 +189,15 @@ class Arguments(argparse.Namespace):
             history = ledger_history.history_table(self.spark, self.history)
             ledger_history.catch_up(history, open_ledger(self.spark, self.ledger))
 
-    def _log(self, path: str, schema: str, key: str = "seq") -> Log:
+    def _log(self, path: str, schema: str) -> Log:
         options = {"maxBytesPerTrigger": str(int(self.batch_gb * 10**9))} if self.batch_gb else {}
-        return Log(self.spark, path, schema, self.log_format, options, key)
+        return Log(self.spark, path, schema, self.log_format, options)
+
+    def _is_live(self) -> bool:
+        return self.endpoint.startswith(("http://", "https://"))
 
     def _live_endpoint(self) -> Endpoint | None:
-        is_url = self.endpoint.startswith(("http://", "https://"))
-        return HttpEndpoint(self.endpoint, self.tasks, self.threads) if is_url else None
+        return self.http_endpoint() if self._is_live() else None
 
 
 Command = Callable[[Arguments], None]
@@ -209,8 +229,9 @@ def process_submissions(args: Arguments) -> None:
 def requeue_lost(args: Arguments) -> None:
     """Queue the leads whose delivery and queue write both failed."""
     submissions = args.submissions().read()
-    verdicts = authenticate(leads.with_lead_key(submissions), args.derived_leases(), args.auth())
-    routed = delivery.route_by_recorded_results(verdicts, args.results(args.result_log).read(), args.success_codes)
+    claimed = claims(leads.with_lead_key(submissions), args.auth(), leads.LEAD_KEY)
+    results = args.results(args.result_log).read()
+    routed = delivery.route_by_recorded_results(claimed, args.derived_leases(), results, args.success_codes)
     dead_letters.requeue_lost_leads(routed, submissions, args.dead_letters(may_be_new=True))
 
 
@@ -222,6 +243,14 @@ def intake(args: Arguments) -> None:
     run_intake(*logs, leases, args.submission_job(), ledger, args.at, args.lifetime_hours)
 
 
+@_command(f"auth-log lifetime-hours {_SUBMISSIONS} leases ledger at max-attempts")
+def recover(args: Arguments) -> None:
+    """Run the intake, then retry its failures straight downstream until each is delivered or given up."""
+    logs, job = (args.auth_requests().read(), args.submissions().read()), args.submission_job()
+    retry_job = args.retry_job(DirectRetries(args.downstream_of_retries(), args.downstream()), job.queue)
+    run_until_recovered(*logs, lease_table(args.spark, args.leases), job, retry_job, args.at, args.lifetime_hours)
+
+
 @_command(_RETRIES)
 def retry(args: Arguments) -> None:
     """Give every due request one attempt, and print the run's counts."""
@@ -231,8 +260,7 @@ def retry(args: Arguments) -> None:
 @_command(f"{_RETRIES} {_DOWNSTREAM}")
 def retry_direct(args: Arguments) -> None:
     """Like retry, but post XML straight to the downstream API's URL."""
-    downstream = HttpEndpoint(args.endpoint, args.tasks, args.threads)
-    args.run_once(args.retry_job(DirectRetries(downstream, args.downstream())))
+    args.run_once(args.retry_job(DirectRetries(args.http_endpoint(), args.downstream())))
 
 
 @_command(f"{_RETRIES} interval-hours budget")
@@ -249,6 +277,19 @@ def import_ledger(args: Arguments) -> None:
     ledger_upkeep.import_ledger(rows, args.ledger)
 
 
+@_command(f"{_QUEUE} response-log log-format ledger at")
+def rebuild_ledger(args: Arguments) -> None:
+    """Start a ledger from the queue and the logged answers, in place of a lost one."""
+    responses = args.retry_responses(args.response_log)
+    ledger_upkeep.rebuild_ledger(args.dead_letters().read(), responses, args.ledger, args.at)
+
+
+@_command("ledger view")
+def name_ledger(args: Arguments) -> None:
+    """Show the ledger's current rows in the catalog under a name, now and after every later write."""
+    open_ledger(args.spark, args.ledger, view=args.view)
+
+
 @_command(f"{_QUEUE} ledger at")
 def register(args: Arguments) -> None:
     """Insert the queued requests that the ledger does not know."""
@@ -271,9 +312,9 @@ def retire(args: Arguments) -> None:
 
 @_command(f"{_QUEUE} ledger output max-attempts")
 def export_exhausted(args: Arguments) -> None:
-    """Export the requests that used all attempts as JSON lines, and print the export's folder."""
+    """Export the requests that used all attempts as JSON lines, in place of the last export."""
     ledger, export = open_ledger(args.spark, args.ledger), ledger_upkeep.export_table(args.spark, args.output)
-    print(ledger_upkeep.export_exhausted(ledger.read(), args.dead_letters().read(), export, args.max_attempts).path)
+    ledger_upkeep.export_exhausted(ledger.read(), args.dead_letters().read(), export, args.max_attempts)
 
 
 @_command(f"{_QUEUE} output")
@@ -378,6 +419,7 @@ def stream_payloads(args: Arguments) -> None:
 @_command(f"{_QUEUE} folder every")
 def stream_inflow(args: Arguments) -> None:
     """Keep hourly counts of the records that reach the queue."""
+    args.spark = QueueInflow.own_session(args.spark)
     args.follow(QueueInflow(args.spark, args.folder), args.dead_letters().read_stream())
 
 

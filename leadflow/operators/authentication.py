@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,21 +47,34 @@ def with_client_ip(credentials: DataFrame, key: bytes) -> DataFrame:
     return credentials.withColumn("plaintext", plaintext).withColumn("ip", ip)
 
 
-def authenticate(submissions: DataFrame, leases: DataFrame, settings: AuthSettings) -> DataFrame:
-    """One row per submission, with its credentials, ``verdict``, ``ip`` and ``lease_issued_at``.
+def authenticate(
+    submissions: DataFrame, leases: DataFrame, settings: AuthSettings, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per submission, with its ``claims``, its ``verdict`` and ``lease_issued_at``."""
+    return with_verdict(claims(submissions, settings, carry).distinct(), leases)
+
+
+def claims(submissions: DataFrame, settings: AuthSettings, carry: Sequence[str] = ()) -> DataFrame:
+    """Of each log row, only what its verdict depends on and the columns to ``carry``.
 
-    A submission is judged by the lease that was live when it arrived. Anyone can skip the check
-    with the retry flag; such submissions stay visible as ``bypass`` and have no ip.
+    Anyone can skip the check with the retry flag; such submissions have no ``ip``.
     """
-    claims = (
-        with_client_ip(with_credentials(submissions, settings.retry_flag), settings.key)
-        .withColumn("ip", F.expr("IF(headers_present AND NOT is_retry, ip, NULL)"))
-        .drop("plaintext")
-        .dropDuplicates(["seq"])
+    return with_client_ip(with_credentials(submissions, settings.retry_flag), settings.key).selectExpr(
+        "seq",
+        "received_at",
+        "is_retry",
+        "headers_present",
+        "auth_token",
+        "IF(headers_present AND NOT is_retry, ip, NULL) AS ip",
+        *carry,
     )
+
+
+def with_verdict(claimed: DataFrame, leases: DataFrame) -> DataFrame:
+    """Judge each submission by the lease that was live when it arrived. Retries stay visible as ``bypass``."""
     tokens = leases.selectExpr("ip", "issued_at", "expires_at", "token AS live_token")
     return (
-        with_live_lease(claims, tokens)
+        with_live_lease(claimed, tokens)
         .withColumn("verdict", F.expr(_VERDICT))
         .withColumnRenamed("issued_at", "lease_issued_at")
         .drop("expires_at", "live_token")

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions import json_text
-from leadflow.operators.authentication import IS_ACCEPTED
+from leadflow.operators.authentication import IS_ACCEPTED, with_verdict
 from leadflow.settings import MIN_DELIVERY_TIMEOUT_SECONDS, SUCCESS_CODES, DeliverySettings
 from leadflow.sources.endpoints import PostForm, with_recorded_answers
+from leadflow.sources.logs import without_repeats
 
 CALL_KEY = ("seq",)
 ROUTES = ("rejected", "delivered", "dead_lettered", "retry_failed", "queue_failed")
@@ -60,12 +61,13 @@ def delivery_form(settings: DeliverySettings) -> PostForm:
         content_type="application/xml",
         timeout_seconds=max(settings.timeout_seconds, MIN_DELIVERY_TIMEOUT_SECONDS),
         auth_header=f"Basic {login}",
+        is_public=settings.is_public,
     )
 
 
 def recorded_answers(results: DataFrame) -> DataFrame:
     """The log of delivery results as one answer per submission."""
-    return results.dropDuplicates(["seq"]).withColumnRenamed("body", "response_body")
+    return without_repeats(results).withColumnRenamed("body", "response_body")
 
 
 def is_success(success_codes: Iterable[int]) -> Column:
@@ -102,11 +104,16 @@ def with_route(outcomes: DataFrame) -> DataFrame:
 
 
 def route_by_recorded_results(
-    verdicts: DataFrame, results: DataFrame, success_codes: Iterable[int] = SUCCESS_CODES
+    claims: DataFrame, leases: DataFrame, results: DataFrame, success_codes: Iterable[int] = SUCCESS_CODES
 ) -> DataFrame:
-    """Add to authenticated submissions the outcome and route that the log of results gives them."""
-    answered = with_recorded_answers(verdicts, recorded_answers(results), CALL_KEY)
-    return with_route(with_outcome(answered, success_codes))
+    """One row per submission, with the verdict, ``outcome_code`` and route that leases and logged results give it.
+
+    The results are joined before the leases, in the same shuffle that drops the repeats.
+    """
+    answers = without_repeats(results.select("seq", "status_code", "error_kind", "queue_error"))
+    judged = with_verdict(with_recorded_answers(without_repeats(claims), answers, CALL_KEY), leases)
+    coded = judged.withColumn("outcome_code", F.expr(_OUTCOME_CODE))
+    return with_route(coded.withColumn("delivered", is_success(success_codes)))
 
 
 def with_client_response(routed: DataFrame) -> DataFrame:

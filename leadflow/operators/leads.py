@@ -9,6 +9,8 @@ from leadflow.functions import json_text
 from leadflow.functions.evaluation import once
 from leadflow.functions.json_tree import object_to_xml
 from leadflow.functions.xml_text import typed_xml
+from leadflow.operators.lookups import key_filter
+from leadflow.sources.logs import without_repeats
 from leadflow.sources.schemas import LEAD
 
 # Source and sequence together name a lead, wherever and however often it appears.
@@ -31,8 +33,12 @@ def has_id() -> Column:
 
 
 def with_body(chosen: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Add the ``body`` from the log to rows that were chosen, by ``seq``, without carrying it along."""
-    return chosen.join(submissions.select("seq", "body").dropDuplicates(["seq"]), "seq")
+    """Add the ``body`` from the log to stored rows that were chosen, by ``seq``, without carrying it along.
+
+    If the chosen are few, the other bodies are dropped as the log is scanned and never shuffled.
+    """
+    wanted = key_filter(chosen, ["seq"])(submissions.select("seq", "body"))
+    return chosen.join(without_repeats(wanted), "seq")
 
 
 def with_lead_key(submissions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ task, that scan runs twice:
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
@@ -110,19 +111,21 @@ def _scan(restart_on: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[
     held = None
     for batch in batches:
         rows = batch if held is None else pa.concat_batches([held, batch])
-        new_client, restart = _changes(rows, _CLIENT), _changes(rows, restart_on)
+        new_client = _changes(rows, _CLIENT)
+        starts = deque([*np.flatnonzero(new_client | _changes(rows, restart_on)).tolist()[1:], len(rows)])
         arrivals, lifetimes = (rows[name].to_numpy().tolist() for name in ("arrival", "lifetime"))
-        kept = [] if held is None else [0]
-        for row in range(len(kept), len(rows)):
-            if new_client[row]:
-                expiries.clear()
-            opens = new_client[row] or restart[row]
-            while expiries and expiries[0] <= arrivals[row]:
-                expiries.popleft()
-                opens = True
-            if opens:
+        kept, row = [], 0
+        while row < len(rows):
+            if row or held is None:
+                if new_client[row]:
+                    expiries.clear()
+                while expiries and expiries[0] <= arrivals[row]:
+                    expiries.popleft()
                 expiries.append(arrivals[row] + lifetimes[row])
-                kept.append(row)
+            kept.append(row)
+            # Jump over all rows before the next expiry or the next start of a chain.
+            if (row := bisect_left(arrivals, expiries[0], row + 1, starts[0])) == starts[0]:
+                starts.popleft()
         counts = pa.array(np.add.reduceat(rows["requests"].to_numpy(), kept))
         position = rows.schema.get_field_index("requests")
         openers = rows.take(kept).set_column(position, rows.schema.field(position), counts)
@@ -132,10 +135,10 @@ def _scan(restart_on: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield held
 
 
-def _changes(rows: pa.RecordBatch, columns: list[str]) -> list[bool]:
+def _changes(rows: pa.RecordBatch, columns: list[str]) -> np.ndarray:
     """For each row, whether it is the first or differs from the one before in any of ``columns``."""
     changed = np.zeros(len(rows), bool)
     changed[0] = True
     for column in rows.select(columns).columns:
         changed[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    return changed.tolist()
+    return changed

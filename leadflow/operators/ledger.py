@@ -64,6 +64,19 @@ def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, applied_at: datetime)
     return _set_where(matched, applied, changes).select(*COLUMNS, applied.alias("applied"))
 
 
+def rebuild(queued: DataFrame, outcomes: DataFrame, rebuilt_at: datetime) -> DataFrame:
+    """The ledger that past ``outcomes`` imply, with a new row for each ``queued`` request that has none.
+
+    A request stands where its highest attempt left it, even if lower ones are not on record.
+    """
+    last = F.struct("attempt", "last_retry_status", "last_response", "responded_at")
+    attempted = outcomes.groupBy("request_id").agg(F.max(last).alias("last"), F.min("responded_at").alias("create_ts"))
+    rows = attempted.join(queued, "request_id", "full").selectExpr(
+        "request_id", "create_ts", "last.*", "last.attempt AS retry_count", "last.responded_at AS updated_ts"
+    )
+    return _set_where(rows, F.isnull("attempt"), _initial_values(rebuilt_at)).select(COLUMNS)
+
+
 def _initial_values(registered_at: datetime) -> dict[str, Column]:
     return dict(zip(COLUMNS[1:], map(F.lit, (0, "", "", registered_at, registered_at))))
 

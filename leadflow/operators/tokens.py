@@ -46,7 +46,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
             "IF(http_status = 200, ip, NULL) AS ip",
             "IF(http_status = 200, client_timestamp, NULL) AS client_timestamp",
         )
-        .dropDuplicates(["seq"])
+        .distinct()
         .withColumn("message", F.expr(_MESSAGE))
     )
 

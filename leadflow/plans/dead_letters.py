@@ -41,7 +41,7 @@ def requeue_lost_leads(routed: DataFrame, submissions: DataFrame, queue: Queue)
         F.expr("bool_and(route = 'queue_failed') AS never_got_through"),
         F.expr("max(struct(received_at, seq)) AS last"),
     )
-    chosen = last_lost.where("never_got_through").select("last.*", *leads.LEAD_KEY)
+    chosen = materialize(last_lost.where("never_got_through").select("last.*", *leads.LEAD_KEY))
     with_json = leads.with_lead_json(leads.with_body(chosen, submissions)).select(*chosen.columns, "lead_json")
     lost = materialize(with_json).where("startswith(lead_json, '{')")
     publish(lost, queue)

@@ -1,4 +1,4 @@
-"""The whole way from raw request logs to a ledger that is ready for retries."""
+"""The whole way from raw request logs to a ledger that is ready for retries, and on until none is due."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from leadflow.plans.ledger_upkeep import register
+from leadflow.plans.retry_runs import RetryJob
 from leadflow.plans.submissions import SubmissionJob
 from leadflow.plans.token_issuance import issue_tokens
 from leadflow.settings import TOKEN_LIFETIME
@@ -29,3 +30,20 @@ def run_intake(
     issue_tokens(auth_requests, leases, lifetime=lifetime)
     job.process(submissions, leases.read())
     register(ledger, job.queue.read(), registered_at)
+
+
+def run_until_recovered(
+    auth_requests: DataFrame,
+    submissions: DataFrame,
+    leases: VersionedTable,
+    job: SubmissionJob,
+    retries: RetryJob,
+    first_run_at: datetime,
+    lifetime: timedelta = TOKEN_LIFETIME,
+) -> None:
+    """Run the intake, then daily retries of what it queued, until every lead is delivered or given up.
+
+    ``retries`` must read the queue that ``job`` writes. After a stop, call this again with the same arguments.
+    """
+    run_intake(auth_requests, submissions, leases, job, retries.ledger, first_run_at, lifetime)
+    retries.drain(first_run_at)

@@ -16,7 +16,7 @@ HISTORY = (
 
 
 def history_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored history. A version without ``valid_to`` is the request's latest."""
+    """The stored history. A version without ``valid_to`` is the request's row in the ledger."""
     return VersionedTable(spark, path, HISTORY, key=("request_id", "version_no"))
 
 
@@ -28,19 +28,23 @@ def catch_up(history: VersionedTable, ledger: VersionedTable) -> None:
     """
     seen = next((int(write.label) for write in history.versions() if write.label), 0)
     for write in sorted(takewhile(lambda write: write.number > seen, ledger.versions())):
-        if write.kind != "compacted":
+        if write.kind in ("snapshot", "changes"):
             kind = "'existing'" if write.kind == "snapshot" else "IF(last_retry_status = '', 'registered', 'attempt')"
-            changed = ledger.read_version(write)
+            kept = ledger.read_version(write).withColumn("removed", F.lit(False))
+            changed = kept.union(ledger.read_version(write, deleted=True).withColumn("removed", F.lit(True)))
             history.merge(_next_versions(history.read_matching(changed), changed, kind), str(write.number))
 
 
 def _next_versions(history: DataFrame, changed_rows: DataFrame, change_kind: str) -> DataFrame:
-    """For each changed ledger row, its new version and, closed, the version that it replaces."""
-    current = history.where("valid_to IS NULL").select("request_id", F.struct("*").alias("old"))
+    """For each changed ledger row, its open version closed and, unless the row was ``removed``, a new one.
+
+    A request that is registered again after its removal goes on counting where it left off.
+    """
+    last = history.groupBy("request_id").agg(F.max_by(F.struct("*"), "version_no").alias("old"))
     new = f"""
         struct(request_id, coalesce(old.version_no, 0) + 1 AS version_no,
                {change_kind} AS change_kind, retry_count, last_retry_status, last_response,
                updated_ts AS valid_from, timestamp(NULL) AS valid_to)"""
-    closed = F.col("old").withField("valid_to", F.col("updated_ts"))
-    versions = F.array_compact(F.array(closed, F.expr(new)))
-    return changed_rows.join(current, "request_id", "left").select(F.inline(versions))
+    closed = F.when(F.isnull("old.valid_to"), F.col("old").withField("valid_to", F.col("updated_ts")))
+    versions = F.array_compact(F.array(closed, F.when(~F.col("removed"), F.expr(new))))
+    return changed_rows.join(last, "request_id", "left").select(F.inline(versions))

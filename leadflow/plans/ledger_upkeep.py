@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadflow.operators import envelopes, leads
+from leadflow.operators import envelopes, leads, retries
 from leadflow.operators import ledger as rules
 from leadflow.session import materialize
 from leadflow.settings import MAX_ATTEMPTS
+from leadflow.sources.exports import JsonExport
 from leadflow.sources.schemas import LEDGER
 from leadflow.sources.tables import InsertOnlyTable, Version, VersionedTable
 
@@ -22,13 +23,29 @@ EXHAUSTED = (
 )
 
 
-def open_ledger(spark: SparkSession, path: str, initial_rows: DataFrame | None = None) -> VersionedTable:
-    """The ledger at ``path``. If there is none, it is created, empty or with ``initial_rows``."""
+def open_ledger(
+    spark: SparkSession, path: str, initial_rows: DataFrame | None = None, view: str | None = None
+) -> VersionedTable:
+    """The ledger at ``path``. If there is none, it is created, empty or with ``initial_rows``.
+
+    With ``view``, SQL finds the current rows under that name, now and after every later write.
+    """
     ledger = VersionedTable(spark, path, LEDGER, key=("request_id",))
     ledger.create_if_absent(initial_rows)
+    if view:
+        ledger.show_as(view)
     return ledger
 
 
+def rebuild_ledger(records: DataFrame, responses: DataFrame, path: str, rebuilt_at: datetime) -> VersionedTable:
+    """Start a ledger at ``path`` from the queue and the log of answers to retries, in place of a lost one.
+
+    Only answers from before ``rebuilt_at`` count. A ledger that is already there is left as it is.
+    """
+    past = retries.with_outcome(retries.recorded_answers(responses.where(F.col("responded_at") < rebuilt_at)))
+    return open_ledger(records.sparkSession, path, rules.rebuild(envelopes.queued_ids(records), past, rebuilt_at))
+
+
 def import_ledger(rows: DataFrame, path: str) -> VersionedTable:
     """Start a new ledger from a tracking table that has the six columns in order, under any names."""
     spark, rows = rows.sparkSession, rows.toDF(*rules.COLUMNS).to(StructType.fromDDL(LEDGER))
@@ -45,9 +62,9 @@ def step_label(step: str, instant: datetime) -> str:
     return f"{step}-{instant.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"
 
 
-def register(ledger: VersionedTable, records: DataFrame, registered_at: datetime) -> Version:
-    """Insert every request among the queue ``records`` that the ledger does not know."""
-    queued = envelopes.queued_ids(records)
+def register(ledger: VersionedTable, records: DataFrame, registered_at: datetime) -> Version | None:
+    """Insert every request among the queue ``records`` that the ledger does not know, if there is any."""
+    queued = materialize(envelopes.queued_ids(records))
     unknown = queued.join(ledger.read_matching(queued), "request_id", "left_anti")
     return ledger.merge(rules.new_rows(unknown, registered_at))
 
@@ -64,29 +81,35 @@ def retired_table(spark: SparkSession, path: str) -> InsertOnlyTable:
 
 
 def retire_finished(
-    ledger: VersionedTable, records: DataFrame, archive: InsertOnlyTable, max_attempts: int = MAX_ATTEMPTS
+    ledger: VersionedTable,
+    records: DataFrame,
+    archive: InsertOnlyTable,
+    max_attempts: int = MAX_ATTEMPTS,
+    retired_at: datetime | None = None,
 ) -> None:
     """Move final rows to the archive once their message has left the queue.
 
     While it is still queued, the next run would take a retired request for new and send it again.
-    Rows are archived before they are deleted, so a stop in between loses none.
+    Rows are archived before they are deleted, so a stop in between loses none. The ledger's history
+    ends their last versions at ``retired_at``, by default now.
     """
     final = ledger.read().where(rules.is_final(max_attempts))
     retired = materialize(final.join(envelopes.queued_ids(records), "request_id", "left_anti"))
     archive.insert_missing(retired)
-    ledger.merge(retired, delete_if="true")
+    removal_time = F.greatest("updated_ts", F.lit(retired_at or datetime.now(UTC)))
+    ledger.merge(retired.withColumn("updated_ts", removal_time), delete_if="true")
 
 
-def export_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The hand-over list as JSON lines. Each export is a folder of its own, and the newest one counts."""
-    return VersionedTable(spark, path, EXHAUSTED, format="json")
+def export_table(spark: SparkSession, path: str) -> JsonExport:
+    """The hand-over list, as a plain folder of JSON lines."""
+    return JsonExport(spark, path, EXHAUSTED)
 
 
 def export_exhausted(
-    ledger: DataFrame, records: DataFrame, export: VersionedTable, max_attempts: int = MAX_ATTEMPTS
-) -> Version:
+    ledger: DataFrame, records: DataFrame, export: JsonExport, max_attempts: int = MAX_ATTEMPTS
+) -> None:
     """Replace the export by the requests that used all attempts without success, with their leads."""
     exhausted = ledger.where(f"retry_count >= {max_attempts:d} AND NOT last_retry_status <=> 'Success'")
     payloads = envelopes.latest_payloads(envelopes.valid_envelopes(records))
     rows = exhausted.join(payloads, "request_id", "left")
-    return export.replace(rows.select("*", F.isnotnull("lead").alias("has_payload"), *leads.lead_fields()))
+    export.replace(rows.select("*", F.isnotnull("lead").alias("has_payload"), *leads.lead_fields()))

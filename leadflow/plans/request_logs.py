@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.clock import utc_date
 from leadflow.operators.authentication import rekey_client_ids
+from leadflow.sources.logs import without_repeats
 from leadflow.sources.schemas import LEAD_SUBMISSIONS
 from leadflow.sources.tables import InsertOnlyTable
 
@@ -19,10 +20,9 @@ def request_table(spark: SparkSession, path: str) -> InsertOnlyTable:
 
 def ingest(table: InsertOnlyTable, auth_requests: DataFrame, submissions: DataFrame) -> None:
     """Load pieces of both logs. Late rows join the day on which they arrived; repeats are left out."""
-    lead = submissions.dropDuplicates(["seq"]).withColumn("endpoint", F.lit("lead"))
-    auth = auth_requests.dropDuplicates(["seq"]).withColumn("endpoint", F.lit("auth"))
-    requests = lead.unionByName(auth, allowMissingColumns=True)
-    table.append(table.missing(requests.withColumn("received_date", utc_date("received_at"))))
+    lead = submissions.withColumn("endpoint", F.lit("lead"))
+    requests = lead.unionByName(auth_requests.withColumn("endpoint", F.lit("auth")), allowMissingColumns=True)
+    table.append(without_repeats(table.missing(requests.withColumn("received_date", utc_date("received_at")))))
 
 
 def write_rekeyed_copy(submissions: DataFrame, path: str, old_key: bytes, new_key: bytes) -> None:

@@ -13,16 +13,16 @@ from leadflow.functions.clock import DAY
 from leadflow.operators import retries
 from leadflow.operators.ledger import is_eligible, new_rows, next_attempt
 from leadflow.plans.ledger_upkeep import step_label
+from leadflow.plans.sending import in_chunks
 from leadflow.session import materialize
 from leadflow.settings import RetryPolicy
-from leadflow.sources.endpoints import ANSWER, Endpoint
+from leadflow.sources.endpoints import ANSWER, REQUEST, Endpoint
 from leadflow.sources.queues import Queue
-from leadflow.sources.tables import Version, VersionedTable
+from leadflow.sources.tables import VersionedTable
 
 ATTEMPTS = (
-    "run_at timestamp, request_id string, attempt int, create_ts timestamp, "
-    f"query_string string, content_type string, request_body string, {ANSWER}, "
-    "outcome_code int, api_status string, last_retry_status string, last_response string"
+    f"run_at timestamp, request_id string, attempt int, create_ts timestamp, {REQUEST}, onward_body string, "
+    f"{ANSWER}, outcome_code int, api_status string, last_retry_status string, last_response string"
 )
 
 ORPHANS = "request_id string, retry_count int, last_retry_status string, create_ts timestamp, updated_ts timestamp"
@@ -41,15 +41,27 @@ class Resubmitter:
         self.form = retries.retry_form(policy)
         self.attempts = VersionedTable(spark, path, ATTEMPTS)
 
-    def send(self, calls: DataFrame, run_at: datetime) -> Version:
-        """Post the calls of a run, oldest first, unless that run's answers are logged already."""
+    def send(self, calls: DataFrame, run_at: datetime) -> str:
+        """Post those calls of a run that it has not logged yet, oldest first, and return the run's label."""
         label = step_label("run", run_at)
-        if sent := self.attempts.latest(label):
-            return sent
-        common = {"run_at": run_at, "query_string": self.form.query_string, "content_type": self.form.content_type}
-        attempts = retries.with_outcome(self.endpoint.post(calls, F.col("request_body"), self.form))
-        logged = attempts.withColumns({name: F.lit(value) for name, value in common.items()})
-        return self.attempts.merge(logged, label)
+        if logged := self.attempts.versions(f"{label}-*"):
+            calls = materialize(calls.join(self.attempts.read_version(*logged), "request_id", "left_anti"))
+            if calls.isEmpty():
+                return label
+        for number, chunk in enumerate(in_chunks(calls, self.endpoint, self.form), len(logged)):
+            attempts = retries.with_outcome(self.endpoint.post(chunk, F.col("request_body"), self.form))
+            if "onward_body" not in attempts.columns:
+                attempts = attempts.withColumn("onward_body", F.lit(None).cast("string"))
+            self.attempts.merge(attempts.withColumn("run_at", F.lit(run_at)), f"{label}-{number}")
+        return label
+
+    def read_run(self, label: str) -> DataFrame:
+        """The attempts that a run has logged, in all its chunks."""
+        return self.attempts.read_version(*self.attempts.versions(f"{label}-*"))
+
+    def last_run(self) -> str | None:
+        """The label of the run that logged attempts last."""
+        return (last := self.attempts.latest()) and last.label.rpartition("-")[0]
 
 
 class RetryJob:
@@ -59,7 +71,7 @@ class RetryJob:
     ledger. Three tables in ``folder`` tell what happened:
 
     - ``attempts``: the log of every call, with its raw answer and outcome. A run's answers are stored
-      here before the ledger changes, so a run that stops in between is completed without resending.
+      here chunk by chunk before the ledger changes, so a stopped run is completed without resending them.
     - ``orphans``: the eligible requests that the latest run could not find on the queue.
     - ``summaries``: the counts of each run.
     """
@@ -83,7 +95,7 @@ class RetryJob:
 
     def run(self, run_at: datetime) -> None:
         """Do the run of ``run_at``, or what is left of it."""
-        self._complete_stopped_run()
+        self._close_stopped_run(unless_at=run_at)
         if self._is_done(run_at):
             return
         stock = self._register(run_at)
@@ -110,10 +122,10 @@ class RetryJob:
         """
         if interval <= timedelta(0) or (budget is not None and budget < 1):
             raise ValueError("the interval and the budget must be positive")
-        self._complete_stopped_run()
         run_times = (first_run_at + number * interval for number in count())
         free_times = (run_at for run_at in run_times if not self._is_done(run_at))
         run_at = next(free_times)
+        self._close_stopped_run(unless_at=run_at)
 
         line = _WaitingLine(retries.retry_calls(retries.due_requests(self._register(run_at))), budget)
         for calls in line:
@@ -132,15 +144,17 @@ class RetryJob:
         self.ledger.merge(new_rows(stock.where("inserted"), run_at))
         return stock
 
-    def _record(self, sent: Version) -> DataFrame:
+    def _record(self, label: str) -> DataFrame:
         """Merge a run's attempts into the ledger, once, and return them with the ledger's columns."""
-        rows = self.attempts.read_version(sent).selectExpr("*", "attempt retry_count", "run_at updated_ts")
-        self.ledger.merge(rows, sent.label)
+        rows = self.sender.read_run(label).selectExpr("*", "attempt retry_count", "run_at updated_ts")
+        self.ledger.merge(rows, label)
         return rows
 
-    def _complete_stopped_run(self) -> None:
-        if last_sent := self.attempts.latest():
-            self._record(last_sent)
+    def _close_stopped_run(self, unless_at: datetime) -> None:
+        """Record what the last run got to send, unless that very run is about to go on."""
+        label = self.sender.last_run()
+        if label and label != step_label("run", unless_at) and not self.ledger.latest(label):
+            self._record(label)
 
 
 class _WaitingLine:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,28 +12,32 @@ from leadflow.functions.clock import utc_date
 from leadflow.operators import delivery, envelopes, leads
 from leadflow.operators.authentication import IS_ACCEPTED, authenticate
 from leadflow.plans import dead_letters
+from leadflow.plans.sending import in_chunks
 from leadflow.session import materialize
 from leadflow.settings import AuthSettings, DeliverySettings
-from leadflow.sources.endpoints import ANSWER, Endpoint, PostForm
+from leadflow.sources.endpoints import ANSWER, REQUEST, Endpoint, PostForm, with_request
 from leadflow.sources.queues import Queue
-from leadflow.sources.tables import InsertOnlyTable, Version, VersionedTable
+from leadflow.sources.tables import InsertOnlyTable, VersionedTable
 
 _ROUTED = "seq bigint, received_at timestamp, verdict string, route string"
 
-DELIVERIES = (
-    f"{_ROUTED}, content_type string, timeout_seconds int, request_body string, {ANSWER}, "
-    "queue_error string, detail string, lead_json string"
-)
+DELIVERIES = f"{_ROUTED}, {REQUEST}, {ANSWER}, queue_error string, detail string, lead_json string"
 
 RESPONSES = f"{_ROUTED}, http_status int, response_body string, request_id string, received_date date"
 
 _IS_QUEUED = "route = 'dead_lettered'"
 
 
+def deliver(accepted: DataFrame, endpoint: Endpoint, form: PostForm, success_codes: tuple[int, ...]) -> DataFrame:
+    """What happens to every accepted submission: post its ``body`` as XML, and add the outcome and the route."""
+    answered = endpoint.post(accepted, leads.lead_xml(F.col("body")), form)
+    return delivery.with_route(delivery.with_outcome(answered, success_codes))
+
+
 class Courier:
     """Posts leads downstream as XML, and stores each call with its raw answer in the table ``calls``.
 
-    The login goes with every call but is never stored.
+    The login goes with every call but is not stored, unless the settings declare it public.
     """
 
     def __init__(self, spark: SparkSession, path: str, endpoint: Endpoint, settings: DeliverySettings) -> None:
@@ -41,53 +46,60 @@ class Courier:
         self.success_codes = settings.success_codes
         self.calls = VersionedTable(spark, path, DELIVERIES)
 
-    def send_unsent(self, verdicts: DataFrame, submissions: DataFrame) -> Version:
+    def send_unsent(self, verdicts: DataFrame, submissions: DataFrame) -> None:
         """Post the accepted submissions for which no call is stored."""
-        return self.send(verdicts.join(self.calls.read(), "seq", "left_anti"), submissions)
+        unsent = verdicts.where(IS_ACCEPTED).join(self.calls.read(), "seq", "left_anti")
+        for _ in self.send(materialize(unsent.select("seq", "received_at", "verdict")), submissions):
+            pass
 
-    def send(self, verdicts: DataFrame, submissions: DataFrame) -> Version:
-        """Post all accepted submissions. Only now are their bodies fetched from the log."""
+    def send(self, verdicts: DataFrame, submissions: DataFrame) -> Iterator[DataFrame]:
+        """Post the accepted ones of stored verdicts, and yield the calls of each chunk once they are stored.
+
+        Only now are the bodies fetched from the log.
+        """
         accepted = verdicts.where(IS_ACCEPTED).select("seq", "received_at", "verdict")
-        answered = self.endpoint.post(leads.with_body(accepted, submissions), leads.lead_xml(F.col("body")), self.form)
-        routed = delivery.with_route(delivery.with_outcome(answered, self.success_codes))
-        kept = {
-            "content_type": F.lit(self.form.content_type),
-            "timeout_seconds": F.lit(self.form.timeout_seconds),
-            "lead_json": F.when(F.expr(_IS_QUEUED), leads.canonical_json(F.col("body"))),
-        }
-        return self.calls.merge(routed.withColumns(kept))
+        lead_json = F.when(F.expr(_IS_QUEUED), leads.canonical_json(F.col("body")))
+        for chunk in in_chunks(leads.with_body(accepted, submissions), self.endpoint, self.form):
+            routed = deliver(chunk, self.endpoint, self.form, self.success_codes)
+            yield self.calls.read_version(self.calls.merge(routed.withColumn("lead_json", lead_json)))
 
 
 @dataclass(frozen=True)
 class DirectRetries:
     """An endpoint for the retry job that does the lead endpoint's part itself, so that none has to run.
 
-    It posts each retried lead downstream as XML, and answers 200, or 525 with the failure's detail.
+    It posts each retried lead downstream as XML, which it reports as ``onward_body``, and answers 200,
+    or 525 with the failure's detail.
     """
 
     downstream: Endpoint
     settings: DeliverySettings
 
+    @property
+    def chunk_size(self) -> int | None:
+        return self.downstream.chunk_size
+
     def post(self, calls: DataFrame, body: Column, form: PostForm) -> DataFrame:
         onward_form = replace(delivery.delivery_form(self.settings), key=form.key, order=form.order)
-        answered = self.downstream.post(calls.withColumn("lead_json", body), leads.lead_xml(body), onward_form)
-        outcomes = delivery.with_outcome(answered, self.settings.success_codes).withColumn("verdict", F.lit("bypass"))
-        responses = delivery.with_client_response(delivery.with_route(outcomes))
-        return responses.selectExpr(
+        flagged = calls.withColumns({"body": body, "verdict": F.lit("bypass")})
+        routed = deliver(flagged, self.downstream, onward_form, self.settings.success_codes)
+        answers = delivery.with_client_response(routed).selectExpr(
             *calls.drop("request_body").columns,
-            "lead_json AS request_body",
+            "body",
+            "request_body AS onward_body",
             "http_status AS status_code",
             "response_body",
             "string(NULL) AS error_kind",
         )
+        return with_request(answers, F.col("body"), form).drop("body")
 
 
 class SubmissionJob:
     """Authenticates submissions, delivers them as XML, queues the failures and answers the callers.
 
-    Two tables in ``folder`` are the job's memory. A run stores its ``deliveries`` first, then queues
-    the failures, and writes the callers' ``responses`` last. A submission with a response is finished;
-    one with only a delivery belongs to a stopped run and is completed without being sent again.
+    Two tables in ``folder`` are the job's memory. Chunk by chunk, a run stores its ``deliveries``, then
+    queues the failures, and writes the callers' ``responses`` last. A submission with a response is
+    finished; one with only a delivery belongs to a stopped run and is completed without being sent again.
     """
 
     def __init__(
@@ -107,16 +119,15 @@ class SubmissionJob:
     def process(self, submissions: DataFrame, leases: DataFrame) -> None:
         """Take every submission that has no response yet through all steps."""
         self._complete_stopped_run()
-        answered = self.responses.read_partitions_of(_dated(submissions))
-        unanswered = authenticate(submissions, leases, self.auth).join(answered, "seq", "left_anti")
-        verdicts = materialize(unanswered.select("seq", "received_at", "verdict"))
+        unanswered = self.responses.missing(_dated(submissions))
+        verdicts = materialize(authenticate(unanswered, leases, self.auth).select("seq", "received_at", "verdict"))
         if verdicts.isEmpty():
             return
 
-        sent = self.courier.calls.read_version(self.courier.send(verdicts, submissions))
-        dead_letters.publish(sent.where(_IS_QUEUED), self.queue, first_try=True)
         rejected = verdicts.where(f"NOT {IS_ACCEPTED}").withColumn("route", F.lit("rejected"))
-        self._respond(sent.unionByName(rejected, allowMissingColumns=True))
+        for number, sent in enumerate(self.courier.send(verdicts, submissions)):
+            dead_letters.publish(sent.where(_IS_QUEUED), self.queue, first_try=True)
+            self._respond(sent if number else sent.unionByName(rejected, allowMissingColumns=True))
 
     def _complete_stopped_run(self) -> None:
         if not (last_run := self.courier.calls.latest()):

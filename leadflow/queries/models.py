@@ -30,7 +30,8 @@ def submission_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def caller_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each calling address by how unusual its rejections, bypasses, claimed clients and timing are."""
-    return caller_anomalies.score(caller_anomalies.caller_profiles(Recording(spark, data_dir).verdicts()))
+    verdicts = Recording(spark, data_dir).verdicts("remote_addr")
+    return caller_anomalies.score(caller_anomalies.caller_profiles(verdicts))
 
 
 def failure_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import delivery, envelopes, leads, retries, tokens
-from leadflow.operators.authentication import authenticate
+from leadflow.operators.authentication import authenticate, claims
 from leadflow.operators.leases import derive_leases
 from leadflow.plans.ledger_upkeep import open_ledger
+from leadflow.plans.rehearsal import RecordedRetryDeliveries
 from leadflow.plans.retry_runs import RetryJob
-from leadflow.plans.submissions import SubmissionJob
+from leadflow.plans.submissions import DirectRetries, SubmissionJob
 from leadflow.plans.token_issuance import issue_tokens, lease_table
 from leadflow.session import new_work_folder
 from leadflow.settings import AuthSettings, DeliverySettings, RetryPolicy
@@ -82,18 +83,19 @@ class Recording:
         """The leases that these requests open."""
         return derive_leases(self.valid_requests())
 
-    def verdicts(self) -> DataFrame:
-        """One row per submission, authenticated."""
-        return authenticate(self.lead_submissions.read(), self.leases(), SAMPLE_AUTH)
+    def verdicts(self, *carry: str) -> DataFrame:
+        """One row per submission, authenticated, with the columns to ``carry``."""
+        return authenticate(self.lead_submissions.read(), self.leases(), SAMPLE_AUTH, carry)
 
     def routed(self) -> DataFrame:
         """One row per submission, with its verdict, outcome and route."""
-        return delivery.route_by_recorded_results(self.verdicts(), self.delivery_results.read())
+        claimed = claims(self.lead_submissions.read(), SAMPLE_AUTH)
+        return delivery.route_by_recorded_results(claimed, self.leases(), self.delivery_results.read())
 
     def routed_leads(self) -> DataFrame:
         """The same with each submission's lead key, for which the bodies have to be parsed."""
-        verdicts = authenticate(leads.with_lead_key(self.lead_submissions.read()), self.leases(), SAMPLE_AUTH)
-        return delivery.route_by_recorded_results(verdicts, self.delivery_results.read())
+        claimed = claims(leads.with_lead_key(self.lead_submissions.read()), SAMPLE_AUTH, leads.LEAD_KEY)
+        return delivery.route_by_recorded_results(claimed, self.leases(), self.delivery_results.read())
 
     def delivery_outcomes(self) -> DataFrame:
         """One classified result per call downstream."""
@@ -137,17 +139,23 @@ class Recording:
         """A new queue for jobs to publish to."""
         return FileQueue(self.spark, self.output("queue"))
 
-    def submission_job(self) -> SubmissionJob:
+    def submission_job(self, settings: DeliverySettings = SAMPLE_DELIVERY) -> SubmissionJob:
         """The submission job, with the recorded results as its downstream API and an empty queue."""
         endpoint = RecordedEndpoint(delivery.recorded_answers(self.delivery_results.read()))
         folder = self.output("submissions")
-        return SubmissionJob(self.spark, folder, endpoint, self.empty_queue(), SAMPLE_AUTH, SAMPLE_DELIVERY)
+        return SubmissionJob(self.spark, folder, endpoint, self.empty_queue(), SAMPLE_AUTH, settings)
 
     def retry_job(self, answers: DataFrame | None = None) -> RetryJob:
         """The retry job on the queue and a copy of the ledger, with the recorded answers as its endpoint."""
         endpoint = RecordedEndpoint(self.retry_answers() if answers is None else answers)
         return RetryJob(self.spark, self.output("retries"), self.dead_letters, self.stored_ledger(), endpoint)
 
+    def recovery_job(self, queue: FileQueue) -> RetryJob:
+        """The retry job on ``queue`` and a new ledger. It delivers leads itself, with the results of logged retries."""
+        downstream = RecordedRetryDeliveries(self.lead_submissions.read(), self.delivery_results.read())
+        ledger = open_ledger(self.spark, self.output("ledger"))
+        return RetryJob(self.spark, self.output("retries"), queue, ledger, DirectRetries(downstream, SAMPLE_DELIVERY))
+
     @cached_property
     def _work_folder(self) -> str:
         return new_work_folder(self.spark)

@@ -21,6 +21,8 @@ from leadflow.sources.tables import Version, VersionedTable
 # A budgeted run attempts this part of the requests that were due at the start.
 BUDGET_DIVISOR = 3
 
+LEDGER_VIEW = "lead_request_tracking"
+
 
 def ledger_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert every queued request that the ledger does not know, and show the ledger afterwards."""
@@ -129,6 +131,29 @@ def ledger_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.union(archive.read().withColumn("stored_in", F.lit("archive")))
 
 
+def ledger_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the ledger a name in SQL, and read it by that name before a run, after it and after retention."""
+    data = Recording(spark, data_dir)
+    job, archive = data.retry_job(), ledger_upkeep.retired_table(spark, data.output("retired"))
+    ledger_upkeep.open_ledger(spark, job.ledger.path, view=LEDGER_VIEW)
+
+    def current_rows(stage: str) -> DataFrame:
+        return materialize(spark.sql(f"SELECT '{stage}' AS stage, * FROM {LEDGER_VIEW}"))
+
+    before_run = current_rows("before_run")
+    job.run(NOW)
+    after_run = current_rows("after_run")
+    ledger_upkeep.retire_finished(job.ledger, data.dead_letters.read(), archive, retired_at=NOW)
+    return before_run.union(after_run).union(current_rows("after_retention"))
+
+
+def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a lost ledger from the queue and the recorded answers, so that nothing finished is sent again."""
+    data = Recording(spark, data_dir)
+    records, path = data.dead_letters.read(), data.output("ledger")
+    return ledger_upkeep.rebuild_ledger(records, data.retry_responses, path, NOW).read()
+
+
 def exhausted_requests_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the requests that used all attempts without success, with their leads, as JSON lines."""
     data = Recording(spark, data_dir)
@@ -148,8 +173,8 @@ def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expiring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The due requests that a queue retention of one week would orphan before their last attempt."""
-    return backlog.expiring_requests(Recording(spark, data_dir).stock(), NOW, retention=7 * DAY)
+    """The due requests that the queue's retention, as its oldest record shows it, would orphan too early."""
+    return backlog.expiring_requests(Recording(spark, data_dir).stock(), NOW)
 
 
 def needless_retries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +207,7 @@ def _attempts_of_next_run(data: Recording) -> DataFrame:
     return sender.attempts.read()
 
 
-def _marking(ledger: VersionedTable, write: Version, name: str) -> DataFrame:
+def _marking(ledger: VersionedTable, write: Version | None, name: str) -> DataFrame:
     """The stored ledger, with the column ``name`` telling which rows ``write`` touched."""
-    touched = ledger.read_version(write).select("request_id", F.lit(True).alias(name))
+    touched = ledger.read_version(*filter(None, [write])).select("request_id", F.lit(True).alias(name))
     return ledger.read().join(touched, "request_id", "left").fillna({name: False})

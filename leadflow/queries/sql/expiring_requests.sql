@@ -1,7 +1,10 @@
--- The due requests that have more attempts left than daily runs before their newest record is a week old.
+-- The due requests that have more attempts left than daily runs before their newest record is as old
+-- as the oldest on the queue is now.
 -- uses: retry_worklist
 SELECT request_id,
-       newest + INTERVAL 168 HOUR AS leaves_at,
+       newest + to_microseconds(
+           epoch_us(TIMESTAMPTZ '2024-02-01 00:00:00+00') - (SELECT epoch_us(min(record_ts)) FROM dead_letters)
+       ) AS leaves_at,
        5 - attempt::BIGINT AS attempts_left,
        greatest(ceil((epoch_us(leaves_at) - epoch_us(TIMESTAMPTZ '2024-02-01 00:00:00+00')) / 86400e6), 0)::BIGINT
            AS runs_left

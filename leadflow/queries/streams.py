@@ -84,7 +84,7 @@ def stream_payload_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_queue_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count hour by hour how many records reach the queue, and how many of them no retry can use."""
-    data = Recording(spark, data_dir)
+    data = Recording(QueueInflow.own_session(spark), data_dir)
     job = QueueInflow(spark, data.output("stream"))
     job.start(data.dead_letters.read_stream()).awaitTermination()
     return job.hours.read()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import authentication, envelopes, leads
 from leadflow.operators import ledger as ledger_rules
 from leadflow.plans import dead_letters, request_logs
-from leadflow.plans.intake import run_intake
+from leadflow.plans.intake import run_intake, run_until_recovered
 from leadflow.plans.ledger_upkeep import open_ledger
 from leadflow.plans.token_issuance import lease_table
-from leadflow.queries.recording import NOW, SAMPLE_AUTH, Recording
+from leadflow.queries.recording import NOW, SAMPLE_AUTH, SAMPLE_DELIVERY, Recording
 from leadflow.reports import capacity, lead_flow
 from leadflow.session import materialize
 
@@ -43,7 +45,7 @@ def decrypt_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client address that each submission carries, encrypted, in its id header."""
     credentials = authentication.with_credentials(Recording(spark, data_dir).lead_submissions.read())
     clients = authentication.with_client_ip(credentials, SAMPLE_AUTH.key)
-    return clients.select("seq", "plaintext", "ip").dropDuplicates(["seq"])
+    return clients.select("seq", "plaintext", "ip").distinct()
 
 
 def auth_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,26 +55,23 @@ def auth_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_lead_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted body as compact JSON in its own member order, or flagged as unreadable."""
-    submissions = Recording(spark, data_dir).lead_submissions.read().dropDuplicates(["seq"])
+    submissions = Recording(spark, data_dir).lead_submissions.read().select("seq", "body").distinct()
     return leads.with_lead_json(submissions).select("seq", "body_valid", "lead_json")
 
 
 def leads_to_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted lead, whatever its members, as the XML document that the downstream API takes."""
-    submissions = Recording(spark, data_dir).lead_submissions.read().dropDuplicates(["seq"])
+    submissions = Recording(spark, data_dir).lead_submissions.read().select("seq", "body").distinct()
     return leads.with_lead_xml(submissions).select("seq", "converted", "lead_xml")
 
 
 def deliver_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every accepted lead once, and keep each request with its raw answer."""
     data = Recording(spark, data_dir)
-    courier = data.submission_job().courier
+    courier = data.submission_job(replace(SAMPLE_DELIVERY, is_public=True)).courier
     courier.send_unsent(data.verdicts(), data.lead_submissions.read())
-    # The login went with every call, but is deliberately not stored.
-    login = F.lit(courier.form.auth_header).alias("auth_header")
-    return courier.calls.read().select(
-        "seq", "content_type", login, "timeout_seconds", "request_body", "status_code", "response_body", "error_kind"
-    )
+    request = ["content_type", "auth_header", "timeout_seconds", "request_body"]
+    return courier.calls.read().select("seq", *request, "status_code", "response_body", "error_kind")
 
 
 def dead_letter_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +108,21 @@ def intake_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def intake_to_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take leads in and retry the failures through the same handling until each is delivered or given up."""
+    data = Recording(spark, data_dir)
+    job = data.submission_job()
+    retries, leases = data.recovery_job(job.queue), lease_table(spark, data.output("leases"))
+    run_until_recovered(data.auth_requests.read(), data.lead_submissions.read(), leases, job, retries, NOW)
+    attempts = retries.attempts.read().selectExpr("request_id", "attempt AS retry_count", "onward_body AS retry_xml")
+    return (
+        retries.ledger.read()
+        .join(job.responses.read(), "request_id")
+        .join(attempts, ["request_id", "retry_count"])
+        .select("seq", "request_id", "retry_count", "last_retry_status", "last_response", "updated_ts", "retry_xml")
+    )
+
+
 def requeue_lost_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from the log the leads whose delivery and queue write both failed, and queue them."""
     data = Recording(spark, data_dir)

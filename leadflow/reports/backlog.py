@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.clock import DAY, SECOND, shifted, whole_units_between
 from leadflow.operators import retries
 from leadflow.operators.ledger import is_eligible, next_attempt
+from leadflow.session import materialize
 from leadflow.settings import MAX_ATTEMPTS
 from leadflow.sources.endpoints import with_recorded_answers
 
@@ -51,15 +52,26 @@ def backlog_aging(stock: DataFrame, now: datetime) -> DataFrame:
 
 
 def expiring_requests(
-    stock: DataFrame, now: datetime, retention: timedelta, interval: timedelta = DAY, max_attempts: int = MAX_ATTEMPTS
+    stock: DataFrame,
+    now: datetime,
+    retention: timedelta | None = None,
+    interval: timedelta = DAY,
+    max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
     """The due requests that would leave the queue before runs from ``now`` on have used their attempts.
 
     A request stays until its newest record is as old as ``retention``. After that it is an orphan.
+    By default the retention is what the queue proves: the age of the oldest record that it still holds.
     """
+    if retention is None:
+        stock = materialize(stock.where("copies > 0").drop("lead", "last_response"))
+        oldest = stock.agg(F.min(F.unix_micros("first_queued_at"))).scalar()
+        leaves_at = F.timestamp_micros(F.unix_micros("last_queued_at") + F.unix_micros(F.lit(now)) - oldest)
+    else:
+        leaves_at = shifted("last_queued_at", retention)
     due = stock.where("due").select(
         "request_id",
-        shifted("last_queued_at", retention).alias("leaves_at"),
+        leaves_at.alias("leaves_at"),
         F.expr(f"{max_attempts:d}L - retry_count AS attempts_left"),
     )
     runs_left = F.greatest(-whole_units_between("leaves_at", F.lit(now), interval), F.lit(0))

@@ -31,12 +31,16 @@ class AuthSettings:
 
 @dataclass(frozen=True)
 class DeliverySettings:
-    """How the downstream API is called, and which of its answers count as delivered."""
+    """How the downstream API is called, and which of its answers count as delivered.
+
+    The login is stored with the calls only if it ``is_public``, like the made-up one of a rehearsal.
+    """
 
     user: str
     password: str = field(repr=False)
     timeout_seconds: int = DELIVERY_TIMEOUT_SECONDS
     success_codes: tuple[int, ...] = SUCCESS_CODES
+    is_public: bool = False
 
 
 @dataclass(frozen=True)

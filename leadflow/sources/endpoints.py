@@ -6,6 +6,7 @@ import http.client
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, nullcontext
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadflow.session import materialize
+from leadflow.sources.connections import Connections
 
+REQUEST = "query_string string, content_type string, auth_header string, timeout_seconds int, request_body string"
 ANSWER = "status_code int, response_body string, error_kind string"
+_SENT_COLUMNS = ["_call_key", "query_string", "content_type", "timeout_seconds", "request_body"]
 _ARROW_ANSWER = {"status_code": pa.int32(), "response_body": pa.string(), "error_kind": pa.string()}
 
 # Sends one request within a timeout in seconds, and returns the status and body of the answer.
@@ -29,6 +33,7 @@ class PostForm:
     """What all calls of one job have in common.
 
     ``key`` names the columns that identify a call, and ``order`` those by which calls take turns.
+    The ``auth_header`` goes with every call, but is reported back only if it ``is_public``.
     """
 
     key: tuple[str, ...]
@@ -37,13 +42,19 @@ class PostForm:
     timeout_seconds: int
     query_string: str | None = None
     auth_header: str | None = field(default=None, repr=False)
+    is_public: bool = False
 
 
 class Endpoint(Protocol):
-    """Something that answers POST requests."""
+    """Something that answers POST requests.
+
+    Jobs post at most ``chunk_size`` calls before they store the answers, or all at once if it is None.
+    """
+
+    chunk_size: int | None
 
     def post(self, calls: DataFrame, body: Column, form: PostForm) -> DataFrame:
-        """Send ``body`` once per row, and return the rows with it as ``request_body`` and the ``ANSWER``.
+        """Send ``body`` once per row, and return the rows with the ``REQUEST`` as received and the ``ANSWER``.
 
         The body is an expression so that it can be built after the rows have been shuffled.
         A call that fails is not repeated and raises nothing: its ``error_kind`` is ``timeout``,
@@ -51,6 +62,19 @@ class Endpoint(Protocol):
         """
 
 
+def with_request(calls: DataFrame, body: Column, form: PostForm) -> DataFrame:
+    """Add the columns of the ``REQUEST`` that an endpoint gets for each call."""
+    return calls.withColumns(
+        {
+            "query_string": F.lit(form.query_string).cast("string"),
+            "content_type": F.lit(form.content_type),
+            "auth_header": F.lit(form.auth_header if form.is_public else None).cast("string"),
+            "timeout_seconds": F.lit(form.timeout_seconds),
+            "request_body": body,
+        }
+    )
+
+
 def with_recorded_answers(calls: DataFrame, answers: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Join each call to its one row of ``answers``. A call that nobody answered has timed out."""
     return (
@@ -65,66 +89,63 @@ class RecordedEndpoint:
     """Answers from a table with one row per call, for replays and rehearsals. Opens no connection."""
 
     answers: DataFrame
+    chunk_size: int | None = None
 
     def post(self, calls: DataFrame, body: Column, form: PostForm) -> DataFrame:
-        return with_recorded_answers(calls, self.answers, form.key).withColumn("request_body", body)
-
-
-def send_over_network(request: urllib.request.Request, timeout: float) -> tuple[int, bytes]:
-    """The default transport. It follows no redirect, which would lose the lead and leak the login."""
-    opener = urllib.request.OpenerDirector()
-    for handler in (urllib.request.ProxyHandler, urllib.request.HTTPHandler, urllib.request.HTTPSHandler):
-        opener.add_handler(handler())
-    with opener.open(request, timeout=timeout) as response:
-        return response.status, response.read()
+        return with_request(with_recorded_answers(calls, self.answers, form.key), body, form)
 
 
 @dataclass(frozen=True)
 class HttpEndpoint:
     """A live endpoint, called from the executors with at most ``tasks * threads`` calls in flight.
 
-    The answers are checkpointed by the tasks that receive them, so neither a later action nor the
-    loss of an executor repeats a finished task's calls. A task that dies midway does start over;
-    every call carries an ``Idempotency-Key`` header by which the receiver can notice that.
+    Jobs store the answers after every ``chunk_size`` calls, so a stop repeats one chunk at most, and no
+    task grows with the run. Within a chunk, the answers are checkpointed by the tasks that receive
+    them, so the loss of an executor repeats no finished task's calls. Every call carries an
+    ``Idempotency-Key`` header by which the receiver can notice one that is repeated.
     """
 
     url: str
     tasks: int | None = None
     threads: int = 8
-    transport: Transport = send_over_network
+    chunk_size: int = 50_000
+    transport: Transport | None = None
 
     def __post_init__(self) -> None:
         if not self.url.startswith(("http://", "https://")):
             raise ValueError("the endpoint must be an http or https URL")
+        if self.chunk_size < 1:
+            raise ValueError("the chunk size must be positive")
 
     def post(self, calls: DataFrame, body: Column, form: PostForm) -> DataFrame:
         tasks = self.tasks or calls.sparkSession.sparkContext.defaultParallelism
-        in_order = calls.repartition(tasks, *form.key).sortWithinPartitions(*form.order)
-        requests = in_order.withColumn("request_body", body)
+        requests = with_request(calls.repartition(tasks, *form.key).sortWithinPartitions(*form.order), body, form)
         schema = StructType([*requests.schema, *StructType.fromDDL(ANSWER)])
         keyed = requests.withColumn("_call_key", F.sha2(F.to_json(F.struct(*form.key)), 256))
-        return materialize(keyed.mapInArrow(partial(self._post_all, form), schema))
+        return materialize(keyed.mapInArrow(partial(self.post_batches, form.auth_header), schema))
 
-    def _post_all(self, form: PostForm, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(self.threads) as pool:
+    def post_batches(self, auth_header: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One task's work: send each row's ``REQUEST`` over connections that last as long as the task."""
+        opened = nullcontext(self.transport) if self.transport else closing(Connections(self.url))
+        with opened as transport, ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
-                keys, bodies = batch["_call_key"].to_pylist(), batch["request_body"].to_pylist()
-                answers = list(pool.map(partial(self._post_one, form), keys, bodies))
+                requests = batch.select(_SENT_COLUMNS)
+                answers = list(pool.map(partial(self._post_one, transport, auth_header), requests.to_pylist()))
                 batch = batch.drop_columns("_call_key")
                 for index, (name, kind) in enumerate(_ARROW_ANSWER.items()):
                     batch = batch.append_column(name, pa.array([answer[index] for answer in answers], kind))
                 yield batch
 
-    def _post_one(self, form: PostForm, key: str, body: str) -> tuple[int | None, str, str | None]:
+    def _post_one(self, send: Transport, auth_header: str | None, call: dict) -> tuple[int | None, str, str | None]:
         url = self.url
-        if form.query_string:
-            url += ("&" if "?" in url else "?") + form.query_string
-        headers = {"Content-Type": form.content_type, "Idempotency-Key": key}
-        if form.auth_header:
-            headers["Authorization"] = form.auth_header
+        if call["query_string"]:
+            url += ("&" if "?" in url else "?") + call["query_string"]
+        headers = {"Content-Type": call["content_type"], "Idempotency-Key": call["_call_key"]}
+        if auth_header:
+            headers["Authorization"] = auth_header
         try:
-            request = urllib.request.Request(url, body.encode(), headers, method="POST")
-            status, answer = self.transport(request, form.timeout_seconds)
+            request = urllib.request.Request(url, call["request_body"].encode(), headers, method="POST")
+            status, answer = send(request, call["timeout_seconds"])
         except Exception as error:
             return None, str(error), _error_kind(error)
         return status, answer.decode(errors="replace"), None

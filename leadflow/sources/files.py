@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 Reader = DataFrameReader | DataStreamReader
 
-_MODEST_FILE_BYTES = range(2**18, 2**27)
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -20,10 +18,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names that match a path pattern, highest first. Only those consumed are fetched from the JVM."""
-    file_system, location = _locate(spark, pattern)
-    return (match.getPath().getName() for match in reversed(file_system.globStatus(location) or []))
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match ``pattern``, relative to it and highest first, in one listing.
+
+    They are fetched from the JVM as one text, so the names must be free of commas.
+    """
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    if not (matches := file_system.globStatus(location)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    prefix = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(listed.replace(f"{prefix}/", "").split(","), reverse=True)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not move {path} to {new_path}")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -42,27 +77,18 @@ def appending(rows: DataFrame) -> DataFrameWriter:
 
 def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written to a new folder the extension of their real format."""
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        name = status.getPath().getName()
-        if name.startswith("part-") and name.endswith(old):
-            if not file_system.rename(status.getPath(), _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
-                raise OSError(f"could not rename {name} in {folder}")
-
-
-def scan(reader: Reader, spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """Load a folder, a pattern or a single file, in a way that keeps all cores busy.
-
-    One file of modest size would be parsed by a single task, so its rows are spread by ``key``. For
-    a log that costs no extra stage, because dropping its repeats needs the same shuffle.
-    """
-    file_system, location = _locate(spark, path)
-    if not file_system.isFile(location):
-        return reader.load(path)
-    # File streams refuse a single file, but take a pattern that matches it.
-    rows = reader.load(re.sub(r"[^/]+$", r"{\g<0>}", path) if isinstance(reader, DataStreamReader) else path)
-    is_modest = file_system.getFileStatus(location).getLen() in _MODEST_FILE_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism, *key) if is_modest else rows
+    for name in names_descending(spark, folder, f"part-*{old}"):
+        rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+
+
+def scan(reader: Reader, spark: SparkSession, path: str) -> DataFrame:
+    """Load a folder, a pattern or a single file."""
+    if isinstance(reader, DataStreamReader):
+        file_system, location = _locate(spark, path)
+        if file_system.isFile(location):
+            # File streams refuse a single file, but take a pattern that matches it.
+            path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    return reader.load(path)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -16,14 +16,13 @@ from leadflow.sources import files
 
 @dataclass(frozen=True)
 class Log:
-    """A file or folder of log records, in which rows with the same ``key`` are copies."""
+    """A file or folder of log records."""
 
     spark: SparkSession
     path: str
     schema: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    key: str = "seq"
 
     def read(self) -> DataFrame:
         """All records stored so far."""
@@ -36,4 +35,13 @@ class Log:
     def _load(self, reader: files.Reader) -> DataFrame:
         # A line that is no log record is a fault of the shipper and must not turn into a row of nulls.
         reader = reader.format(self.format).schema(self.schema).option("mode", "FAILFAST").options(**self.options)
-        return files.scan(reader, self.spark, self.path, [self.key])
+        return files.scan(reader, self.spark, self.path)
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Each row of a log once, partitioned by ``seq`` for the joins that follow. Select the needed columns first.
+
+    Rows with one ``seq`` are identical. Comparing whole rows takes a hash table, where picking one row
+    per ``seq`` would sort them twice.
+    """
+    return rows.repartition("seq").distinct()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.operators.ordering import numbered
 from leadflow.sources import files
 from leadflow.sources.schemas import QUEUE_RECORDS
 
@@ -94,13 +96,18 @@ class KafkaQueue:
 
 @dataclass(frozen=True)
 class FileQueue:
-    """A topic kept as files. New records are dealt out evenly to as many partitions as there are cores."""
+    """A topic kept as files. New records are dealt out in turn, oldest first, to its ``partitions``.
+
+    A note beside the files tells where each partition ends, so an append reads no old record. The note
+    is blank while an append is under way; only after a stop, or without one, are the offsets scanned.
+    """
 
     spark: SparkSession
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     topic: str = "dead-letters"
+    partitions: int = 8
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
@@ -111,26 +118,36 @@ class FileQueue:
         return self._load(self.spark.readStream)
 
     def append(self, messages: DataFrame) -> None:
-        partitions = self.spark.sparkContext.defaultParallelism
-        ends = self.read().groupBy("record_partition").agg(F.max("record_offset").alias("last_offset"))
-        position = F.row_number().over(
-            Window.partitionBy("record_partition").orderBy("record_ts", "record_value")
-        )
-        records = (
-            messages.withColumn("record_partition", F.pmod(F.hash("record_value"), F.lit(partitions)))
-            .join(ends, "record_partition", "left")
-            .select(
-                (F.coalesce("last_offset", F.lit(-1)) + position).alias("record_offset"),
-                "record_partition",
-                F.lit(self.topic).alias("topic"),
-                F.lit(None).cast("binary").alias("record_key"),
-                "record_value",
-                "record_ts",
-                F.lit(0).alias("record_ts_type"),
-            )
+        ends, note = self._end_offsets(), f"{self.path}/_end_offsets"
+        keyed = messages.select("record_value", "record_ts", F.xxhash64("record_value").alias("tie_breaker"))
+        in_order = numbered(keyed, ["record_ts", "tie_breaker"], "number")
+        partition = F.expr(f"int((number - 1) % {self.partitions:d})")
+        records = in_order.select(
+            (F.lit(ends)[partition] + F.expr(f"(number - 1) DIV {self.partitions:d}")).alias("record_offset"),
+            partition.alias("record_partition"),
+            F.lit(self.topic).alias("topic"),
+            F.lit(None).cast("binary").alias("record_key"),
+            "record_value",
+            "record_ts",
+            F.lit(0).alias("record_ts_type"),
         )
+        added = in_order.count()
+        files.write_note(self.spark, note, "")
         files.appending(records).save(self.path, self.format, **self.options)
+        new_ends = [end + len(range(number, added, self.partitions)) for number, end in enumerate(ends)]
+        files.write_note(self.spark, note, json.dumps(new_ends))
+
+    def _end_offsets(self) -> list[int]:
+        """The next free offset of each partition."""
+        if not files.exists(self.spark, self.path):
+            return [0] * self.partitions
+        note = files.read_note(self.spark, f"{self.path}/_end_offsets")
+        if note.endswith("]") and len(noted := json.loads(note)) == self.partitions:
+            return noted
+        own = self.read().where(f"record_partition BETWEEN 0 AND {self.partitions - 1:d}")
+        last = dict(own.groupBy("record_partition").agg(F.max("record_offset")).collect())
+        return [last.get(number, -1) + 1 for number in range(self.partitions)]
 
     def _load(self, reader: files.Reader) -> DataFrame:
         reader = reader.format(self.format).schema(QUEUE_RECORDS).options(**self.options)
-        return files.scan(reader, self.spark, self.path, ["record_partition", "record_offset"])
+        return files.scan(reader, self.spark, self.path)

@@ -1,11 +1,12 @@
 """The two ways in which jobs keep Parquet tables, both safe to stop at any moment.
 
-Neither overwrites or deletes a file. Each table expects one writer at a time.
+Neither overwrites or deletes a data file. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -15,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadflow.operators.lookups import key_filter
+from leadflow.session import materialize
 from leadflow.sources import files
 
-# Spark's JSON writer would leave out nulls and cut timestamps to milliseconds.
-_FILE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 @dataclass(frozen=True)
 class _Table:
@@ -64,12 +64,15 @@ class InsertOnlyTable(_Table):
     def read_partitions_from(self, first: date) -> DataFrame:
         """The stored rows from a day on, in a table that is partitioned by day."""
         (day,) = self.partition_by
-        names = files.names_descending(self.spark, f"{self.path}/{day}=*")
+        names = files.names_descending(self.spark, self.path, f"{day}=*")
         return self._read_folders([f"{self.path}/{name}" for name in names if name >= f"{day}={first}"])
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet."""
-        return rows.join(self.read_partitions_of(rows), list(self.key), "left_anti")
+        """Those of ``rows`` whose key is not stored yet. Of the stored keys, only those among them are shuffled."""
+        if not self.exists():
+            return rows
+        known = key_filter(rows, self.key)(self.read_partitions_of(rows))
+        return rows.join(known, list(self.key), "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that are known to be missing, in files of even size however large a partition is."""
@@ -88,6 +91,13 @@ class InsertOnlyTable(_Table):
         return reader.parquet(*present).select(self.columns)
 
 
+_Filter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Version(NamedTuple):
     """One write to a ``VersionedTable``."""
 
@@ -104,14 +114,16 @@ class VersionedTable(_Table):
     An output counts once Spark has marked it with ``_SUCCESS``, so readers see a write entirely or
     not at all. It is either a snapshot of the whole table or just the changed rows, of which the
     newest per key wins. A write that carries a label happens only once, however often it is replayed.
+
+    After ``compact_after`` outputs of changes, these are ``folded`` into one. The whole table is
+    ``compacted`` into a new snapshot only once they have a quarter of its size.
     """
 
-    format: str = "parquet"
     compact_after: int = 50
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """An existing Parquet table, with the columns and the key that its files declare."""
+        """An existing table, with the columns and the key that its files declare."""
         if not (latest := cls(spark, path, "").latest()):
             raise FileNotFoundError(f"there is no versioned table at {path}")
         fields = spark.read.parquet(latest.path).drop("_deleted", "_version").schema
@@ -119,38 +131,34 @@ class VersionedTable(_Table):
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        snapshot, changes = self._current_versions()
-        if not changes or not self.key:
-            return self._load(snapshot + changes, self.schema)
-        changed = newest = self._load(changes, f"{self.schema}, _version bigint, _deleted boolean")
-        if len(changes) > 1:
-            values = F.struct("_deleted", *(column for column in self.columns if column not in self.key))
-            newest = changed.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row"))
-            newest = newest.select(*self.key, "_row.*")
-        unchanged = self._load(snapshot, self.schema).join(changed, list(self.key), "left_anti")
-        return newest.where("NOT _deleted").select(self.columns).unionByName(unchanged)
+        if self.key:
+            return self._resolve(*self._current(self._started()))
+        versions = self.versions()
+        oldest = next((each.number for each in versions if each.kind == "snapshot"), 0)
+        return self._load([each for each in versions if each.number >= oldest], self.schema)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows that agree with one of ``rows`` in the key columns which these have.
+        """The current rows that agree with one of the stored ``rows`` in the key columns which these have.
 
-        Looking up a small batch this way lets Spark broadcast its keys, so the table is scanned but
-        not shuffled, which an outer or anti join from the batch's side cannot avoid.
+        For a small batch, snapshot and changes are filtered as they are scanned, so only matches are shuffled.
         """
-        key = [column for column in self.key if column in rows.columns]
-        return self.read().join(rows.select(key), key, "left_semi")
+        snapshot, changes = self._current(self._started())
+        if not snapshot:
+            return files.no_rows(self.spark, self.schema)
+        return self._resolve(snapshot, changes, key_filter(rows, [name for name in self.key if name in rows.columns]))
 
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows that one write added or changed."""
-        rows = self._load([version], f"{self.schema}, _deleted boolean")
-        return rows.where("_deleted IS NOT TRUE").drop("_deleted")
+    def read_version(self, *versions: Version, deleted: bool = False) -> DataFrame:
+        """The rows that these writes added or changed, or else those that they ``deleted``."""
+        rows = self._load(versions, f"{self.schema}, _deleted boolean")
+        return rows.where(F.col("_deleted").eqNullSafe(True) == deleted).drop("_deleted")
 
-    def versions(self, label: str = "*") -> Iterator[Version]:
-        """The finished writes, or those with ``label``, newest first."""
-        return (each for each in self._started_versions(label) if files.exists(self.spark, f"{each.path}/_SUCCESS"))
+    def versions(self, label: str = "*") -> list[Version]:
+        """The finished writes, or those whose label matches the pattern ``label``, newest first."""
+        return self._listed(f"{label}/_SUCCESS")
 
     def latest(self, label: str = "*") -> Version | None:
         """The newest finished write, or the one with ``label``."""
-        return next(self.versions(label), None)
+        return next(self._finished(self._listed(label)), None)
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Start the table with ``rows``, or empty, unless it exists."""
@@ -159,51 +167,110 @@ class VersionedTable(_Table):
 
     def replace(self, rows: DataFrame) -> Version:
         """Make ``rows`` the whole content of the table."""
-        return self._write(rows.select(self.columns), "snapshot")
+        return self._write(self._started(), rows.select(self.columns), "snapshot")
 
-    def merge(self, rows: DataFrame, label: str = "", delete_if: str = "false") -> Version:
+    def merge(self, rows: DataFrame, label: str = "", delete_if: str = "false") -> Version | None:
         """Insert or update ``rows``, at most one per key; those that meet ``delete_if`` are deleted.
 
-        In a table without a key, the rows are simply added.
+        In a table without a key, the rows are simply added. An existing table with a key gets no new
+        version from a write with neither rows nor a label.
         """
-        if label and (done := self.latest(label)):
+        started = self._started()
+        if label and (done := next(self._finished(each for each in started if each.label == label), None)):
             return done
-        snapshot, changes = self._current_versions() if self.key else ([], [])
         marked = rows.select(*self.columns, F.expr(f"({delete_if}) IS TRUE AS _deleted"))
-        if self.key and not snapshot:
-            return self._write(marked.where("NOT _deleted").drop("_deleted"), "snapshot", label)
-        if len(changes) >= self.compact_after:
-            self._write(self.read(), "compacted")
-        return self._write(marked, "changes", label)
-
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> Version:
+        if self.key:
+            snapshot, changes = self._current(started)
+            if not snapshot:
+                return self._write(started, marked.where("NOT _deleted").drop("_deleted"), "snapshot", label)
+            if not label and (marked := materialize(marked)).isEmpty():
+                return None
+            if len(changes) >= self.compact_after:
+                started = [self._compact(started, snapshot, changes)]
+        return self._write(started, marked, "changes", label)
+
+    def show_as(self, view: str) -> None:
+        """Keep the catalog view ``view`` on the current rows. The name is stored, so every later writer does too."""
+        files.write_note(self.spark, f"{self.path}/_view", view)
+        self._update_view()
+
+    def _compact(self, started: list[Version], snapshot: list[Version], changes: list[Version]) -> Version:
+        whole, changed = (sum(files.size(self.spark, each.path) for each in part) for part in (snapshot, changes))
+        if 4 * changed < whole:
+            return self._write(started, self._newest_changes(changes), "folded")
+        return self._write(started, self._resolve(snapshot, changes), "compacted")
+
+    def _resolve(self, snapshot: list[Version], changes: list[Version], narrow: _Filter = _all_rows) -> DataFrame:
+        if not changes:
+            return narrow(self._load(snapshot, self.schema))
+        changed = narrow(self._load(changes, self.schema))
+        unchanged = narrow(self._load(snapshot, self.schema)).join(changed, list(self.key), "left_anti")
+        return self._newest_changes(changes, narrow).where("NOT _deleted").select(self.columns).unionByName(unchanged)
+
+    def _newest_changes(self, changes: list[Version], narrow: _Filter = _all_rows) -> DataFrame:
+        changed = narrow(self._load(changes, f"{self.schema}, _version bigint, _deleted boolean"))
+        if len(changes) == 1:
+            return changed
+        values = F.struct(*(column for column in changed.columns if column not in self.key))
+        newest = changed.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row"))
+        return newest.select(*self.key, "_row.*").select(changed.columns)
+
+    def _write(self, started: list[Version], rows: DataFrame, kind: str, label: str = "") -> Version:
         if not re.fullmatch("[-.A-Za-z0-9]*", label):
             raise ValueError(f"a label may only have letters, digits, dots and hyphens: {label!r}")
-        number = 1 + next((version.number for version in self._started_versions()), 0)
+        number = started[0].number + 1 if started else 1
         version = Version(number, kind, label, f"{self.path}/{number:010d}_{kind}_{label}")
         if kind == "changes":
             rows = rows.withColumn("_version", F.lit(number).cast("bigint"))
         rows = rows.withMetadata(self.columns[0], {"table_key": " ".join(self.key)})
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(version.path, self.format, **_FILE_OPTIONS)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
+        self._update_view()
         return version
 
-    def _load(self, versions: list[Version], schema: str) -> DataFrame:
-        if not versions:
-            return files.no_rows(self.spark, schema)
+    def _update_view(self) -> None:
+        if not (view := files.read_note(self.spark, f"{self.path}/_view")):
+            return
+        snapshot, changes = self._current(self._started())
+        columns, key = ", ".join(self.columns), ", ".join(self.key)
+        current = _select_from(snapshot if self.key else snapshot + changes, columns)
+        if self.key and changes:
+            current = f"""
+                WITH changes AS ({_select_from(changes, f"{columns}, _version, _deleted")})
+                SELECT {columns} FROM ({current}) ANTI JOIN changes USING ({key})
+                UNION ALL
+                SELECT {columns} FROM (SELECT *, max(_version) OVER (PARTITION BY {key}) AS _newest FROM changes)
+                WHERE _version = _newest AND NOT _deleted"""
+        name = ".".join(map(_quoted, view.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {current}")
+
+    def _load(self, versions: Iterable[Version], schema: str) -> DataFrame:
         paths = [version.path for version in versions]
-        return self.spark.read.load(paths, self.format, schema, **_FILE_OPTIONS)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else files.no_rows(self.spark, schema)
 
-    def _current_versions(self) -> tuple[list[Version], list[Version]]:
-        """The newest snapshot, if there is one, and the changes made since."""
+    def _current(self, started: list[Version]) -> tuple[list[Version], list[Version]]:
+        """The newest snapshot, if there is one, and the changes since that no later output has folded in."""
+        snapshot = next(self._finished(each for each in started if each.kind in ("snapshot", "compacted")), None)
         changes = []
-        for version in self.versions():
-            if version.kind != "changes":
-                return [version], changes
+        for version in self._finished(each for each in started if not snapshot or each.number > snapshot.number):
             changes.append(version)
-        return [], changes
+            if version.kind == "folded":
+                break
+        return [snapshot] if snapshot else [], changes
+
+    def _finished(self, started: Iterable[Version]) -> Iterator[Version]:
+        return (each for each in started if files.exists(self.spark, f"{each.path}/_SUCCESS"))
+
+    def _started(self) -> list[Version]:
+        return self._listed("*")
+
+    def _listed(self, ending: str) -> list[Version]:
+        names = [found.split("/")[0] for found in files.names_descending(self.spark, self.path, f"[0-9]*_*_{ending}")]
+        return [Version(int(name[:10]), *name.split("_")[1:], f"{self.path}/{name}") for name in names]
+
+
+def _select_from(versions: list[Version], columns: str) -> str:
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(version.path)}" for version in versions)
+
 
-    def _started_versions(self, label: str = "*") -> Iterator[Version]:
-        for name in files.names_descending(self.spark, f"{self.path}/[0-9]*_*_{label}"):
-            number, kind, found_label = name.split("_")
-            yield Version(int(number), kind, found_label, f"{self.path}/{name}")
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

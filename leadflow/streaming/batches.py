@@ -54,7 +54,7 @@ class SeenRows:
 
     @contextmanager
     def first_sightings(self, narrowed: DataFrame) -> Iterator[DataFrame]:
-        """Yield the rows that are new, and remember them only once the caller has handled them."""
+        """Yield the rows that are new, stored, and remember them only once the caller has handled them."""
         fresh = materialize(narrowed.distinct())
         if self.table.exists():
             fresh = materialize(self.table.missing(fresh).select(fresh.columns))

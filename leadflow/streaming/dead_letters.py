@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.operators import envelopes, leads
 from leadflow.plans.ledger_upkeep import register
@@ -76,15 +75,15 @@ class QueueInflow(StreamJob):
         super().__init__(folder)
         self.hours = VersionedTable(spark, f"{folder}/hours", INFLOW, key=("hour_start",))
 
-    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query takes its number of state stores from this setting, and each store writes in every batch.
-        settings, name = records.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(name)
-        settings.set(name, _STATE_STORES)
-        try:
-            return super().start(records, every=every)
-        finally:
-            settings.set(name, usual)
+    @staticmethod
+    def own_session(spark: SparkSession) -> SparkSession:
+        """A session to read the queue's stream in, which leaves the settings of ``spark`` alone.
+
+        A query gets a state store per shuffle partition, and each writes in every batch. This job needs few.
+        """
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", _STATE_STORES)
+        return session
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return (

@@ -48,7 +48,7 @@ class DeliveryHealth(StreamJob):
                 "elapsed_ms AS max_elapsed_ms",
             )
             sums = (
-                together(calls, self.hours.read())
+                together(calls, self.hours.read_matching(calls.select("hour_start").distinct()))
                 .groupBy("hour_start")
                 .agg(
                     *(F.sum(name).alias(name) for name in _SUMS),
@@ -98,7 +98,7 @@ class UnmatchedDeliveries(StreamJob):
                 F.expr("max(IF(is_result, NULL, logged_at)) AS new_received_at"),
                 F.expr("max(IF(is_result, logged_at, NULL)) AS new_finished_at"),
             )
-            pairs = arrived.join(self.problems.read(), "seq", "left").selectExpr(
+            pairs = arrived.join(self.problems.read_matching(fresh), "seq", "left").selectExpr(
                 "seq",
                 "problem IS NOT NULL AS was_waiting",
                 "coalesce(received_at, new_received_at) AS received_at",

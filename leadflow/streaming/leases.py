@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadflow.functions.clock import micros
 from leadflow.operators import tokens
 from leadflow.operators.leases import derive_leases
-from leadflow.operators.skew import salted_lookup
+from leadflow.operators.lookups import broadcast_if_small
 from leadflow.session import materialize
 from leadflow.settings import TOKEN_LIFETIME
 from leadflow.sources.schemas import LEAD_SUBMISSIONS, LEASES
@@ -27,6 +27,9 @@ class LeaseStream(StreamJob):
 
     A request that is stored late can move its client's later leases, so each batch derives a client's
     leases anew from its earliest new request on. Older leases, and other clients', are not touched.
+
+    Nothing is held between batches. A batch opens the requests of the days from its earliest one on,
+    and shuffles only those of its own clients, so expired leases add nothing to its work.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lifetime: timedelta = TOKEN_LIFETIME) -> None:
@@ -46,16 +49,16 @@ class LeaseStream(StreamJob):
     def _corrections(self, fresh: DataFrame) -> DataFrame:
         """The leases from each client's earliest new request on; those that fell away have no token."""
         earliest, first_day = fresh.agg(F.min(F.unix_micros("received_at")), F.min("day")).first()
-        clients = fresh.groupBy("ip").agg(F.min("received_at").alias("since"))
-        recent = self.leases.read().where(f"issued_at > timestamp_micros({earliest - micros(self.lifetime)})")
-        affected = materialize(clients.join(recent, "ip", "left"))
+        clients = materialize(fresh.groupBy("ip").agg(F.min("received_at").alias("since")))
+        is_recent = f"issued_at > timestamp_micros({earliest - micros(self.lifetime)})"
+        affected = materialize(clients.join(self.leases.read_matching(clients).where(is_recent), "ip", "left"))
 
         # A lease that was already live stands, and the scan picks up where it expires.
         resume_at = F.expr("max(greatest(since, IF(issued_at < since, expires_at, NULL))) AS resume_at")
-        earlier = self.seen.table.read_partitions_from(first_day)
-        requests = salted_lookup(
-            fresh.unionByName(earlier), affected.groupBy("ip").agg(resume_at), ["ip"], spread_by="seq"
-        ).where("received_at >= resume_at")
+        resumed = broadcast_if_small(affected.groupBy(F.col("ip").alias("client")).agg(resume_at))
+        requests = fresh.unionByName(self.seen.table.read_partitions_from(first_day)).join(
+            resumed, F.expr("ip = client AND received_at >= resume_at"), "left_semi"
+        )
         replaced = affected.where("issued_at >= since").select("ip", "issued_at")
         return derive_leases(requests, self.lifetime).join(replaced, ["ip", "issued_at"], "full")
 
@@ -66,6 +69,7 @@ class LeaseGatedJob(StreamJob):
     Judging a submission before its token request has been read would refuse a good token. Leases
     count as known up to the newest one's issue time less ``shipping_delay``, the time that token
     requests may take to reach their log. With ``None``, the lease table is declared complete.
+    The job watches the lease table too, so parked submissions move on even if no new one arrives.
     """
 
     def __init__(
@@ -80,13 +84,15 @@ class LeaseGatedJob(StreamJob):
     def judge(self, submissions: DataFrame, leases: DataFrame) -> None:
         """Handle submissions whose leases are known. After a stop, some may come a second time."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, submissions: DataFrame, every: str | None = None) -> StreamingQuery:
         if self.shipping_delay is None and not self.leases.latest():
             raise ValueError(f"there is no lease table at {self.leases.path}")
         if self.parked.latest():
             # The leases may have moved on although no new submission is there to start a batch.
             self.handle(self.parked.read().limit(0), label="")
-        return super().start(*streams, every=every)
+        # New lease files start a batch, but add no rows to it and are not opened.
+        lease_writes = self.leases.spark.readStream.schema(submissions.schema).parquet(f"{self.leases.path}/[0-9]*")
+        return super().start(submissions.union(lease_writes.where("false")), every=every)
 
     def handle(self, batch: DataFrame, label: str) -> None:
         # The batch is read several times, each time for other columns.
@@ -104,7 +110,7 @@ class LeaseGatedJob(StreamJob):
         leases = self.leases.read().where(f"expires_at > timestamp_micros({earliest})")
         is_ready = self._readiness(leases)
         self.judge(submissions.where(is_ready), leases)
-        moves = batch.where(f"NOT ({is_ready})").dropDuplicates(["seq"]).unionByName(parked.where(is_ready))
+        moves = batch.where(f"NOT ({is_ready})").distinct().unionByName(parked.where(is_ready))
         if not moves.isEmpty():
             self.parked.merge(moves, delete_if=is_ready)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from leadflow.functions.clock import DAY, MINUTE, micros, shifted, slot_number
 from leadflow.operators import leads
 from leadflow.operators.authentication import IS_ACCEPTED, authenticate, first_time_submissions
+from leadflow.operators.lookups import key_filter
 from leadflow.operators.ordering import with_predecessor
-from leadflow.operators.skew import salted_lookup
 from leadflow.plans.submissions import SubmissionJob
 from leadflow.settings import RETRY_FLAG, AuthSettings
 from leadflow.sources.tables import VersionedTable
@@ -70,13 +70,18 @@ class RejectionAlerts(LeaseGatedJob):
 
     def judge(self, submissions: DataFrame, leases: DataFrame) -> None:
         """Count anew each window that has gained a rejection. Counts only grow, so no alert is withdrawn."""
-        rejected = authenticate(submissions, leases, self.auth).where(f"NOT {IS_ACCEPTED}")
+        rejected = authenticate(submissions, leases, self.auth, ["remote_addr"]).where(f"NOT {IS_ACCEPTED}")
         with self.seen.first_sightings(self.seen.narrow(rejected)) as fresh:
-            self.alerts.merge(self._bursts(together(fresh, self.seen.near(fresh, self.width))))
+            new, nearby = self._in_windows(fresh), self._in_windows(self.seen.near(fresh, self.width))
+            earlier = key_filter(new, ["remote_addr", "window"])(nearby)
+            self.alerts.merge(self._bursts(together(new, earlier)))
 
-    def _bursts(self, rejections: DataFrame) -> DataFrame:
+    def _in_windows(self, rejections: DataFrame) -> DataFrame:
         width, slide = (f"{micros(span)} microseconds" for span in (self.width, self.slide))
-        windows = rejections.groupBy("remote_addr", F.window("received_at", width, slide)).agg(
+        return rejections.withColumn("window", F.window("received_at", width, slide))
+
+    def _bursts(self, rejections: DataFrame) -> DataFrame:
+        windows = rejections.groupBy("remote_addr", "window").agg(
             F.count("*").alias("rejections"),
             F.count_distinct("ip").alias("claimed_ips"),
             F.bool_or("is_fresh").alias("has_changed"),
@@ -102,9 +107,7 @@ class RepeatedLeads(StreamJob):
     def handle(self, batch: DataFrame, label: str) -> None:
         """Link each new submission with its neighbours. A late one can add or relink a repeat, not undo one."""
         with self.seen.first_sightings(batch) as fresh:
-            touched = fresh.select(*leads.LEAD_KEY).distinct()
-            nearby = self.seen.near(fresh, self.within)
-            earlier = salted_lookup(nearby, touched, leads.LEAD_KEY, spread_by="seq", how="inner")
+            earlier = key_filter(fresh, leads.LEAD_KEY)(self.seen.near(fresh, self.within))
             pairs = with_predecessor(
                 together(fresh, earlier),
                 keys=leads.LEAD_KEY,

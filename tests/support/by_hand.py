@@ -295,6 +295,24 @@ class ByHand:
     def intake_to_ledger(self):
         return [{**row, **self._new_row(row["request_id"])} for row in self.dead_letter_publish if row["converted"]]
 
+    @property
+    def intake_to_recovery(self):
+        logged_retries = by_lead(row for row in self.process_submissions if row["verdict"] == "bypass")
+        for row in self.intake_to_ledger:
+            results = [retry["result"] for retry in logged_retries.get(lead_key(row), [])] + [NO_ANSWER] * 4
+            answers = [routing("bypass", result)[1:] for result in results[:4]]
+            used = next((number for number, (status, _) in enumerate(answers, 1) if status == 200), 4)
+            status, message = answers[used - 1]
+            names = {name: row[f"lead_{name.lower()}"] for name in ("Sequence", "Source", "Name")}
+            yield {
+                **row,
+                "retry_count": used,
+                "last_retry_status": "Success" if status == 200 else "Failure",
+                "last_response": f"{status}: {message}"[:1000],
+                "updated_ts": NOW + (used - 1) * DAY,
+                "retry_xml": documents.xml("root", {"Id": names if row["has_id"] else None, "Val": row["lead_val"]}),
+            }
+
     @property
     def requeue_lost_leads(self):
         lost, settled = self._on_route("queue_failed"), by_lead(self._on_route("delivered", "dead_lettered"))
@@ -698,6 +716,25 @@ class ByHand:
             is_final = row["last_retry_status"] == "Success" or (row["retry_count"] or 0) >= 4
             yield {**row, "stored_in": "archive" if is_final and request_id not in self._payloads else "ledger"}
 
+    @property
+    def ledger_sql_view(self):
+        yield from ({**row, "stage": "before_run"} for row in self._ledger.values())
+        for row in self.retry_cycle:
+            yield {**row, "stage": "after_run"}
+            is_final = row["last_retry_status"] == "Success" or (row["retry_count"] or 0) >= 4
+            if not is_final or row["request_id"] in self._payloads:
+                yield {**row, "stage": "after_retention"}
+
+    @property
+    def ledger_rebuild(self):
+        past = {(row["request_id"], row["attempt"]): row for row in self._responses if row["responded_at"] < NOW}
+        attempted = grouped(past.values(), "request_id")
+        yield from (self._new_row(request_id) for request_id in self._payloads if request_id not in attempted)
+        for attempts in attempted.values():
+            last = retry_outcome(max(attempts, key=itemgetter("attempt")))
+            times = {"create_ts": min(column(attempts, "responded_at")), "updated_ts": last["responded_at"]}
+            yield {**last, "retry_count": last["attempt"], **times}
+
     @property
     def exhausted_requests_export(self):
         for request_id, row in self._ledger.items():
@@ -724,9 +761,10 @@ class ByHand:
 
     @property
     def expiring_requests(self):
+        retention = NOW - min(column(self._records, "record_ts"), default=NOW)
         records = grouped(self.valid_envelopes, "request_id")
         for row in self.retry_worklist:
-            leaves_at, left = max(column(records[row["request_id"]], "record_ts")) + 7 * DAY, 4 - row["retry_count"]
+            leaves_at, left = max(column(records[row["request_id"]], "record_ts")) + retention, 4 - row["retry_count"]
             runs = sum(NOW + run * DAY < leaves_at for run in range(left))
             if runs < left:
                 yield {**row, "leaves_at": leaves_at, "attempts_left": left, "runs_left": runs}

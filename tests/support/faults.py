@@ -1,4 +1,4 @@
-"""Stopping jobs at chosen points, and watching what they send."""
+"""Stopping jobs at chosen points, and watching what they send and shuffle."""
 
 from collections import Counter
 from contextlib import contextmanager, suppress
@@ -44,5 +44,14 @@ def watch(sender) -> Counter:
         sent.update(map(tuple, calls.select(*form.key).collect()))
         return endpoint.post(calls, body, form)
 
-    sender.endpoint = SimpleNamespace(post=post)
+    sender.endpoint = SimpleNamespace(post=post, chunk_size=endpoint.chunk_size)
     return sent
+
+
+def rows_shuffled_by(spark, action) -> int:
+    """How many rows the tasks of a local session write to shuffles while ``action`` runs."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter("shuffleRecordsWritten")
+    before = counter.getCount()
+    action()
+    return counter.getCount() - before

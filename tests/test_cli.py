@@ -78,6 +78,12 @@ def test_direct_retries_reach_the_downstream_api_as_xml(spark, run, odd_dir, tmp
     assert_same_rows(statuses, [{"last_retry_status": "Success"}] * len(by_hand(odd_dir).latest_payloads))
 
 
+def test_a_live_endpoint_needs_a_success_code_that_it_can_answer_with(run):
+    api = "--endpoint https://api.invalid/ --user test --password-file {tmp}/password"
+    with pytest.raises(ValueError, match="--success-codes"):
+        run("process-submissions {auth} {submissions} {key} --queue {tmp}/queue {folder} " + api)
+
+
 def test_drain_with_a_limit_and_history(spark, run, tmp_path):
     run("drain {queue} {ledger} {folder} --endpoint {answers} --at 2024-02-01 --max-attempts 2 --history {tmp}/history")
     versions = history_table(spark, f"{tmp_path}/history").read().select("version_no", "change_kind").distinct()
@@ -91,6 +97,10 @@ OTHER_COMMANDS = {
     "process-submissions {auth} {submissions} {key} {api} --queue {tmp}/queue {folder}": "folder/responses",
     "register {queue} {ledger} --at 2024-02-01T01:00+01:00": "ledger/0000000002_changes_",
     "apply-answers --response-log {answers} {ledger} --at 2024-02-01": "ledger",
+    "rebuild-ledger {queue} --response-log {answers} {ledger} --at 2024-02-01": "ledger/0000000001_snapshot_",
+    "name-ledger {ledger} --view named_from_the_command_line": "ledger",
+    "recover {auth} {submissions} {leases} {key} {api} --queue {tmp}/queue {ledger} {folder} --at 2024-02-01"
+    " --max-attempts 1": "folder/attempts",
     "retire {queue} {ledger} {output}": "output",
     "export-exhausted {queue} {ledger} {output}": "output",
     "archive-queue {queue} {output}": "output",

@@ -4,23 +4,25 @@ import math
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
 from leadflow.functions.clock import DAY, HOUR
 from leadflow.operators import envelopes, leads, retries
-from leadflow.plans import dead_letters, ledger_history, ledger_upkeep, request_logs, token_issuance
+from leadflow.plans import dead_letters, ledger_history, ledger_upkeep, request_logs, submissions, token_issuance
 from leadflow.plans.intake import run_intake
 from leadflow.plans.submissions import DirectRetries
 from leadflow.queries.recording import SAMPLE_DELIVERY, Recording
+from leadflow.session import materialize
 from leadflow.settings import RetryPolicy
 from leadflow.sources.endpoints import HttpEndpoint
 from leadflow.sources.queues import FileQueue
 from leadflow.sources.schemas import LEDGER
 from tests.support import documents
 from tests.support.by_hand import by_hand, leases_of
-from tests.support.faults import stopping_after, watch
+from tests.support.faults import Stopped, stopping_after, watch
 from tests.support.made_up import KEY, NEXT_KEY, NOW
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -91,6 +93,64 @@ def test_a_stopped_budgeted_drain_goes_on_after_its_last_run(data, expected, wri
     assert sent == calls_of(attempts, "request_id", "attempt")
 
 
+def live_and_stopping_once(sender, log: Path, chunk_size: int, answer: int) -> None:
+    """Give ``sender`` a live endpoint that logs its calls, and stop the job once the second chunk is answered."""
+
+    def transport(request, timeout):
+        with open(log, "a") as calls:
+            calls.write(f"{request.headers['Idempotency-key']}\n")
+        return answer, b""
+
+    endpoint, chunks = HttpEndpoint("https://api.invalid/", tasks=2, transport=transport), []
+
+    def post(calls, body, form):
+        chunks.append(endpoint.post(calls, body, form))
+        if len(chunks) == 2:
+            raise Stopped
+        return chunks[-1]
+
+    sender.endpoint = SimpleNamespace(post=post, chunk_size=chunk_size)
+
+
+def test_a_stopped_live_delivery_repeats_one_chunk_at_most(data, expected, tmp_path):
+    job, total = data.submission_job(), len(list(expected.deliver_leads))
+    live_and_stopping_once(job.courier, tmp_path / "calls", chunk_size := math.ceil(total / 3), answer=503)
+    with pytest.raises(Stopped):
+        job.process(data.lead_submissions.read(), data.leases())
+    job.process(data.lead_submissions.read(), data.leases())
+
+    calls = (tmp_path / "calls").read_text().split()
+    assert (len(set(calls)), len(calls)) == (total, total + chunk_size)
+    assert_same_rows(job.responses.read().select("seq", "verdict"), expected.process_submissions)
+    assert job.queue.read().count() == sum(row["verdict"] == "ok" for row in expected.process_submissions)
+
+
+def test_a_stopped_live_retry_run_repeats_one_chunk_at_most(data, expected, tmp_path):
+    job, total = data.retry_job(), len(expected.retry_worklist)
+    live_and_stopping_once(job.sender, tmp_path / "calls", chunk_size := math.ceil(total / 3), answer=200)
+    with pytest.raises(Stopped):
+        job.run(NOW)
+    assert_same_rows(job.attempts.read().select("request_id"), expected.retry_worklist[:chunk_size])
+    job.run(NOW)
+
+    calls = (tmp_path / "calls").read_text().split()
+    assert (len(set(calls)), len(calls)) == (total, total + chunk_size)
+    assert_same_rows(job.ledger.read().select("request_id", "retry_count"), expected.retry_cycle)
+
+
+def test_a_rerun_authenticates_nothing(data, monkeypatch):
+    job, authenticate, offered = data.submission_job(), submissions.authenticate, []
+
+    def counting(rows, *settings):
+        offered.append(rows.count())
+        return authenticate(rows, *settings)
+
+    monkeypatch.setattr(submissions, "authenticate", counting)
+    for _ in range(2):
+        job.process(data.lead_submissions.read(), data.leases())
+    assert offered == [data.lead_submissions.read().count(), 0]
+
+
 def test_the_history_gains_no_version_from_a_replay(spark, data, expected):
     job, history = data.retry_job(), ledger_history.history_table(spark, data.output("history"))
     job.ledger, history = replace(job.ledger, compact_after=2), replace(history, compact_after=2)
@@ -180,7 +240,8 @@ def test_a_replayed_delivery_sends_nothing(data, expected):
 
 def test_publishing_completes_what_the_queue_took_in_part(data, expected):
     queue = data.empty_queue()
-    failed = leads.with_lead_json(data.routed().where("route = 'dead_lettered'"))
+    chosen = materialize(data.routed().where("route = 'dead_lettered'"))
+    failed = leads.with_lead_json(leads.with_body(chosen, data.lead_submissions.read()))
     dead_letters.publish(failed.where("seq % 2 = 0"), queue)
     dead_letters.publish(failed, queue)
     assert_same_rows(queued(queue), expected.dead_letter_publish)
@@ -236,7 +297,29 @@ def test_a_new_export_replaces_the_old_one(spark, data, expected):
     ledger_upkeep.export_exhausted(data.retry_ledger, data.dead_letters.read(), export, max_attempts=1)
     ledger_upkeep.export_exhausted(data.retry_ledger, data.dead_letters.read(), export)
     assert_same_rows(export.read(), expected.exhausted_requests_export)
-    assert all(file.endswith(".json") for file in export.read().inputFiles())
+    assert_same_rows(spark.read.json(export.path).select("request_id"), expected.exhausted_requests_export)
+
+
+def test_an_export_leaves_a_foreign_folder_alone(spark, data, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an export")
+    export = ledger_upkeep.export_table(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        ledger_upkeep.export_exhausted(data.retry_ledger, data.dead_letters.read(), export)
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_the_history_closes_retired_requests_and_counts_on_if_they_return(spark, data):
+    ledger, history = data.stored_ledger(), ledger_history.history_table(spark, data.output("history"))
+    archive = ledger_upkeep.retired_table(spark, data.output("retired"))
+    ledger_upkeep.retire_finished(ledger, data.dead_letters.read(), archive, retired_at=NOW + 30 * DAY)
+    returning = archive.read().orderBy("request_id").limit(1)
+    ledger.merge(returning)
+    ledger_history.catch_up(history, ledger)
+
+    assert archive.read().count() > 1
+    assert_same_rows(history.read().where("valid_to IS NULL").select("request_id"), rows_of(ledger.read()))
+    returned = history.read().join(returning, "request_id", "left_semi").select("version_no", "valid_to")
+    assert_same_rows(returned, [{"version_no": 1, "valid_to": NOW + 30 * DAY}, {"version_no": 2, "valid_to": None}])
 
 
 def test_logs_can_be_loaded_in_overlapping_pieces(spark, data, expected):

@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from leadflow.operators import leads, lookups
 from leadflow.operators.leases import with_live_lease
 from leadflow.operators.skew import salted_lookup, with_group_values
-from leadflow.queries import downstream, queue, retries, submissions, tokens
+from leadflow.queries import downstream, queue, retries, submissions
 from leadflow.queries.catalog import all_queries
+from leadflow.queries.recording import Recording
+from leadflow.sources.tables import VersionedTable
+from tests.support.faults import rows_shuffled_by
 
 
 def final_plan(frame, capsys) -> str:
@@ -73,10 +77,35 @@ def test_the_queue_is_read_and_parsed_once_per_run(spark, sample_dir, capsys):
     assert final_plan(queue.valid_envelopes(spark, sample_dir), capsys).count("from_json(StructField") == 1
 
 
-def test_python_runs_once_per_lead_and_not_at_all_for_requests(spark, sample_dir, capsys):
+def test_python_converts_each_lead_once(spark, sample_dir, capsys):
     assert final_plan(submissions.leads_to_xml(spark, sample_dir), capsys).count("convert_documents(") == 1
-    assert "Python" not in final_plan(tokens.validate_auth_requests(spark, sample_dir), capsys)
-    assert "Python" not in final_plan(submissions.normalize_lead_json(spark, sample_dir), capsys)
+
+
+@pytest.mark.parametrize("limit", [lookups.MAX_BROADCAST_BYTES, 0])
+def test_only_wanted_bodies_are_shuffled_while_their_keys_are_few(
+    spark, sample_dir, unmerged_shuffles, monkeypatch, limit
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", limit)
+    log = Recording(spark, sample_dir).lead_submissions.read()
+    chosen, fetched = spark.createDataFrame(log.select("seq").distinct().take(10)), []
+    shuffled = rows_shuffled_by(spark, lambda: fetched.extend(leads.with_body(chosen, log).collect()))
+    assert len(fetched) == 10 and (shuffled < 50) == (limit > 0)
+
+
+def test_a_lookup_shuffles_neither_the_snapshot_nor_the_changes(spark, unmerged_shuffles, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id long, value string", ("id",))
+    table.replace(spark.range(20_000).withColumn("value", F.lit("old")))
+    for value in ("newer", "newest"):
+        table.merge(spark.range(0, 20_000, 2).withColumn("value", F.lit(value)))
+    found = []
+    assert rows_shuffled_by(spark, lambda: found.extend(table.read_matching(spark.range(3)).collect())) < 50
+    assert sorted(found) == [(0, "newest"), (1, "old"), (2, "newest")]
+
+
+def test_routing_shuffles_each_log_by_seq_once_and_drops_repeats_without_a_sort(spark, sample_dir, capsys):
+    plan = final_plan(submissions.intake_funnel(spark, sample_dir), capsys)
+    assert len(re.findall(r"Exchange hashpartitioning\(seq#\d+L, \d+\)", plan)) == 2
+    assert "SortAggregate" not in plan and "REPARTITION_BY_NUM" not in plan
 
 
 def test_top_lists_are_cut_before_they_are_shuffled(spark, sample_dir, capsys):

@@ -1,17 +1,17 @@
 """Tables, queues, logs and endpoints. Logins and addresses are made up, and no socket is opened."""
 
-import email
-import io
+import http.client
 import json
 import os
 import shutil
+import ssl
 import urllib.error
 import urllib.request
-import urllib.response
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
@@ -21,9 +21,11 @@ from leadflow.reports.queue_health import offset_gaps
 from leadflow.session import shared_folder
 from leadflow.settings import DeliverySettings
 from leadflow.sources import endpoints, schemas
+from leadflow.sources.connections import Connections
 from leadflow.sources.logs import Log
 from leadflow.sources.queues import open_queue, sasl_plain_options
 from leadflow.sources.tables import InsertOnlyTable, VersionedTable
+from tests.support.faults import stopping_after
 from tests.support.made_up import NOW
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -55,6 +57,24 @@ def test_the_newest_change_of_each_key_wins(spark, tmp_path, pairs, compact_afte
     assert content(table) == [(7, "only")]
 
 
+def test_small_changes_are_folded_and_a_view_follows_every_writer(spark, tmp_path, pairs):
+    named = VersionedTable(spark, str(tmp_path), PAIRS, ("id",))
+    named.replace(spark.range(9000).selectExpr("int(id)", "md5(string(id)) AS value"))
+    named.show_as("current_pairs")
+    table = replace(VersionedTable.open(spark, named.path), compact_after=2)
+    for change in [(0, "gone"), (1, "a"), (1, "b"), (2, "gone"), (0, "back")]:
+        table.merge(pairs(change).coalesce(1), delete_if="value = 'gone'")
+    assert {version.kind for version in table.versions()} == {"snapshot", "changes", "folded"}
+    for rows in (table.read(), spark.newSession().table("current_pairs")):
+        assert rows.count() == 8999 and sorted(rows.where("id < 3").collect()) == [(0, "back"), (1, "b")]
+
+
+def test_a_write_without_rows_or_label_adds_no_version(spark, tmp_path, pairs):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, ("id",))
+    first = table.replace(pairs((1, "a")))
+    assert table.merge(pairs()) is None and table.versions() == [first]
+
+
 def test_a_labelled_write_happens_once(spark, tmp_path, pairs):
     table = VersionedTable(spark, str(tmp_path), PAIRS, ("id",), compact_after=1)
     for label, value in [("first", "a"), ("second", "b"), ("first", "replayed")]:
@@ -102,6 +122,22 @@ def test_a_file_queue_continues_its_offsets(spark, tmp_path, file_format):
     assert offset_gaps(records).isEmpty() and records.where("record_key IS NOT NULL").isEmpty()
 
 
+def test_an_append_scans_the_queue_only_after_a_stop(spark, tmp_path, monkeypatch):
+    queue, scans = replace(open_queue(spark, str(tmp_path / "queue"), may_be_new=True), partitions=3), []
+    read = type(queue).read
+    monkeypatch.setattr(type(queue), "read", lambda self: scans.append(self) or read(self))
+    messages = spark.range(20).selectExpr("binary(string(id)) record_value", "timestamp_seconds(id) record_ts")
+    queue.append(messages)
+    with stopping_after(1):
+        queue.append(messages)
+    assert not scans
+    queue.append(messages)
+    queue.append(messages)
+    assert len(scans) == 1
+    positions = sorted(read(queue).select("record_partition", "record_offset").collect())
+    assert positions == [(number, offset) for number, end in enumerate([28, 28, 24]) for offset in range(end)]
+
+
 def test_a_mistyped_queue_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_queue(spark, str(tmp_path / "absent"))
@@ -217,14 +253,60 @@ def test_a_task_that_dies_repeats_its_calls_under_the_same_keys(spark, tmp_path)
     assert len(set(sent)) == 20 < len(sent) <= 28
 
 
-@pytest.mark.parametrize("status", [302, 525])
-def test_the_default_transport_reports_any_status_as_it_came(monkeypatch, status):
-    def answer(handler, request):
-        headers = email.message_from_string("Location: http://elsewhere.invalid/")
-        return urllib.response.addinfourl(io.BytesIO(b"text"), headers, request.full_url, status)
+@pytest.fixture
+def opened(monkeypatch):
+    """Replaces HTTP connections by made-up ones, which answer with the status that the body names."""
+    made = []
+
+    class Connection:
+        sock = tunnel = None
+
+        def __init__(self, address, **options):
+            self.address, self.options, self.targets, self.closings = address, options, [], 0
+            made.append(self)
+
+        def request(self, method, target, body, headers):
+            self.targets.append(target)
+            self.status = int(body)
+
+        def getresponse(self):
+            return SimpleNamespace(status=self.status, read=lambda: b"text")
 
-    monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
-    assert endpoints.send_over_network(urllib.request.Request("http://leads.invalid/", b"lead"), 5) == (status, b"text")
+        def set_tunnel(self, address, headers):
+            self.tunnel = address, headers
+
+        def close(self):
+            self.closings += 1
+
+    monkeypatch.setattr(http.client, "HTTPConnection", Connection)
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    return made
+
+
+@pytest.mark.parametrize("status", [302, 525])
+def test_the_default_transport_reports_any_status_as_it_came(opened, status):
+    request = urllib.request.Request("http://leads.invalid/in?code=1", b"%d" % status)
+    assert Connections(request.full_url)(request, 5) == (status, b"text")
+    assert [each.targets for each in opened] == [["/in?code=1"]]
+
+
+def test_a_task_builds_one_tls_context_and_one_connection_per_thread(opened, monkeypatch):
+    contexts = iter(["the only context"])
+    monkeypatch.setattr(ssl, "create_default_context", lambda: next(contexts))
+    call = {"_call_key": "k", "query_string": "", "content_type": "text/plain", "timeout_seconds": 5}
+    batch = pa.RecordBatch.from_pylist([{**call, "request_body": body} for body in ["200"] * 40 + ["broken"]])
+    answered = list(endpoints.HttpEndpoint("https://leads.invalid", threads=3).post_batches(None, [batch, batch]))
+    assert [each["status_code"].to_pylist() for each in answered] == [[200] * 40 + [None]] * 2
+    assert len(opened) <= 3 and {each.options["context"] for each in opened} == {"the only context"}
+    assert sum(each.closings for each in opened) == 2 + len(opened)
+
+
+def test_the_default_transport_tunnels_through_a_proxy(opened, monkeypatch):
+    monkeypatch.setattr(urllib.request, "getproxies", lambda: {"https": "http://user:made-up@proxy.invalid:3128"})
+    Connections("https://leads.invalid/")(urllib.request.Request("https://leads.invalid/", b"200"), 5)
+    login = {"Proxy-Authorization": "Basic dXNlcjptYWRlLXVw"}
+    assert [(each.address, each.tunnel) for each in opened] == [("proxy.invalid:3128", ("leads.invalid", login))]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow.functions.clock import HOUR
 from leadflow.operators import envelopes
@@ -17,7 +18,7 @@ from leadflow.streaming.leases import LeaseStream
 from leadflow.streaming.submissions import RejectionAlerts, RepeatedLeads, SubmissionStream
 from tests.support import documents
 from tests.support.by_hand import by_hand
-from tests.support.faults import stopping_after, watch
+from tests.support.faults import rows_shuffled_by, stopping_after, watch
 from tests.support.made_up import KEY, NOW, write_table
 from tests.support.rows import assert_same_rows
 
@@ -103,11 +104,17 @@ def test_a_submission_waits_until_its_token_request_can_have_arrived(spark, data
     stream = SubmissionStream(spark, data.output("stream"), job, issuing.leases, shipping_delay=2 * HOUR)
 
     issuing.start(requests.ship([token_request(2, "b", 2 * HOUR)])).awaitTermination()
-    stream.start(submissions.ship([{"seq": 1, "received_at": NOW + HOUR, "headers": headers}])).awaitTermination()
-    assert job.responses.read().isEmpty()
-
-    issuing.start(requests.ship([token_request(1, "a", 0 * HOUR), token_request(3, "c", 4 * HOUR)])).awaitTermination()
-    stream.start(submissions.log.read_stream()).awaitTermination()
+    arrived = submissions.ship([{"seq": 1, "received_at": NOW + HOUR, "headers": headers}])
+    running = stream.start(arrived, every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert job.responses.read().isEmpty()
+
+        late_requests = requests.ship([token_request(1, "a", 0 * HOUR), token_request(3, "c", 4 * HOUR)])
+        issuing.start(late_requests).awaitTermination()
+        running.processAllAvailable()
+    finally:
+        running.stop()
     assert [row.verdict for row in job.responses.read().collect()] == ["ok"]
     assert stream.parked.read().isEmpty()
 
@@ -168,3 +175,45 @@ def test_inflow_counts_survive_a_replayed_batch(spark, data, feed, expected):
     job = QueueInflow(spark, data.output("stream"))
     run_interrupted(job, feed("dead_letters"))
     assert_same_rows(job.hours.read(), expected.stream_queue_inflow)
+
+
+def test_the_inflow_stream_leaves_the_callers_session_alone(spark, data, feed, monkeypatch):
+    assert QueueInflow.own_session(spark).conf.get("spark.sql.shuffle.partitions") == "2"
+    monkeypatch.setattr(type(spark.conf), "set", lambda *setting: pytest.fail(f"changed {setting}"))
+    QueueInflow(spark, data.output("stream")).start(feed("dead_letters").ship([])).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def made_up_log(spark, first: int, rows: int):
+    """Rows with the columns of all three logs, each of a client and lead of its own, scattered over three days."""
+    body = """'{"ip":"' || id || '","timestamp":"t","Id":{"Source":"s","Sequence":"' || id || '"}}'"""
+    return spark.range(first, first + rows, numPartitions=2).selectExpr(
+        "id AS seq",
+        "timestamp_seconds(1704067200 + pmod(hash(id), 3 * 86400)) AS received_at",
+        "string(id) AS remote_addr",
+        "string(NULL) AS query_string",
+        "CAST(NULL AS array<struct<name: string, value: string>>) AS headers",
+        f"{body} AS body",
+        "received_at + INTERVAL 1 HOUR AS finished_at",
+        "500 AS status_code",
+        "string(NULL) AS error_kind",
+        "1 AS elapsed_ms",
+    )
+
+
+@pytest.mark.parametrize("kind", [LeaseStream, RepeatedLeads, DeliveryHealth, UnmatchedDeliveries, RejectionAlerts])
+def test_a_batch_of_late_rows_shuffles_no_more_after_ten_times_the_history(spark, data, configure, kind):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    gate = (SAMPLE_AUTH, data.stored_leases(), None) if kind is RejectionAlerts else ()
+    job = kind(spark, data.output("stream"), *gate)
+
+    def handle(first: int, rows: int) -> None:
+        log = made_up_log(spark, first, rows)
+        inputs = [log.select(log.columns[:6])] if gate else [log] * (2 if kind is UnmatchedDeliveries else 1)
+        job.handle(job.prepare(*inputs), f"rows-{first}")
+
+    handle(1000, 1000)
+    early = rows_shuffled_by(spark, lambda: handle(0, 20))
+    handle(2000, 9000)
+    assert rows_shuffled_by(spark, lambda: handle(20, 20)) <= early + 40
+    assert job.seen.table.read().agg(F.count_distinct("seq")).first()[0] == 10_040
