@@ -61,10 +61,12 @@ def find_near_copies(docs: DataFrame, settings: NearDedup = NearDedup()) -> Data
     kept, also if ids tie. Case and punctuation are ignored. A text of fewer words than a shingle is
     one shingle, and a text without words, null too, is grouped only with its exact copies.
     """
-    described = keyed_texts(docs).select(*KEY, tfidf.digest(F.col("text")).alias("digest"), F.octet_length("text").alias("size"))
-    members = materialize(described.distinct())
+    content = [tfidf.digest(F.col("text")).alias("digest"), F.octet_length("text").alias("size")]
+    members = materialize(keyed_texts(docs).select(*KEY, *content).distinct())
     n_texts, n_bytes = members.select("digest", "size").distinct().agg(F.count("*"), F.sum("size")).first()
-    vectorizer = tfidf.Vectorizer(n_texts, n_bytes or 0, settings.shingle_words, settings.idf_power, settings.shard_bytes)
+    vectorizer = tfidf.Vectorizer(
+        n_texts, n_bytes or 0, settings.shingle_words, settings.idf_power, settings.shard_bytes
+    )
     vectors = materialize(_signed(vectorizer.vectors(texts(docs), settings.threshold - _ROUNDING), settings))
 
     classes = materialize(_classes(vectors, settings).join(vectors, "node").select("digest", "component"))
@@ -87,9 +89,10 @@ def _signed(vectors: DataFrame, settings: NearDedup) -> DataFrame:
         for shingles, weights, own_elements, own_weights in batches:
             sampler = sampler or Sampler(settings.bands * settings.samples_per_band, settings.seed)
             (elements, offsets), (values, _) = unpacked(shingles, np.int64), unpacked(weights, np.float32)
+            rows = zip(pairwise(offsets), own_elements.to_numpy(), own_weights.to_numpy())
             samples = (
                 sampler.sample(np.append(elements[start:end], element), np.append(values[start:end], weight))
-                for (start, end), element, weight in zip(pairwise(offsets), own_elements.to_numpy(), own_weights.to_numpy())
+                for (start, end), element, weight in rows
             )
             hashes = np.concatenate([band_hashes(each, settings.bands) for each in samples])
             yield lists(hashes, np.arange(len(offsets)) * settings.bands)
@@ -97,7 +100,8 @@ def _signed(vectors: DataFrame, settings: NearDedup) -> DataFrame:
     # The shingles that only one text has are sampled as a single element of their joint weight.
     own_weight = F.greatest(F.col("total") - F.col("shared"), F.lit(1e-30))
     reach = F.col("shared") * (1 + 1 / (settings.threshold - _ROUNDING)) - F.col("total")
-    return vectors.withColumns({"bands": bands("shingles", "weights", F.xxhash64("digest"), own_weight), "reach": reach})
+    signature = bands("shingles", "weights", F.xxhash64("digest"), own_weight)
+    return vectors.withColumns({"bands": signature, "reach": reach})
 
 
 def _classes(vectors: DataFrame, settings: NearDedup) -> DataFrame:
@@ -105,9 +109,12 @@ def _classes(vectors: DataFrame, settings: NearDedup) -> DataFrame:
     nodes = vectors.selectExpr(
         "node", "bands", "total", "reach", "length(shingles) DIV 8 AS size", "struct(-shared / total, node) AS rank"
     )
-    settled = connected_components(_verified_links(_pivot_contests(nodes), vectors, settings))
+    # Smaller tiles cost a pivot's contest nothing but further copies of the pivot.
+    by_pivots = _verified_links(_pivot_contests(nodes), vectors, settings.threshold, 1 + settings.tile_shingles // 32)
+    settled = connected_components(by_pivots)
     classed = nodes.join(settled, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return connected_components(settled.union(_verified_links(_open_contests(classed), vectors, settings)))
+    remaining = _verified_links(_open_contests(classed), vectors, settings.threshold, settings.tile_shingles)
+    return connected_components(settled.union(remaining))
 
 
 def _pivot_contests(nodes: DataFrame) -> DataFrame:
@@ -134,23 +141,24 @@ def _open_contests(nodes: DataFrame) -> DataFrame:
     return in_buckets.where("is_open AND reach >= lightest").withColumn("challenges", F.expr("component != contest"))
 
 
-def _verified_links(contests: DataFrame, vectors: DataFrame, settings: NearDedup) -> DataFrame:
+def _verified_links(contests: DataFrame, vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """Links that connect each challenger with all similar texts of its contest.
 
     Challengers and the others are dealt into blocks, and each block of challengers meets every block in a tile.
     """
-    entrants = materialize(contests.select("contest", "challenges", "node", "component", "total", "reach", "size").distinct())
+    entrants = contests.select("contest", "challenges", "node", "component", "total", "reach", "size")
     sized = with_group_values(
-        entrants,
+        materialize(entrants.distinct()),
         ["contest"],
-        F.expr(f"ceil(sum(IF(challenges, size, 0)) / {settings.tile_shingles}) AS left_blocks"),
-        F.expr(f"ceil(sum(IF(challenges, 0, size)) / {settings.tile_shingles}) AS right_blocks"),
+        F.expr(f"ceil(sum(IF(challenges, size, 0)) / {block_size:d}) AS left_blocks"),
+        F.expr(f"ceil(sum(IF(challenges, 0, size)) / {block_size:d}) AS right_blocks"),
         F.expr("count_if(challenges) AS challengers"),
         F.expr("max(reach) FILTER (WHERE challenges) AS farthest"),
         spread_by="node",
     )
     block = "IF(challenges, pmod(hash(node), left_blocks), left_blocks + pmod(hash(node), right_blocks))"
-    first_met, last_met = "IF(challenges AND challengers = 1, 1, 0)", "left_blocks + IF(challenges, right_blocks, 0) - 1"
+    first_met = "IF(challenges AND challengers = 1, 1, 0)"
+    last_met = "left_blocks + IF(challenges, right_blocks, 0) - 1"
     dealt = sized.where(f"total <= farthest AND {first_met} <= {last_met}").selectExpr(
         "contest", "node", "component", f"{block} AS block", f"sequence({first_met}, {last_met}) AS meets"
     )
@@ -158,7 +166,7 @@ def _verified_links(contests: DataFrame, vectors: DataFrame, settings: NearDedup
     return (
         tiles.withColumns({"left": F.least("block", "meets"), "right": F.greatest("block", "meets")})
         .groupBy("contest", "left", "right")
-        .applyInArrow(lambda tile: _verify_tile(tile, settings.threshold - _ROUNDING), "a long, b long")
+        .applyInArrow(lambda tile: _verify_tile(tile, threshold - _ROUNDING), "a long, b long")
     )
 
 
@@ -173,7 +181,8 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     links, is_waiting, spread = [], block == tile["right"][0].as_py(), np.zeros(len(codes))
     for one in np.flatnonzero(block == tile["left"][0].as_py()):
         is_waiting[one] = False
-        others = np.flatnonzero(is_waiting & (component != component[one]) & (total <= reach[one]) & (reach >= total[one]))
+        is_in_reach = (total <= reach[one]) & (reach >= total[one])
+        others = np.flatnonzero(is_waiting & is_in_reach & (component != component[one]))
         others = others[(bands[others] == bands[one]).any(axis=1)]
         if not len(others):
             continue
