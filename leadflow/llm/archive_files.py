@@ -21,7 +21,9 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 31
 
 
-def read_records(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], columns: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], columns: str
+) -> DataFrame:
     """``file``, the ``columns`` that ``parse`` finds in each plain or gzipped file, and ``problem``.
 
     A task holds one file as it is stored, and unpacks it record by record. Where the compression is

@@ -38,7 +38,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
         raise ValueError("the overlap must be positive and at most one chunk")
     rows = keyed_texts(docs)
     has_seams = F.octet_length("text") > chunk_chars
-    pieces = _stitch(_pretokenize(_chunks(rows.where(has_seams), chunk_chars, overlap), vocabulary, chunk_chars, overlap))
+    chunks = _chunks(rows.where(has_seams), chunk_chars, overlap)
+    pieces = _stitch(_pretokenize(chunks, vocabulary, chunk_chars, overlap))
     joined = (
         _encode_pieces(pieces.repartition(*KEY, "piece"), vocabulary)
         .groupBy(*KEY, "copies")

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.evaluation import bind, once
-from leadflow.llm.documents import KEY, broadcast_if_small, keyed_texts, same_document, text_of, without
+from leadflow.llm.documents import KEY, keyed_texts, same_document, text_of, without
+from leadflow.operators.lookups import broadcast_if_small
 from leadflow.session import materialize
 
 # ASCII characters other than digits and letters separate words.

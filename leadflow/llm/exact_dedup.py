@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.evaluation import once
 from leadflow.llm.batches import schema_with
-from leadflow.llm.documents import KEY, broadcast_if_small, keyed_texts, same_document, with_keepers, without
+from leadflow.llm.documents import KEY, keyed_texts, same_document, with_keepers, without
+from leadflow.operators.lookups import broadcast_if_small
 from leadflow.operators.skew import with_group_values
 from leadflow.session import materialize
 
@@ -74,7 +75,8 @@ def name_values(rows: DataFrame, route: Column | None = None) -> DataFrame:
         .repartitionByRange("route", F.xxhash64("place"))
         .sortWithinPartitions("route", "value")
     )
-    numbered = materialize(ranges.mapInArrow(_number_range, schema_with(rows.select("place"), "name long, edge binary")))
+    schema = schema_with(rows.select("place"), "name long, edge binary")
+    numbered = materialize(ranges.mapInArrow(_number_range, schema))
     edges = numbered.where("edge IS NOT NULL").select("name", "edge")
     aliases = with_group_values(edges, ["edge"], F.min("name").alias("common"), spread_by="name")
     # Two rows per range at most, unless routes collide.

@@ -82,7 +82,8 @@ def fit(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     Rows without a language or without a letter are ignored. With none left, the model answers ``und``.
     """
     usable = docs.select("doc_id", text_of(docs).alias("text"), "lang").where(_has_letter(F.col("text")))
-    sample = balanced_sample(usable.withColumn("text", _passage(*training.passage_chars)), "lang", training.max_documents)
+    excerpts = usable.withColumn("text", _passage(*training.passage_chars))
+    sample = balanced_sample(excerpts, "lang", training.max_documents)
     table = sample.select("text", "lang").distinct().toArrow().sort_by([("text", "ascending"), ("lang", "ascending")])
     random = np.random.default_rng(training.seed)
     table = table.take(random.permutation(len(table)))
@@ -115,7 +116,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         }
         return pa.record_batch(predicted).to_struct_array()
 
-    no_language = F.struct(F.lit(UNDETERMINED).alias("likeliest"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    no_language = F.expr(f"struct('{UNDETERMINED}' AS likeliest, 0D AS score, true AS rejected)")
     can_tell = _has_letter(text_of(docs)) & F.lit(bool(model.seen.any()))
     guesses = docs.select("doc_id", F.when(can_tell, predict(text_of(docs))).otherwise(no_language).alias("guess"))
     accepted = F.when(F.col("guess.rejected"), UNDETERMINED).otherwise(F.col("guess.likeliest"))

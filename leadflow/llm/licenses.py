@@ -108,10 +108,12 @@ def classify_paragraphs(
     paragraphs = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", separator)).alias("paragraph", "text"))
     split = paragraphs.select(*place, once(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("words"))
     cues = ", ".join(map(repr, ["", *sorted(model.cues)]))
-    grams = split.where(f"exists(words, word -> word IN ({cues}))").select(*place, F.explode(_gram_column()).alias("gram"))
+    cued = split.where(f"exists(words, word -> word IN ({cues}))")
+    grams = cued.select(*place, F.explode(_gram_column()).alias("gram"))
     known = grams.join(weights, "gram", "left_semi").repartition(*place).distinct()
     logits = F.array(*(F.sum(F.col("weights")[number]) + bias for number, bias in enumerate(model.bias)))
-    scored = known.join(weights, "gram").groupBy(*place).agg(logits.alias("logits"), F.collect_list("gram").alias("grams"))
+    weighted = known.join(weights, "gram")
+    scored = weighted.groupBy(*place).agg(logits.alias("logits"), F.collect_list("gram").alias("grams"))
 
     best = F.array_max("logits")
     predicted = scored.withColumns(
@@ -142,7 +144,8 @@ def scan(docs: DataFrame, model: LicenseModel, **options) -> DataFrame:
         F.count_if(~F.col("confirmed")).alias("n_unconfirmed"),
     )
     family = F.coalesce("best.family", F.lit(UNKNOWN)).alias("family")
-    return pooled.select("doc_id", family, "best.probability", "best.similarity", "best.paragraph", "families", "n_unconfirmed")
+    evidence = ["best.probability", "best.similarity", "best.paragraph"]
+    return pooled.select("doc_id", family, *evidence, "families", "n_unconfirmed")
 
 
 def _words(text: str) -> list[str]:

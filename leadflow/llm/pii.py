@@ -86,7 +86,8 @@ def find_spans(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> Dat
     names, starts = F.lit([kind.name for kind in KINDS]), F.lit(_FEATURE_STARTS.tolist())
 
     def rated(candidate: Column) -> Column:
-        terms = F.zip_with(candidate["features"], starts, lambda value, start: weights[candidate["kind"]][start + value])
+        own_weights = weights[candidate["kind"]]
+        terms = F.zip_with(candidate["features"], starts, lambda value, start: own_weights[start + value])
         probability = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
         span = F.struct(
             names[candidate["kind"]].alias("kind"),

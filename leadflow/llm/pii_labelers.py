@@ -139,7 +139,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?=[(0-9])(?<![\w+.-])(?<![0-9)] )(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{4}(?![ .-]?[0-9]|\w)",
+        r"(?=[(0-9])(?<![\w+.-])(?<![0-9)] )(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ ./-])"
+        r"[0-9]{3,4}[ .-]?[0-9]{4}(?![ .-]?[0-9]|\w)",
         cues="call|fax|mobile|phone|tel|telefon|teléfono|téléphone",
         well_formed=r"^(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}$",
         listed_as_other=r"^\(?0?8(?:00|66|77|88)\b",

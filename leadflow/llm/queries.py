@@ -13,7 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, decontamination, exact_dedup, language_id, licenses, near_dedup, pii, token_counts, toxicity
+from leadflow.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_id,
+    licenses,
+    near_dedup,
+    pii,
+    token_counts,
+    toxicity,
+)
 from leadflow.llm.pii_labelers import KINDS
 from leadflow.llm.vocabulary import Vocabulary
 
@@ -163,7 +173,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     identified = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), F.col("likeliest").alias("lang_pred"), "score", "rejected")
+    predicted = F.col("likeliest").alias("lang_pred")
+    return identified.select("doc_id", held_out.alias("held_out"), predicted, "score", "rejected")
 
 
 def _size(array: Column | str) -> Column:

@@ -111,7 +111,8 @@ class Vectorizer:
         idf = 1 + np.log((1 + self.n_texts) / (1 + frequencies))
         weights = ((1 + np.log(counts)) * idf**self.idf_power).astype(np.float32)
 
-        total, shared = (np.bincount(rows, part, len(texts)).astype(float) for part in (weights, weights * (places >= 0)))
+        total = np.bincount(rows, weights, len(texts)).astype(float)
+        shared = np.bincount(rows, weights * (places >= 0), len(texts)).astype(float)
         is_wanted = (shared > 0) & (shared >= min_shared * total)
         listed = np.flatnonzero(is_wanted[rows] & (places >= 0))
         listed = listed[np.argsort(rows[listed], kind="stable")]

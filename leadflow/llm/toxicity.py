@@ -75,7 +75,7 @@ def fit(
     labelled = texts(docs).join(F.broadcast(chosen), "doc_id")
     sample = materialize(labelled.groupBy("text").agg(F.max("grade").alias("grade")))
 
-    in_labels, in_chosen, in_sample = (dict(rows.groupBy("grade").count().collect()) for rows in (graded, chosen, sample))
+    in_labels, in_chosen, in_sample = map(_sizes_by_grade, (graded, chosen, sample))
     grades = np.array(sorted({0, *in_sample}))
     features = _select_features(sample, in_sample, max_features)
 
@@ -133,6 +133,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.judge(text_of(docs))["p_toxic"] <= threshold)
 
 
+def _sizes_by_grade(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("grade").count().collect())
+
+
 def _word_features(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct words as pairs ``(row, word)``, and the features of each word by kind."""
     words = split_words(batch)
@@ -196,7 +200,8 @@ def _select_features(sample: DataFrame, sizes: dict[int, int], limit: int) -> np
     apart = _log_likelihood(toxic, harmless) + _log_likelihood(n_toxic - toxic, n_harmless - harmless)
     evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_harmless)))
     telling = counts.where((toxic * n_harmless >= 2 * harmless * n_toxic) & (evidence >= _MIN_EVIDENCE))
-    return np.array([row.feature for row in telling.orderBy(evidence.desc(), "feature").limit(limit).collect()], np.int64)
+    best = telling.orderBy(evidence.desc(), "feature").limit(limit)
+    return np.array([row.feature for row in best.collect()], np.int64)
 
 
 def _log_likelihood(yes: Column, no: Column) -> Column:

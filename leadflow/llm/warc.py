@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.evaluation import bind
 from leadflow.llm import archive_files
 from leadflow.llm.arc import read_arc
-from leadflow.llm.documents import broadcast_if_small
+from leadflow.operators.lookups import broadcast_if_small
 from leadflow.operators.skew import salted_lookup, with_group_values
 from leadflow.session import materialize
 
@@ -148,7 +148,8 @@ def parse_warc(stream: BinaryIO) -> Iterator[dict]:
         is_http = fields.get("content-type", "").startswith("application/http")
         header, payload = archive_files.split_http(block) if is_http else (b"", block)
         known = {columns[name]: value for name, value in fields.items() if name in columns}
-        yield known | {"http_header": header, "payload": payload, "problem": "truncated" if len(block) < length else None}
+        problem = "truncated" if len(block) < length else None
+        yield known | {"http_header": header, "payload": payload, "problem": problem}
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
