@@ -14,17 +14,20 @@ MAX_CLASSES = 2000
 def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows with a label, picked by a hash of ``doc_id``, and about equally many per label.
 
-    Rare labels are taken whole, so no class is lost to sampling.
+    Rare labels are taken whole, so no class is lost to sampling. The added column ``stands_for`` says
+    how many rows of its label each sampled one represents.
     """
     labelled = rows.where(F.col(label).isNotNull())
     sizes = labelled.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values")
     if not sizes:
-        return labelled
+        return labelled.withColumn("stands_for", F.lit(1.0))
     size = F.create_map(*(F.lit(value) for entry in sizes for value in entry))[F.col(label)]
     rank_in_class = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53) * size
-    return labelled.where(rank_in_class < max_rows / len(sizes)).orderBy(rank_in_class, *rows.columns).limit(max_rows)
+    quota = max_rows / len(sizes)
+    chosen = labelled.where(rank_in_class < quota).withColumn("stands_for", F.greatest(size / quota, F.lit(1.0)))
+    return chosen.orderBy(rank_in_class, *rows.columns).limit(max_rows)
 
 
 def minimize(

@@ -59,63 +59,50 @@ class ToxicityModel:
         return judge_texts(text)
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_features: int = 2048, sparsity: float = 0.5
-) -> ToxicityModel:
-    """Learn from ``labels (doc_id, grade)``, where 0 is harmless and higher integers are worse.
+@dataclass(frozen=True)
+class Training:
+    """How a model is fitted.
 
     The fit uses a sample of at most ``max_rows`` labelled documents, balanced by grade and weighted
     back, and the ``max_features`` features that are most clearly tied to toxicity. ``sparsity`` is the
-    L1 penalty. Labels with a null are ignored, and of several grades for one id or text the worst counts.
-    Without toxic examples the model finds everything harmless.
+    L1 penalty.
     """
-    graded = labels.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
-    graded = materialize(graded)
-    chosen = materialize(balanced_sample(graded, "grade", max_rows))
-    labelled = texts(docs).join(F.broadcast(chosen), "doc_id")
-    sample = materialize(labelled.groupBy("text").agg(F.max("grade").alias("grade")))
 
-    in_labels, in_chosen, in_sample = map(_sizes_by_grade, (graded, chosen, sample))
-    grades = np.array(sorted({0, *in_sample}))
-    features = _select_features(sample, in_sample, max_features)
+    max_rows: int = 30_000
+    max_features: int = 2048
+    sparsity: float = 0.5
 
-    @F.arrow_udf("array<int>")
-    def features_present(batch: pa.Array) -> pa.Array:
-        rows, columns = _occurrences(batch, features)
-        return lists(columns.astype(np.int32), offsets_of(np.bincount(rows, minlength=len(batch))))
 
-    examples = sample.groupBy("grade", features_present("text").alias("present")).count()
-    table = examples.orderBy(F.desc("count"), "grade", "present").limit(max_rows).toArrow()
-    levels = np.searchsorted(grades, table["grade"].to_numpy())
-    stands_for = np.array([in_labels.get(grade, 1) / in_chosen.get(grade, 1) for grade in grades])
-    weights, thresholds = _fit_cumulative_link(
-        pc.list_parent_indices(table["present"]).to_numpy(),
-        pc.list_flatten(table["present"]).to_numpy(),
-        levels,
-        table["count"].to_numpy() * (stands_for / stands_for.min())[levels],
-        (len(features), len(grades) - 1),
-        sparsity,
-    )
-    return ToxicityModel(features[weights > 0], weights[weights > 0], thresholds, grades)
+def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Learn from ``labels (doc_id, grade)``, where 0 is harmless and higher integers are worse.
+
+    Labels with a null are ignored, and of several grades for one id or text the worst counts.
+    Without toxic examples the model finds everything harmless.
+    """
+    sample = _sample(docs, labels, training.max_rows)
+    return _fit_sample(sample, _select_features(sample, training.max_features), training)
 
 
-def fit_on_flags(docs: DataFrame, flags: DataFrame, severe_from: int = 3, **options) -> ToxicityModel:
-    """Learn grades from ``flags (doc_id, toxic)``, which only say yes or no.
+def fit_on_flags(
+    docs: DataFrame, flags: DataFrame, severe_from: int = 3, training: Training = Training()
+) -> ToxicityModel:
+    """Learn grades from ``flags (doc_id, toxic)``, which only say yes or no. Odd labels count as in ``fit``.
 
     A first fit on the flags finds the offensive words: those that alone make a text toxic. A flagged
     document is then graded severe (2) if it has ``severe_from`` different ones, and else mild (1).
-    ``options`` and the handling of odd labels are those of ``fit``.
     """
-    flags = flags.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
-    binary = fit(docs, flags, **options)
+    labels = flags.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
+    sample = _sample(docs, labels, training.max_rows)
+    features = _select_features(sample, training.max_features)
+    binary = _fit_sample(sample, features, training)
 
     @F.arrow_udf("long")
     def offensive_words(batch: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([_count_offensive(batch[part], binary) for part in slices(batch)]))
 
-    severe = texts(docs).where(offensive_words("text") >= severe_from).select("doc_id")
-    raised = flags.where("grade = 1").join(severe, "doc_id", "left_semi").withColumn("grade", F.lit(2))
-    return fit(docs, flags.unionByName(raised), **options)
+    severity = F.when(offensive_words("text") >= severe_from, 2).otherwise(1)
+    graded = sample.where("grade = 0").union(sample.where("grade = 1").withColumn("grade", severity))
+    return _fit_sample(graded, features, training)
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -133,8 +120,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.judge(text_of(docs))["p_toxic"] <= threshold)
 
 
-def _sizes_by_grade(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("grade").count().collect())
+def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Distinct texts with their ``grade``, and the number of labelled documents that each ``stands_for``."""
+    usable = labels.select("doc_id", F.col("grade").cast("int")).dropna()
+    graded = materialize(usable.groupBy("doc_id").agg(F.max("grade").alias("grade")))
+    labelled = texts(docs).join(F.broadcast(balanced_sample(graded, "grade", max_rows)), "doc_id")
+    worst = labelled.groupBy("text").agg(F.max("grade").alias("grade"), F.max_by("stands_for", "grade"))
+    return materialize(worst.toDF("text", "grade", "stands_for"))
+
+
+def _fit_sample(sample: DataFrame, features: np.ndarray, training: Training) -> ToxicityModel:
+    @F.arrow_udf("array<int>")
+    def features_present(batch: pa.Array) -> pa.Array:
+        rows, columns = _occurrences(batch, features)
+        return lists(columns.astype(np.int32), offsets_of(np.bincount(rows, minlength=len(batch))))
+
+    examples = sample.groupBy("grade", features_present("text").alias("present")).agg(F.sum("stands_for").alias("n"))
+    table = examples.orderBy(F.desc("n"), "grade", "present").limit(training.max_rows).toArrow()
+    grades = np.union1d([0], table["grade"].to_numpy())
+    weights, thresholds = _fit_cumulative_link(
+        pc.list_parent_indices(table["present"]).to_numpy(),
+        pc.list_flatten(table["present"]).to_numpy(),
+        np.searchsorted(grades, table["grade"].to_numpy()),
+        table["n"].to_numpy() / max(1, table["n"].to_numpy().sum() / training.max_rows),
+        (len(features), len(grades) - 1),
+        training.sparsity,
+    )
+    return ToxicityModel(features[weights > 0], weights[weights > 0], thresholds, grades)
 
 
 def _word_features(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,7 +188,7 @@ def _count_offensive(batch: pa.Array, model: ToxicityModel) -> np.ndarray:
     return np.bincount(rows[is_offensive[numbers]], minlength=len(batch))
 
 
-def _select_features(sample: DataFrame, sizes: dict[int, int], limit: int) -> np.ndarray:
+def _select_features(sample: DataFrame, limit: int) -> np.ndarray:
     """The features that are at least twice as common in toxic texts, ranked by the G test."""
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +201,7 @@ def _select_features(sample: DataFrame, sizes: dict[int, int], limit: int) -> np
                 counts = [np.bincount(codes[side], minlength=len(coded.dictionary)) for side in (is_toxic, ~is_toxic)]
                 yield pa.record_batch([coded.dictionary, *counts], ["feature", "toxic", "harmless"])
 
-    n_toxic = sum(size for grade, size in sizes.items() if grade > 0)
-    n_harmless = sum(sizes.values()) - n_toxic
+    n_toxic, n_harmless = sample.selectExpr("count_if(grade > 0)", "count_if(grade <= 0)").first()
     toxic, harmless = F.col("toxic"), F.col("harmless")
     counts = (
         sample.mapInArrow(count_features, "feature long, toxic long, harmless long")
