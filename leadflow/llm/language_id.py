@@ -81,9 +81,9 @@ def fit(docs: DataFrame, training: Training = Training()) -> LanguageModel:
 
     Rows without a language or without a letter are ignored. With none left, the model answers ``und``.
     """
-    usable = docs.select("doc_id", text_of(docs).alias("text"), "lang").where(_has_letter(F.col("text")))
-    excerpts = usable.withColumn("text", _passage(*training.passage_chars))
-    sample = balanced_sample(excerpts, "lang", training.max_documents)
+    rows = docs.select("doc_id", text_of(docs).alias("text"), "lang")
+    excerpts = rows.withColumn("text", _passage(*training.passage_chars))
+    sample = balanced_sample(excerpts, "lang", training.max_documents).where(_has_letter(F.col("text")))
     table = sample.select("text", "lang").distinct().toArrow().sort_by([("text", "ascending"), ("lang", "ascending")])
     random = np.random.default_rng(training.seed)
     table = table.take(random.permutation(len(table)))
