@@ -19,7 +19,7 @@ ADDED = {
     "Ship to 12 Quenby Street please.": [("street_address", "12 Quenby Street")],
     'token = "04dbe0ab91ab85687d33ee0af9ac"': [("secret", "04dbe0ab91ab85687d33ee0af9ac")],
     "See commit 04dbe0ab91ab85687d33ee0af9ac of 2020-01-31.": [],
-    "Order 219-09-9999 left Northern Warehouse under the General Public License.": [],
+    "Order 919-09-9999 left Northern Warehouse under the General Public License.": [],
 }
 
 
