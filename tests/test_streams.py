@@ -5,7 +5,6 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from leadflow.functions.clock import HOUR
 from leadflow.operators import envelopes
@@ -205,15 +204,17 @@ def made_up_log(spark, first: int, rows: int):
 def test_a_batch_of_late_rows_shuffles_no_more_after_ten_times_the_history(spark, data, configure, kind):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     gate = (SAMPLE_AUTH, data.stored_leases(), None) if kind is RejectionAlerts else ()
-    job = kind(spark, data.output("stream"), *gate)
 
-    def handle(first: int, rows: int) -> None:
+    def handle(job, first: int, rows: int) -> None:
         log = made_up_log(spark, first, rows)
         inputs = [log.select(log.columns[:6])] if gate else [log] * (2 if kind is UnmatchedDeliveries else 1)
         job.handle(job.prepare(*inputs), f"rows-{first}")
 
-    handle(1000, 1000)
-    early = rows_shuffled_by(spark, lambda: handle(0, 20))
-    handle(2000, 9000)
-    assert rows_shuffled_by(spark, lambda: handle(20, 20)) <= early + 40
-    assert job.seen.table.read().agg(F.count_distinct("seq")).first()[0] == 10_040
+    def shuffled_after(history: int) -> int:
+        job = kind(spark, data.output(f"stream-{history}"), *gate)
+        handle(job, 1000, history)
+        shuffled = rows_shuffled_by(spark, lambda: handle(job, 0, 20))
+        assert job.seen.table.read().count() == history + 20
+        return shuffled
+
+    assert 0 < shuffled_after(10_000) <= shuffled_after(1000)
