@@ -147,6 +147,11 @@ class VersionedTable(_Table):
             return files.no_rows(self.spark, self.schema)
         return self._resolve(snapshot, changes, key_filter(rows, [name for name in self.key if name in rows.columns]))
 
+    def read_unresolved(self) -> DataFrame:
+        """The current rows together with some that were changed or deleted since. Reading them takes no shuffle."""
+        snapshot, changes = self._current(self._started())
+        return self.read_version(*snapshot, *changes)
+
     def read_version(self, *versions: Version, deleted: bool = False) -> DataFrame:
         """The rows that these writes added or changed, or else those that they ``deleted``."""
         rows = self._load(versions, f"{self.schema}, _deleted boolean")

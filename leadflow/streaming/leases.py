@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.functions.clock import micros
 from leadflow.operators import tokens
+from leadflow.operators.authentication import claims
 from leadflow.operators.leases import derive_leases
 from leadflow.operators.lookups import broadcast_if_small
 from leadflow.session import materialize
-from leadflow.settings import TOKEN_LIFETIME
+from leadflow.settings import TOKEN_LIFETIME, AuthSettings
 from leadflow.sources.schemas import LEAD_SUBMISSIONS, LEASES
 from leadflow.sources.tables import VersionedTable
 from leadflow.streaming.batches import SeenRows, StreamJob
@@ -73,9 +74,15 @@ class LeaseGatedJob(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, leases: VersionedTable, shipping_delay: timedelta | None
+        self,
+        spark: SparkSession,
+        folder: str,
+        auth: AuthSettings,
+        leases: VersionedTable,
+        shipping_delay: timedelta | None,
     ) -> None:
         super().__init__(folder)
+        self.auth = auth
         self.leases = leases
         self.shipping_delay = shipping_delay
         self.parked = VersionedTable(spark, f"{folder}/parked", LEAD_SUBMISSIONS, key=("seq",))
@@ -107,17 +114,20 @@ class LeaseGatedJob(StreamJob):
         earliest = submissions.agg(F.min(F.unix_micros("received_at"))).first()[0]
         if earliest is None:
             return
-        leases = self.leases.read().where(f"expires_at > timestamp_micros({earliest})")
-        is_ready = self._readiness(leases)
-        self.judge(submissions.where(is_ready), leases)
+        is_ready = self._readiness(earliest)
+        ready = submissions.where(is_ready)
+        clients = materialize(claims(ready, self.auth).select("ip").distinct())
+        self.judge(ready, self.leases.read_matching(clients).where(f"expires_at > timestamp_micros({earliest})"))
         moves = batch.where(f"NOT ({is_ready})").distinct().unionByName(parked.where(is_ready))
         if not moves.isEmpty():
             self.parked.merge(moves, delete_if=is_ready)
 
-    def _readiness(self, leases: DataFrame) -> str:
+    def _readiness(self, earliest: int) -> str:
         if self.shipping_delay is None:
             return "true"
-        newest = leases.agg(F.max(F.unix_micros("issued_at"))).first()[0]
+        # Even a lease that was corrected away shows how far the log of requests has been read.
+        recent = self.leases.read_unresolved().where(f"issued_at > timestamp_micros({earliest})")
+        newest = recent.agg(F.max(F.unix_micros("issued_at"))).first()[0]
         if newest is None:
             return "false"
         return f"received_at < timestamp_micros({newest - micros(self.shipping_delay)})"

@@ -36,7 +36,7 @@ class SubmissionStream(LeaseGatedJob):
         leases: VersionedTable,
         shipping_delay: timedelta | None,
     ) -> None:
-        super().__init__(spark, folder, leases, shipping_delay)
+        super().__init__(spark, folder, job.auth, leases, shipping_delay)
         self.job = job
 
     def judge(self, submissions: DataFrame, leases: DataFrame) -> None:
@@ -57,8 +57,7 @@ class RejectionAlerts(LeaseGatedJob):
         width: timedelta = 10 * MINUTE,
         slide: timedelta = 5 * MINUTE,
     ) -> None:
-        super().__init__(spark, folder, leases, shipping_delay)
-        self.auth = auth
+        super().__init__(spark, folder, auth, leases, shipping_delay)
         self.threshold = threshold
         self.width = width
         self.slide = slide

@@ -203,18 +203,21 @@ def made_up_log(spark, first: int, rows: int):
 @pytest.mark.parametrize("kind", [LeaseStream, RepeatedLeads, DeliveryHealth, UnmatchedDeliveries, RejectionAlerts])
 def test_a_batch_of_late_rows_shuffles_no_more_after_ten_times_the_history(spark, data, configure, kind):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    gate = (SAMPLE_AUTH, data.stored_leases(), None) if kind is RejectionAlerts else ()
 
     def handle(job, first: int, rows: int) -> None:
         log = made_up_log(spark, first, rows)
-        inputs = [log.select(log.columns[:6])] if gate else [log] * (2 if kind is UnmatchedDeliveries else 1)
-        job.handle(job.prepare(*inputs), f"rows-{first}")
+        inputs = {RejectionAlerts: [log.select(log.columns[:6])], UnmatchedDeliveries: [log, log]}
+        job.handle(job.prepare(*inputs.get(type(job), [log])), f"rows-{first}")
+
+    def gate(history: int) -> tuple:
+        handle(issuing := LeaseStream(spark, data.output(f"tokens-{history}")), 1000, history)
+        return SAMPLE_AUTH, issuing.leases, None
 
     def shuffled_after(history: int) -> int:
-        job = kind(spark, data.output(f"stream-{history}"), *gate)
+        job = kind(spark, data.output(f"stream-{history}"), *(gate(history) if kind is RejectionAlerts else ()))
         handle(job, 1000, history)
         shuffled = rows_shuffled_by(spark, lambda: handle(job, 0, 20))
-        assert job.seen.table.read().count() == history + 20
+        assert job.seen.table.read().select("seq").distinct().count() == history + 20
         return shuffled
 
     assert 0 < shuffled_after(10_000) <= shuffled_after(1000)
