@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,8 @@ def once(value: Column) -> Column:
     for a parsed document means one more parse per condition. It pushes nothing below a generator.
     """
     return F.explode(F.array(value))
+
+
+def all_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with every column computed ``once``. None can be pruned afterwards, so select them first."""
+    return rows.selectExpr("inline(array(struct(*)))")

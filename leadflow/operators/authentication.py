@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.crypto import decrypt_client_id, reencrypt_client_id
+from leadflow.functions.evaluation import all_once
 from leadflow.functions.http_fields import first_header, query_flag, replace_first_header
 from leadflow.functions.text import trim_white_space
 from leadflow.operators.leases import with_live_lease
@@ -51,7 +52,7 @@ def authenticate(
     submissions: DataFrame, leases: DataFrame, settings: AuthSettings, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per submission, with its ``claims``, its ``verdict`` and ``lease_issued_at``."""
-    return with_verdict(claims(submissions, settings, carry).distinct(), leases)
+    return with_verdict(all_once(claims(submissions, settings, carry)).distinct(), leases)
 
 
 def claims(submissions: DataFrame, settings: AuthSettings, carry: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions import json_text
 from leadflow.functions.crypto import client_key, mint_token
+from leadflow.functions.evaluation import all_once
 from leadflow.functions.text import is_named, trim_white_space
 from leadflow.operators.leases import with_live_lease
 
@@ -46,6 +47,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
             "IF(http_status = 200, ip, NULL) AS ip",
             "IF(http_status = 200, client_timestamp, NULL) AS client_timestamp",
         )
+        .transform(all_once)
         .distinct()
         .withColumn("message", F.expr(_MESSAGE))
     )

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions.evaluation import all_once
 from leadflow.operators import authentication, envelopes, leads
 from leadflow.operators import ledger as ledger_rules
 from leadflow.plans import dead_letters, request_logs
@@ -45,7 +46,7 @@ def decrypt_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client address that each submission carries, encrypted, in its id header."""
     credentials = authentication.with_credentials(Recording(spark, data_dir).lead_submissions.read())
     clients = authentication.with_client_ip(credentials, SAMPLE_AUTH.key)
-    return clients.select("seq", "plaintext", "ip").distinct()
+    return all_once(clients.select("seq", "plaintext", "ip")).distinct()
 
 
 def auth_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

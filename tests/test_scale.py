@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import leads, lookups
 from leadflow.operators.leases import with_live_lease
 from leadflow.operators.skew import salted_lookup, with_group_values
-from leadflow.queries import downstream, queue, retries, submissions
+from leadflow.queries import downstream, queue, retries, security, submissions
 from leadflow.queries.catalog import all_queries
 from leadflow.queries.recording import Recording
 from leadflow.sources.tables import VersionedTable
@@ -77,6 +77,11 @@ def test_the_queue_is_read_and_parsed_once_per_run(spark, sample_dir, capsys):
     assert final_plan(queue.valid_envelopes(spark, sample_dir), capsys).count("from_json(StructField") == 1
 
 
+def test_no_filter_makes_a_request_be_parsed_or_decrypted_again(spark, sample_dir, capsys):
+    plan = final_plan(security.replayed_client_ids(spark, sample_dir), capsys)
+    assert (plan.count("ArrowEvalPython"), plan.count("aesDecrypt")) == (1, 1)
+
+
 def test_python_converts_each_lead_once(spark, sample_dir, capsys):
     assert final_plan(submissions.leads_to_xml(spark, sample_dir), capsys).count("convert_documents(") == 1
 
