@@ -13,7 +13,6 @@ its pairs are never listed, because only enough links to connect each class are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -67,7 +66,10 @@ def find_near_copies(docs: DataFrame, settings: NearDedup = NearDedup()) -> Data
     vectorizer = tfidf.Vectorizer(
         n_texts, n_bytes or 0, settings.shingle_words, settings.idf_power, settings.shard_bytes
     )
-    vectors = materialize(_signed(vectorizer.vectors(texts(docs), settings.threshold - _ROUNDING), settings))
+    threshold = settings.threshold - _ROUNDING
+    sketched = vectorizer.vectors(texts(docs), threshold, _Bands(settings)).withColumnRenamed("sketch", "bands")
+    # A text's reach is the greatest total weight that a similar text can have.
+    vectors = materialize(sketched.withColumn("reach", F.col("shared") * (1 + 1 / threshold) - F.col("total")))
 
     classes = materialize(_classes(vectors, settings).join(vectors, "node").select("digest", "component"))
     placed = salted_lookup(members, classes, ["digest"], spread_by="doc_id")
@@ -80,28 +82,28 @@ def drop_near_copies(docs: DataFrame, settings: NearDedup = NearDedup()) -> Data
     return without(docs, find_near_copies(docs, settings).where("NOT kept"))
 
 
-def _signed(vectors: DataFrame, settings: NearDedup) -> DataFrame:
-    """Add the ``bands``, and ``reach``: the greatest total weight that a similar text can have."""
-
-    @F.arrow_udf("array<long>")
-    def bands(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sampler = None
-        for shingles, weights, own_elements, own_weights in batches:
-            sampler = sampler or Sampler(settings.bands * settings.samples_per_band, settings.seed)
-            (elements, offsets), (values, _) = unpacked(shingles, np.int64), unpacked(weights, np.float32)
-            rows = zip(pairwise(offsets), own_elements.to_numpy(), own_weights.to_numpy())
-            samples = (
-                sampler.sample(np.append(elements[start:end], element), np.append(values[start:end], weight))
-                for (start, end), element, weight in rows
-            )
-            hashes = np.concatenate([band_hashes(each, settings.bands) for each in samples])
-            yield lists(hashes, np.arange(len(offsets)) * settings.bands)
-
-    # The shingles that only one text has are sampled as a single element of their joint weight.
-    own_weight = F.greatest(F.col("total") - F.col("shared"), F.lit(1e-30))
-    reach = F.col("shared") * (1 + 1 / (settings.threshold - _ROUNDING)) - F.col("total")
-    signature = bands("shingles", "weights", F.xxhash64("digest"), own_weight)
-    return vectors.withColumns({"bands": signature, "reach": reach})
+@dataclass
+class _Bands:
+    """Computes the band hashes of vectors. The sampler's tables are built by each task, not sent to it."""
+
+    settings: NearDedup
+    sampler: Sampler | None = None
+
+    def __call__(self, vectors: pa.Table) -> pa.Array:
+        bands = self.settings.bands
+        self.sampler = self.sampler or Sampler(bands * self.settings.samples_per_band, self.settings.seed)
+        shingles, offsets = unpacked(vectors["shingles"], np.int64)
+        weights, _ = unpacked(vectors["weights"], np.float32)
+        # The shingles that only one text has are sampled as a single element of their joint weight.
+        own_elements = unpacked(vectors["digest"], np.int64)[0][::4]
+        own_weights = np.maximum(vectors["total"].to_numpy() - vectors["shared"].to_numpy(), 1e-30)
+
+        hashes = np.zeros((len(vectors), bands), np.int64)
+        for row, (start, end) in enumerate(pairwise(offsets)):
+            elements = np.append(shingles[start:end], own_elements[row])
+            samples = self.sampler.sample(elements, np.append(weights[start:end], own_weights[row]))
+            hashes[row] = band_hashes(samples, bands)
+        return lists(hashes.ravel(), np.arange(len(offsets)) * bands)
 
 
 def _classes(vectors: DataFrame, settings: NearDedup) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,20 +60,25 @@ class Vectorizer:
     idf_power: float
     shard_bytes: int
 
-    def vectors(self, texts: DataFrame, min_shared: float) -> DataFrame:
+    def vectors(self, texts: DataFrame, min_shared: float, sketch: Callable[[pa.Table], pa.Array]) -> DataFrame:
         """A row for each distinct text that has at least ``min_shared`` of its weight in common with others.
 
         ``node`` is a unique number, ``total`` the text's weight, and ``shared`` the weight of its shingles
         that other texts have too. These are listed in ``shingles`` (int64) and ``weights`` (float32).
-        The others can match nothing, so their sum is all that a similarity needs.
+        The others can match nothing, so their sum is all that a similarity needs. The column ``sketch``
+        holds the lists of integers that the function of that name makes of these rows, in the same worker.
         """
         shard = F.pmod(F.xxhash64("text"), F.lit(self._shards)).alias("shard")
         shards = texts.groupBy(shard).agg(F.collect_set("text").alias("texts")).groupBy("shard")
         local_counts = shards.applyInArrow(lambda table: self._count_shard(table), _COUNTS)
         frequencies = local_counts.groupBy("range").applyInArrow(_add_up_range, _COUNTS)
-        return shards.cogroup(frequencies.groupBy("shard")).applyInArrow(
-            lambda table, answers: self._weigh_shard(table, answers, min_shared), _VECTORS
-        )
+
+        def weigh_and_sketch(table: pa.Table, answers: pa.Table) -> pa.Table:
+            vectors = self._weigh_shard(table, answers, min_shared)
+            return vectors.append_column("sketch", sketch(vectors))
+
+        answered = shards.cogroup(frequencies.groupBy("shard"))
+        return answered.applyInArrow(weigh_and_sketch, f"{_VECTORS}, sketch array<long>")
 
     @property
     def _shards(self) -> int:
