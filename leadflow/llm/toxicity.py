@@ -101,8 +101,8 @@ def fit_on_flags(
         return pa.array(np.concatenate([_count_offensive(batch[part], binary) for part in slices(batch)]))
 
     severity = F.when(offensive_words("text") >= severe_from, 2).otherwise(1)
-    graded = sample.where("grade = 0").union(sample.where("grade = 1").withColumn("grade", severity))
-    return _fit_sample(graded, features, training)
+    regraded = materialize(sample.where("grade = 1").withColumn("grade", severity))
+    return _fit_sample(sample.where("grade = 0").union(regraded), features, training)
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
