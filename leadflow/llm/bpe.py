@@ -10,7 +10,7 @@ neighbours never agree, as inside a pre-token longer than the overlap, their tex
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,16 +20,28 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.batches import SLICE_BYTES, lists, offsets_of, ranges_by_size, schema_with, slices
+from leadflow.llm.batches import SLICE_BYTES, lists, offsets_of, packed, ranges_by_size, schema_with, slices
 from leadflow.llm.documents import KEY, keyed_texts
 from leadflow.llm.vocabulary import Encoder, Vocabulary
 
 # Boundaries this close to the end of a chunk may be an effect of the cut.
 _UNRELIABLE_TAIL = 4
 
+_FORMS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
-    """``(doc_id, token_ids)`` for every row: exactly the ids that encoding its text in one go would give.
+
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap: int = 256,
+    forms: Sequence[str] = ("token_ids",),
+) -> DataFrame:
+    """``doc_id`` and, for every row, exactly the ids that encoding its text in one go would give.
+
+    They come in a column for each of ``forms``: ``token_ids`` is a list, ``packed_ids`` has them as
+    little-endian unsigned 32-bit integers, and ``decoded`` holds the bytes that they decode to, which
+    proves the round trip without a second pass.
 
     A null or empty text has no ids, and repeated rows stay repeated. A text of one chunk has no seam,
     so it is its own piece and is encoded without a shuffle.
@@ -41,12 +53,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     chunks = _chunks(rows.where(has_seams), chunk_chars, overlap)
     pieces = _stitch(_pretokenize(chunks, vocabulary, chunk_chars, overlap))
     joined = (
-        _encode_pieces(pieces.repartition(*KEY, "piece"), vocabulary)
+        _encode_pieces(pieces.repartition(*KEY, "piece"), vocabulary, forms)
         .groupBy(*KEY, "copies")
-        .agg(F.flatten(_in_order("token_ids", by="piece")).alias("token_ids"))
-        .select("doc_id", "token_ids", F.explode(F.sequence(F.lit(1), "copies")))
+        .agg(*map(_concatenated, forms))
+        .select("doc_id", *forms, F.explode(F.sequence(F.lit(1), "copies")))
     )
-    seamless = _encode_pieces(rows.where(~has_seams).select("doc_id", "text"), vocabulary)
+    seamless = _encode_pieces(rows.where(~has_seams).select("doc_id", "text"), vocabulary, forms)
     return seamless.unionByName(joined.select(seamless.columns))
 
 
@@ -59,17 +71,21 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def concatenate_tokens(ids: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
-        decoded = [
-            pc.binary_join(lists(tokens.take(ids[start:end].flatten()), offsets_of(sizes[start:end])), b"")
-            for start, end in ranges_by_size(sizes, SLICE_BYTES)
-        ]
-        joined = pa.concat_arrays(decoded)
-        return pc.if_else(ids.is_valid(), joined, None) if ids.null_count else joined
+        return _decode_lists(ids, tokens)
 
     return concatenate_tokens(token_ids)
 
 
+def _decode_lists(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
+    decoded = [
+        pc.binary_join(lists(tokens.take(ids[start:end].flatten()), offsets_of(sizes[start:end])), b"")
+        for start, end in ranges_by_size(sizes, SLICE_BYTES)
+    ]
+    joined = pa.concat_arrays(decoded)
+    return pc.if_else(ids.is_valid(), joined, None) if ids.null_count else joined
+
+
 def _chunks(rows: DataFrame, size: int, overlap: int) -> DataFrame:
     """The numbered chunks of all texts, spread over the cluster. Repeated rows are counted in ``copies``."""
 
@@ -132,19 +148,32 @@ def _stitch(chunks: DataFrame) -> DataFrame:
     return trimmed.groupBy(*KEY, "copies", "piece").agg(F.array_join(_in_order("text", by="chunk"), "").alias("text"))
 
 
-def _encode_pieces(pieces: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``text`` by ``token_ids``."""
+def _encode_pieces(pieces: DataFrame, vocabulary: Vocabulary, forms: Sequence[str]) -> DataFrame:
+    """Replace ``text`` by its ids in each of ``forms``."""
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = tokens = None
         for batch in batches:
-            encoder = encoder or Encoder(vocabulary)
+            if encoder is None:
+                encoder, tokens = Encoder(vocabulary), pa.array(vocabulary.tokens, pa.binary())
             for part in slices(batch["text"]):
-                ids = [encoder.encode(text) for text in batch["text"][part].to_pylist()]
-                column = lists(np.concatenate(ids), offsets_of([len(each) for each in ids]))
-                yield batch[part].drop_columns("text").append_column("token_ids", column)
-
-    return pieces.mapInArrow(encode_batches, schema_with(pieces.drop("text"), "token_ids array<int>"))
+                encoded = [encoder.encode(text) for text in batch["text"][part].to_pylist()]
+                ids, offsets = np.concatenate(encoded), offsets_of([len(each) for each in encoded])
+                columns = {"token_ids": lists(ids, offsets), "packed_ids": packed(ids.astype("<u4"), offsets)}
+                if "decoded" in forms:
+                    columns["decoded"] = _decode_lists(columns["token_ids"], tokens)
+                others = batch[part].drop_columns("text")
+                yield pa.record_batch([*others.columns, *map(columns.get, forms)], [*others.column_names, *forms])
+
+    added = ", ".join(f"{form} {_FORMS[form]}" for form in forms)
+    return pieces.mapInArrow(encode_batches, schema_with(pieces.drop("text"), added))
+
+
+def _concatenated(form: str) -> Column:
+    parts = _in_order(form, by="piece")
+    # Joining strings copies their bytes without reading them, and unlike a fold it copies them only once.
+    joined = F.flatten(parts) if form == "token_ids" else F.array_join(parts.cast("array<string>"), "").cast("binary")
+    return joined.alias(form)
 
 
 def _in_order(column: str, by: str) -> Column:

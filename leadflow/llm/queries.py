@@ -7,9 +7,6 @@ of long values, so that runs can be compared. The SQL constants state the same r
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,22 +81,18 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    return encode_and_decode(table(spark, data_dir, "documents"), Vocabulary.load()).drop("token_ids")
-
-
-def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids)``; ids are hashed as little-endian uint32."""
+    return encode_and_decode(table(spark, data_dir, "documents"), Vocabulary.load())
 
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.astype("<u4")).hexdigest() for row in ids.to_numpy(zero_copy_only=False)])
 
-    return bpe.encode(docs, vocabulary).select(
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, with_ids: bool = False) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``, and ``token_ids`` if wanted. The ids are hashed packed."""
+    ids = ["token_ids"] if with_ids else []
+    return bpe.encode(docs, vocabulary, forms=["packed_ids", "decoded", *ids]).selectExpr(
         "doc_id",
-        _size("token_ids").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-        "token_ids",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        *ids,
     )
 
 

@@ -1,6 +1,7 @@
 """Chunked encoding gives the ids of encoding in one go. All texts are made up."""
 
 import random
+import struct
 
 import pytest
 
@@ -22,10 +23,12 @@ def test_stitched_chunks_equal_one_encoding(spark, vocabulary, whole_text_encode
     texts += ["ab " * chunk_chars, ("ab " * chunk_chars)[: chunk_chars + overlap], "\xe9" * chunk_chars]
     rows = with_odd_rows(texts)
 
-    encoded = bpe.encode(frame(spark, rows), vocabulary, chunk_chars, overlap)
-    result = encoded.withColumn("decoded", bpe.decode("token_ids", vocabulary)).collect()
+    encoded = bpe.encode(frame(spark, rows), vocabulary, chunk_chars, overlap, ["token_ids", "decoded", "packed_ids"])
+    result = encoded.withColumn("decoded_later", bpe.decode("token_ids", vocabulary)).collect()
     expected = [(key, whole_text_encoder.encode_ordinary(text or ""), (text or "").encode()) for key, text in rows]
-    assert ordered(result) == ordered(expected)
+    assert ordered(row[:3] for row in result) == ordered(expected)
+    assert all(row.decoded_later == row.decoded for row in result)
+    assert all(row.packed_ids == struct.pack(f"<{len(row.token_ids)}I", *row.token_ids) for row in result)
 
 
 def test_decoding_returns_raw_bytes(spark, vocabulary):
