@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, with digests of the ids and of the bytes that they decode to."""
-    return encode_and_decode(docs, Vocabulary.load())
+    return encode_and_decode(docs, Vocabulary.load(), with_ids=True)
 
 
 STAGES = [
