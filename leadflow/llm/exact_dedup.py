@@ -17,14 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.evaluation import once
 from leadflow.llm.batches import schema_with
 from leadflow.llm.documents import KEY, keyed_texts, same_document, with_keepers, without
 from leadflow.operators.lookups import broadcast_if_small
-from leadflow.operators.skew import with_group_values
 from leadflow.session import materialize
 
 BLOCK_BYTES = 1024
@@ -77,10 +76,9 @@ def name_values(rows: DataFrame, route: Column | None = None) -> DataFrame:
     )
     schema = schema_with(rows.select("place"), "name long, edge binary")
     numbered = materialize(ranges.mapInArrow(_number_range, schema))
-    edges = numbered.where("edge IS NOT NULL").select("name", "edge")
-    aliases = with_group_values(edges, ["edge"], F.min("name").alias("common"), spread_by="name")
     # Two rows per range at most, unless routes collide.
-    aliases = F.broadcast(aliases.where("name != common").select("name", "common"))
+    edges = numbered.where("edge IS NOT NULL")
+    aliases = F.broadcast(edges.select("name", F.min("name").over(Window.partitionBy("edge")).alias("common")))
     named = numbered.where("edge IS NULL").join(aliases, "name", "left")
     return named.select("place", F.coalesce("common", "name").alias("name"))
 
