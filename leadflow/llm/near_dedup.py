@@ -8,7 +8,8 @@ its pairs are never listed, because only enough links to connect each class are
 2. Every text is verified against one pivot, the most typical text of its buckets. That settles
    nearly all members of a group of copies, however large, with one comparison each.
 3. In buckets that still hold several classes, the texts outside the pivot's class are verified against
-   all others that their weights do not rule out. This work is cut into tiles of a bounded size.
+   all others that their weights do not rule out. This work is cut into tiles of a bounded size, but
+   it grows with the product of the two numbers, as in a huge group with many members at the threshold.
 """
 
 from __future__ import annotations
@@ -161,7 +162,7 @@ def _verified_links(contests: DataFrame, vectors: DataFrame, threshold: float, b
     block = "IF(challenges, pmod(hash(node), left_blocks), left_blocks + pmod(hash(node), right_blocks))"
     first_met = "IF(challenges AND challengers = 1, 1, 0)"
     last_met = "left_blocks + IF(challenges, right_blocks, 0) - 1"
-    dealt = sized.where(f"total <= farthest AND {first_met} <= {last_met}").selectExpr(
+    dealt = sized.where(f"(challenges OR total <= farthest) AND {first_met} <= {last_met}").selectExpr(
         "contest", "node", "component", f"{block} AS block", f"sequence({first_met}, {last_met}) AS meets"
     )
     tiles = dealt.join(vectors.drop("digest"), "node").withColumn("meets", F.explode("meets"))

@@ -55,6 +55,10 @@ def rows() -> list[tuple]:
     texts += [chain := edited(chance, chain, 3) for _ in range(25)]
     texts += [passage + gibberish(chance, chance.randint(1, 40)) for _ in range(40)]
     texts += [edited(chance, base, edits) for base in [gibberish(chance, 90) for _ in range(15)] for edits in (0, 1, 3)]
+    for base in [gibberish(chance, 100) for _ in range(8)]:
+        # The last text is similar only to the lighter base, which need not be its pivot.
+        longer = base + gibberish(chance, 12)
+        texts += [base, longer, [*longer, "!"], [*longer, "?"], base + gibberish(chance, 16)]
     texts += [long, edited(chance, long, 50), long[:10_000] + gibberish(chance, 10_000), ["la"] * 50, ["la"] * 70]
     return with_odd_rows([*map(" ".join, texts), " | ".join(hot).upper(), "Two words", "two, WORDS!", "?!"])
 
