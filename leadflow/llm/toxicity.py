@@ -135,14 +135,18 @@ def _fit_sample(sample: DataFrame, features: np.ndarray, training: Training) ->
         rows, columns = _occurrences(batch, features)
         return lists(columns.astype(np.int32), offsets_of(np.bincount(rows, minlength=len(batch))))
 
-    examples = sample.groupBy("grade", features_present("text").alias("present")).agg(F.sum("stands_for").alias("n"))
+    examples = sample.groupBy("grade", features_present("text").alias("present")).agg(
+        F.sum("stands_for").alias("n"), F.min("stands_for").alias("unit")
+    )
     table = examples.orderBy(F.desc("n"), "grade", "present").limit(training.max_rows).toArrow()
     grades = np.union1d([0], table["grade"].to_numpy())
+    # An example of the rarest grade counts once against the penalty, however many labels there are.
+    unit = table["unit"].to_numpy().min(initial=np.inf)
     weights, thresholds = _fit_cumulative_link(
         pc.list_parent_indices(table["present"]).to_numpy(),
         pc.list_flatten(table["present"]).to_numpy(),
         np.searchsorted(grades, table["grade"].to_numpy()),
-        table["n"].to_numpy() / max(1, table["n"].to_numpy().sum() / training.max_rows),
+        table["n"].to_numpy() / unit,
         (len(features), len(grades) - 1),
         training.sparsity,
     )
