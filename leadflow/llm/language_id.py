@@ -35,8 +35,9 @@ class Training:
 
     The sample has at most ``max_documents`` documents, balanced by language. Each gives one passage
     from anywhere in its text, of a length between the ``passage_chars``, so that short texts are
-    learned and calibrated too. On held-back passages, accepted predictions reach ``precision``, and at
-    most the share ``false_rejections`` is taken for foreign.
+    learned and calibrated too. On held-back passages, at most the share ``false_rejections`` is taken
+    for foreign, and accepted predictions reach ``precision``, unless that would doubt more than the share
+    ``max_doubts`` of the right ones. Passages quoted in another language can put it out of reach.
     """
 
     max_documents: int = 20_000
@@ -46,6 +47,7 @@ class Training:
     epochs: int = 3
     learning_rate: float = 0.3
     precision: float = 0.99
+    max_doubts: float = 0.02
     false_rejections: float = 0.002
     seed: int = 0
 
@@ -209,9 +211,11 @@ def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray, traini
     logits, coverage = model.logits_and_coverage(texts)
     temperature = fit_temperature(logits, labels)
     scores = softmax(logits / temperature).max(axis=1)
+    is_right = logits.argmax(axis=1) == labels
+    tolerable = np.quantile(scores[is_right], training.max_doubts) if is_right.any() else 1.0
     return replace(
         model,
         temperature=temperature,
-        min_score=fit_threshold(scores, logits.argmax(axis=1) == labels, training.precision),
+        min_score=min(fit_threshold(scores, is_right, training.precision), float(tolerable)),
         min_coverage=float(np.quantile(coverage, training.false_rejections, method="lower")),
     )

@@ -45,6 +45,12 @@ def test_unseen_texts_get_their_language_and_an_honest_score(spark, model):
     assert fmean(row.rejected for row in found) < 0.05
 
 
+def test_wrong_labels_do_not_get_everything_rejected(spark):
+    noisy = [(key, text, lang if key % 12 else "cc") for key, text, lang in examples(1, 2000)]
+    found = language_id.identify(frame(spark, [row[:2] for row in examples(2, 300)]), fitted(spark, noisy))
+    assert fmean(row.rejected for row in found.collect()) < 0.1
+
+
 def test_foreign_texts_are_rejected(spark, model):
     texts = ["\u042d\u0442\u043e \u0442\u0435\u043a\u0441\u0442", "What would they think of this weird way"]
     found = language_id.identify(frame(spark, enumerate(texts)), model).collect()
