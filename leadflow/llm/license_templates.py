@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 # Ways in which a notice names its licence.
 FRAMES = (
@@ -28,14 +29,23 @@ _NAMES = {
     ),
     "CC-BY-ND": (["CC-BY-ND-4.0"], ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 License"]),
     "CC-BY-SA": (["CC-BY-SA-4.0"], ["CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike License"]),
+    "GFDL": (["GFDL-1.2", "GFDL-1.3"], ["GNU Free Documentation License", "GNU FDL"]),
     "GPL": (
         ["GPL-2.0", "GPL-3.0"],
         ["GNU General Public License, version 3", "GNU General Public License v2", "GNU GPL", "GPLv3 license"],
     ),
     "ISC": (["ISC"], ["ISC License"]),
-    "LGPL": (["LGPL-2.1", "LGPL-3.0"], ["GNU Lesser General Public License, version 3", "GNU LGPL", "LGPLv3 license"]),
+    "LGPL": (
+        ["LGPL-2.1", "LGPL-3.0"],
+        [
+            "GNU Lesser General Public License, version 3",
+            "GNU Library General Public License",
+            "GNU LGPL",
+            "LGPLv3 license",
+        ],
+    ),
     "MIT": (["MIT"], ["MIT License", "MIT Licence", "Expat License"]),
-    "MPL": (["MPL-2.0"], ["Mozilla Public License, v. 2.0", "MPL 2.0"]),
+    "MPL": (["MPL-2.0"], ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 1.1", "MPL 2.0"]),
     "public-domain": (["CC0-1.0", "Unlicense"], ["CC0 1.0 Universal", "CC0 Public Domain Dedication"]),
 }
 
@@ -70,7 +80,7 @@ _SENTENCES = {
         " documentation files, to deal in the Software without restriction",
     ],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
-    "proprietary": [
+    PROPRIETARY: [
         "All rights reserved.",
         "Alle Rechte vorbehalten.",
         "Todos los derechos reservados.",

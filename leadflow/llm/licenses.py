@@ -27,9 +27,13 @@ from leadflow.functions.evaluation import once
 from leadflow.llm import license_templates
 from leadflow.llm.documents import KEY, keyed_texts, texts
 from leadflow.llm.fitting import fit_temperature, fit_threshold, minimize, softmax
-from leadflow.llm.license_templates import UNKNOWN
+from leadflow.llm.license_templates import PROPRIETARY, UNKNOWN
 from leadflow.session import materialize
 
+# A paragraph ends at a line that ends a sentence, or at lines without a word, such as a bare comment mark.
+# Any other line break only wraps the text, as it does in nearly all licence files and source headers.
+PARAGRAPH_BREAK = r"""\n(?:(?:[^\p{L}\p{N}\n]*+\n)++|(?<=[.!?]["')]?\r?\n))"""
+
 _WORD = "[a-z0-9]+"
 _VARIANTS_PER_FAMILY = 200
 _BACKGROUND_CHARS = 1000
@@ -93,7 +97,7 @@ def fit(
 
 
 def classify_paragraphs(
-    docs: DataFrame, model: LicenseModel, min_similarity: float = 0.6, separator: str = "\n"
+    docs: DataFrame, model: LicenseModel, min_similarity: float = 0.6, separator: str = PARAGRAPH_BREAK
 ) -> DataFrame:
     """``(doc_id, version, paragraph, family, probability, similarity, confirmed)`` where a family is predicted.
 
@@ -131,13 +135,16 @@ def classify_paragraphs(
 def scan(docs: DataFrame, model: LicenseModel, **options) -> DataFrame:
     """``(doc_id, family, probability, similarity, paragraph, families, n_unconfirmed)`` for every id.
 
-    ``family`` is that of the document's best confirmed paragraph: the most similar, then the likeliest,
-    then the first. Without one, as for a null or empty text, it is ``unknown`` and the next three columns
-    are null. ``families`` lists all confirmed ones. Rows with the same id are pooled into one result.
+    ``family`` is that of the first confirmed paragraph, since a text states its own licence before those
+    that it cites or bundles. ``proprietary`` yields to any other: open licences often begin with "All rights
+    reserved". Without a confirmed paragraph, as for a null or empty text, it is ``unknown`` and the next three
+    columns are null. ``families`` lists all confirmed ones. Rows with the same id are pooled into one result,
+    and of their equally early paragraphs the most similar counts.
     ``options`` are those of ``classify_paragraphs``.
     """
     found = classify_paragraphs(docs, model, **options).unionByName(docs.select("doc_id"), allowMissingColumns=True)
-    rank = F.struct("similarity", "probability", (-F.col("paragraph")).alias("earliness"), "paragraph", "family")
+    grants, earliness = (F.col("family") != PROPRIETARY).alias("grants"), (-F.col("paragraph")).alias("earliness")
+    rank = F.struct(grants, earliness, "similarity", "probability", "paragraph", "family")
     pooled = found.groupBy("doc_id").agg(
         F.max(F.when(F.col("confirmed"), rank)).alias("best"),
         F.sort_array(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("families"),

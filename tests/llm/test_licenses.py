@@ -1,11 +1,12 @@
 """Licence notices are recognised in wordings that training has not seen. The surrounding text is made up."""
 
 import random
+import textwrap
 from dataclasses import replace
 
 import pytest
 
-from leadflow.llm import licenses
+from leadflow.llm import license_templates, licenses
 from tests.llm.corpus import frame, gibberish, ordered, with_odd_rows
 
 UNSEEN = {
@@ -24,9 +25,9 @@ UNSEEN = {
 }
 
 
-def prose(chance: random.Random, lines: int) -> str:
+def prose(chance: random.Random, lines: int, end: str = ".") -> str:
     everyday = "the of and is this in mit by a to".split()
-    return "\n".join(" ".join(chance.sample(gibberish(chance, 20) + everyday, 20)) for _ in range(lines))
+    return "\n".join(" ".join(chance.sample(gibberish(chance, 20) + everyday, 20)) + end for _ in range(lines))
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,29 @@ def test_unseen_wordings_get_their_family_and_other_texts_none(docs, model):
     assert others == [("unknown", None, None, None, [], 0)] * len(others)
 
 
+def families(spark, model: licenses.LicenseModel, texts) -> list[str]:
+    return [row.family for row in sorted(licenses.scan(frame(spark, enumerate(texts)), model).collect())]
+
+
+def test_a_notice_is_found_between_lines_that_end_no_sentence(spark, model):
+    chance = random.Random(2)
+    texts = ["\n".join([prose(chance, 2, end=""), notice, prose(chance, 1, end="")]) for notice in UNSEEN]
+    assert families(spark, model, texts) == list(UNSEEN.values())
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n * "], ids=["plain", "comment"])
+def test_wrapping_a_notice_keeps_its_family(spark, model, line_break):
+    longest = {family: max(notices, key=len) for family, notices in license_templates.templates().items()}
+    wrapped = [line_break.join(textwrap.wrap(notice, 30)) for notice in longest.values()]
+    assert families(spark, model, wrapped) == list(longest)
+
+
+def test_the_first_grant_outranks_reserved_rights_and_bundled_licences(spark, model):
+    lines = ["# Copyright Made-Up Ltd", "# All rights reserved", "#", "# BSD License", "", "Bundles the GNU GPL."]
+    found = licenses.scan(frame(spark, [(1, "\n".join(lines) + "\n" * 200_000)]), model).first()
+    assert (found.family, found.paragraph, found.families) == ("BSD", 1, ["BSD", "GPL", "proprietary"])
+
+
 def test_skipping_paragraphs_without_cues_changes_nothing(docs, model):
     def predictions(used: licenses.LicenseModel) -> list[tuple]:
         return ordered(licenses.classify_paragraphs(docs, used).drop("probability").collect())
