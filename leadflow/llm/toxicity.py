@@ -65,12 +65,14 @@ class Training:
 
     The fit uses a sample of at most ``max_rows`` labelled documents, balanced by grade and weighted
     back, and the ``max_features`` features that are most clearly tied to toxicity. ``sparsity`` is the
-    L1 penalty.
+    L1 penalty and ``shrinkage`` the L2 penalty. The latter spreads weight over all insults of a text,
+    where L1 alone would learn just enough of them to explain the sample.
     """
 
     max_rows: int = 30_000
     max_features: int = 2048
-    sparsity: float = 0.5
+    sparsity: float = 0.1
+    shrinkage: float = 0.1
 
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -148,7 +150,7 @@ def _fit_sample(sample: DataFrame, features: np.ndarray, training: Training) ->
         np.searchsorted(grades, table["grade"].to_numpy()),
         table["n"].to_numpy() / unit,
         (len(features), len(grades) - 1),
-        training.sparsity,
+        training,
     )
     return ToxicityModel(features[weights > 0], weights[weights > 0], thresholds, grades)
 
@@ -231,7 +233,7 @@ def _fit_cumulative_link(
     levels: np.ndarray,
     counts: np.ndarray,
     shape: tuple[int, int],
-    sparsity: float,
+    training: Training,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds, as many as ``shape`` says, of the highest penalised likelihood."""
     n_weights, n_thresholds = shape
@@ -243,7 +245,8 @@ def _fit_cumulative_link(
         lower, upper = cuts[levels], cuts[levels + 1]
         # The likelihood factors into sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper)).
         too_low, too_high, narrow = sigmoid(lower - scores), sigmoid(scores - upper), 1 / np.expm1(upper - lower)
-        by_weight = np.bincount(columns, (counts * (too_high - too_low))[rows], n_weights) + sparsity
+        penalty = training.sparsity + training.shrinkage * point[:n_weights]
+        by_weight = np.bincount(columns, (counts * (too_high - too_low))[rows], n_weights) + penalty
         by_lower = np.bincount(levels, counts * (too_low + narrow), n_thresholds + 1)
         by_upper = np.bincount(levels, counts * (too_high + narrow), n_thresholds + 1)
         return np.concatenate([by_weight, by_lower[1:] - by_upper[:-1]])
