@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions import json_text
-from leadflow.functions.evaluation import once
+from leadflow.functions.evaluation import all_once, once
 from leadflow.functions.json_tree import object_to_xml
 from leadflow.functions.xml_text import typed_xml
 from leadflow.operators.lookups import key_filter
@@ -32,6 +32,14 @@ def has_id() -> Column:
     return F.expr("lead.Id IS NOT NULL AS has_id")
 
 
+def bodies(submissions: DataFrame) -> DataFrame:
+    """``(seq, body)`` of each submission of the log, once.
+
+    Later expressions are kept out of the aggregate, which would emit a copy of the body for each mention of it.
+    """
+    return all_once(submissions.select("seq", "body").distinct())
+
+
 def with_body(chosen: DataFrame, submissions: DataFrame) -> DataFrame:
     """Add the ``body`` from the log to stored rows that were chosen, by ``seq``, without carrying it along.
 

@@ -83,6 +83,10 @@ class Recording:
         """The leases that these requests open."""
         return derive_leases(self.valid_requests())
 
+    def bodies(self) -> DataFrame:
+        """One row per submission, with its body."""
+        return leads.bodies(self.lead_submissions.read())
+
     def verdicts(self, *carry: str) -> DataFrame:
         """One row per submission, authenticated, with the columns to ``carry``."""
         return authenticate(self.lead_submissions.read(), self.leases(), SAMPLE_AUTH, carry)

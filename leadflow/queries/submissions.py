@@ -56,14 +56,12 @@ def auth_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_lead_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted body as compact JSON in its own member order, or flagged as unreadable."""
-    submissions = Recording(spark, data_dir).lead_submissions.read().select("seq", "body").distinct()
-    return leads.with_lead_json(submissions).select("seq", "body_valid", "lead_json")
+    return leads.with_lead_json(Recording(spark, data_dir).bodies()).select("seq", "body_valid", "lead_json")
 
 
 def leads_to_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted lead, whatever its members, as the XML document that the downstream API takes."""
-    submissions = Recording(spark, data_dir).lead_submissions.read().select("seq", "body").distinct()
-    return leads.with_lead_xml(submissions).select("seq", "converted", "lead_xml")
+    return leads.with_lead_xml(Recording(spark, data_dir).bodies()).select("seq", "converted", "lead_xml")
 
 
 def deliver_leads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,13 @@ def test_a_hot_key_is_spread_over_all_partitions(spark, unmerged_shuffles):
     assert largest_partition_share(with_group_values(rows, ["key"], F.count("*"), spread_by="id")) < 0.1
 
 
+@pytest.mark.parametrize("query", [submissions.normalize_lead_json, submissions.leads_to_xml])
+def test_a_body_leaves_its_aggregate_once(spark, odd_dir, query, capsys):
+    query(spark, odd_dir).explain()
+    outputs = re.findall(r"HashAggregate.*output=\[(.*)\]", capsys.readouterr().out)
+    assert {output.count("body#") for output in outputs} == {1}
+
+
 def test_a_clients_burst_within_one_day_is_split_in_the_lease_join(spark, unmerged_shuffles, configure):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
