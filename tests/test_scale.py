@@ -36,7 +36,7 @@ def test_a_hot_key_is_spread_over_all_partitions(spark, unmerged_shuffles):
 
 @pytest.mark.parametrize("query", [submissions.normalize_lead_json, submissions.leads_to_xml])
 def test_a_body_leaves_its_aggregate_once(spark, odd_dir, query, capsys):
-    query(spark, odd_dir).explain()
+    query(spark, odd_dir).explain("extended")
     outputs = re.findall(r"HashAggregate.*output=\[(.*)\]", capsys.readouterr().out)
     assert {output.count("body#") for output in outputs} == {1}
 
