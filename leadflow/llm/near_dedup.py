@@ -85,7 +85,7 @@ def drop_near_copies(docs: DataFrame, settings: NearDedup = NearDedup()) -> Data
 
 @dataclass
 class _Bands:
-    """Computes the band hashes of vectors. The sampler's tables are built by each task, not sent to it."""
+    """Computes the band hashes of vectors. The sampler is built by each task, not sent to it."""
 
     settings: NearDedup
     sampler: Sampler | None = None

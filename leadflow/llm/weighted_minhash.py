@@ -9,32 +9,35 @@ import numpy as np
 
 from leadflow.llm.words import scramble
 
-_TABLE_BITS = 12
-_ELEMENTS_AT_ONCE = 512
+_ELEMENTS_AT_ONCE = 128
+
+# Just under 2 ** -31, so that no 31-bit number is rounded up to 1.
+_TO_UNIT = np.nextafter(np.float32(2**-31), np.float32(0))
 
 
 class Sampler:
     """Draws ``size`` independent samples from weighted sets.
 
-    Each element needs three random variables per sample, the same in every set. They are looked up in
-    three tables, by three separate parts of the element's hash, instead of being generated anew.
+    Each element needs three random variables per sample, the same in every set. They are made from
+    hashes of the element and the sample's number. A table of them would not do, because the minimum over
+    a large set is decided by their rarest values.
     """
 
     def __init__(self, size: int, seed: int) -> None:
-        random, shape = np.random.default_rng(seed), (1 << _TABLE_BITS, size)
-        self._r = random.standard_gamma(2, shape, np.float32)
-        self._log_c = np.log(random.standard_gamma(2, shape, np.float32))
-        self._beta = random.random(shape, np.float32)
+        random = np.random.default_rng(seed)
+        self._key_salts = random.integers(1 << 64, size=(5, 1), dtype=np.uint64)
+        self._sample_salts = random.integers(1 << 32, size=(5, 1, size), dtype=np.uint32)
+        self._scratch = np.empty((2, 5, _ELEMENTS_AT_ONCE, size), np.uint32)
         self._columns = np.arange(size)
 
     def sample(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A hash of each sample ``(element, t)`` of distinct int64 elements with positive weights."""
         hashes, log_weights = scramble(elements.view(np.uint64)), np.log(weights, dtype=np.float32)[:, None]
-        rows = hashes.view(np.int64) >> (_TABLE_BITS * np.arange(3)[:, None]) & ((1 << _TABLE_BITS) - 1)
+        keys = scramble(hashes + self._key_salts).astype(np.uint32)
         lowest, samples = np.full(len(self._columns), np.inf), np.zeros(len(self._columns), np.uint64)
         for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
             part = slice(start, start + _ELEMENTS_AT_ONCE)
-            r, log_c, beta = self._r[rows[0, part]], self._log_c[rows[1, part]], self._beta[rows[2, part]]
+            r, log_c, beta = self._variables(keys[:, part])
             t = np.floor(log_weights[part] / r + beta)
             log_a = log_c - r * (t - beta + 1)
             best = log_a.argmin(axis=0), self._columns
@@ -42,6 +45,22 @@ class Sampler:
             samples, lowest = np.where(log_a[best] < lowest, drawn, samples), np.minimum(lowest, log_a[best])
         return samples
 
+    def _variables(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``r``, ``ln c`` and ``beta`` by element and sample. ``-ln`` of two uniform numbers' product is Gamma(2)."""
+        r_1, r_2, c_1, c_2, beta = self._uniform(keys)
+        return -np.log(r_1 * r_2), np.log(-np.log(c_1 * c_2)), beta
+
+    def _uniform(self, keys: np.ndarray) -> np.ndarray:
+        """A number in (0, 1) per key and sample, mixed as in MurmurHash3. The next call overwrites them."""
+        bits, spare = self._scratch[:, :, : keys.shape[1]]
+        np.add(keys[:, :, None], self._sample_salts, out=bits)
+        for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+            bits ^= np.right_shift(bits, np.uint32(shift), out=spare)
+            bits *= np.uint32(factor)
+        bits >>= np.uint32(1)
+        bits |= np.uint32(1)
+        return np.multiply(bits.view(np.int32), _TO_UNIT, out=spare.view(np.float32), dtype=np.float32)
+
 
 def band_hashes(samples: np.ndarray, bands: int) -> np.ndarray:
     """One number per band of consecutive samples. Equal samples in different bands give different numbers."""

@@ -1,5 +1,6 @@
 """Classes of near copies equal those of comparing all pairs. All texts are made up."""
 
+import hashlib
 import math
 import random
 import re
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from leadflow.llm import near_dedup
+from leadflow.llm.batches import packed
 from leadflow.llm.weighted_minhash import Sampler
 from leadflow.llm.words import split_words
 from tests.llm.corpus import frame, gibberish, ordered, with_odd_rows
@@ -86,6 +88,22 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     assert agreement == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.04)
 
 
+def test_bands_of_very_long_texts_agree_as_often_as_their_similarity_says():
+    # Two texts of 500,000 shingles of weight 1, each with edits of its own. A band is one sample here.
+    total, shared = 500_000, 444_445
+    offsets = np.arange(3) * shared
+    vectors = {
+        "digest": [hashlib.sha256(text).digest() for text in (b"first", b"second")],
+        "total": [float(total)] * 2,
+        "shared": [float(shared)] * 2,
+        "shingles": packed(np.tile(np.arange(shared), 2), offsets),
+        "weights": packed(np.ones(2 * shared, np.float32), offsets),
+    }
+    bands = near_dedup._Bands(near_dedup.NearDedup(bands=400, samples_per_band=1))
+    first, second = np.array(bands(pa.table(vectors)).to_pylist())
+    assert np.mean(first == second) == pytest.approx(shared / (2 * total - shared), abs=0.06)
+
+
 def test_words_are_split_like_a_pattern_would():
     chance = random.Random(2)
     alphabet = "aB9 _\n\xe9\xc9\xab\xa0\u2014\u3002\u4f60\U0001f600"
