@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.clock import DAY, shifted
 from leadflow.functions.text import mask_digits
 from leadflow.operators.components import connected_components
-from leadflow.operators.skew import with_group_values
+from leadflow.operators.skew import salted_lookup, with_group_values
 from leadflow.session import materialize
 
 # With 12 bands of 2 hashes, two patterns that share half their words meet in 97% of all cases.
@@ -43,12 +45,13 @@ def failure_messages(delivery_outcomes: DataFrame, retry_outcomes: DataFrame) ->
     return deliveries.union(retries)
 
 
-def learn_families(messages: DataFrame, similarity: float = 0.5) -> DataFrame:
+def learn_families(messages: DataFrame, similarity: float = 0.5, tile_patterns: int = 1024) -> DataFrame:
     """One row per message ``pattern``, with its counts, its times and its ``family_id``.
 
     Patterns that MinHash brings together are linked if they have at least the share ``similarity``
     of their words in common. Every message gets a family, if need be one of its own. An empty message
-    has only its status code to go by, so its pattern is that code in brackets.
+    has only its status code to go by, so its pattern is that code in brackets. A task compares about
+    ``tile_patterns`` patterns with as many others at once; that number does not change the families.
     """
     code_alone = F.concat(F.lit("["), F.col("status_code"), F.lit("]"))
     pattern = F.coalesce(F.when(F.col("message") == "", code_alone), mask_digits(F.col("message")))
@@ -64,7 +67,7 @@ def learn_families(messages: DataFrame, similarity: float = 0.5) -> DataFrame:
         )
         .withColumn("id", F.md5("pattern"))
     )
-    families = connected_components(_similar_patterns(patterns, similarity)).toDF("id", "family_id")
+    families = _families(materialize(_buckets(patterns)), similarity, tile_patterns)
     return patterns.join(families, "id", "left").withColumn("family_id", F.coalesce("family_id", "id")).drop("id")
 
 
@@ -91,15 +94,68 @@ def describe_families(patterns: DataFrame, new_within: timedelta = 7 * DAY) -> D
     )
 
 
-def _similar_patterns(patterns: DataFrame, similarity: float) -> DataFrame:
-    """Links found by MinHash. A bucket's patterns are compared with its first only, never pairwise."""
+def _families(buckets: DataFrame, similarity: float, tile_patterns: int) -> DataFrame:
+    """``(id, family_id)`` for the patterns that are similar to another in one of their buckets.
+
+    A comparison with each bucket's first pattern settles most of them. Only buckets that still hold
+    several families are then verified pair by pair.
+    """
+    settled = connected_components(_links_to_firsts(buckets, similarity)).toDF("id", "family_id")
+    placed = buckets.join(settled, "id", "left").withColumn("family_id", F.coalesce("family_id", "id"))
+    tiles = _open_tiles(placed, tile_patterns).groupBy("bucket", "left", "right")
+    remaining = tiles.applyInArrow(lambda tile: _verify_tile(tile, similarity), "id string, other string")
+    return connected_components(settled.union(remaining)).toDF("id", "family_id")
+
+
+def _buckets(patterns: DataFrame) -> DataFrame:
+    """``(id, words, bucket)`` for each MinHash band of each pattern that has words."""
     least_hash = "array_min(transform(words, word -> xxhash64(word, band, {})))"
-    buckets = (
+    return (
         patterns.selectExpr("id", r"array_distinct(regexp_extract_all(pattern, r'\p{L}+', 0)) AS words")
         .selectExpr("id", "transform(words, word -> xxhash64(word)) AS words")
         .selectExpr("*", f"explode(IF(size(words) > 0, sequence(1, {_BANDS}), NULL)) AS band")
         .selectExpr("id", "words", f"xxhash64({least_hash.format(1)}, {least_hash.format(2)}) AS bucket")
     )
+
+
+def _links_to_firsts(buckets: DataFrame, similarity: float) -> DataFrame:
     compared = with_group_values(buckets, ["bucket"], F.expr("min(struct(id, words)) first"), spread_by="id")
     common = F.expr("size(array_intersect(words, first.words)) / size(array_union(words, first.words))")
     return compared.where(common >= similarity).select("id", F.col("first.id").alias("other")).distinct()
+
+
+def _open_tiles(placed: DataFrame, block_size: int) -> DataFrame:
+    """The patterns of buckets with several families, once for each tile ``(left, right)`` of their ``block``.
+
+    The blocks of a bucket's largest family come last and do not meet each other. All other blocks do.
+    """
+    sizes = placed.groupBy("bucket", "family_id").agg(F.count("*").alias("size"))
+    counts = sizes.groupBy("bucket").agg(
+        F.expr("max(struct(size, family_id)).family_id AS largest"),
+        F.expr(f"ceil((sum(size) - max(size)) / {block_size:d}) AS left_blocks"),
+        F.expr(f"ceil(max(size) / {block_size:d}) AS right_blocks"),
+    )
+    sized = salted_lookup(placed, counts.where("left_blocks > 0"), ["bucket"], spread_by="id", how="inner")
+    block = "IF(family_id = largest, left_blocks + pmod(hash(id), right_blocks), pmod(hash(id), left_blocks))"
+    last_met = "left_blocks + IF(family_id = largest, 0, right_blocks) - 1"
+    dealt = sized.selectExpr(
+        "bucket", "id", "family_id", "words", f"{block} AS block", f"explode(sequence(0, {last_met})) AS meets"
+    )
+    return dealt.withColumns({"left": F.least("block", "meets"), "right": F.greatest("block", "meets")})
+
+
+def _verify_tile(tile: pa.Table, similarity: float) -> pa.Table:
+    """A spanning forest of the links between the left and the right block: fewer rows than the tile has."""
+    ids, words = tile["id"].to_pylist(), [set(each) for each in tile["words"].to_pylist()]
+    family = tile["family_id"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    block = tile["block"].to_numpy()
+
+    links, is_waiting = [], block == tile["right"][0].as_py()
+    for one in np.flatnonzero(block == tile["left"][0].as_py()).tolist():
+        is_waiting[one] = False
+        for other in np.flatnonzero(is_waiting & (family != family[one])).tolist():
+            common = len(words[one] & words[other])
+            if common / (len(words[one]) + len(words[other]) - common) >= similarity and family[other] != family[one]:
+                family[family == family[other]] = family[one]
+                links.append({"id": ids[one], "other": ids[other]})
+    return pa.Table.from_pylist(links, pa.schema({"id": pa.string(), "other": pa.string()}))

@@ -1,6 +1,8 @@
 """The models are accurate on held-out data, and learn nothing from it."""
 
 from collections import Counter
+from hashlib import md5
+from itertools import combinations, count
 from statistics import fmean
 
 import pytest
@@ -169,3 +171,21 @@ def test_variants_of_a_message_share_a_family_and_a_new_kind_stands_out(spark):
         ("certif", 3, "", True),
         ("lock w", 20, "200,503", False),
     ]
+
+
+@pytest.mark.parametrize("portions", [{}, {"tile_patterns": 2}], ids=["usual", "tiny"])
+def test_similar_patterns_are_linked_behind_unlike_ones_in_all_their_buckets(spark, portions):
+    # Made-up failure messages. One or two words decide a bucket, and each such choice is a message with a smaller id.
+    words = "lock wait on shard of table took long".split()
+    similar = [" ".join([*words, last]) for last in ("today", "again", "twice")]
+    lowest = min(md5(message.encode()).digest() for message in similar)
+    unlike = []
+    for size in (1, 2):
+        for chosen in combinations(words, size):
+            spellings = (" ".join(chosen) + "!" * marks for marks in count())
+            unlike.append(next(each for each in spellings if md5(each.encode()).digest() < lowest))
+    rows = [(message, 503, NOW - 30 * DAY, False) for message in [*unlike, similar[0]]]
+    rows += [(message, 503, NOW, True) for message in similar[1:]]
+    messages = spark.createDataFrame(rows, "message string, status_code int, failed_at timestamp, is_retry boolean")
+    families = failure_families.describe_families(failure_families.learn_families(messages, **portions)).collect()
+    assert sorted((row.patterns, row.is_new) for row in families) == [(3, False), (36, False)]
