@@ -5,12 +5,12 @@ Column expressions cannot recurse, so these run in Python workers on Arrow batch
 
 import json
 import re
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -27,7 +27,8 @@ _NAME_REST = _NAME_START + "\\-.0-9\xb7\u0300-\u036f\u203f\u2040"
 _FORBIDDEN_IN_NAME = re.compile(f"^[^{_NAME_START}]|[^{_NAME_REST}]")
 
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean"}
-_PATH_STEPS = 64
+_PATH_STEP = re.compile(r"[.\[][^.\[]*")
+_BATCH_BYTES = 1 << 20
 
 
 def object_to_xml(text: Column, root: str) -> Column:
@@ -42,21 +43,18 @@ def object_to_xml(text: Column, root: str) -> Column:
 def shape(text: Column) -> Column:
     """The structure of a strict JSON value, as text that like documents share; else null.
 
-    Paths spell out 64 steps. Deeper values all count under their ancestor's path followed by ``..``.
+    It holds only the last step of each path, so its size is at most linear in that of the document.
     """
     return _map_documents(text, _describe_shape)
 
 
-def shape_entries(shape_text: Column) -> Column:
-    """What a ``shape`` lists, as ``array<struct<json_path, json_type, occurrences>>``."""
-    return F.transform(
-        F.from_json(shape_text, "array<array<string>>"),
-        lambda entry: F.struct(
-            entry[0].alias("json_path"),
-            entry[1].alias("json_type"),
-            entry[2].cast("bigint").alias("occurrences"),
-        ),
-    )
+def shape_entries(shapes: DataFrame) -> DataFrame:
+    """Each row once per entry of its column ``shape``, with ``json_path, json_type, occurrences`` in its place.
+
+    Paths are spelled out at any depth, so together they grow with the square of a document's depth.
+    """
+    schema = shapes.drop("shape").selectExpr("*", "'' AS json_path", "'' AS json_type", "0L AS occurrences").schema
+    return shapes.mapInArrow(_list_entries, schema)
 
 
 def xml_name(name: str) -> str:
@@ -136,16 +134,63 @@ def _xml_text(scalar: str | bool | None) -> str:
 
 
 def _describe_shape(document: Any) -> str:
-    found = [("$", 0, document)]
-    for path, depth, value in found:
-        if type(value) is not dict and type(value) is not list:
-            continue
-        if depth >= _PATH_STEPS:
-            below = f"{path}.." if depth == _PATH_STEPS else path
-            found += [(below, depth + 1, item) for item in (value.values() if type(value) is dict else value)]
-        elif type(value) is dict:
-            found += [(f"{path}.{name}", depth + 1, member) for name, member in value.items()]
-        else:
-            found += [(f"{path}[]", depth + 1, item) for item in value]
-    counts = Counter([(path, _TYPE_NAMES.get(type(value), "null")) for path, _, value in found])
-    return json.dumps([(*entry, count) for entry, count in counts.items()])
+    """The paths in preorder, as runs of equal ``(steps to go back, next step, occurrences by type)``."""
+    moves, pending, reached = [], [(0, "$", _path_tree(document))], 0
+    while pending:
+        depth, step, (counts, children) = pending.pop()
+        moves.append((reached - depth, step, counts))
+        reached = depth + 1
+        if children:
+            pending += [(reached, *child) for child in children.items()]
+    return json.dumps([(*move, len(list(run))) for move, run in groupby(moves)])
+
+
+def _path_tree(document: Any) -> tuple[dict, dict]:
+    """``(occurrences by type, subtrees by step)``. Paths that are spelled alike share one node."""
+    root = {}, {}
+    found = [(root, document)]
+    for node, value in found:
+        counts, kind = node[0], _TYPE_NAMES.get(type(value), "null")
+        counts[kind] = counts.get(kind, 0) + 1
+        if type(value) is dict:
+            for name, member in value.items():
+                below = node
+                for step in _PATH_STEP.findall(f".{name}"):
+                    below = below[1].setdefault(step, ({}, {}))
+                found.append((below, member))
+        elif type(value) is list and value:
+            below = node[1].setdefault("[]", ({}, {}))
+            found += [(below, item) for item in value]
+    return root
+
+
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hands the entries on in batches of a bounded size, as those of one shape need not fit into memory."""
+
+    def beside(others: pa.RecordBatch, entries: list[tuple]) -> pa.RecordBatch:
+        rows, paths, kinds, counts = zip(*entries)
+        columns = [column.take(pa.array(rows)) for column in others.columns]
+        columns += [pa.array(paths, pa.string()), pa.array(kinds), pa.array(counts)]
+        return pa.record_batch(columns, [*others.column_names, "json_path", "json_type", "occurrences"])
+
+    for batch in batches:
+        others, entries, size = batch.drop_columns("shape"), [], 0
+        for row, shape_text in enumerate(batch["shape"].to_pylist()):
+            for path, kind, count in _spell_out(shape_text or "[]"):
+                entries.append((row, path, kind, count))
+                if (size := size + len(path)) >= _BATCH_BYTES:
+                    yield beside(others, entries)
+                    entries, size = [], 0
+        if entries:
+            yield beside(others, entries)
+
+
+def _spell_out(shape_text: str) -> Iterator[tuple[bytes, str, int]]:
+    path, ends = b"", [0]
+    for back, step, counts, repeats in json.loads(shape_text):
+        for _ in range(repeats):
+            del ends[len(ends) - back :]
+            path = path[: ends[-1]] + step.encode(errors="replace")
+            ends.append(len(path))
+            for kind, count in counts.items():
+                yield path, kind, count

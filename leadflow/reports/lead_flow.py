@@ -118,7 +118,7 @@ def schema_profile(submissions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("bodies"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )
     return (
-        shapes.select("bodies", "first", "last", F.inline(json_tree.shape_entries(F.col("shape"))))
+        json_tree.shape_entries(shapes)
         .groupBy("json_path", "json_type")
         .agg(
             F.expr("sum(occurrences * bodies) AS occurrences"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions import json_deep, json_text, json_tree
 from leadflow.queries import queue, submissions, tokens
+from leadflow.reports import lead_flow
 from tests.support import documents, made_up
 from tests.support.made_up import KEY, NOW
 from tests.support.rows import evaluate
@@ -72,6 +73,22 @@ def test_token_requests_ignore_their_other_members(spark, data_dir):
     assert answers == [(200, "a", "1.50"), (200, "a", "1.50"), (400, None, None), (200, "d", "t")]
 
 
+def test_the_schema_profile_spells_out_paths_of_any_depth(spark, data_dir):
+    profile = submissions.lead_schema_profile(spark, data_dir).where(F.col("json_path").startswith("$.Val"))
+    found = profile.select("json_path", "json_type", "occurrences", "submissions").collect()
+    expected = [("$.Val" + ".a" * depth, "object" if depth < 5000 else "number", 1, 1) for depth in range(5001)]
+    assert len(found) == len(expected)
+    assert sorted(found) == expected
+
+
+def test_paths_that_are_spelled_alike_count_their_submission_once(spark):
+    body = '{"a.b":1,"a":{"b":2},"c[]":3,"c":[4,5],"d.e":null,"":true}'
+    bodies = spark.createDataFrame([(0, NOW, body)], "seq long, received_at timestamp, body string")
+    found = lead_flow.schema_profile(bodies).select("json_path", "occurrences", "submissions").collect()
+    occurrences = {"$": 1, "$.": 1, "$.a": 1, "$.a.b": 2, "$.c": 1, "$.c[]": 3, "$.d.e": 1}
+    assert sorted(found) == [(*entry, 1) for entry in occurrences.items()]
+
+
 def test_no_depth_is_too_great(spark):
     body = '{"a":' + "[" * 100_000 + "]" * 100_000 + "}"
     rendered, shape = evaluate(
