@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.clock import utc_date
 from leadflow.operators import delivery, envelopes, leads
-from leadflow.operators.authentication import IS_ACCEPTED, authenticate
+from leadflow.operators.authentication import IS_ACCEPTED, LeaseLookup, authenticate
 from leadflow.plans import dead_letters
 from leadflow.plans.sending import in_chunks
 from leadflow.session import materialize
@@ -116,7 +116,7 @@ class SubmissionJob:
         self.courier = Courier(spark, f"{folder}/deliveries", endpoint, downstream)
         self.responses = InsertOnlyTable(spark, f"{folder}/responses", RESPONSES, ("seq",), ("received_date",))
 
-    def process(self, submissions: DataFrame, leases: DataFrame) -> None:
+    def process(self, submissions: DataFrame, leases: DataFrame | LeaseLookup) -> None:
         """Take every submission that has no response yet through all steps."""
         self._complete_stopped_run()
         unanswered = self.responses.missing(_dated(submissions))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators.ordering import numbered
+from leadflow.session import materialize
 from leadflow.sources import files
 from leadflow.sources.schemas import QUEUE_RECORDS
 
@@ -119,7 +120,9 @@ class FileQueue:
 
     def append(self, messages: DataFrame) -> None:
         ends, note = self._end_offsets(), f"{self.path}/_end_offsets"
-        keyed = messages.select("record_value", "record_ts", F.xxhash64("record_value").alias("tie_breaker"))
+        # Numbering reads its rows twice: once to find the bounds of the ranges and once to sort them.
+        stored = materialize(messages.select("record_value", "record_ts"))
+        keyed = stored.withColumn("tie_breaker", F.xxhash64("record_value"))
         in_order = numbered(keyed, ["record_ts", "tie_breaker"], "number")
         partition = F.expr(f"int((number - 1) % {self.partitions:d})")
         records = in_order.select(
@@ -131,7 +134,7 @@ class FileQueue:
             "record_ts",
             F.lit(0).alias("record_ts_type"),
         )
-        added = in_order.count()
+        added = stored.count()
         files.write_note(self.spark, note, "")
         files.appending(records).save(self.path, self.format, **self.options)
         new_ends = [end + len(range(number, added, self.partitions)) for number, end in enumerate(ends)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.functions.clock import micros
 from leadflow.operators import tokens
-from leadflow.operators.authentication import claims
+from leadflow.operators.authentication import LeaseLookup
 from leadflow.operators.leases import derive_leases
 from leadflow.operators.lookups import broadcast_if_small
 from leadflow.session import materialize
@@ -88,7 +89,7 @@ class LeaseGatedJob(StreamJob):
         self.parked = VersionedTable(spark, f"{folder}/parked", LEAD_SUBMISSIONS, key=("seq",))
 
     @abstractmethod
-    def judge(self, submissions: DataFrame, leases: DataFrame) -> None:
+    def judge(self, submissions: DataFrame, leases: LeaseLookup) -> None:
         """Handle submissions whose leases are known. After a stop, some may come a second time."""
 
     def start(self, submissions: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -115,13 +116,15 @@ class LeaseGatedJob(StreamJob):
         if earliest is None:
             return
         is_ready = self._readiness(earliest)
-        ready = submissions.where(is_ready)
-        clients = materialize(claims(ready, self.auth).select("ip").distinct())
-        self.judge(ready, self.leases.read_matching(clients).where(f"expires_at > timestamp_micros({earliest})"))
+        self.judge(submissions.where(is_ready), partial(self._leases_of, earliest=earliest))
         moves = batch.where(f"NOT ({is_ready})").distinct().unionByName(parked.where(is_ready))
         if not moves.isEmpty():
             self.parked.merge(moves, delete_if=is_ready)
 
+    def _leases_of(self, claimed: DataFrame, earliest: int) -> DataFrame:
+        clients = materialize(claimed.select("ip").distinct())
+        return self.leases.read_matching(clients).where(f"expires_at > timestamp_micros({earliest})")
+
     def _readiness(self, earliest: int) -> str:
         if self.shipping_delay is None:
             return "true"

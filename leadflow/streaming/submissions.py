@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.clock import DAY, MINUTE, micros, shifted, slot_number
 from leadflow.operators import leads
-from leadflow.operators.authentication import IS_ACCEPTED, authenticate, first_time_submissions
+from leadflow.operators.authentication import IS_ACCEPTED, LeaseLookup, authenticate, first_time_submissions
 from leadflow.operators.lookups import key_filter
 from leadflow.operators.ordering import with_predecessor
 from leadflow.plans.submissions import SubmissionJob
@@ -39,7 +39,7 @@ class SubmissionStream(LeaseGatedJob):
         super().__init__(spark, folder, job.auth, leases, shipping_delay)
         self.job = job
 
-    def judge(self, submissions: DataFrame, leases: DataFrame) -> None:
+    def judge(self, submissions: DataFrame, leases: LeaseLookup) -> None:
         self.job.process(submissions, leases)
 
 
@@ -67,7 +67,7 @@ class RejectionAlerts(LeaseGatedJob):
     def prepare(self, submissions: DataFrame) -> DataFrame:
         return submissions.where("remote_addr IS NOT NULL").withColumn("body", F.lit(None).cast("string"))
 
-    def judge(self, submissions: DataFrame, leases: DataFrame) -> None:
+    def judge(self, submissions: DataFrame, leases: LeaseLookup) -> None:
         """Count anew each window that has gained a rejection. Counts only grow, so no alert is withdrawn."""
         rejected = authenticate(submissions, leases, self.auth, ["remote_addr"]).where(f"NOT {IS_ACCEPTED}")
         with self.seen.first_sightings(self.seen.narrow(rejected)) as fresh:

@@ -1,4 +1,4 @@
-"""Stopping jobs at chosen points, and watching what they send and shuffle."""
+"""Stopping jobs at chosen points, and watching what they send, read and shuffle."""
 
 from collections import Counter
 from contextlib import contextmanager, suppress
@@ -50,8 +50,17 @@ def watch(sender) -> Counter:
 
 def rows_shuffled_by(spark, action) -> int:
     """How many rows the tasks of a local session write to shuffles while ``action`` runs."""
+    return _counted(spark, "shuffleRecordsWritten", action)
+
+
+def rows_read_by(spark, action) -> int:
+    """How many rows the tasks of a local session read from tables while ``action`` runs."""
+    return _counted(spark, "recordsRead", action)
+
+
+def _counted(spark, metric: str, action) -> int:
     executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    counter = executor.metricRegistry().counter("shuffleRecordsWritten")
+    counter = executor.metricRegistry().counter(metric)
     before = counter.getCount()
     action()
     return counter.getCount() - before

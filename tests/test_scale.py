@@ -11,8 +11,9 @@ from leadflow.operators.skew import salted_lookup, with_group_values
 from leadflow.queries import downstream, queue, retries, security, submissions
 from leadflow.queries.catalog import all_queries
 from leadflow.queries.recording import Recording
+from leadflow.sources.queues import FileQueue
 from leadflow.sources.tables import VersionedTable
-from tests.support.faults import rows_shuffled_by
+from tests.support.faults import rows_read_by, rows_shuffled_by
 
 
 def final_plan(frame, capsys) -> str:
@@ -114,6 +115,11 @@ def test_a_lookup_shuffles_neither_the_snapshot_nor_the_changes(spark, unmerged_
     assert sorted(found) == [(0, "newest"), (1, "old"), (2, "newest")]
 
 
+def test_an_append_to_the_queue_reads_its_messages_once(spark, sample_dir, tmp_path):
+    messages, topic = Recording(spark, sample_dir).dead_letters.read(), FileQueue(spark, str(tmp_path / "queue"))
+    assert rows_read_by(spark, lambda: topic.append(messages)) == messages.count() == topic.read().count()
+
+
 def test_routing_shuffles_each_log_by_seq_once_and_drops_repeats_without_a_sort(spark, sample_dir, capsys):
     plan = final_plan(submissions.intake_funnel(spark, sample_dir), capsys)
     assert len(re.findall(r"Exchange hashpartitioning\(seq#\d+L, \d+\)", plan)) == 2

@@ -5,9 +5,10 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow.functions.clock import HOUR
-from leadflow.operators import envelopes
+from leadflow.operators import authentication, envelopes
 from leadflow.queries.recording import SAMPLE_AUTH, Recording
 from leadflow.sources import schemas
 from leadflow.sources.logs import Log
@@ -89,6 +90,38 @@ def test_submissions_are_sent_and_queued_once(spark, data, feed, expected, write
     assert sorted(sent.elements()) == sorted((row["seq"],) for row in expected.deliver_leads)
 
 
+def test_a_streamed_submission_is_decrypted_once(spark, data, monkeypatch):
+    decrypted, with_client_ip = spark.sparkContext.accumulator(0), authentication.with_client_ip
+    count_row = F.udf(lambda: decrypted.add(1) or True, "boolean").asNondeterministic()
+
+    def counting(rows, key):
+        return with_client_ip(rows.where(count_row()), key)
+
+    monkeypatch.setattr(authentication, "with_client_ip", counting)
+    job = data.submission_job()
+    stream = SubmissionStream(spark, data.output("stream"), job, data.stored_leases(), shipping_delay=None)
+    stream.start(data.lead_submissions.read_stream()).awaitTermination()
+    assert decrypted.value == data.lead_submissions.read().count()
+
+
+def test_bare_and_repeated_submissions_are_answered_once(spark, data, feed):
+    job, submissions = data.submission_job(), feed("lead_submissions")
+    stream = SubmissionStream(spark, data.output("stream"), job, data.stored_leases(), shipping_delay=None)
+    bare = {"seq": -1, "received_at": NOW}
+    no_values = {"seq": -2, "received_at": NOW, "headers": [None, {"name": "AuthorizationId", "value": None}]}
+    retry = {"seq": -3, "received_at": NOW, "query_string": "retryJob=true"}
+    for batch in ([], [bare, bare, no_values, retry, retry, {"seq": -4}], [bare, retry]):
+        stream.start(submissions.ship(batch)).awaitTermination()
+
+    assert sorted(job.responses.read().select("seq", "verdict", "http_status").collect()) == [
+        (-4, "missing_headers", 417),
+        (-3, "bypass", 525),
+        (-2, "missing_headers", 417),
+        (-1, "missing_headers", 417),
+    ]
+    assert job.queue.read().isEmpty()
+
+
 def test_a_submission_waits_until_its_token_request_can_have_arrived(spark, data, feed):
     def token_request(seq: int, ip: str, after: timedelta) -> dict:
         return {"seq": seq, "received_at": NOW + after, "body": f'{{"ip":"{ip}","timestamp":"t"}}'}
