stream_rejection_alerts: read each input row once

Symptom: The stream read every new lease file although it only watches for them, and cached each batch to scan it again.
Evidence: On 0.07 GB, the batch's scan read 779,568 rows for a log of 646,756, because a stream applies where("false") row by row. Each scan of the cache read 216 MB, one of them only to find the earliest arrival.
Fix: Lease files are dropped by their metadata before they are opened. When no submission is parked or has to wait, the batch goes to authentication uncached and the earliest arrival comes from the stored claims.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 823 -> 592 s, shuffle 1.42 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 0.51 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 194 -> 194 MB; at 6 GB of input CPU 2451 -> 1548 s, shuffle 9.30 -> 9.46 GB, spill 0.00 -> 0.00 GB, read 36.16 -> 3.07 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 634 -> 553 s, shuffle 1.42 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 0.51 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 194 -> 194 MB.

@@ -74,6 +74,9 @@ class LeaseGatedJob(StreamJob):
     The job watches the lease table too, so parked submissions move on even if no new one arrives.
     """
 
+    # Whether ``judge`` reads its submissions only once.
+    judges_in_one_pass = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -98,11 +101,16 @@ class LeaseGatedJob(StreamJob):
         if self.parked.latest():
             # The leases may have moved on although no new submission is there to start a batch.
             self.handle(self.parked.read().limit(0), label="")
-        # New lease files start a batch, but add no rows to it and are not opened.
+        # New lease files start a batch, but add no rows to it. A filter on their metadata keeps them unopened;
+        # in a stream, a constant one would be applied row by row.
         lease_writes = self.leases.spark.readStream.schema(submissions.schema).parquet(f"{self.leases.path}/[0-9]*")
-        return super().start(submissions.union(lease_writes.where("false")), every=every)
+        return super().start(submissions.union(lease_writes.where("_metadata.file_size < 0")), every=every)
 
     def handle(self, batch: DataFrame, label: str) -> None:
+        if self.judges_in_one_pass and self.shipping_delay is None and not self.parked.latest():
+            # Nothing is parked or has to wait, so the batch is read once and needs no cache.
+            self.judge(batch, lambda claimed: self._leases_of(claimed, _earliest_arrival(claimed)))
+            return
         # The batch is read several times, each time for other columns.
         batch.persist()
         try:
@@ -112,7 +120,7 @@ class LeaseGatedJob(StreamJob):
 
     def _admit(self, batch: DataFrame, parked: DataFrame) -> None:
         submissions = batch.unionByName(parked)
-        earliest = submissions.agg(F.min(F.unix_micros("received_at"))).first()[0]
+        earliest = _earliest_arrival(submissions)
         if earliest is None:
             return
         is_ready = self._readiness(earliest)
@@ -121,9 +129,9 @@ class LeaseGatedJob(StreamJob):
         if not moves.isEmpty():
             self.parked.merge(moves, delete_if=is_ready)
 
-    def _leases_of(self, claimed: DataFrame, earliest: int) -> DataFrame:
+    def _leases_of(self, claimed: DataFrame, earliest: int | None) -> DataFrame:
         clients = materialize(claimed.select("ip").distinct())
-        return self.leases.read_matching(clients).where(f"expires_at > timestamp_micros({earliest})")
+        return self.leases.read_matching(clients).where(F.col("expires_at") > F.timestamp_micros(F.lit(earliest)))
 
     def _readiness(self, earliest: int) -> str:
         if self.shipping_delay is None:
@@ -134,3 +142,7 @@ class LeaseGatedJob(StreamJob):
         if newest is None:
             return "false"
         return f"received_at < timestamp_micros({newest - micros(self.shipping_delay)})"
+
+
+def _earliest_arrival(rows: DataFrame) -> int | None:
+    return rows.agg(F.min(F.unix_micros("received_at"))).first()[0]

@@ -46,6 +46,8 @@ class SubmissionStream(LeaseGatedJob):
 class RejectionAlerts(LeaseGatedJob):
     """Keeps the table ``alerts``: each sliding window in which one address was refused too often."""
 
+    judges_in_one_pass = True
+
     def __init__(
         self,
         spark: SparkSession,

@@ -18,7 +18,7 @@ from leadflow.streaming.leases import LeaseStream
 from leadflow.streaming.submissions import RejectionAlerts, RepeatedLeads, SubmissionStream
 from tests.support import documents
 from tests.support.by_hand import by_hand
-from tests.support.faults import rows_shuffled_by, stopping_after, watch
+from tests.support.faults import rows_read_by, rows_shuffled_by, stopping_after, watch
 from tests.support.made_up import KEY, NOW, write_table
 from tests.support.rows import assert_same_rows
 
@@ -162,6 +162,27 @@ def test_alerts_count_late_and_parked_rejections_once(spark, data, feed, expecte
     assert_same_rows(job.alerts.read(), expected.stream_rejection_alerts)
 
 
+def test_alerts_read_log_and_leases_once_without_a_cache(spark, data, monkeypatch):
+    log, leases = data.lead_submissions, data.stored_leases()
+    job = RejectionAlerts(spark, data.output("stream"), SAMPLE_AUTH, leases, shipping_delay=None)
+    cached = []
+    monkeypatch.setattr(type(log.read()), "persist", lambda rows: cached.append(rows))
+    read = rows_read_by(spark, lambda: job.start(log.read_stream()).awaitTermination())
+    assert 0 < read <= log.read().count() + leases.read().count()
+    assert not cached
+
+
+def test_alerts_pass_over_empty_batches_repeats_and_rows_without_address_or_time(spark, data, feed):
+    job = RejectionAlerts(spark, data.output("stream"), SAMPLE_AUTH, data.stored_leases(), shipping_delay=None)
+    submissions = feed("lead_submissions")
+    burst = [{"seq": seq, "received_at": NOW, "remote_addr": ""} for seq in range(5)]
+    no_address = [{"seq": seq, "received_at": NOW} for seq in range(5, 10)]
+    no_time = [{"seq": seq, "remote_addr": ""} for seq in range(10, 15)]
+    for batch in ([], no_time, burst[:3] * 2 + no_address, burst, no_time):
+        job.start(submissions.ship(batch)).awaitTermination()
+    assert job.alerts.read().select("remote_addr", "rejections", "claimed_ips").collect() == [("", 5, 0)] * 2
+
+
 def test_late_submissions_relink_the_repeats(spark, data, feed, expected):
     job = RepeatedLeads(spark, data.output("stream"))
     run_interrupted(job, feed("lead_submissions"))
