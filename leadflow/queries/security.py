@@ -33,7 +33,9 @@ def token_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replayed_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encrypted id headers that arrived from more than one address, a sign of copied credentials."""
-    return security.replayed_client_ids(Recording(spark, data_dir).verdicts("auth_id", "remote_addr"))
+    data = Recording(spark, data_dir)
+    verdicts = data.verdicts("auth_id", "remote_addr")
+    return security.replayed_client_ids(security.possible_replays(verdicts, data.lead_submissions.read()))
 
 
 def client_id_rekey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.http_fields import query_flag
 from leadflow.operators import leads
+from leadflow.operators.authentication import with_credentials
 from leadflow.operators.components import connected_components
 from leadflow.operators.skew import salted_lookup, with_group_values
-from leadflow.session import materialize
+from leadflow.session import materialize, new_work_folder
 from leadflow.settings import RETRY_FLAG
 
 
@@ -65,6 +66,22 @@ def token_misuse(verdicts: DataFrame, leases: DataFrame) -> DataFrame:
     )
 
 
+def possible_replays(verdicts: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Drop the verdicts whose ``auth_id`` came from one address at most in the log of ``submissions``.
+
+    Ids are long and nearly all different, so only their hashes are shuffled. Ids that share a hash can let
+    too many verdicts through, but never too few.
+    """
+    id_hash = F.xxhash64("auth_id")
+    per_id = with_credentials(submissions).groupBy(id_hash.alias("id_hash"))
+    shared = per_id.agg(F.expr("min(remote_addr) != max(remote_addr) AS is_shared")).where("is_shared")
+    # Unlike a checkpoint, Parquet tells Spark the true size before it chooses a join.
+    spark, folder = submissions.sparkSession, new_work_folder(submissions.sparkSession)
+    shared.select("id_hash").write.parquet(folder)
+    # Catalyst moves a subquery below the shuffles of authentication; a semi join would stay above them.
+    return verdicts.where(id_hash.isin(spark.read.schema("id_hash bigint").parquet(folder)))
+
+
 def replayed_client_ids(verdicts: DataFrame) -> DataFrame:
     """The encrypted ids that came from several addresses, although each encryption should be used once."""
     per_address = (
